@@ -1 +1 @@
-"""What to do with a failed check: find where differences sit, why, and whether the warehouse is sound."""
+"""After a failed check: where the differences sit, why, and whether the warehouse is sound."""

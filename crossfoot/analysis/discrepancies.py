@@ -137,7 +137,8 @@ def likely_causes(details: DataFrame, target_once: DataFrame, comparison: Compar
         .when(source.isNull() | target.isNull(), "null_value")
         .when(verdicts.within(source, target, ROUNDING_LIMIT), "rounding")
         .when(equal(source, -target), "sign_flip")
-        .when(equal(source, target * UNIT_FACTOR) | equal(target, source * UNIT_FACTOR), "unit_scale")
+        .when(equal(source, target * UNIT_FACTOR), "unit_scale")
+        .when(equal(target, source * UNIT_FACTOR), "unit_scale")
         .when(equal(source, target * F.col("source_rows")), "repeated_source")
         .when(equal(source, F.try_element_at("loaded_once", F.col("metric"))), "repeated_load")
         .otherwise("unexplained")
@@ -185,7 +186,9 @@ def audit_sample(
         .when(F.col("passed"), "passed")
         .otherwise("mismatch")
     )
-    judged = materialize(details.select(*keys, outcome.alias("outcome"), "source_value", "target_value"))
+    judged = materialize(
+        details.select(*keys, outcome.alias("outcome"), "source_value", "target_value")
+    )
     stratum = [*strata, "outcome"]
     lot = F.xxhash64(F.lit(seed), *keys, *map(F.isnull, keys))
     drawn = top_per_group(judged, stratum, [lot, *keys], size).drop("place")

@@ -63,7 +63,10 @@ def metric_mapping(aligned: DataFrame, comparison: Comparison) -> DataFrame:
         values.select("*", F.posexplode("source_sums").alias("index", "value"))
         .where(F.isnotnull("value"))
         .selectExpr(
-            "*", f"value - {tolerance} AS low", f"value + {tolerance} AS high", "value != 0 AS figure"
+            "*",
+            f"value - {tolerance} AS low",
+            f"value + {tolerance} AS high",
+            "value != 0 AS figure",
         )
     )
     evidence = [f"t{n} IS NOT NULL AND (figure OR t{n} != 0)" for n in range(len(targets))]

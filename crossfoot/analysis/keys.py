@@ -47,7 +47,7 @@ def near_matches(source: DataFrame, target: DataFrame, item: str) -> DataFrame:
         .groupBy("sid", "text")
         .agg(F.min(item).alias("spelling"), F.count("*").alias("spellings"))
     )
-    pairs = within_two_edits(lost.select("sid", "text").distinct(), found.select("sid", "text"), ["sid"])
+    pairs = within_two_edits(lost.select("sid", "text").distinct(), found, ["sid"])
     nearest = (
         lookup(pairs, found, {"sid": "sid", "text": "right_text"})
         .groupBy("sid", "left_text")
@@ -65,8 +65,10 @@ def near_matches(source: DataFrame, target: DataFrame, item: str) -> DataFrame:
     )
 
 
-def fingerprints(side: DataFrame, block: Sequence[str], item: str, metrics: Sequence[str]) -> DataFrame:
-    """Per ``block`` of one side, its number of ``keys`` and a 128-bit ``fingerprint`` of their sums.
+def fingerprints(
+    side: DataFrame, block: Sequence[str], item: str, metrics: Sequence[str]
+) -> DataFrame:
+    """Per ``block`` of one side, its number of ``keys`` and a 128-bit ``fingerprint`` of them.
 
     It is computed without the other side, so two systems need only exchange these rows. Row order
     and number formatting do not matter; null differs from empty text and from zero.
@@ -142,7 +144,7 @@ def scope_exclusions(
 def account_conflicts(
     records: DataFrame, keys: Sequence[str], metric: str, tolerance: Decimal
 ) -> DataFrame:
-    """The keys that several accounts report: whether they agree, and what a plain sum overcounts."""
+    """The keys that several accounts report: whether they agree, and what a sum overcounts."""
     amount = F.zeroifnull(exact_sum(metric, records.schema[metric].dataType))
     per_account = (
         drop_placeholder_keys(records, keys)

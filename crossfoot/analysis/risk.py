@@ -48,7 +48,7 @@ def train_risk_model(details: DataFrame, item: str, folder: str) -> None:
     )
     neutral = [([0.0] * len(features), failed, 1) for failed in (0, 1)]
     both_outcomes = literal_rows(keys.sparkSession, neutral, cells.schema)
-    training = union_all([cells, both_outcomes]).repartition(1).sortWithinPartitions("values", "failed")
+    training = union_all([cells, both_outcomes]).orderBy("values", "failed", "weight")
     regression = LogisticRegression(labelCol="failed", weightCol="weight", regParam=0.001, tol=1e-4)
     model = regression.fit(materialize(training).withColumn("features", array_to_vector("values")))
     model.write().overwrite().save(f"{folder}/regression")

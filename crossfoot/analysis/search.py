@@ -86,7 +86,7 @@ def grain_search(
         grain, current = [*grain, leader.added_key], leader
         winners.append(leader)
     rows = [
-        (level, ",".join(keys), *score, any(score is winner for winner in winners), score is current)
+        (level, ",".join(keys), *score, score in winners[level : level + 1], score is current)
         for level, keys, score in trials
     ]
     return literal_rows(details.sparkSession, rows, GRAIN_SCHEMA)

@@ -97,7 +97,8 @@ class KeyFilter:
             .groupBy(*scope, "word")
             .agg(F.bit_or("mask").alias("bits"))
         )
-        return cls(scopes, save_table(words.sortWithinPartitions(*scope, "word"), f"{folder}/words"))
+        stored = save_table(words.sortWithinPartitions(*scope, "word"), f"{folder}/words")
+        return cls(scopes, stored)
 
     def absent(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows of known scopes whose key is certainly not in the filter."""

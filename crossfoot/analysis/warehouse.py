@@ -146,7 +146,8 @@ def running_balance(inflow: DataFrame, outflow: DataFrame) -> DataFrame:
     )
     net = F.sum(F.col("inflow") - F.col("outflow"))
     in_order = Window.partitionBy("sid").orderBy("day_no")
-    balances = {"balance": net.over(in_order), "week_change": net.over(in_order.rangeBetween(-6, 0))}
+    last_week = in_order.rangeBetween(-6, 0)
+    balances = {"balance": net.over(in_order), "week_change": net.over(last_week)}
     return daily.withColumns(balances).drop("day_no")
 
 
@@ -211,7 +212,9 @@ def _tally(name: str, table: DataFrame, rules: Sequence[SumRule]) -> DataFrame:
         )
         for rule, holds in outcomes.items()
     )
-    per_shop = table.groupBy("sid").agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
+    per_shop = table.groupBy("sid").agg(
+        F.count("*").alias("rows"), F.array(*counts).alias("counts")
+    )
     return per_shop.select(F.lit(name).alias("table_name"), "sid", "rows", F.inline("counts"))
 
 

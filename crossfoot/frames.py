@@ -33,11 +33,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def chain(*steps: Transform) -> Transform:
-    """One transform that applies the given ones in order."""
-    return lambda frame: reduce(lambda result, step: step(result), steps, frame)
-
-
 def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add an expensive column so that it is evaluated once per row.
 

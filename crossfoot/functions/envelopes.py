@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,7 +65,8 @@ def is_error(payload: Column) -> Column:
     denies_success = F.to_json(field(payload, "success")) == "false"
     has_details = F.to_json(field(payload, "error_details")).rlike(r'^(?:"[^"]|\[[^\]]|\{[^}])')
     has_failure_code = text_field(payload, "code") != SUCCESS_CODE
-    lacks_data = bind(field(payload, "data"), lambda data: data.isNull() | F.is_variant_null(data))
+    as_types = (field(payload, "data", kind) for kind in ("struct<>", "array<struct<>>", "string"))
+    lacks_data = reduce(and_, map(F.isnull, as_types))
     failed = denies_success | ((has_details | has_failure_code) & lacks_data)
     return F.coalesce(failed, F.lit(False))
 
@@ -76,12 +80,13 @@ def says_busy(payload: Column) -> Column:
 def diagnostic(payload: Column) -> Column:
     """An error payload's filled status fields as ``name=value, ...``."""
 
-    def part(key: str) -> Column:
-        joined = F.array_join(field(payload, key, "array<string>"), "; ")
-        value = F.coalesce(joined, F.nullif(text_field(payload, key), F.lit("{}")))
-        return F.concat(F.lit(f"{key}="), non_empty(value))
+    def part(key: Column, value: Column) -> Column:
+        joined = F.array_join(value.try_cast("array<string>"), "; ")
+        text = F.coalesce(joined, F.nullif(value.cast("string"), F.lit("{}")))
+        return F.concat(key, F.lit("="), non_empty(text))
 
-    return F.concat_ws(", ", *map(part, DIAGNOSTIC_KEYS))
+    values = F.array(*(field(payload, key) for key in DIAGNOSTIC_KEYS))
+    return F.array_join(F.zip_with(F.lit(list(DIAGNOSTIC_KEYS)), values, part), ", ")
 
 
 def _own_total(value: Column) -> Column:

@@ -31,20 +31,13 @@ def to_double(name: str) -> Column:
     return F.expr(f"CASE WHEN {_is_number(value)} THEN CAST({value} AS DOUBLE) END")
 
 
-def to_amount(name: str) -> Column:
-    """A column as an exact amount: null for a non-number, an error for one too large to hold."""
-    return F.expr(_parsed(quoted(name), name))
-
-
 def exact_sum(name: str, data_type: DataType) -> Column:
     """The sum of a column's numbers as an amount, the same in any row order; null without any.
 
     Integer and decimal columns are summed as they are, which is exact and cheaper.
     """
-    value = quoted(name)
-    if not isinstance(data_type, IntegralType | DecimalType):
-        value = _parsed(value, name)
-    return F.expr(_checked(f"sum({value})", name))
+    value = quoted(name) if isinstance(data_type, IntegralType | DecimalType) else _amount(name)
+    return F.expr(f"CAST(sum({value}) AS {AMOUNT.simpleString()})")
 
 
 def amounts_as_doubles(frame: DataFrame) -> DataFrame:
@@ -62,15 +55,9 @@ def _is_number(value: str) -> str:
     return f"CAST({value} AS STRING) RLIKE r'{NUMBER_PATTERN}'"
 
 
-def _parsed(value: str, name: str) -> str:
-    return f"CASE WHEN {_is_number(value)} THEN {_checked(f'CAST({value} AS STRING)', name)} END"
-
-
-def _checked(value: str, name: str) -> str:
-    """Cast to an amount. Overflow must raise, because null against null would pass a check."""
-    label = name.replace("'", "")
-    complaint = f"concat(r'Number too large to hold in {label}: ', CAST({value} AS STRING))"
-    return (
-        f"coalesce(try_cast({value} AS {AMOUNT.simpleString()}), "
-        f"CASE WHEN {value} IS NOT NULL THEN raise_error({complaint}) END)"
-    )
+def _amount(name: str) -> str:
+    """Overflow must raise on any session, because null against null would pass a check."""
+    value, label = quoted(name), name.replace("'", "")
+    amount = f"try_cast(CAST({value} AS STRING) AS {AMOUNT.simpleString()})"
+    complaint = f"raise_error(r'{label} has a number that is too large to hold')"
+    return f"CASE WHEN {_is_number(value)} THEN coalesce({amount}, {complaint}) END"

@@ -86,7 +86,7 @@ def json_type(value: Column) -> Column:
 
 def json_text_type(json_text: Column) -> Column:
     """The type of a value that is already rendered as JSON, told by its first character."""
-    names = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    names = dict(zip('{["tfn', ("object", "array", "string", "boolean", "boolean", "null")))
     by_first = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
     named = F.try_element_at(by_first, F.substring(json_text, 1, 1))
     return F.coalesce(named, F.lit("number"))

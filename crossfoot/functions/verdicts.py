@@ -2,6 +2,7 @@
 
 A pair *passes* by an absolute tolerance and is an *exception* by a relative threshold. With 0.01
 and 0.001, 1.01 against 1 passes but is an exception; 1001 against 1000 fails but is none.
+Most pairs are equal, so each verdict tests for that before it does any decimal arithmetic.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ def within(left: Column, right: Column, tolerance: Decimal | Column) -> Column:
 
 def passes(source: Column, target: Column, sides: Column, tolerance: Decimal | Column) -> Column:
     """A key passes if both sides have it and the sums agree or are both null. Never null."""
-    agree = F.coalesce(within(source, target, tolerance), source.eqNullSafe(target))
+    close = F.coalesce(within(source, target, tolerance), F.lit(False))
+    agree = F.equal_null(source, target) | close
     return (sides == BOTH) & agree
 
 
@@ -40,14 +42,15 @@ def diff_rate(source: Column, target: Column) -> Column:
     Where that is undefined it is 1 if either side has a non-zero figure, else null.
     """
     rate = F.try_divide(F.abs(source - target).cast("double"), F.abs(target).cast("double"))
-    return F.coalesce(rate, F.when(_any_figure(source, target), 1.0))
+    differing = F.coalesce(rate, F.when(_any_figure(source, target), 1.0))
+    return F.when(source == target, F.when(target != 0, 0.0)).otherwise(differing)
 
 
 def is_exception(source: Column, target: Column, threshold: Decimal) -> Column:
     """Whether ``diff_rate`` is above the threshold, decided without dividing. Never null."""
     defined = F.when(target != 0, F.abs(source - target) > F.abs(target) * F.lit(threshold))
     undefined = _any_figure(source, target) if threshold < 1 else F.lit(False)
-    return F.coalesce(defined, undefined, F.lit(False))
+    return ~F.equal_null(source, target) & F.coalesce(defined, undefined, F.lit(False))
 
 
 def signed_gap(source: Column, target: Column) -> Column:

@@ -36,7 +36,7 @@ _SUMS = ("source_value", "target_value")
 def table_reconciliation(
     spark: SparkSession, data_dir: str, comparison: Comparison = MONTHLY_PROFIT
 ) -> DataFrame:
-    """Compare all profit records with all settlements and judge every key and metric."""
+    """Compare all profit records with all settlements, with a verdict per key and metric."""
     details = reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), comparison)
     return market.shown(details, *comparison.key_names, extra=("is_exception",))
 
@@ -74,13 +74,15 @@ def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one verdict for the profit comparison and one for units and stock at their own grains."""
+    """Give one verdict for the profit figures, and one for units and stock at their own grains."""
     tables = ParquetTables(spark, data_dir)
     verdicts = {
         "profit": summaries.case_summary(*market.profit_sides(tables), MONTHLY_PROFIT),
         "units_and_stock": summaries.case_summary(*market.order_sides(tables), UNITS_AND_STOCK),
     }
-    return union_all(row.select(F.lit(name).alias("case_name"), "*") for name, row in verdicts.items())
+    return union_all(
+        summary.select(F.lit(name).alias("case_name"), "*") for name, summary in verdicts.items()
+    )
 
 
 def top_discrepancies(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
@@ -104,7 +106,8 @@ def metric_report_export(
     each = ["report", "metric", "period"]
     shown = ["campaign_id", *_SUMS, "diff", "diff_rate"]
     path = f"{output_folder(spark, output_dir, 'ad_reports')}/reports"
-    ranked = reports.write_ranked_reports(details.select(*each, *shown, "passed"), each, ["campaign_id"], path)
+    rows = details.select(*each, *shown, "passed")
+    ranked = reports.write_ranked_reports(rows, each, ["campaign_id"], path)
     # A report with an empty name has no folder name of its own and reads back as null.
     return ranked.fillna({"report": ""}).select(*each, "place", *shown)
 
@@ -122,11 +125,9 @@ def result_bundle_export(
 
 def ad_drilldown_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace ad spend differences down to campaign, ad group, target and search term."""
-    records, daily = market.ad_sides(ParquetTables(spark, data_dir))
-    pulled = ["report", "report_month"]
-    keys = [*pulled, "campaign_id", "ad_group_id", "target_key", "search_query"]
-    spend = Comparison(keys, {"spends": "cost"}, TOLERANCE, scope=pulled)
-    failing = reconcile(market.clean_ads(records), daily, spend).where("NOT passed")
+    keys = [*market.AD_PULL_KEYS, "campaign_id", "ad_group_id", "target_key", "search_query"]
+    sides = market.pulled_ad_sides(ParquetTables(spark, data_dir))
+    failing = reconcile(*sides, Comparison(keys, {"spends": "cost"}, TOLERANCE)).where("NOT passed")
     return amounts_as_doubles(failing.select(*keys, *_SUMS, "presence", "diff"))
 
 

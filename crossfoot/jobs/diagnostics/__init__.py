@@ -23,7 +23,8 @@ def discrepancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll sales differences up by country, shop and month, with subtotals and a grand total."""
     tables = ParquetTables(spark, data_dir)
     country = F.upper(F.min_by(first_non_empty("country", "country_code"), "record_id"))
-    countries = tables["shop_records"].groupBy(as_text("sid").alias("sid")).agg(country.alias("country"))
+    shops = tables["shop_records"].groupBy(as_text("sid").alias("sid"))
+    countries = shops.agg(country.alias("country"))
     monthly = discrepancies.gap_totals(market.sales_details(tables), ["sid", "report_month"])
     levels = {"country": "country", "shop": "sid", "month": "report_month"}
     return amounts_as_doubles(discrepancies.roll_up(lookup(monthly, countries, ["sid"]), levels))
@@ -91,7 +92,7 @@ def fingerprint_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_cover(spark: SparkSession, data_dir: str, picks: int = 10) -> DataFrame:
-    """Explain most profit failures with a short list of shops, or one metric, month or SKU of each."""
+    """Explain most profit failures with a few shops, or one metric, month or SKU of a shop."""
     details = reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), MONTHLY_PROFIT)
     kinds = {"metric": "metric", "month": "report_month", "msku": "msku"}
     return search.failure_cover(details, kinds, picks)
@@ -99,15 +100,15 @@ def failure_cover(spark: SparkSession, data_dir: str, picks: int = 10) -> DataFr
 
 def grain_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search the ad keys for the grain that narrows spend differences down to the fewest rows."""
-    records, daily = market.ad_sides(ParquetTables(spark, data_dir))
-    pulled = ["report", "report_month"]
     optional = ["sid", "campaign_id", "ad_group_id", "target_key", "search_query"]
-    spend = Comparison([*pulled, *optional], {"spends": "cost"}, TOLERANCE, scope=pulled)
-    return search.grain_search(reconcile(market.clean_ads(records), daily, spend), spend, pulled)
+    spend = Comparison([*market.AD_PULL_KEYS, *optional], {"spends": "cost"}, TOLERANCE)
+    details = reconcile(*market.pulled_ad_sides(ParquetTables(spark, data_dir)), spend)
+    return search.grain_search(details, spend, market.AD_PULL_KEYS)
 
 
 def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, seed: int = 0) -> DataFrame:
     """Draw a repeatable sample of sales keys from each month and outcome, with weights."""
     details = market.sales_details(ParquetTables(spark, data_dir))
     key = list(MONTHLY_PROFIT.keys)
-    return amounts_as_doubles(discrepancies.audit_sample(details, key, ["report_month"], size, seed))
+    drawn = discrepancies.audit_sample(details, key, ["report_month"], size, seed)
+    return amounts_as_doubles(drawn)

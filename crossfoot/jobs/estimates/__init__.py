@@ -42,19 +42,18 @@ def approx_diff_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_missing_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Screen the warehouse for ad targets that the API never reported, using only a Bloom filter."""
-    pulled = ["report", "report_month"]
-    key = [*pulled, "target_key"]
+    """Screen the warehouse for ad targets the API never reported, using only a Bloom filter."""
+    key = [*market.AD_PULL_KEYS, "target_key"]
     sides = market.ad_sides(ParquetTables(spark, data_dir))
     records, daily = (side.dropna(subset=key) for side in sides)
     folder = output_folder(spark, output_dir, "key_filter")
-    reported = sketches.KeyFilter.build(records, pulled, "target_key", folder)
+    reported = sketches.KeyFilter.build(records, market.AD_PULL_KEYS, "target_key", folder)
     targets = daily.groupBy(*key).agg(F.count("*").alias("row_count"), F.sum("cost").alias("cost"))
     return reported.absent(targets, "target_key")
 
 
 def conversion_factor_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each shop's factor between API and warehouse sales, to expose another currency or unit."""
+    """Learn each shop's factor between API and warehouse sales, such as an exchange rate."""
     details = market.sales_details(ParquetTables(spark, data_dir))
     return fits.conversion_factors(details, MIN_KEYS_PER_SHOP)
 

@@ -14,12 +14,14 @@ from importlib.resources import files
 def expected_sql(job: Callable) -> str | None:
     """The job's statement over views named after the tables; ``None`` if it has none."""
     statement = files(job.__module__) / f"{job.__name__}.sql"
-    return _expanded(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    return with_snippets(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
-def _expanded(text: str) -> str:
+def with_snippets(text: str) -> str:
+    """A statement with the shared snippets that it names written out."""
+
     def snippet(match: re.Match) -> str:
         path = files(__package__) / "shared_sql" / f"{match[1]}.sql"
-        return _expanded(path.read_text(encoding="utf-8").rstrip())
+        return with_snippets(path.read_text(encoding="utf-8").rstrip())
 
     return re.sub(r"\{\{(\w+)\}\}", snippet, text)

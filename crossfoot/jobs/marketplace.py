@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from crossfoot.frames import has_columns
 from crossfoot.functions.dates import month_of
 from crossfoot.functions.numbers import amounts_as_doubles
-from crossfoot.operators import cleaning
+from crossfoot.operators import cleaning, rollups
 from crossfoot.operators.compare import Comparison, reconcile
+from crossfoot.operators.joins import lookup
 from crossfoot.plans.cases import Period
 from crossfoot.sources.call_log import FetchPolicy
 from crossfoot.sources.tables import Tables
+from crossfoot.storage import stage
 
 TOLERANCE = Decimal("0.01")
 JUNE = Period.month(2026, 6)
@@ -108,6 +111,7 @@ MONTHLY_PROFIT = Comparison(["sid", "msku", "report_month"], PROFIT_METRICS, TOL
 MONTHLY_SALES = MONTHLY_PROFIT.only("total_sales_amount")
 MONTHLY_ORDERS = Comparison(["sid", "asin", "report_month"], ORDER_METRICS, TOLERANCE)
 
+AD_PULL_KEYS = ("report", "report_month")
 PROFIT_REQUIRED_KEYS = ("sid", "msku", "report_date_month")
 VERDICT_COLUMNS = ("source_value", "target_value", "presence", "diff", "passed", "diff_rate")
 
@@ -149,6 +153,20 @@ def ad_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
     return keyed(tables["api_ad_rows"], "start_date"), keyed(tables["wh_ad_daily"], "report_date")
 
 
+def pulled_ad_sides(tables: Tables) -> tuple[DataFrame, DataFrame]:
+    """The clean ad records, and the daily ads of the reports and months that these cover."""
+    records, daily = ad_sides(tables)
+    clean = clean_ads(records)
+    pulled = stage(clean.select(*AD_PULL_KEYS).distinct())
+    return clean, lookup(daily, pulled, AD_PULL_KEYS, "left_semi")
+
+
+def traffic_snapshots(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Traffic per key: the latest row's rank, rating and reviews, and the summed visits."""
+    states = list(TRAFFIC_STATES.values())
+    return rollups.snapshot_with_flows(rows, keys, TRAFFIC_ORDER, states, TRAFFIC_FLOWS.values())
+
+
 def fresh_listings(tables: Tables) -> DataFrame:
     """The listing rows that the API gives now, as opposed to cached ones."""
     return tables["listing_records"].where(F.col("origin") == "fresh")

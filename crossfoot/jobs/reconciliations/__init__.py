@@ -7,10 +7,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.concurrency import side_by_side
 from crossfoot.frames import literal_rows, union_all
 from crossfoot.functions.dates import month_of
 from crossfoot.functions.numbers import amounts_as_doubles
@@ -18,13 +20,20 @@ from crossfoot.functions.text import scope_key, without_white_space
 from crossfoot.jobs import cases
 from crossfoot.jobs import marketplace as market
 from crossfoot.jobs.marketplace import JULY, JUNE, MONTHLY_PROFIT, TOLERANCE
-from crossfoot.jobs.schemas import PROFIT_RECORD_SCHEMA, SETTLEMENT_SCHEMA
+from crossfoot.jobs.schemas import TABLE_SCHEMAS
 from crossfoot.operators import rollups
 from crossfoot.operators.compare import align, key_verdicts, reconcile
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.summaries import metric_summary, verdict_summary
 from crossfoot.plans.backfill import backfill, months_in
-from crossfoot.plans.cases import Case, CaseContext, CleanerRegistry, Period, prepare_sides, run_case
+from crossfoot.plans.cases import (
+    Case,
+    CaseContext,
+    CleanerRegistry,
+    Period,
+    prepare_sides,
+    run_case,
+)
 from crossfoot.plans.suite import run_suite
 from crossfoot.sources.files import load_drop, write_drop
 from crossfoot.sources.tables import ParquetTables
@@ -51,12 +60,13 @@ def ad_reconciliation(
 ) -> DataFrame:
     """Check each shop's keyword and targeting totals; by default for June and for July."""
     periods = {"keyword": period or JUNE, "targeting": period or JULY}
-    return union_all(
-        _run(spark, data_dir, output_dir, cases.ad_case(report, days, tolerance)).select(
-            F.lit(report).alias("report"), "*"
-        )
-        for report, days in periods.items()
-    )
+
+    def check(report: str) -> DataFrame:
+        case = cases.ad_case(report, periods[report], tolerance)
+        details = _run(spark, data_dir, output_dir, case)
+        return details.select(F.lit(report).alias("report"), "*")
+
+    return union_all(side_by_side(spark, (partial(check, report) for report in periods)))
 
 
 def search_term_reconciliation(
@@ -132,7 +142,7 @@ def single_account_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     source = market.clean_profit(records)
     product = {name: scope_key(name) for name in ("sid", "msku")}
     reported = source.withColumns(product).select("account_id", *product).distinct()
-    monthly = rollups.totals(settlements, list(MONTHLY_PROFIT.keys), MONTHLY_PROFIT.metrics.values())
+    monthly = rollups.totals(settlements, list(MONTHLY_PROFIT.keys), market.PROFIT_METRICS.values())
     per_account = replace(MONTHLY_PROFIT, keys=["account_id", *MONTHLY_PROFIT.keys])
     aligned = align(source, lookup(monthly, reported, product, "inner"), per_account)
     judged = key_verdicts(aligned, per_account).withColumn(
@@ -170,16 +180,16 @@ def file_export_reconciliation(
     """Export profit records as JSON lines and settlements as CSV, and compare the two drops."""
     tables = ParquetTables(spark, data_dir)
     drops, landing = new_folder(spark, "drops"), output_folder(spark, output_dir, "landed")
+    formats = {"api_profit_rows": "json", "wh_settlement": "csv"}
 
-    def through_files(table: str, file_format: str, schema: str) -> DataFrame:
-        write_drop(tables[table], f"{drops}/{table}", file_format)
-        return load_drop(spark, f"{drops}/{table}", file_format, schema, f"{landing}/{table}")
+    def through_files(table: str) -> DataFrame:
+        drop = f"{drops}/{table}"
+        write_drop(tables[table], drop, formats[table])
+        return load_drop(spark, drop, formats[table], TABLE_SCHEMAS[table], f"{landing}/{table}")
 
-    loaded = {
-        "api_profit_rows": through_files("api_profit_rows", "json", PROFIT_RECORD_SCHEMA),
-        "wh_settlement": through_files("wh_settlement", "csv", SETTLEMENT_SCHEMA),
-    }
-    return market.shown(reconcile(*market.profit_sides(loaded), MONTHLY_PROFIT), *MONTHLY_PROFIT.keys)
+    loaded = dict(zip(formats, side_by_side(spark, (partial(through_files, t) for t in formats))))
+    details = reconcile(*market.profit_sides(loaded), MONTHLY_PROFIT)
+    return market.shown(details, *MONTHLY_PROFIT.keys)
 
 
 def custom_cleaner_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,7 +225,7 @@ def _run(spark: SparkSession, data_dir: str, output_dir: str | None, case: Case)
 
 
 def _in_months(rows: DataFrame, day: str, months: Sequence[str]) -> DataFrame:
-    """The rows of these months, with their ``run_month``. The date range lets the scan skip files."""
+    """These months' rows with their ``run_month``. The date range lets the scan skip files."""
     if months:
         first, last = (F.lit(f"{month}-01").cast("date") for month in (min(months), max(months)))
         rows = rows.where(F.col(day).between(first, F.last_day(last)))

@@ -35,7 +35,7 @@ def paged_fetch(
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each report request how far paging got, why it stopped and whether it is complete."""
+    """Tell for each report request how far paging got, why it stopped and if it is complete."""
     pages = call_log.trace_pages(_report_calls(spark, data_dir), FETCH_POLICY)
     return call_log.audit(pages).drop("feed")
 
@@ -43,7 +43,8 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each response into one payload: structured content, JSON text or plain text."""
     decoded = responses.describe_payloads(_decoded_once(_calls(spark, data_dir)))
-    return decoded.selectExpr("response_id", "origin", "payload_type", "entry_count", "body AS payload")
+    described = ("origin", "payload_type", "entry_count")
+    return decoded.selectExpr("response_id", *described, "body AS payload")
 
 
 def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:

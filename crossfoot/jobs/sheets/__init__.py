@@ -43,7 +43,8 @@ def tracker_mapping(spark: SparkSession, data_dir: str, output_dir: str | None =
     mapping = trackers.match_slots(run_logs.log_rows(logs), _slots(tables), MISSPELLINGS)
     shown = ("sheet_id", "row_no", "report_file", "period", "matched", *trackers.SLOT_ADDRESS)
     folder = output_folder(spark, output_dir, "trackers")
-    stored = publishing.store_mapping(mapping.select(*shown, "team_id"), logs.select("sheet_id"), folder)
+    runs = logs.select("sheet_id")
+    stored = publishing.store_mapping(mapping.select(*shown, "team_id"), runs, folder)
     return stored.select(*shown)
 
 
@@ -90,12 +91,13 @@ def run_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Load all runs' logs into one typed history, in which storing a run again replaces it."""
     sheets = _sheets(ParquetTables(spark, data_dir), "run_log")
     folder = f"{output_folder(spark, output_dir, 'run_logs')}/history"
+    rows = run_logs.typed(run_logs.log_rows(sheets)).drop("saved_at")
+    rows = rows.withColumnRenamed("sheet_id", "run_id")
+    saved = sheets.groupBy(F.col("sheet_id").alias("run_id")).agg(F.max("saved_at").alias("at"))
     for since, before in HISTORY_WINDOWS:
-        saved = sheets.where(F.col("saved_at") >= since) if since else sheets
-        saved = saved.where(F.col("saved_at") < before) if before else saved
-        rows = run_logs.typed(run_logs.log_rows(saved)).withColumnRenamed("sheet_id", "run_id")
-        runs = saved.selectExpr("sheet_id AS run_id")
-        history = publishing.store_by_run(rows.drop("saved_at"), runs, folder)
+        runs = saved.where(F.col("at") >= since) if since else saved
+        runs = (runs.where(F.col("at") < before) if before else runs).select("run_id")
+        history = publishing.store_by_run(lookup(rows, runs, ["run_id"], "left_semi"), runs, folder)
     return history
 
 

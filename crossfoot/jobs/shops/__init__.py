@@ -60,7 +60,7 @@ def request_batches(spark: SparkSession, data_dir: str, period: Period = market.
 def listing_cache_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Bring the listings that a stopped run left behind up to date, fetching only what is lacking."""
+    """Complete the listings that a stopped run left behind, fetching only what is lacking."""
     tables = ParquetTables(spark, data_dir)
     cached = tables["listing_records"].where(F.col("origin") == "cached")
     folder = f"{output_folder(spark, output_dir, 'listings')}/store"
@@ -86,7 +86,9 @@ def listing_scope_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the product and profit records that are listed for their own request's shops."""
     tables = ParquetTables(spark, data_dir)
     owners = directory.shop_owners(tables["shop_records"])
-    products = cleaning.fill_from_sole_element(tables["api_product_rows"], "sid", "sids", if_blank=True)
+    products = cleaning.fill_from_sole_element(
+        tables["api_product_rows"], "sid", "sids", if_blank=True
+    )
     feeds = {
         "product": (products, "asin", split_ids("request_sids")),
         "profit": (tables["api_profit_rows"], "msku", None),

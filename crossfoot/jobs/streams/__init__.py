@@ -11,25 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from crossfoot.functions.numbers import amounts_as_doubles
 from crossfoot.jobs import marketplace as market
 from crossfoot.jobs.marketplace import MONTHLY_SALES
-from crossfoot.jobs.schemas import PROFIT_RECORD_SCHEMA, SETTLEMENT_SCHEMA, TRAFFIC_SCHEMA
-from crossfoot.sources.call_log import CALL_SCHEMA
+from crossfoot.jobs.schemas import TABLE_SCHEMAS
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import output_folder
 from crossfoot.streaming import ingest, live_tables
 from crossfoot.streaming.arrivals import replay_table
 
-_SCHEMAS = {
-    "api_responses": CALL_SCHEMA,
-    "api_profit_rows": PROFIT_RECORD_SCHEMA,
-    "wh_settlement": SETTLEMENT_SCHEMA,
-    "wh_traffic": TRAFFIC_SCHEMA,
-}
-
 
 def stream_response_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack responses into records as they land, exactly once; count what is stored per request."""
+    """Unpack responses into records as they land, exactly once, and count them per request."""
     folder = output_folder(spark, output_dir, "ingest")
     calls = _arrivals(spark, data_dir, "api_responses", folder)
     ingest.ingest_responses(calls, folder).awaitTermination()
@@ -81,4 +73,4 @@ def stream_api_health(
 
 def _arrivals(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
     history = ParquetTables(spark, data_dir)[name]
-    return replay_table(history, f"{folder}/arrivals/{name}", _SCHEMAS[name])
+    return replay_table(history, f"{folder}/arrivals/{name}", TABLE_SCHEMAS[name])

@@ -91,7 +91,8 @@ def two_level_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = market.with_month(ParquetTables(spark, data_dir)["wh_order_daily"], "report_date")
     product, metrics = ["sid", "asin", "report_month"], market.ORDER_METRICS.values()
     per_sku = rollups.totals(rows, [*product, "msku", "fnsku"], metrics)
-    return rollups.totals(per_sku.withColumn("sku_count", F.lit(1)), product, ["sku_count", *metrics])
+    counted = per_sku.withColumn("sku_count", F.lit(1))
+    return rollups.totals(counted, product, ["sku_count", *metrics])
 
 
 def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +102,10 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll daily traffic up to months: the last day's rank, rating and reviews, and summed visits."""
+    """Roll daily traffic up to months: the last day's rank, rating and reviews, and all visits."""
     dated = ParquetTables(spark, data_dir)["wh_traffic"].where(F.isnotnull("report_date"))
-    monthly = rollups.snapshot_with_flows(
-        market.with_month(dated, "report_date"),
-        ["sid", "asin", "report_month"],
-        market.TRAFFIC_ORDER,
-        list(market.TRAFFIC_STATES.values()),
-        market.TRAFFIC_FLOWS.values(),
-    )
+    keys = ["sid", "asin", "report_month"]
+    monthly = market.traffic_snapshots(market.with_month(dated, "report_date"), keys)
     return monthly.withColumnRenamed("report_date", "latest_date").drop("loaded_at")
 
 

@@ -1,8 +1,8 @@
-"""The comparison: sum two tables to one grain, line their keys up and judge every metric."""
+"""The comparison: sum two tables to one grain, line their keys up and check every metric."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from functools import reduce
@@ -10,6 +10,7 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crossfoot.frames import column, quoted, union_all
 from crossfoot.functions import verdicts
@@ -20,6 +21,9 @@ from crossfoot.storage import materialize
 
 Pairs = Mapping[str, str] | Sequence[str]
 
+# Above this many metrics it is cheaper to sum the sides apart and join them.
+MAX_METRICS_IN_ONE_PASS = 4
+
 
 class MissingColumnsError(ValueError):
     """A comparison names columns that its tables do not have."""
@@ -106,12 +110,13 @@ def conform_sides(
 
     A side without rows often has no schema either, so it gets the columns added instead.
     """
-    mappings = [comparison.scope, *(part.keys for part in comparison.by_grain()), comparison.metrics]
+    grains = (part.keys for part in comparison.by_grain())
+    mappings = [*grains, comparison.scope, comparison.metrics]
     pairs = [pair for mapping in mappings for pair in mapping.items()]
     conformed, complaints = [], []
     for side, frame, names in zip(("source", "target"), (source, target), zip(*pairs)):
         missing = [name for name in dict.fromkeys(names) if name not in frame.columns]
-        if missing and frame.columns and not frame.isEmpty():
+        if missing and frame.columns and (frame.isStreaming or not frame.isEmpty()):
             complaints.append(f"the {side} lacks {', '.join(missing)}")
         elif missing:
             frame = frame.limit(0).withColumns(dict.fromkeys(missing, as_text(F.lit(None))))
@@ -121,55 +126,36 @@ def conform_sides(
     return conformed[0], conformed[1]
 
 
-def sum_to_grain(frame: DataFrame, keys: Mapping[str, str], metrics: Sequence[str]) -> DataFrame:
+def sum_to_grain(frame: DataFrame, keys: Mapping[str, str], metrics: Iterable[str]) -> DataFrame:
     """One side per key: ``key`` (a struct of texts), its ``rows`` and its ``sums`` in order.
 
-    ``keys`` maps each key's name in the result to the column it comes from.
+    ``keys`` maps each key's name in the result to the column it comes from. ``key_hash`` is there
+    for joins: a sort can compare it far faster than the struct.
     """
-    key = F.struct(*(as_text(origin).alias(name) for name, origin in keys.items())).alias("key")
-    sums = F.array(*(exact_sum(name, frame.schema[name].dataType) for name in metrics))
-    return frame.groupBy([key] if keys else []).agg(
-        F.count("*").alias("rows"), sums.cast(f"array<{AMOUNT.simpleString()}>").alias("sums")
-    )
+    texts = [as_text(origin).alias(name) for name, origin in keys.items()]
+    key = (F.hash(*texts).alias("key_hash"), F.struct(*texts).alias("key"))
+    return frame.groupBy(*key).agg(F.count("*").alias("rows"), _sums(frame, metrics).alias("sums"))
 
 
 def align(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
     """One row per key on either side, at the comparison's default grain.
 
-    Columns: the keys, ``presence``, ``source_rows``, ``target_rows``, and the arrays
-    ``source_sums`` and ``target_sums`` in the order of the metrics.
-
-    Each side is shuffled once, after a partial sum that also absorbs hot keys. The keys travel as
-    one struct: its nulls match without a null-safe join, so the join reuses both shuffles.
+    Columns: the keys, ``source_rows``, ``target_rows``, the arrays ``source_sums`` and
+    ``target_sums`` in the order of the metrics, and ``presence``. Rows are summed before they are
+    shuffled, which also absorbs hot keys. Without a scope, the sides may be streams.
     """
     source, target = conform_sides(source, target, comparison)
-    keys, metrics, scope = comparison.keys, comparison.metrics, comparison.scope
-    scope_is_in_grain = scope.items() <= keys.items()
-    if not scope_is_in_grain:
+    keys, scope = comparison.keys, comparison.scope
+    if not scope.items() <= keys.items():
         target = restrict_to(target, source, [(theirs, ours) for ours, theirs in scope.items()])
-    left = sum_to_grain(source, {name: name for name in keys}, list(metrics))
-    right = sum_to_grain(target, keys, list(metrics.values()))
-    if scope and scope_is_in_grain:
-        left = materialize(left)
-        right = restrict_to(right, left, [(F.col("key")[name],) * 2 for name in scope])
-
-    left = left.withColumnsRenamed({"rows": "source_rows", "sums": "source_sums"})
-    right = right.withColumnsRenamed({"rows": "target_rows", "sums": "target_sums"})
-    if keys:
-        sides = left.join(right, "key", "full")
+        comparison = replace(comparison, scope=())
+    is_wide = len(comparison.metrics) > MAX_METRICS_IN_ONE_PASS
+    if comparison.scope or (keys and is_wide and not source.isStreaming):
+        sides = _join_summed_sides(source, target, comparison)
     else:
-        totals = union_all([left, right])
-        sides = totals.agg(*(F.max(name).alias(name) for name in totals.columns))
-    source_rows, target_rows = F.zeroifnull("source_rows"), F.zeroifnull("target_rows")
-    presence = verdicts.presence(source_rows, target_rows) if keys else F.lit(verdicts.BOTH)
-    return sides.select(
-        *(["key.*"] if keys else []),
-        presence.alias("presence"),
-        source_rows.alias("source_rows"),
-        target_rows.alias("target_rows"),
-        "source_sums",
-        "target_sums",
-    )
+        sides = _sum_both_sides(source, target, comparison)
+    presence = verdicts.presence(column("source_rows"), column("target_rows"))
+    return sides.withColumn("presence", presence if keys else F.lit(verdicts.BOTH))
 
 
 def sums_of(comparison: Comparison, metric: str) -> tuple[Column, Column]:
@@ -248,5 +234,51 @@ def key_verdicts(aligned: DataFrame, comparison: Comparison) -> DataFrame:
     return aligned.select(*map(quoted, comparison.keys), "presence", passed)
 
 
+def _sum_both_sides(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """One aggregation over the tagged rows of both sides: a single shuffle, and no join."""
+    keys, metrics = comparison.keys, comparison.metrics
+    sides = {"source": (source, keys, metrics), "target": (target, keys.values(), metrics.values())}
+    tagged, aggregates = [], []
+    for side, (frame, key_columns, metric_columns) in sides.items():
+        figures = {own: f"{side}:{own}" for own in metric_columns}
+        rows = frame.selectExpr(
+            *(f"string({quoted(own)}) AS {quoted(name)}" for name, own in zip(keys, key_columns)),
+            *(f"{quoted(own)} AS {quoted(name)}" for own, name in figures.items()),
+            f"true AS _in_{side}",
+        )
+        tagged.append(rows)
+        aggregates += [
+            F.count(f"_in_{side}").alias(f"{side}_rows"),
+            _sums(rows, map(figures.get, metric_columns)).alias(f"{side}_sums"),
+        ]
+    return union_all(tagged).groupBy(*map(quoted, keys)).agg(*aggregates)
+
+
+def _join_summed_sides(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """Sum each side apart, so that no row pays for the other side's sums, and scope the sums.
+
+    Nulls inside the key struct match under plain equality, so the join needs no shuffle of its own.
+    """
+    left = sum_to_grain(source, {name: name for name in comparison.keys}, comparison.metrics)
+    right = sum_to_grain(target, comparison.keys, comparison.metrics.values())
+    if comparison.scope:
+        left = materialize(left)
+        right = restrict_to(right, left, [(F.col("key")[name],) * 2 for name in comparison.scope])
+    left = left.withColumnsRenamed({"rows": "source_rows", "sums": "source_sums"})
+    right = right.withColumnsRenamed({"rows": "target_rows", "sums": "target_sums"})
+    return left.join(right, ["key_hash", "key"], "full").selectExpr(
+        "key.*",
+        "zeroifnull(source_rows) AS source_rows",
+        "source_sums",
+        "zeroifnull(target_rows) AS target_rows",
+        "target_sums",
+    )
+
+
+def _sums(frame: DataFrame, metrics: Iterable[str]) -> Column:
+    sums = [exact_sum(name, frame.schema[name].dataType) for name in metrics]
+    return F.array(*sums) if sums else F.array().cast(ArrayType(AMOUNT))
+
+
 def _as_mapping(pairs: Pairs) -> dict[str, str]:
     return dict(pairs) if isinstance(pairs, Mapping) else {name: name for name in pairs}

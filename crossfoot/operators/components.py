@@ -17,7 +17,7 @@ def connected_groups(memberships: DataFrame) -> DataFrame:
     """Group the members that are connected through shared links, over chains of any length.
 
     ``memberships`` has a ``member`` of any orderable type and a ``link``, which may be null. The
-    result has each distinct ``member`` with its group's lowest member, ``root``, and ``group_size``.
+    result has each ``member`` once, with its group's lowest member (``root``) and ``group_size``.
 
     Members of a link are tied to its lowest member, not to each other, so a link that many share
     costs one edge per member.

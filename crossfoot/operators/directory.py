@@ -52,7 +52,7 @@ def assign_owners(conformed: DataFrame, position: str) -> DataFrame:
 
     ``account_count`` tells how many accounts see the shop.
     """
-    fields = [name for name in conformed.columns if name not in ("shop_key", "account_id", position)]
+    fields = conformed.drop("shop_key", "account_id", position).columns
     return (
         conformed.where(F.isnotnull("shop_key"))
         .groupBy("shop_key", "account_id")
@@ -92,12 +92,13 @@ def parse_prose(texts: DataFrame, keep: Sequence[str], text: str = "body") -> Da
         F.when(name_piece.contains(separator), F.substring_index(name_piece, separator, -1))
         for separator in LABEL_SEPARATORS
     )
+    labelled_name = first(labelled(NAME_LABEL_PATTERN))
     labelled_country = first(F.transform(labelled(COUNTRY_LABEL_PATTERN), last_country_code))
     return (
         texts.select(*keep, F.posexplode(lines(text)).alias("index", "line"))
         .where(line.rlike(SID_PATTERN))
         .withColumn("pieces", F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t-"))))
-        .withColumn("name_piece", F.coalesce(first(labelled(NAME_LABEL_PATTERN)), F.get("pieces", 1)))
+        .withColumn("name_piece", F.coalesce(labelled_name, F.get("pieces", 1)))
         .select(
             *keep,
             (F.col("index") + 1).alias("line_no"),
@@ -115,7 +116,8 @@ def shops_in_answers(answers: DataFrame) -> DataFrame:
     """
     origin = ["account_id", "response_id"]
     in_prose = parse_prose(answers.where(F.isnull("payload")), origin)
-    records = responses.explode_records(responses.open_envelopes(answers), origin, bare_objects=True)
+    opened = responses.open_envelopes(answers)
+    records = responses.explode_records(opened, origin, bare_objects=True)
     names = [name for aliases in SHOP_ALIASES.values() for name in aliases]
     found = union_all(
         [
@@ -150,7 +152,10 @@ def fill_shop_ids(
     shops = (
         lookup(candidates, known, ["account_id", "candidate"], "inner")
         .groupBy(*context)
-        .agg(F.min(F.struct("index", "candidate", "sid")).alias("_shop"), F.count("*").alias("known"))
+        .agg(
+            F.min(F.struct("index", "candidate", "sid")).alias("_shop"),
+            F.count("*").alias("known"),
+        )
         .where((F.col("_shop.index") == 0) | (F.col("known") == 1))
         .drop("known")
     )

@@ -90,7 +90,7 @@ def explode_records(
 
 
 def describe_records(records: DataFrame) -> DataFrame:
-    """Render each ``record`` as JSON text, after its ``record_type`` and an object's ``field_count``."""
+    """Give each ``record`` as JSON text, with ``record_type`` and an object's ``field_count``."""
     keep = [name for name in records.columns if name != "record"]
     return records.withColumn("_text", F.to_json("record")).select(
         *keep,
@@ -129,7 +129,7 @@ def flatten(records: DataFrame) -> DataFrame:
     def children(parent: Column) -> Column:
         return F.transform(
             F.map_entries(variants.entries(parent["_leaf"])),
-            lambda entry: node(F.concat_ws(".", parent["field_path"], entry["key"]), entry["value"]),
+            lambda item: node(F.concat_ws(".", parent["field_path"], item["key"]), item["value"]),
         )
 
     keep = [name for name in records.columns if name != "record"]

@@ -46,10 +46,3 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str])
     """Each key's whole latest row; ties on ``order`` go to the greater remaining columns."""
     rest = [name for name in frame.columns if name not in (*keys, *order)]
     return snapshot_with_flows(frame, keys, order, rest).select(*frame.columns)
-
-
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole first row; ties on ``order`` go to the smaller remaining columns."""
-    rest = [name for name in frame.columns if name not in (*keys, *order)]
-    first = frame.groupBy(*keys).agg(F.min(F.struct(*order, *rest)).alias("_first"))
-    return first.select(*keys, "_first.*").select(*frame.columns)

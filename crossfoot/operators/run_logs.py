@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,21 @@ def log_rows(sheets: DataFrame) -> DataFrame:
     return body.select("sheet_id", "row_no", "team_id", "saved_at", *cells)
 
 
+def suite_log_rows(run_log: DataFrame, team_id: int, run_time: datetime) -> DataFrame:
+    """A suite's run log in the shape of ``log_rows``, so that it can be published to trackers.
+
+    The run time serves as the run's ``sheet_id``.
+    """
+    numbered = with_place(run_log, [], ["case_name", "period_label", "source_field"])
+    return numbered.withColumn("query_time", F.date_format("query_date", "yyyy.MM.dd")).select(
+        F.lit(int(f"{run_time:%Y%m%d%H%M%S}")).alias("sheet_id"),
+        (F.col("place") + 1).cast("int").alias("row_no"),
+        F.lit(team_id).cast("long").alias("team_id"),
+        F.lit(f"{run_time:%Y-%m-%d %H:%M:%S}").cast("timestamp_ntz").alias("saved_at"),
+        *(F.col(name).cast("string") for name in LOG_CELLS),
+    )
+
+
 def typed(logs: DataFrame) -> DataFrame:
     """Read the counts as numbers and ``query_time`` as ``query_date``; null where unreadable."""
 
@@ -65,14 +81,18 @@ def regressions(typed_logs: DataFrame, rise: Fraction = Fraction(1, 20)) -> Data
     )
     placed = with_place(runs, check, ["saved_at", "sheet_id"])
     paired = with_previous(
-        placed.withColumn("run", F.struct("sheet_id", *figures)), check, "place", {"previous": "run"}
+        placed.withColumn("run", F.struct("sheet_id", *figures)),
+        check,
+        "place",
+        {"previous": "run"},
     )
     (results, exceptions), (earlier_results, earlier_exceptions) = (
         [F.col(f"{run}.{name}").cast("decimal(19,0)") for name in figures]
         for run in ("run", "previous")
     )
     growth = exceptions * earlier_results - earlier_exceptions * results
-    return paired.where(growth * rise.denominator > results * earlier_results * rise.numerator).select(
+    jumped = growth * rise.denominator > results * earlier_results * rise.numerator
+    return paired.where(jumped).select(
         "sheet_id",
         "row_no",
         *check,

@@ -21,7 +21,7 @@ def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -
     the groups, ``left_text``, ``right_text`` and their ``distance`` in code points.
 
     Cut a left text into segments: two edits spoil at most two of them, and the rest reappear in the
-    right text, shifted by at most one place per edit. So every text is keyed by what remains without
+    right text, shifted by at most one place per edit. So a text is keyed by what remains without
     each two segments. Texts meet only if they agree in all but a fifth of their length, and the
     number of keys per text is the same for any length and any size of group.
     """

@@ -107,9 +107,10 @@ def result_text() -> Column:
     """What a run log row writes into its slot: when, how many results and exceptions, and where."""
 
     def shown(name: str, suffix: str) -> Column:
-        return F.regexp_replace(F.coalesce(F.col(name).cast("string"), F.lit("")), suffix + r"\z", "")
+        return F.regexp_replace(F.coalesce(name, F.lit("")), suffix + r"\z", "")
 
-    values = (shown("query_time", ""), shown("result_count", r"\.0"), shown("exception_count", r"\.0"))
+    counts = (shown(name, r"\.0") for name in ("result_count", "exception_count"))
+    values = (shown("query_time", ""), *counts)
     labelled = (F.concat(F.lit(label), value) for label, value in zip(RESULT_LABELS, values))
     return F.concat_ws("\n", *labelled, shown("report_file", r"\.xlsx"))
 

@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from crossfoot.concurrency import side_by_side
 from crossfoot.frames import Transform, quoted, union_all
 from crossfoot.functions.dates import MONTH_LABEL, UNKNOWN_PERIOD
 from crossfoot.functions.numbers import amounts_as_doubles
@@ -79,7 +80,8 @@ class Case:
     """The definition of one check.
 
     The source's records go through ``enrich``, the cleaner and ``restrict``, in that order. The
-    target goes through the cleaner only; ``comparison.scope`` then limits it to the source's keys.
+    target goes through the cleaner and ``roll_up``; ``comparison.scope`` then limits it to the
+    source's keys.
 
     Attributes:
         source: Reads the feed's records, or pulls them and so also reports on its requests.
@@ -87,6 +89,7 @@ class Case:
         enrich: Fills in what the records lack, without adding or dropping any.
         cleaner: The default cleaner, used unless one is registered for this feed and table.
         restrict: Keeps the records that are in scope.
+        roll_up: Reduces the target's rows where a plain sum is not right or not enough.
         constants: Values for keys that a side does not have. ``report_date`` and ``date`` default
             to the period.
         report_name: The start of the reports' names; by default taken from the table.
@@ -102,6 +105,7 @@ class Case:
     enrich: Step | None = None
     cleaner: Transform | None = None
     restrict: Step | None = None
+    roll_up: Step | None = None
     constants: Mapping[str, object] = field(default_factory=dict)
     report_name: str | None = None
     enabled: bool = True
@@ -159,18 +163,22 @@ def prepare_sides(
 ) -> CaseSides:
     """Read, enrich, clean and restrict a case's sides, and check that they have its columns."""
     clean_up = (cleaners or CleanerRegistry()).cleaner_for(case)
-    fetched = case.source(context)
-    raw, requests = (fetched.records, fetched.requests) if isinstance(fetched, Pull) else (fetched, None)
-    clean = clean_up(case.enrich(raw, context) if case.enrich else raw)
-    in_scope = case.restrict(clean, context) if case.restrict else clean
+    raw, requests = case.source(context), None
+    if isinstance(raw, Pull):
+        raw, requests = raw.records, raw.requests
     period = str(case.period) if case.period else None
     constants = {"report_date": period, "date": period, **case.constants}
-    source, target = conform_sides(
-        with_constant_keys(in_scope, constants),
+
+    def apply(step: Step | None, rows: DataFrame) -> DataFrame:
+        return step(rows, context) if step else rows
+
+    clean, target = conform_sides(
+        with_constant_keys(clean_up(apply(case.enrich, raw)), constants),
         with_constant_keys(clean_up(case.target(context)), constants),
         case.comparison,
     )
-    return CaseSides(raw, clean, source, target, requests)
+    target = with_constant_keys(apply(case.roll_up, target), constants)
+    return CaseSides(raw, clean, apply(case.restrict, clean), target, requests)
 
 
 def run_case(
@@ -189,12 +197,16 @@ def run_case(
     """
     folder = case.folder_in(output_folder)
     sides = prepare_sides(case, CaseContext(tables, case.period, folder), cleaners)
-    details = materialize(amounts_as_doubles(reconcile(sides.source, sides.target, case.comparison)))
-    reports = write_metric_reports(details, case.comparison.key_names, f"{folder}/reports")
-
+    compared = reconcile(sides.source, sides.target, case.comparison)
+    details = materialize(amounts_as_doubles(compared))
+    writes = [
+        lambda: write_metric_reports(details, case.comparison.key_names, f"{folder}/reports"),
+        lambda: save_table(_row_counts(case, sides, details), f"{folder}/row_counts").first(),
+    ]
     if sides.requests is not None:
-        write_table(sides.requests.where("NOT complete"), f"{folder}/incomplete_requests")
-    counts = save_table(_row_counts(case, sides, details), f"{folder}/row_counts").first()
+        incomplete = sides.requests.where("NOT complete")
+        writes.append(lambda: write_table(incomplete, f"{folder}/incomplete_requests"))
+    reports, counts, *_ = side_by_side(details.sparkSession, writes)
     level = logging.WARNING if counts.incomplete_requests else logging.INFO
     logger.log(level, "Case %s: %s", case.name, counts.asDict())
 
@@ -213,7 +225,8 @@ def _row_counts(case: Case, sides: CaseSides, details: DataFrame) -> DataFrame:
         parts.append(one_metric.selectExpr("source_rows AS clean_rows", *compared))
     if sides.requests is not None:
         parts.append(sides.requests.where("NOT complete").selectExpr("1 AS incomplete_requests"))
-    names = ("raw_rows", "clean_rows", "scoped_source_rows", "scoped_target_rows", "incomplete_requests")
+    stages = ("raw_rows", "clean_rows", "scoped_source_rows", "scoped_target_rows")
+    names = (*stages, "incomplete_requests")
     return union_all(parts).selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in names))
 
 

@@ -36,7 +36,7 @@ def store_mapping(mapping: DataFrame, runs: DataFrame, folder: str) -> DataFrame
     stored = store_by_run(mapping, runs, f"{folder}/mapping")
     _store_unmatched(stored, runs, folder)
     matched, unmatched = stored.agg(F.count_if("matched"), F.count_if(~F.col("matched"))).first()
-    logger.info("%d reports matched a slot; %d did not, see %s/unmatched", matched, unmatched, folder)
+    logger.info("%d reports matched a slot, %d are in %s/unmatched", matched, unmatched, folder)
     return stored
 
 
@@ -54,7 +54,8 @@ def publish(mapping: DataFrame, slots: DataFrame, folder: str) -> DataFrame:
         F.col("row_no").alias("log_row_no"),
         result_text().alias("result_text"),
     )
-    candidates = union_all([table.read().withColumn("stored", F.lit(True)), results, slot_addresses(slots)])
+    stored = table.read().withColumn("stored", F.lit(True))
+    candidates = union_all([stored, results, slot_addresses(slots)])
     newest = F.max(F.struct("saved_at", "log_sheet_id", "log_row_no", "stored", "result_text"))
     winners = candidates.groupBy(*SLOT_ADDRESS).agg(newest.alias("winner"))
     table.upsert(winners.select(*SLOT_ADDRESS, "winner.*").where(F.isnull("stored")))

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossfoot.frames import Transform
+from crossfoot.functions.variants import with_parsed_json
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.responses import explode_records
+from crossfoot.operators.responses import explode_records, read_fields
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources import call_log
 from crossfoot.sources.call_log import FetchPolicy
 from crossfoot.storage import committed_children, materialize, read_table, save_table, write_table
 
-RECORD_SCHEMA = (
-    "request_id bigint, page_no int, record_no int, response_id bigint, feed string, record string"
-)
-
 
 @dataclass(frozen=True)
 class Pull:
@@ -29,6 +27,30 @@ class Pull:
     requests: DataFrame
 
 
+def unpack_json(answers: DataFrame) -> DataFrame:
+    """Every record of the opened answers as JSON text, with where it came from."""
+    records = explode_records(answers, ["request_id", "page_no", "response_id", "feed"])
+    place = ("request_id", "page_no", "record_no", "response_id", "feed")
+    return records.select(*place, F.to_json("record").alias("record"))
+
+
+def unpack_fields(
+    fields: Sequence[str] | Mapping[str, str], from_request: Mapping[str, Column] | None = None
+) -> Transform:
+    """A way to unpack answers that keeps just the fields a case needs, as text columns.
+
+    ``from_request`` adds columns taken from the call's arguments, the variant ``request``.
+    """
+    added = dict(from_request or {})
+
+    def unpack(answers: DataFrame) -> DataFrame:
+        described = with_parsed_json(answers, "request", F.col("arguments")).withColumns(added)
+        keep = ["request_id", "response_id", "account_id", *added]
+        return read_fields(explode_records(described, keep), fields)
+
+    return unpack
+
+
 def land_records(calls: DataFrame, policy: FetchPolicy, path: str, unpack: Transform) -> Pull:
     """Land the records that a call log delivered; ``unpack`` turns opened answers into rows."""
     pages = materialize(call_log.trace_pages(calls, policy))
@@ -37,27 +59,33 @@ def land_records(calls: DataFrame, policy: FetchPolicy, path: str, unpack: Trans
 
 
 def pull(
-    requests: DataFrame, call_api: Transform, policy: FetchPolicy, folder: str, waves: int = 1
+    requests: DataFrame,
+    call_api: Transform,
+    policy: FetchPolicy,
+    folder: str,
+    *,
+    unpack: Transform = unpack_json,
+    waves: int = 1,
 ) -> Pull:
-    """Fetch the requests that ``folder`` has not finished yet and land their records as JSON.
+    """Fetch the requests that ``folder`` has not finished yet and land their records.
 
     Calls are stored before anything else is done with them. A restart first settles stored calls,
     and then fetches only the requests that are new, failed or ran out of time.
 
     Args:
         call_api: Turns requests into their call log, as ``paging.fetch_calls`` does.
-        waves: The number of parts in which requests are fetched and stored. A crash costs the calls
-            of one part.
+        waves: The number of parts in which all requests are fetched and stored, one after another.
+            A crash costs the calls of one part.
     """
     spark = requests.sparkSession
     schema = StructType.fromDDL(call_log.AUDIT_SCHEMA)
     outcomes = KeyedTable(spark, f"{folder}/requests", schema, ["request_id"])
 
     def settle(wave: str) -> None:
-        if not outcomes.has_change(wave.removeprefix("wave=")):
+        if not outcomes.has_change(wave):
             calls = read_table(spark, f"{folder}/calls/{wave}", call_log.CALL_SCHEMA)
-            landed = land_records(calls, policy, f"{folder}/records/{wave}", _records_as_json)
-            outcomes.upsert(landed.requests, change_id=wave.removeprefix("wave="))
+            landed = land_records(calls, policy, f"{folder}/records/{wave}", unpack)
+            outcomes.upsert(landed.requests, change_id=wave)
 
     stored_waves = committed_children(spark, f"{folder}/calls")
     for wave in stored_waves:
@@ -65,14 +93,17 @@ def pull(
     if stored_waves:
         finished = outcomes.read().where(~F.col("stop_reason").isin(*call_log.UNDELIVERED))
         requests = lookup(requests, finished.select("request_id"), ["request_id"], "left_anti")
-    for part in range(waves):
-        wave = f"wave={len(stored_waves) + part:06d}"
-        due = requests.where(F.pmod(F.xxhash64("request_id"), waves) == part) if waves > 1 else requests
+    for number, due in enumerate(_split(requests, waves), start=len(stored_waves)):
+        wave = f"wave_{number:06d}"
         write_table(call_api(due), f"{folder}/calls/{wave}")
         settle(wave)
-    return Pull(read_table(spark, f"{folder}/records", RECORD_SCHEMA), outcomes.read())
+    return Pull(spark.read.parquet(f"{folder}/records", recursiveFileLookup=True), outcomes.read())
 
 
-def _records_as_json(answers: DataFrame) -> DataFrame:
-    records = explode_records(answers, ["request_id", "page_no", "response_id", "feed"])
-    return records.withColumn("record", F.to_json("record"))
+def _split(requests: DataFrame, waves: int) -> list[DataFrame]:
+    if waves < 1:
+        raise ValueError("Requests are fetched in at least one wave")
+    if waves == 1:
+        return [requests]
+    wave = F.pmod(F.xxhash64("request_id"), waves)
+    return [requests.where(wave == number) for number in range(waves)]

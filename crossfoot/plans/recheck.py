@@ -1,4 +1,4 @@
-"""Keep stored verdicts current as late warehouse rows arrive, without comparing everything again."""
+"""Keep stored verdicts current as late warehouse rows arrive, without a full comparison."""
 
 from __future__ import annotations
 

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.concurrency import side_by_side
 from crossfoot.frames import literal_rows
-from crossfoot.plans.cases import LOG_SCHEMA, Case, CleanerRegistry, run_case
+from crossfoot.operators.compare import Comparison
+from crossfoot.plans.cases import LOG_SCHEMA, Case, CaseContext, CleanerRegistry, run_case
+from crossfoot.plans.pulls import Pull
 from crossfoot.sources.tables import Tables
 from crossfoot.storage import is_committed, save_table
 
 RUN_FOLDER_FORMAT = "%Y-%m-%d_%H-%M-%S"
+MAX_CASES = 1_000
 
 
 def run_suite(
@@ -41,17 +45,41 @@ def run_suite(
     if clashing := sorted({case.name for case, log in zip(enabled, logs) if uses[log] > 1}):
         raise ValueError(f"Several cases have the same name and period: {', '.join(clashing)}")
 
-    def run(case: Case) -> None:
-        run_case(case, tables, run_folder, cleaners=cleaners, query_date=run_time.date())
-
+    run = partial(run_case, cleaners=cleaners, query_date=run_time.date())
     pending = [case for case, log in zip(enabled, logs) if not is_committed(spark, log)]
-    with ThreadPoolExecutor(cases_at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), case) for case in pending]
-    for finished in runs:
-        finished.result()
+    side_by_side(spark, (partial(run, case, tables, run_folder) for case in pending), cases_at_once)
 
     if logs:
         run_log = spark.read.schema(LOG_SCHEMA).parquet(*logs)
     else:
         run_log = literal_rows(spark, [], LOG_SCHEMA)
     return save_table(run_log, f"{run_folder}/run_log")
+
+
+def cases_from_definitions(
+    definitions: DataFrame, read_feed: Callable[[str, CaseContext], DataFrame | Pull]
+) -> list[Case]:
+    """The cases for those drafted definitions that have been enabled.
+
+    ``definitions`` is as ``catalogs.case_definitions`` gives it. ``read_feed`` reads a feed by its
+    name; the target is the table of the defined name.
+    """
+    enabled = definitions.where("enabled").orderBy("sheet_id", "feed", "table_name")
+    rows = enabled.take(MAX_CASES + 1)
+    if len(rows) > MAX_CASES:
+        raise ValueError(f"A suite takes at most {MAX_CASES} cases; split the definitions")
+    return [
+        Case(
+            name=re.sub(r"[^A-Za-z0-9_.]+", "-", f"{row.sheet_id} {row.feed} {row.table_name}"),
+            feed=row.feed,
+            table=row.table_name,
+            source=partial(read_feed, row.feed),
+            target=lambda context, table=row.table_name: context.tables[table],
+            comparison=Comparison(
+                {key.source_key: key.target_key for key in row.key_mappings or ()},
+                {pair.source_field: pair.target_field for pair in row.metric_mappings},
+                row.tolerance,
+            ),
+        )
+        for row in rows
+    ]

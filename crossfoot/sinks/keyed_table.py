@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crossfoot.frames import literal_rows, union_all
+from crossfoot.frames import literal_rows, quoted, union_all
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import committed_children, write_table
 
@@ -43,30 +43,36 @@ class KeyedTable:
     ) -> None:
         """Replace the given rows' keys. Rows for which ``remove`` holds delete their key."""
         removed = F.lit(False) if remove is None else remove
-        self._commit(rows.select(*self.schema.names, removed.alias("_removed")), change_id)
+        self._commit(self._conformed(rows, removed), change_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Give the listed keys exactly these rows; a listed key without any is emptied."""
         emptied = keys.select(*self.keys).distinct().withColumn("_removed", F.lit(True))
-        added = rows.select(*self.schema.names, F.lit(False).alias("_removed"))
-        self._commit(union_all([added, emptied]), "")
+        change = union_all([rows.withColumn("_removed", F.lit(False)), emptied])
+        self._commit(self._conformed(change, F.col("_removed")), "")
 
     def read(self) -> DataFrame:
         """The table's current rows. The frame is not affected by later changes."""
         versions = self._current_versions()
         if not versions:
             return literal_rows(self.spark, [], self.schema)
-        stored = StructType(list(self.schema)).add("_removed", "boolean").add("_version", "long")
+        stored = self._change_schema().add("_version", "long")
         rows = self.spark.read.schema(stored).parquet(*(f"{self.folder}/{v}" for v in versions))
         if len(versions) > 1:
             rows = self._newest(rows)
-        return rows.where(~F.col("_removed")).select(*self.schema.names)
+        return rows.where(~F.col("_removed")).select(*map(quoted, self.schema.names))
 
     def has_change(self, change_id: str) -> bool:
         """Whether a change with this id was applied."""
         versions = committed_children(self.spark, self.folder)
         return any(version.partition("-")[2] == change_id for version in versions)
 
+    def _change_schema(self) -> StructType:
+        return self.schema.toNullable().add("_removed", "boolean")
+
+    def _conformed(self, rows: DataFrame, removed: Column) -> DataFrame:
+        return rows.withColumn("_removed", removed).to(self._change_schema())
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if self.unique:
             newest = F.max("_version").over(Window.partitionBy(*self.keys))

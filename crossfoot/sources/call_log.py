@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions import envelopes, variants
 from crossfoot.operators import responses
-from crossfoot.operators.joins import lookup
 from crossfoot.operators.ordering import top_per_group
 
 CALL_SCHEMA = (
@@ -72,11 +71,12 @@ def trace_pages(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
 
     page_no, records = F.col("page_no"), F.zeroifnull("record_count")
     asked = page_no >= 0
+    counted_so_far = F.sum(F.when(asked, F.col("counted"))).over(so_far)
     stop = (
         F.when(~F.col("accepted"), "failed")
         .when(F.isnull("page_size"), "unpaged")
         .when(records == 0, "empty_page")
-        .when(F.sum(F.when(asked, F.col("counted"))).over(so_far) >= F.col("declared_total"), "total_reached")
+        .when(counted_so_far >= F.col("declared_total"), "total_reached")
         .when(records < F.col("page_size"), "short_page")
         .when(page_no + 1 >= F.col("max_pages"), "page_cap")
     )
@@ -130,8 +130,7 @@ def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
     """The calls that paging can get to: no copies, and no attempts beyond those allowed."""
     ids = calls.select("request_id", "page_no", "response_id").distinct()
     first = top_per_group(ids, ["request_id", "page_no"], ["response_id"], policy.attempts)
-    allowed = first.select("response_id")
-    return lookup(responses.distinct_responses(calls), allowed, ["response_id"], "left_semi")
+    return responses.distinct_responses(calls).join(first, "response_id", "left_semi")
 
 
 def _page_outcomes(calls: DataFrame, policy: FetchPolicy) -> DataFrame:

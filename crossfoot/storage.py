@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -44,7 +45,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a reliable checkpoint, for several later steps to read."""
     spark = frame.sparkSession
     folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
+    current = spark.sparkContext.getCheckpointDir()
+    if not current or urlsplit(folder).path not in current:
         spark.sparkContext.setCheckpointDir(folder)
     return frame.checkpoint()
 
@@ -52,15 +54,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, through a Parquet table.
 
-    Meant for loops: a checkpoint inherits its plan's size estimate, which compounds from pass to
-    pass, while a table gives Spark the true size.
+    A checkpoint inherits its plan's size estimate, while a table gives Spark the true size. Use it
+    in loops, where estimates compound, and for a result that may be small enough to broadcast.
     """
     return save_table(frame, new_folder(frame.sparkSession, "stage"))
 
 
-def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_table(
+    frame: DataFrame, path: str, partition_by: Sequence[str] = (), max_file_rows: int | None = None
+) -> None:
     """Write one of a job's own tables as Parquet, replacing the job's earlier version of it."""
-    _writer(frame, partition_by, "static").parquet(path)
+    limits = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
+    _writer(frame, partition_by, "static").options(**limits).parquet(path)
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:

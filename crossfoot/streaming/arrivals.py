@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crossfoot.storage import is_committed, read_table, write_table
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    """The Parquet files that land in or below a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -> DataFrame:
-    """Feed stored history to a streaming job: land it in ``folder`` and read it in batches.
+    """Feed stored history to a streaming job: land it in ``folder`` and read that in batches.
 
-    This is how a new job catches up before live files arrive in the same folder. A folder that
-    already exists is taken as landed, so a restart does not deliver the history twice.
+    This is how a new job catches up before live files arrive in the same folder. History that has
+    already landed is not written again, so a restart does not deliver it twice.
     """
-    spark = table.sparkSession
-    rows = table.to(StructType.fromDDL(schema))
-    files = max(rows.rdd.getNumPartitions(), 1) * batches
-    rows.repartition(files).write.mode("ignore").parquet(folder)
-    return read_arrivals(spark, folder, schema, files // batches)
+    spark, history = table.sparkSession, f"{folder}/history"
+    if not is_committed(spark, history):
+        rows_per_file = math.ceil(table.count() / batches)
+        write_table(table.to(StructType.fromDDL(schema)), history, max_file_rows=rows_per_file)
+    files = len(read_table(spark, history, schema).inputFiles())
+    return read_arrivals(spark, folder, schema, max(math.ceil(files / batches), 1))
 
 
 def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

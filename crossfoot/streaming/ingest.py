@@ -38,7 +38,8 @@ def ingest_responses(calls: DataFrame, folder: str, every: str | None = None) ->
                 F.when(reason.isNull(), "unpacked").otherwise("quarantined").alias("status"),
             )
         )
-        records = responses.explode_records(opened, _ORIGIN).withColumn("record", F.to_json("record"))
+        records = responses.explode_records(opened, _ORIGIN)
+        records = records.withColumn("record", F.to_json("record"))
         write_table(records, f"{folder}/records/batch={batch_id}")
         write_table(opened.drop("records"), f"{folder}/responses/batch={batch_id}", ["status"])
 

@@ -9,13 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from crossfoot.frames import quoted, union_all
-from crossfoot.functions import verdicts
 from crossfoot.functions.dates import hour_start, month_of
-from crossfoot.functions.numbers import AMOUNT, exact_sum, to_amount
-from crossfoot.functions.text import as_text
 from crossfoot.operators import rollups
-from crossfoot.operators.compare import Comparison, metric_details
+from crossfoot.operators.compare import Comparison, reconcile
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.streaming.arrivals import without_repeats
 
@@ -47,30 +43,8 @@ def open_discrepancies(
     """
     if comparison.metric_keys or comparison.scope:
         raise ValueError("A live comparison has one grain and no scope")
-    keys, metrics = comparison.keys, comparison.metrics
-    sides = {"source": (source, keys, metrics), "target": (target, keys.values(), metrics.values())}
-    tagged, aggregates = [], []
-    for side, (rows, key_columns, metric_columns) in sides.items():
-        amounts = {f"{side}_{index}": to_amount(name) for index, name in enumerate(metric_columns)}
-        tagged.append(
-            rows.select(
-                *(as_text(origin).alias(name) for name, origin in zip(keys, key_columns)),
-                *(amount.alias(name) for name, amount in amounts.items()),
-                F.lit(True).alias(f"in_{side}"),
-            )
-        )
-        aggregates += [
-            F.count(f"in_{side}").alias(f"{side}_rows"),
-            F.array(*(exact_sum(name, AMOUNT) for name in amounts)).alias(f"{side}_sums"),
-        ]
-    aligned = (
-        union_all(tagged)
-        .groupBy(*map(quoted, keys))
-        .agg(*aggregates)
-        .withColumn("presence", verdicts.presence(F.col("source_rows"), F.col("target_rows")))
-    )
-    details = metric_details(aligned, comparison)
-    return maintain(details, [*keys, "metric"], folder, every, remove=F.col("passed"))
+    details = reconcile(source, target, comparison)
+    return maintain(details, [*comparison.keys, "metric"], folder, every, remove=F.col("passed"))
 
 
 def monthly_totals(

@@ -107,7 +107,7 @@ def cluster(points: DataFrame, features: Sequence[str], clusters: int, seed: int
         .withColumn("features", vector)
     )
     wanted = min(clusters, count)
-    means = KMeans(k=wanted, weightCol="weight", predictionCol="cluster_id", maxIter=200, tol=0.0)
+    means = KMeans(k=wanted, weightCol="weight", predictionCol="cluster_id", maxIter=200, tol=1e-9)
     for attempt in range(CLUSTERING_TRIES):
         model = means.setSeed(seed + attempt).setInitSteps(2 + 2 * attempt).fit(laid_out)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.frames import literal_rows, union_all
 from crossfoot.functions.text import real_key
 from crossfoot.operators.joins import lookup
-from crossfoot.storage import materialize, save_table
+from crossfoot.storage import materialize, save_table, write_table
 
 # A shop with little history is taken to fail like this many keys at this rate.
 PRIOR_KEYS = 4
@@ -20,6 +20,8 @@ PRIOR_RATE = 0.25
 # Shop log-odds are kept to this step, which bounds the number of distinct feature vectors.
 LOG_ODDS_STEP = 0.1
 
+_WEIGHT_SCHEMA = "intercept double, weights array<double>"
+
 
 def train_risk_model(details: DataFrame, item: str, folder: str) -> None:
     """Learn from past details of the source's keys, and store the model in ``folder``.
@@ -51,7 +53,8 @@ def train_risk_model(details: DataFrame, item: str, folder: str) -> None:
     training = union_all([cells, both_outcomes]).orderBy("values", "failed", "weight")
     regression = LogisticRegression(labelCol="failed", weightCol="weight", regParam=0.001, tol=1e-4)
     model = regression.fit(materialize(training).withColumn("features", array_to_vector("values")))
-    model.write().overwrite().save(f"{folder}/regression")
+    weights = [(model.intercept, model.coefficients.toArray().tolist())]
+    write_table(literal_rows(keys.sparkSession, weights, _WEIGHT_SCHEMA), f"{folder}/weights")
 
 
 def score_risk(keys: DataFrame, item: str, folder: str) -> DataFrame:
@@ -61,12 +64,10 @@ def score_risk(keys: DataFrame, item: str, folder: str) -> DataFrame:
     """
     read = keys.sparkSession.read
     shops, items = (read.parquet(f"{folder}/{name}_history") for name in _history_keys(item))
-    model = LogisticRegressionModel.load(f"{folder}/regression")
-    described = _with_history(keys, shops, items, item).withColumn(
-        "features", array_to_vector(F.array(*_features(item)))
-    )
-    risk = vector_to_array("probability")[1]
-    return model.transform(described).select(*keys.columns, risk.alias("risk"))
+    intercept, weights = read.schema(_WEIGHT_SCHEMA).parquet(f"{folder}/weights").first()
+    terms = (feature * weight for feature, weight in zip(_features(item), weights, strict=True))
+    risk = 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
+    return _with_history(keys, shops, items, item).select(*keys.columns, risk.alias("risk"))
 
 
 def _history_keys(item: str) -> dict[str, list[str]]:

@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crossfoot.functions.text import first_non_empty, non_empty
+from crossfoot.functions.text import first_non_empty, first_present, non_empty
 from crossfoot.functions.variants import (
     bind,
     expand_tree,
@@ -28,7 +28,7 @@ BUSY_PATTERN = "(?i)服务器繁忙|server busy"
 
 
 def envelope_contents(payload: Column) -> Column:
-    """A struct of the payload's record array (``records``, a variant) and ``declared_total``.
+    """A payload's ``records`` (a variant), their ``records_path`` and ``declared_total``.
 
     Objects under the record keys are opened depth first, to any depth. Each array found carries the
     total of the object holding it, and each object ends with its total alone. The first array of
@@ -36,26 +36,33 @@ def envelope_contents(payload: Column) -> Column:
     nested total therefore beats an outer one.
     """
 
-    def node(value: Column, total: Column) -> Column:
-        return F.struct(value.alias("value"), total.alias("total"))
+    def node(value: Column, path: Column, total: Column) -> Column:
+        return F.struct(value.alias("value"), path.alias("path"), total.alias("total"))
+
+    def is_nested(value: Column) -> Column:
+        return is_object(value) | is_array(value)
 
     def children(parent: Column) -> Column:
-        candidates = F.array(*(field(parent["value"], key) for key in RECORD_KEYS))
-        nested = F.filter(candidates, lambda value: is_object(value) | is_array(value))
-        values = F.array_append(nested, F.lit(None))
-        return bind(
-            _own_total(parent["value"]),
-            lambda total: F.transform(values, lambda value: node(value, total)),
-        )
-
-    def first(values: Column) -> Column:
-        return F.get(F.array_compact(values), 0)
-
-    root = node(F.when(is_object(payload) | is_array(payload), payload), F.lit(None).cast("long"))
+        def with_total(total: Column) -> Column:
+            nested = F.zip_with(
+                F.array(*(field(parent["value"], key) for key in RECORD_KEYS)),
+                F.lit(list(RECORD_KEYS)),
+                lambda value, key: F.when(
+                    is_nested(value), node(value, F.concat(parent["path"], F.array(key)), total)
+                ),
+            )
+            return F.array_append(F.array_compact(nested), node(nothing, nothing, total))
+
+        return bind(_own_total(parent["value"]), with_total)
+
+    nothing = F.lit(None)
+    no_keys = F.array().cast("array<string>")
+    root = node(F.when(is_nested(payload), payload), no_keys, nothing.cast("long"))
+    names = {"value": "records", "path": "records_path", "total": "declared_total"}
     return bind(
         expand_tree(root, lambda candidate: is_object(candidate["value"]), children),
         lambda found: F.struct(
-            first(found["value"]).alias("records"), first(found["total"]).alias("declared_total")
+            *(first_present(found[part]).alias(name) for part, name in names.items())
         ),
     )
 

@@ -87,6 +87,11 @@ def split_ids(text: Column | str) -> Column:
     return non_blank_values(F.split(as_text(text), ","))
 
 
+def first_present(values: Column) -> Column:
+    """An array's first element that is not null."""
+    return F.get(F.array_compact(values), 0)
+
+
 def sole_element(values: Column | str) -> Column:
     """The element of a one-element array, else null."""
     values = column(values)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,13 +38,14 @@ def with_parsed_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
     return with_computed_once(frame, name, value)
 
 
-def field(value: Column | str, path: str, data_type: str = "variant") -> Column:
-    """The field at a dotted, case-sensitive path; null if absent or not of the given type."""
-    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in path.split("."))
+def field(value: Column | str, path: str | Sequence[str], data_type: str = "variant") -> Column:
+    """The field at a dotted path or a list of keys; null if absent or not of the given type."""
+    keys = path.split(".") if isinstance(path, str) else path
+    steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
     return F.try_variant_get(value, f"${steps}", data_type)
 
 
-def text_field(value: Column | str, path: str) -> Column:
+def text_field(value: Column | str, path: str | Sequence[str]) -> Column:
     """A field as text, whether the JSON has it as a string or a number."""
     return field(value, path, "string")
 
@@ -81,15 +82,11 @@ def is_array(value: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """``object``, ``array``, ``string``, ``boolean``, ``null`` or ``number``."""
-    return json_text_type(F.to_json(value))
-
-
-def json_text_type(json_text: Column) -> Column:
-    """The type of a value that is already rendered as JSON, told by its first character."""
-    names = dict(zip('{["tfn', ("object", "array", "string", "boolean", "boolean", "null")))
-    by_first = F.create_map(*(F.lit(part) for pair in names.items() for part in pair))
-    named = F.try_element_at(by_first, F.substring(json_text, 1, 1))
-    return F.coalesce(named, F.lit("number"))
+    by_opening = F.expr(
+        """map('[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+    )
+    named = F.try_element_at(by_opening, F.substring(F.to_json(value), 1, 1))
+    return F.when(is_object(value), "object").otherwise(F.coalesce(named, F.lit("number")))
 
 
 def expand_tree(

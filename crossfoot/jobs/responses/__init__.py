@@ -61,8 +61,8 @@ def declared_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every record of every response, whatever envelope it came in."""
-    records = _records(_calls(spark, data_dir), ["response_id"], bare_objects=True)
-    return responses.describe_records(records)
+    opened = responses.open_envelopes(_decoded_once(_calls(spark, data_dir)))
+    return responses.json_records(opened, ["response_id"], bare_objects=True)
 
 
 def record_flattening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,5 @@ def _decoded_once(calls: DataFrame) -> DataFrame:
     return responses.decode(responses.distinct_responses(calls))
 
 
-def _records(calls: DataFrame, keep: Sequence[str], bare_objects: bool = False) -> DataFrame:
-    opened = responses.open_envelopes(_decoded_once(calls))
-    return responses.explode_records(opened, keep, bare_objects=bare_objects)
+def _records(calls: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return responses.explode_records(responses.open_envelopes(_decoded_once(calls)), keep)

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.frames import union_all
-from crossfoot.functions.text import as_text, first_non_empty, lines, non_empty, scope_key, trim
+from crossfoot.functions.text import (
+    as_text,
+    first_non_empty,
+    first_present,
+    lines,
+    non_empty,
+    scope_key,
+    trim,
+)
 from crossfoot.operators import responses
 from crossfoot.operators.joins import lookup
 
@@ -76,9 +84,6 @@ def parse_prose(texts: DataFrame, keep: Sequence[str], text: str = "body") -> Da
     country is the last code in the piece labelled so, else in the whole line.
     """
 
-    def first(values: Column) -> Column:
-        return F.get(F.array_compact(values), 0)
-
     def last_country_code(piece: Column) -> Column:
         codes = F.regexp_extract_all(piece, F.lit(COUNTRY_CODE_PATTERN), 0)
         return F.try_element_at(codes, F.lit(-1))
@@ -92,8 +97,8 @@ def parse_prose(texts: DataFrame, keep: Sequence[str], text: str = "body") -> Da
         F.when(name_piece.contains(separator), F.substring_index(name_piece, separator, -1))
         for separator in LABEL_SEPARATORS
     )
-    labelled_name = first(labelled(NAME_LABEL_PATTERN))
-    labelled_country = first(F.transform(labelled(COUNTRY_LABEL_PATTERN), last_country_code))
+    labelled_name = first_present(labelled(NAME_LABEL_PATTERN))
+    labelled_codes = F.transform(labelled(COUNTRY_LABEL_PATTERN), last_country_code)
     return (
         texts.select(*keep, F.posexplode(lines(text)).alias("index", "line"))
         .where(line.rlike(SID_PATTERN))
@@ -104,7 +109,7 @@ def parse_prose(texts: DataFrame, keep: Sequence[str], text: str = "body") -> Da
             (F.col("index") + 1).alias("line_no"),
             F.regexp_extract(line, SID_PATTERN, 1).alias("sid"),
             scope_key(F.coalesce(*after_label, name_piece)).alias("shop_name"),
-            F.coalesce(labelled_country, last_country_code(line)).alias("country"),
+            F.coalesce(first_present(labelled_codes), last_country_code(line)).alias("country"),
         )
     )
 

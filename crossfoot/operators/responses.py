@@ -6,6 +6,7 @@ A response is a row with ``response_id``, ``transport_error``, ``structured_body
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -82,21 +83,36 @@ def explode_records(
 
     With ``bare_objects``, an object that holds no record array is itself one record.
     """
-    records = variants.elements(F.col("records"))
-    if bare_objects:
-        payload = F.col("payload")
-        records = F.coalesce(records, F.when(variants.is_object(payload), F.array(payload)))
-    return opened.select(*keep, F.posexplode(records).alias("record_no", "record"))
+    return opened.select(*keep, F.posexplode(_records(bare_objects)).alias("record_no", "record"))
 
 
-def describe_records(records: DataFrame) -> DataFrame:
-    """Give each ``record`` as JSON text, with ``record_type`` and an object's ``field_count``."""
-    keep = [name for name in records.columns if name != "record"]
-    return records.withColumn("_text", F.to_json("record")).select(
+def json_records(
+    opened: DataFrame, keep: Sequence[str], *, bare_objects: bool = False
+) -> DataFrame:
+    """Like ``explode_records``, with ``record_type``, ``field_count`` and ``record`` as JSON text.
+
+    An object's text is cut from the body, because a variant sorts keys and turns 7.0 into 7.
+    """
+
+    def inside(text: Column, key: Column) -> Column:
+        members = F.map_entries(F.from_json(text, "map<string,string>"))
+        return F.try_element_at(F.filter(members, lambda m: m["key"] == key), F.lit(-1))["value"]
+
+    cut_out = F.from_json(F.aggregate("records_path", "body", inside), "array<string>")
+    texts = F.when(F.isnull("records"), F.array("body")).otherwise(cut_out)
+    pairs = F.zip_with(
+        _records(bare_objects),
+        F.coalesce(texts, F.array()),
+        lambda value, text: F.struct(value.alias("value"), text.alias("text")),
+    )
+    value = F.col("pair.value")
+    text = F.coalesce(F.when(variants.is_object(value), F.col("pair.text")), F.to_json(value))
+    return opened.select(*keep, F.posexplode(pairs).alias("record_no", "pair")).select(
         *keep,
-        variants.json_text_type(F.col("_text")).alias("record_type"),
-        variants.entry_count(F.col("record")).alias("field_count"),
-        F.col("_text").alias("record"),
+        "record_no",
+        variants.json_type(value).alias("record_type"),
+        variants.entry_count(value).alias("field_count"),
+        text.alias("record"),
     )
 
 
@@ -122,26 +138,12 @@ def flatten(records: DataFrame) -> DataFrame:
     Strings and booleans are in ``text_value``. Numbers are in ``number_value``, as is the length of
     an array, which is not opened.
     """
-
-    def node(path: Column, value: Column) -> Column:
-        return F.struct(path.alias("field_path"), value.alias("_leaf"))
-
-    def children(parent: Column) -> Column:
-        return F.transform(
-            F.map_entries(variants.entries(parent["_leaf"])),
-            lambda item: node(F.concat_ws(".", parent["field_path"], item["key"]), item["value"]),
-        )
-
-    keep = [name for name in records.columns if name != "record"]
-    top = node(F.col("_name"), F.col("_value"))
-    nested = variants.expand_tree(top, lambda entry: variants.is_object(entry["_leaf"]), children)
-    leaves = _top_level_fields(records, keep).select(
-        *keep, F.inline(F.when(variants.is_object(F.col("_value")), nested).otherwise(F.array(top)))
-    )
+    keep = records.drop("record").columns
     leaf, kind = F.col("_leaf"), F.col("value_type")
-    return leaves.withColumn("value_type", variants.json_type(leaf)).select(
+    typed = _leaves(records, keep).withColumn("value_type", variants.json_type(leaf))
+    return typed.select(
         *keep,
-        "field_path",
+        F.array_join("_keys", ".").alias("field_path"),
         "value_type",
         F.when(kind.isin("string", "boolean"), leaf.cast("string")).alias("text_value"),
         F.when(kind == "number", leaf.cast("double"))
@@ -155,14 +157,17 @@ def as_table(records: DataFrame, max_columns: int = MAX_TABLE_COLUMNS) -> DataFr
 
     Raises if they have more than ``max_columns`` paths; ``flatten`` suits such data.
     """
-    found = flatten(records.select("record")).select("field_path").distinct()
-    paths = sorted(row.field_path for row in found.limit(max_columns + 1).collect())
-    if len(paths) > max_columns:
+    found = _leaves(records, []).select("_keys").distinct().take(max_columns + 1)
+    if len(found) > max_columns:
         raise ValueError(f"The records have more than {max_columns} distinct field paths")
-    keep = [name for name in records.columns if name != "record"]
-    names = (f"record.{path}" if path in keep else path for path in paths)
-    values = (variants.text_field("record", path).alias(name) for path, name in zip(paths, names))
-    return object_records(records).select(*keep, *values)
+    keep = records.drop("record").columns
+    fields = defaultdict(list)
+    for (keys,) in sorted(found):
+        path = ".".join(keys)
+        name = f"record.{path}" if path in keep else path
+        fields[name].append(variants.text_field("record", keys))
+    columns = (F.coalesce(*values).alias(name) for name, values in fields.items())
+    return object_records(records).select(*keep, *columns)
 
 
 def schema_profile(records: DataFrame, group: str) -> DataFrame:
@@ -197,6 +202,27 @@ def schema_profile(records: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _top_level_fields(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+def _records(bare_objects: bool) -> Column:
+    records, payload = variants.elements(F.col("records")), F.col("payload")
+    if not bare_objects:
+        return records
+    return F.coalesce(records, F.when(variants.is_object(payload), F.array(payload)))
+
+
+def _leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Each ``_leaf`` of the object records with the ``_keys`` that lead to it."""
+
+    def node(keys: Column, value: Column) -> Column:
+        return F.struct(keys.alias("_keys"), value.alias("_leaf"))
+
+    def children(parent: Column) -> Column:
+        return F.transform(
+            F.map_entries(variants.entries(parent["_leaf"])),
+            lambda entry: node(F.concat(parent["_keys"], F.array(entry["key"])), entry["value"]),
+        )
+
     fields = F.explode(variants.entries(F.col("record"))).alias("_name", "_value")
-    return records.select(*keep, fields)
+    top = node(F.array("_name"), F.col("_value"))
+    nested = variants.expand_tree(top, lambda entry: variants.is_object(entry["_leaf"]), children)
+    leaves = F.when(variants.is_object(F.col("_value")), nested).otherwise(F.array(top))
+    return records.select(*keep, fields).select(*keep, F.inline(leaves))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from crossfoot.frames import Transform
 from crossfoot.functions.variants import with_parsed_json
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.responses import explode_records, read_fields
+from crossfoot.operators.responses import explode_records, json_records, read_fields
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources import call_log
 from crossfoot.sources.call_log import FetchPolicy
@@ -29,9 +29,8 @@ class Pull:
 
 def unpack_json(answers: DataFrame) -> DataFrame:
     """Every record of the opened answers as JSON text, with where it came from."""
-    records = explode_records(answers, ["request_id", "page_no", "response_id", "feed"])
-    place = ("request_id", "page_no", "record_no", "response_id", "feed")
-    return records.select(*place, F.to_json("record").alias("record"))
+    records = json_records(answers, ["request_id", "page_no", "response_id", "feed"])
+    return records.select("request_id", "page_no", "record_no", "response_id", "feed", "record")
 
 
 def unpack_fields(

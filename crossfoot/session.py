@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
@@ -12,6 +13,7 @@ from pyspark.sql import SparkSession
 from crossfoot.storage import new_folder, write_bytes
 
 PACKAGE_ARCHIVE = "crossfoot-package.zip"
+_shipping = threading.Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -37,15 +39,17 @@ def build_session(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, also where executors do not have it."""
-    context = spark.sparkContext
-    if any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles):
-        return
-    package = Path(__file__).parent
-    if not package.is_dir():
-        return
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        shipped = any(name.endswith(PACKAGE_ARCHIVE) for name in context.listFiles)
+        if package.is_dir() and not shipped:
+            path = f"{new_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
+            context.addPyFile(write_bytes(spark, path, _zipped(package)))
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in package.rglob("*.py"):
             archive.write(module, module.relative_to(package.parent))
-    path = f"{new_folder(spark, 'package')}/{PACKAGE_ARCHIVE}"
-    context.addPyFile(write_bytes(spark, path, content.getvalue()))
+    return content.getvalue()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -15,6 +16,8 @@ from crossfoot.frames import literal_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_SUCCESS"
+# Every data file that this library writes starts with this name.
+FILE_PREFIX = "part-crossfoot"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,14 +66,17 @@ def stage(frame: DataFrame) -> DataFrame:
 def write_table(
     frame: DataFrame, path: str, partition_by: Sequence[str] = (), max_file_rows: int | None = None
 ) -> None:
-    """Write one of a job's own tables as Parquet, replacing the job's earlier version of it."""
+    """Write one of a job's tables as Parquet, replacing the job's earlier version of it.
+
+    A folder that holds anything this library did not write is never replaced; that is an error.
+    """
     limits = {"maxRecordsPerFile": max_file_rows} if max_file_rows else {}
-    _writer(frame, partition_by, "static").options(**limits).parquet(path)
+    _writer(frame, path, partition_by, "static").options(**limits).parquet(path)
 
 
 def replace_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that the frame has rows for and leave all others alone."""
-    _writer(frame, partition_by, "dynamic").parquet(path)
+    _writer(frame, path, partition_by, "dynamic").parquet(path)
 
 
 def save_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -109,20 +115,45 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 
 def committed_children(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the subfolders whose write ran to its end."""
-    file_system, pattern = _locate(spark, f"{path}/*/{COMMIT_MARKER}")
-    markers = file_system.globStatus(pattern) or []
+    markers = _glob(spark, f"{_glob_literal(path)}/*/{COMMIT_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
-def _writer(frame: DataFrame, partition_by: Sequence[str], overwrite: str) -> DataFrameWriter:
+def _writer(
+    frame: DataFrame, path: str, partition_by: Sequence[str], overwrite: str
+) -> DataFrameWriter:
+    replaces = exists(frame.sparkSession, path)
+    if replaces and not _is_own_table(frame.sparkSession, path, partition_by):
+        raise FileExistsError(f"{path} holds files that this library did not write")
     writer = (
-        frame.write.mode("overwrite")
+        frame.write.mode("overwrite" if replaces else "errorifexists")
         .option("partitionOverwriteMode", overwrite)
+        .option("mapreduce.output.basename", FILE_PREFIX)
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     )
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
+def _is_own_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
+    """Whether a folder has only this table's partition folders and this library's data files."""
+    file_system, location = _locate(spark, path)
+    level = _glob_literal(path)
+    for own in (*(f"{name}=*" for name in partition_by), f"{FILE_PREFIX}-*"):
+        if len(_glob(spark, f"{level}/[!_.]*")) != len(_glob(spark, f"{level}/{own}")):
+            return False
+        level = f"{level}/{own}"
+    return file_system.getFileStatus(location).isDirectory()
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
+def _glob_literal(path: str) -> str:
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

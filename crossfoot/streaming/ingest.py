@@ -29,19 +29,20 @@ def ingest_responses(calls: DataFrame, folder: str, every: str | None = None) ->
 
     def store(batch: DataFrame, batch_id: int) -> None:
         reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
-        opened = materialize(
-            responses.open_envelopes(responses.decode(batch)).select(
-                *_ORIGIN,
-                reason.alias("reason"),
-                F.when(reason.isNotNull(), F.col("body")).alias("body"),
-                F.when(reason.isNull(), F.col("records")).alias("records"),
-                F.when(reason.isNull(), "unpacked").otherwise("quarantined").alias("status"),
-            )
+        unpacked = F.isnull("reason")
+        opened = responses.open_envelopes(responses.decode(batch)).withColumn("reason", reason)
+        opened = materialize(opened.select(*_ORIGIN, "reason", "body", "records", "records_path"))
+        records = responses.json_records(opened.where(unpacked), _ORIGIN).select(
+            *_ORIGIN, "record_no", "record"
+        )
+        receipts = opened.select(
+            *_ORIGIN,
+            "reason",
+            F.when(~unpacked, F.col("body")).alias("body"),
+            F.when(unpacked, "unpacked").otherwise("quarantined").alias("status"),
         )
-        records = responses.explode_records(opened, _ORIGIN)
-        records = records.withColumn("record", F.to_json("record"))
         write_table(records, f"{folder}/records/batch={batch_id}")
-        write_table(opened.drop("records"), f"{folder}/responses/batch={batch_id}", ["status"])
+        write_table(receipts, f"{folder}/responses/batch={batch_id}", ["status"])
 
     needed = calls.select(*_ORIGIN, "transport_error", "structured_body", "text_body")
     writer = without_repeats(needed, ["response_id"]).writeStream.foreachBatch(store)

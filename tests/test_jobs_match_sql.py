@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crossfoot.jobs.expected import expected_sql
@@ -9,12 +11,26 @@ from tests.support import assert_same_rows, rows
 STATED_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs' columns and rows. A few run at once, as each leaves most cores idle."""
+
+    def run(name):
+        result = STATED_JOBS[name](spark, data_dir)
+        return result.columns, rows(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in (item.callspec.id for item in selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, duck, data_dir, name):
-    job = STATED_JOBS[name]
-    result, expected = job(spark, data_dir), duck.sql(expected_sql(job))
+def test_job_matches_its_sql(results, duck, name):
+    expected = duck.sql(expected_sql(STATED_JOBS[name]))
     expected_rows = expected.fetchall()
+    columns, found = results[name].result()
 
     assert expected_rows
-    assert result.columns == expected.columns
-    assert_same_rows(rows(result), expected_rows)
+    assert columns == expected.columns
+    assert_same_rows(found, expected_rows)

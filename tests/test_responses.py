@@ -104,6 +104,20 @@ def test_records_and_totals_are_found_depth_first_at_any_depth(decoded):
     assert found == [tuple(rest) for _, *rest in examples]
 
 
+def test_records_keep_their_key_order_and_number_types(decoded):
+    plain = '{"data": {"rows": [{"b": 7.0, "a": 1}, "x", null]}}'
+    repeated_key = '{"data": [{}, {}], "data": [{"c": 1}]}'
+    opened = responses.open_envelopes(decoded(plain, repeated_key, '{"z": 0.0}', "5"))
+
+    assert rows(responses.json_records(opened, ["response_id"], bare_objects=True)) == [
+        (0, 0, "object", 2, '{"b":7.0,"a":1}'),
+        (0, 1, "string", None, '"x"'),
+        (0, 2, "null", None, "null"),
+        (1, 0, "object", 1, '{"c":1}'),
+        (2, 0, "object", 1, '{"z": 0.0}'),
+    ]
+
+
 def test_flattening_opens_objects_but_not_arrays(decoded):
     record = {"a": "7", "b": {"c": 1.5, "d": {}, "e": [1, {}]}, "f": None, "g": nested(True, 12)}
     opened = responses.open_envelopes(decoded(["skipped", record]))
@@ -118,11 +132,11 @@ def test_flattening_opens_objects_but_not_arrays(decoded):
 
 
 def test_records_as_a_table_have_a_column_per_path(decoded):
-    opened = responses.open_envelopes(decoded([{"a": 1, "record_no": 9}, 5, {"b": {"c d": "x"}}]))
+    opened = responses.open_envelopes(decoded([{"a": 1, "record_no": 9}, 5, {"b": {"c.d": "x"}}]))
     records = responses.explode_records(opened, [])
     table = responses.as_table(records)
 
-    assert table.columns == ["record_no", "a", "b.c d", "record.record_no"]
+    assert table.columns == ["record_no", "a", "b.c.d", "record.record_no"]
     assert rows(table) == [(0, "1", None, "9"), (2, None, "x", None)]
     with pytest.raises(ValueError, match="more than 2"):
         responses.as_table(records, max_columns=2)

@@ -31,6 +31,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("foreign", ["notes.txt", "key=a/part-0.parquet"])
+def test_a_folder_with_someone_elses_file_is_never_replaced(frame, folder, foreign):
+    table = frame(SCHEMA, ("a", 1))
+    for _ in range(2):
+        storage.write_table(table, folder, ["key"])
+    Path(folder, foreign).write_text("keep me")
+
+    for write in (storage.write_table, storage.replace_partitions):
+        with pytest.raises(FileExistsError):
+            write(table, folder, ["key"])
+    assert Path(folder, foreign).exists()
+
+
 def test_keys_are_replaced_removed_and_brought_back_across_a_snapshot(table, frame):
     assert rows(table.read()) == []
     table.upsert(frame(SCHEMA, ("a", 1), ("b", 1), (None, 1)))

@@ -14,9 +14,9 @@ from crossfoot.functions.dates import month_number
 from crossfoot.functions.numbers import AMOUNT
 from crossfoot.operators.compare import Comparison, sum_to_grain
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.ordering import running_sum, top_per_group, with_place
+from crossfoot.operators.ordering import running_sum, top_per_group, with_position
 from crossfoot.operators.rollups import sums
-from crossfoot.storage import materialize
+from crossfoot.storage import materialize, stage
 
 ROUNDING_LIMIT = Decimal("0.05")
 UNIT_FACTOR = 100
@@ -101,9 +101,11 @@ def pareto(
     gaps = materialize(
         details.select(group, *item, F.abs(_gap()).alias("gap")).where(F.col("gap") > tolerance)
     )
-    placed = with_place(gaps, [group], [F.desc("gap"), *map(F.asc_nulls_last, item)])
-    running = running_sum(placed, [group], "place", {"so_far": "gap"})
-    totals = gaps.groupBy(group).agg(F.sum("gap").alias("total"))
+    ordered = with_position(gaps, [group], [F.desc("gap"), *map(F.asc_nulls_last, item)])
+    running = running_sum(
+        ordered.withColumn("one", F.lit(1)), [group], "position", {"place": "one", "so_far": "gap"}
+    )
+    totals = stage(gaps.groupBy(group).agg(F.sum("gap").alias("total")))
     gap, so_far, total = (F.col(name).cast(AMOUNT) for name in ("gap", "so_far", "total"))
     return (
         lookup(running, totals, [group], nulls_match=True)

@@ -40,9 +40,11 @@ def failure_cover(details: DataFrame, kinds: Mapping[str, str], picks: int = 10)
     a pick changes the standing of its own shop alone.
     """
     columns = list(kinds.values())
-    checks = materialize(details.where(F.isnotnull("sid")).select("sid", *columns, "passed"))
     names = [WHOLE_SHOP, *kinds]
+    checks = details.where(F.isnotnull("sid")).select("sid", *columns, "passed")
     standing = _best_slices(checks, columns, picks)
+    partly_covered = [row.sid for row in standing if row.kind > 0]
+    checks = materialize(checks.where(F.col("sid").isin(partly_covered)))
     chosen: list[Row] = []
     while standing and len(chosen) < picks:
         best = min(standing, key=lambda row: (-row.gain, row.kind, row.sid))

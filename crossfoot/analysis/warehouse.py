@@ -16,7 +16,7 @@ from crossfoot.frames import literal_rows, union_all
 from crossfoot.functions import verdicts
 from crossfoot.functions.dates import month_of
 from crossfoot.operators.joins import lookup
-from crossfoot.storage import materialize
+from crossfoot.storage import materialize, stage
 
 KNOWN_SHOP = "known_shop"
 
@@ -37,10 +37,10 @@ class SumRule:
 
 @dataclass(frozen=True)
 class RuleChecks:
-    """A ``summary`` per table and rule, and the ``violations`` with each offending row as JSON."""
+    """A ``summary`` per table and rule, and each table's offending rows with their rule."""
 
     summary: DataFrame
-    violations: DataFrame
+    violations: Mapping[str, DataFrame]
 
 
 def check_rules(
@@ -72,10 +72,10 @@ def check_rules(
             F.count_if((F.col("violating") > 0) & F.isnotnull("sid")).alias("violating_shops"),
         )
     )
-    strangers = tallies.where(unknown).select("sid").distinct()
-    violations = union_all(
-        _violations(name, table, rules.get(name, ()), strangers) for name, table in tables.items()
-    )
+    strangers = stage(tallies.where(unknown).select("sid").distinct())
+    violations = {
+        name: _violations(table, rules.get(name, ()), strangers) for name, table in tables.items()
+    }
     return RuleChecks(summary, violations)
 
 
@@ -218,14 +218,11 @@ def _tally(name: str, table: DataFrame, rules: Sequence[SumRule]) -> DataFrame:
     return per_shop.select(F.lit(name).alias("table_name"), "sid", "rows", F.inline("counts"))
 
 
-def _violations(
-    name: str, table: DataFrame, rules: Sequence[SumRule], strangers: DataFrame
-) -> DataFrame:
+def _violations(table: DataFrame, rules: Sequence[SumRule], strangers: DataFrame) -> DataFrame:
     flagged = lookup(table, strangers.withColumn("_stranger", F.lit(KNOWN_SHOP)), ["sid"])
     broken = [*(F.when(~rule.holds(), rule.name) for rule in rules), F.col("_stranger")]
-    return flagged.where(F.isnotnull(F.coalesce(*broken))).select(
-        F.lit(name).alias("table_name"),
-        F.explode(F.array_compact(F.array(*broken))).alias("rule_name"),
-        "sid",
-        F.to_json(F.struct(*table.columns)).alias("row"),
+    return (
+        flagged.where(F.isnotnull(F.coalesce(*broken)))
+        .select(F.explode(F.array(*broken)).alias("rule_name"), *table.columns)
+        .where(F.isnotnull("rule_name"))
     )

@@ -36,8 +36,8 @@ def paged_fetch(
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each report request how far paging got, why it stopped and if it is complete."""
-    pages = call_log.trace_pages(_report_calls(spark, data_dir), FETCH_POLICY)
-    return call_log.audit(pages).drop("feed")
+    opened = call_log.open_calls(_report_calls(spark, data_dir))
+    return call_log.audit(call_log.trace_pages(opened, FETCH_POLICY)).drop("feed")
 
 
 def response_decoding(spark: SparkSession, data_dir: str) -> DataFrame:

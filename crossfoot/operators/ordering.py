@@ -15,8 +15,11 @@ from crossfoot.frames import union_all
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import materialize
 
-BLOCK_ROWS = 250_000
+# A running value is computed in blocks of this many positions; a group keeps one carry per block.
+BLOCK_ROWS = 2_048
 MAX_BROADCAST_OFFSETS = 100_000
+# Spark's increasing ids count a partition's rows in their lower 33 bits.
+_BITS_PER_SLICE = 33
 
 
 def top_per_group(
@@ -36,6 +39,18 @@ def top_per_group(
     return placed.where(F.col("place") <= count)
 
 
+def with_position(
+    frame: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str = "position"
+) -> DataFrame:
+    """Add a number that grows along each group's order, with gaps.
+
+    A global sort cuts the rows into even slices. They are numbered within their slice and frozen
+    in a checkpoint, so that a retried task sees the same numbers.
+    """
+    ordered = frame.orderBy(*groups, *order)
+    return materialize(ordered.withColumn(name, F.monotonically_increasing_id()))
+
+
 def with_place(
     frame: DataFrame,
     groups: Sequence[str],
@@ -44,14 +59,11 @@ def with_place(
 ) -> DataFrame:
     """Number each group's rows from 1 (``place``) and add ``group_size``; keeps them in that order.
 
-    A global sort cuts the rows into even slices, frozen in a checkpoint so that retries see the
-    same ones. A row's place is its position in its slice plus its group's rows in earlier slices.
+    A row's place is its position within its slice plus its group's rows in earlier slices. Those
+    offsets are broadcast only if there are at most ``max_broadcast`` of them.
     """
-    sliced = materialize(
-        frame.orderBy(*groups, *order).withColumns(
-            {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    sliced = with_position(frame, groups, order, "_row")
+    sliced = sliced.withColumn("_slice", F.shiftright("_row", _BITS_PER_SLICE))
     group = Window.partitionBy(*groups)
     rows_so_far = F.sum("_rows").over(group.orderBy("_slice"))
     offsets = materialize(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.cells import cell
 from crossfoot.functions.dates import parse_date
-from crossfoot.operators.ordering import with_place, with_previous
+from crossfoot.operators.ordering import with_place, with_position, with_previous
 
 # The columns of a run log sheet, from left to right.
 LOG_CELLS = (
@@ -79,13 +79,9 @@ def regressions(typed_logs: DataFrame, rise: Fraction = Fraction(1, 20)) -> Data
             *(F.max_by(name, "row_no").alias(name) for name in ("saved_at", *figures)),
         )
     )
-    placed = with_place(runs, check, ["saved_at", "sheet_id"])
-    paired = with_previous(
-        placed.withColumn("run", F.struct("sheet_id", *figures)),
-        check,
-        "place",
-        {"previous": "run"},
-    )
+    ordered = with_position(runs, check, ["saved_at", "sheet_id"])
+    ordered = ordered.withColumn("run", F.struct("sheet_id", *figures))
+    paired = with_previous(ordered, check, "position", {"previous": "run"})
     (results, exceptions), (earlier_results, earlier_exceptions) = (
         [F.col(f"{run}.{name}").cast("decimal(19,0)") for name in figures]
         for run in ("run", "previous")

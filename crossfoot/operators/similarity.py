@@ -12,6 +12,11 @@ from crossfoot.operators.joins import lookup
 
 MAX_EDITS = 2
 SEGMENTS = 10
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_ROW_OVERHEAD_BYTES = 64
+_GAPS = [list(pair) for pair in combinations(range(SEGMENTS), MAX_EDITS)]
+_SHIFTS = [list(pair) for pair in product((-1, 0, 1), repeat=MAX_EDITS)]
 
 
 def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -25,9 +30,8 @@ def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -
     each two segments. Texts meet only if they agree in all but a fifth of their length, and the
     number of keys per text is the same for any length and any size of group.
     """
-    shifts = F.lit([list(pair) for pair in product((-1, 0, 1), repeat=MAX_EDITS)])
     unshifted = left.withColumns({"shift": F.lit([0, 0]), "length": F.length("text")})
-    shifted = right.withColumn("shift", F.explode(shifts)).withColumn(
+    shifted = right.withColumn("shift", _each(_SHIFTS)).withColumn(
         "length", F.expr("length(text) - shift[0] - shift[1]")
     )
     lengths = unshifted.select(*groups, "length").distinct()
@@ -35,6 +39,7 @@ def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
     return (
         _remainders(unshifted, groups, "left_text")
+        .hint(_join_strategy(left, groups))
         .join(_remainders(possible, groups, "right_text"), ["remainder", *groups])
         .select(*groups, "left_text", "right_text", distance.alias("distance"))
         .where(F.col("distance") >= 0)
@@ -42,6 +47,13 @@ def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -
     )
 
 
+def _join_strategy(left: DataFrame, groups: Sequence[str]) -> str:
+    """Spark's size estimates do not see a text become many keys, so the size is measured here."""
+    row_bytes = F.octet_length(F.concat_ws("", *groups, "text")) + _ROW_OVERHEAD_BYTES
+    size = left.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] * len(_GAPS)
+    return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+
+
 def _remainders(texts: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
     """Per two segments, a hash of the three parts of each text that lie around them."""
 
@@ -55,7 +67,14 @@ def _remainders(texts: DataFrame, groups: Sequence[str], name: str) -> DataFrame
         F.substr("text", border(first + 1) + first_shift + 1, border(second) - border(first + 1)),
         F.substr("text", border(second + 1) + first_shift + second_shift + 1),
     )
-    gaps = F.lit([list(pair) for pair in combinations(range(SEGMENTS), MAX_EDITS)])
-    return texts.withColumn("gaps", F.explode(gaps)).select(
-        *groups, F.col("text").alias(name), F.xxhash64("length", "gaps", *parts).alias("remainder")
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    remainder = F.xxhash64("length", "gaps", *parts)
+    return (
+        texts.repartition(tasks, *groups, "text")
+        .withColumn("gaps", _each(_GAPS))
+        .select(*groups, F.col("text").alias(name), remainder.alias("remainder"))
     )
+
+
+def _each(pairs: list[list[int]]) -> Column:
+    return F.explode(F.from_json(F.lit(str(pairs)), "array<array<int>>"))

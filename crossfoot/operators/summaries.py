@@ -14,6 +14,7 @@ from crossfoot.operators.ordering import top_per_group
 
 # Rates are ranked at this many places, so that float noise does not break ties.
 RATE_PLACES = 9
+RANK_RATE = "_rank_rate"
 
 
 def metric_summary(
@@ -84,11 +85,17 @@ def failures_first(keys: Iterable[str]) -> list[Column]:
     return [F.asc("passed"), *(F.asc_nulls_last(quoted(key)) for key in keys)]
 
 
+def with_rank_rate(details: DataFrame) -> DataFrame:
+    """Add the rounded rate that reports are ranked by; a sort would round at every comparison."""
+    return details.withColumn(RANK_RATE, F.round("diff_rate", RATE_PLACES))
+
+
 def worst_first(keys: Iterable[str]) -> list[Column]:
-    """The order of a report: the largest relative difference first, ties as in a listing."""
-    return [F.round("diff_rate", RATE_PLACES).desc_nulls_last(), *failures_first(keys)]
+    """The order of a report, after ``with_rank_rate``: worst rate first, then as in a listing."""
+    return [F.desc_nulls_last(RANK_RATE), *failures_first(keys)]
 
 
 def worst_keys(details: DataFrame, keys: Iterable[str], count: int) -> DataFrame:
     """Each metric's ``count`` worst keys, numbered in ``place``."""
-    return top_per_group(details, ["metric"], worst_first(keys), count)
+    worst = top_per_group(with_rank_rate(details), ["metric"], worst_first(keys), count)
+    return worst.drop(RANK_RATE)

@@ -11,8 +11,8 @@ from pyspark.sql.types import StructType
 
 from crossfoot.frames import Transform
 from crossfoot.functions.variants import with_parsed_json
+from crossfoot.operators import responses
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.responses import explode_records, json_records, read_fields
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources import call_log
 from crossfoot.sources.call_log import FetchPolicy
@@ -29,7 +29,7 @@ class Pull:
 
 def unpack_json(answers: DataFrame) -> DataFrame:
     """Every record of the opened answers as JSON text, with where it came from."""
-    records = json_records(answers, ["request_id", "page_no", "response_id", "feed"])
+    records = responses.json_records(answers, ["request_id", "page_no", "response_id", "feed"])
     return records.select("request_id", "page_no", "record_no", "response_id", "feed", "record")
 
 
@@ -45,15 +45,19 @@ def unpack_fields(
     def unpack(answers: DataFrame) -> DataFrame:
         described = with_parsed_json(answers, "request", F.col("arguments")).withColumns(added)
         keep = ["request_id", "response_id", "account_id", *added]
-        return read_fields(explode_records(described, keep), fields)
+        return responses.read_fields(responses.explode_records(described, keep), fields)
 
     return unpack
 
 
 def land_records(calls: DataFrame, policy: FetchPolicy, path: str, unpack: Transform) -> Pull:
-    """Land the records that a call log delivered; ``unpack`` turns opened answers into rows."""
-    pages = materialize(call_log.trace_pages(calls, policy))
-    records = unpack(call_log.delivered_answers(calls, pages))
+    """Land the records that a call log delivered; ``unpack`` turns opened answers into rows.
+
+    Parsing costs far more than storing, so bodies are parsed once for both the audit and this.
+    """
+    opened = materialize(call_log.open_calls(responses.distinct_responses(calls)))
+    pages = materialize(call_log.trace_pages(opened, policy))
+    records = unpack(call_log.delivered_answers(opened, pages))
     return Pull(save_table(records, path), call_log.audit(pages))
 
 

@@ -58,8 +58,15 @@ class FetchPolicy:
         return self.feed_deadlines_ms.get(feed, self.deadline_ms)
 
 
-def trace_pages(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
-    """One row per logged page, telling whether paging ``reached`` it and how its request ended.
+def open_calls(calls: DataFrame) -> DataFrame:
+    """Calls with their envelopes opened, and whether each was ``accepted`` as an answer."""
+    accepted = F.isnull("transport_error") & ~envelopes.is_error(F.col("payload"))
+    opened = responses.open_envelopes(responses.decode(calls)).withColumn("accepted", accepted)
+    return opened.drop("structured_body", "text_body", "payload")
+
+
+def trace_pages(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """One row per page of opened calls: whether paging ``reached`` it and how its request ended.
 
     Bodies are reduced to a few numbers where they are read, so only narrow rows are shuffled, and
     a page keeps only its allowed attempts. What the windows see is bounded by a request's pages.
@@ -87,7 +94,7 @@ def trace_pages(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
         F.coalesce(last_stop, F.lit("failed"))
     )
     return (
-        _page_outcomes(calls, policy)
+        _page_outcomes(opened, policy)
         .withColumn("stop", stop)
         .withColumn("reached", reached)
         .withColumns({"elapsed_ms": elapsed, "stop_reason": ending})
@@ -119,11 +126,10 @@ def audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def delivered_answers(calls: DataFrame, pages: DataFrame) -> DataFrame:
-    """The opened answers whose records count. A failed or overdue request delivers none."""
+def delivered_answers(opened: DataFrame, pages: DataFrame) -> DataFrame:
+    """The opened calls whose records count. A failed or overdue request delivers none."""
     delivered = pages.where("reached AND accepted").where(~F.col("stop_reason").isin(*UNDELIVERED))
-    answers = responses.distinct_responses(calls).join(delivered, "response_id", "left_semi")
-    return responses.open_envelopes(responses.decode(answers))
+    return opened.join(delivered.select("response_id"), "response_id", "left_semi")
 
 
 def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
@@ -133,7 +139,7 @@ def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
     return responses.distinct_responses(calls).join(first, "response_id", "left_semi")
 
 
-def _page_outcomes(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
+def _page_outcomes(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
     """Per page: the calls and time used up to its first final answer, and what that answer held."""
     counted = F.col("record_count")
     if policy.counted_field:
@@ -144,12 +150,12 @@ def _page_outcomes(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
         counted = F.array_size(having_field)
     page = ["request_id", "page_no"]
     answer = ["response_id", "feed", "page_size", "max_pages", "record_count", "declared_total"]
-    attempts = responses.open_envelopes(responses.decode(calls)).select(
+    attempts = opened.select(
         *page,
         *answer,
         "elapsed_ms",
+        "accepted",
         counted.alias("counted"),
-        (F.isnull("transport_error") & ~envelopes.is_error(F.col("payload"))).alias("accepted"),
         F.coalesce(~F.col("transport_error").isin(*policy.retryable), F.lit(True)).alias("final"),
     )
     earlier = Window.partitionBy(*page).orderBy("response_id")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.frames import union_all
 from crossfoot.operators import responses
-from crossfoot.storage import materialize, read_table, write_table
+from crossfoot.storage import read_table, write_table
 from crossfoot.streaming.arrivals import without_repeats
 from crossfoot.streaming.live_tables import start
 
@@ -26,27 +26,20 @@ def ingest_responses(calls: DataFrame, folder: str, every: str | None = None) ->
     ``status=quarantined``, with the reason and its body. Each batch writes its own partition of
     both tables, so a batch that is replayed after a crash replaces itself.
     """
+    needed = calls.select(*_ORIGIN, "transport_error", "structured_body", "text_body")
+    opened = responses.open_envelopes(responses.decode(without_repeats(needed, ["response_id"])))
+    reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
+    checked = opened.select(*_ORIGIN, reason.alias("reason"), "body", "records", "records_path")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
-        unpacked = F.isnull("reason")
-        opened = responses.open_envelopes(responses.decode(batch)).withColumn("reason", reason)
-        opened = materialize(opened.select(*_ORIGIN, "reason", "body", "records", "records_path"))
-        records = responses.json_records(opened.where(unpacked), _ORIGIN).select(
-            *_ORIGIN, "record_no", "record"
-        )
-        receipts = opened.select(
-            *_ORIGIN,
-            "reason",
-            F.when(~unpacked, F.col("body")).alias("body"),
-            F.when(unpacked, "unpacked").otherwise("quarantined").alias("status"),
-        )
-        write_table(records, f"{folder}/records/batch={batch_id}")
-        write_table(receipts, f"{folder}/responses/batch={batch_id}", ["status"])
+        batch.persist()
+        try:
+            write_table(_records(batch), f"{folder}/records/batch={batch_id}")
+            write_table(_receipts(batch), f"{folder}/responses/batch={batch_id}", ["status"])
+        finally:
+            batch.unpersist()
 
-    needed = calls.select(*_ORIGIN, "transport_error", "structured_body", "text_body")
-    writer = without_repeats(needed, ["response_id"]).writeStream.foreachBatch(store)
-    return start(writer, folder, "ingest", every)
+    return start(checked.writeStream.foreachBatch(store), folder, "ingest", every)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,3 +55,18 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count("reason").alias("quarantined_count"),
         F.count("record_no").alias("record_count"),
     )
+
+
+def _records(checked: DataFrame) -> DataFrame:
+    records = responses.json_records(checked.where(F.isnull("reason")), _ORIGIN)
+    return records.select(*_ORIGIN, "record_no", "record")
+
+
+def _receipts(checked: DataFrame) -> DataFrame:
+    unusable = F.isnotnull("reason")
+    return checked.select(
+        *_ORIGIN,
+        "reason",
+        F.when(unusable, F.col("body")).alias("body"),
+        F.when(unusable, "quarantined").otherwise("unpacked").alias("status"),
+    )

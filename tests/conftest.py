@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Santiago",
         # On a few rows, compiling each stage takes longer than running it.
         "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)

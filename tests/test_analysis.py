@@ -242,7 +242,7 @@ def test_broken_rules_are_counted_and_their_rows_kept(frame):
         ("stock", "known_shop", 4, 1, 1, 1),
     ]
     broken = [("adds_up", None), ("adds_up", 1), ("adds_up", 2), ("known_shop", 2)]
-    assert rows(result.violations, "rule_name", "sid") == broken
+    assert rows(result.violations["stock"], "rule_name", "sid") == broken
 
 
 def test_duplicates_are_told_apart_and_the_last_load_is_the_rightful_one(frame):

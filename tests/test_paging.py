@@ -30,6 +30,10 @@ def walk(answers, how=PAIRS, policy=NO_WAIT, wrap=lambda fetch_page: fetch_page)
     return list(paging.walk_pages(REQUEST, wrap(fetch_page), how, policy))
 
 
+def audited(calls, policy):
+    return call_log.audit(call_log.trace_pages(call_log.open_calls(calls), policy))
+
+
 @pytest.mark.parametrize(
     ("answers", "calls"),
     [
@@ -85,7 +89,7 @@ def test_a_grand_total_need_not_count_towards_the_declared_total(frame):
     log = frame(CALL_SCHEMA, *(call(n, body, page_no=n) for n, body in enumerate(answers)))
 
     assert (len(walk(answers)), len(walk(answers, policy=policy))) == (1, 2)
-    assert rows(call_log.audit(call_log.trace_pages(log, policy)), "pages") == [(2,)]
+    assert rows(audited(log, policy), "pages") == [(2,)]
 
 
 @pytest.mark.parametrize("wrong", [{"mode": "cursor"}, {"page_size": 0}, {"max_pages": 0}])
@@ -120,7 +124,7 @@ def test_the_audit_names_why_each_request_stopped(frame):
         for number, columns in enumerate(made)
     ]
     policy = FetchPolicy(feed_deadlines_ms={"profit": None})
-    audit = call_log.audit(call_log.trace_pages(frame(CALL_SCHEMA, *calls[::-1], *calls), policy))
+    audit = audited(frame(CALL_SCHEMA, *calls[::-1], *calls), policy)
 
     found = rows(audit, "request_id", "calls", "pages", "records", "stop_reason", "complete")
     assert [row[1:] for row in sorted(found)] == [outcome for _, outcome in requests]

@@ -11,21 +11,20 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from crossfoot.session import build_session
+from crossfoot.session import SMALL_DATA_SETTINGS, build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        **SMALL_DATA_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the time zone; this one moves its clocks at midnight.
         "spark.sql.session.timeZone": "America/Santiago",
         # On a few rows, compiling each stage takes longer than running it.
         "spark.sql.codegen.wholeStage": "false",
         "spark.sql.leafNodeDefaultParallelism": "2",
-        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

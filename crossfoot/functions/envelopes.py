@@ -51,13 +51,13 @@ def envelope_contents(payload: Column) -> Column:
                     is_nested(value), node(value, F.concat(parent["path"], F.array(key)), total)
                 ),
             )
-            return F.array_append(F.array_compact(nested), node(nothing, nothing, total))
+            ending = node(F.lit(None).cast("variant"), F.lit(None).cast("array<string>"), total)
+            return F.concat(F.array_compact(nested), F.array(ending))
 
         return bind(_own_total(parent["value"]), with_total)
 
-    nothing = F.lit(None)
     no_keys = F.array().cast("array<string>")
-    root = node(F.when(is_nested(payload), payload), no_keys, nothing.cast("long"))
+    root = node(F.when(is_nested(payload), payload), no_keys, F.lit(None).cast("long"))
     names = {"value": "records", "path": "records_path", "total": "declared_total"}
     return bind(
         expand_tree(root, lambda candidate: is_object(candidate["value"]), children),

@@ -2,7 +2,7 @@ WITH parsed AS (
     SELECT
         record_id,
         [total_sales_amount, total_sales_quantity, promotional_rebates, gross_profit] AS texts,
-        list_transform(texts, lambda raw: if({{is_number}}, try_cast(raw AS DOUBLE), NULL)) AS numbers
+        [if({{is_number}}, try_cast(raw AS DOUBLE), NULL) FOR raw IN texts] AS numbers
     FROM api_profit_rows
 )
 SELECT

@@ -32,4 +32,4 @@ target AS (
     )
 ),
 {{verdicts}}
-SELECT key.*, {{sums}}, presence, diff::DOUBLE AS diff FROM judged WHERE NOT passed
+SELECT key.*, {{sums}}, presence, diff::TEXT::DOUBLE AS diff FROM judged WHERE NOT passed

@@ -3,16 +3,17 @@ WITH pairs(source_field, target_field) AS (
 ),
 source AS (SELECT {{profit_key}} AS k, * FROM api_profit_rows),
 loads AS (
-    SELECT {{settlement_key}} AS k, *, coalesce(loaded_at::DATE - settlement_date > 1, false) AS late
+    SELECT
+        {{settlement_key}} AS k, *, coalesce(loaded_at::DATE - settlement_date > 1, false) AS late
     FROM wh_settlement
 ),
 first_run AS (WITH target AS (FROM loads WHERE NOT late), {{verdicts}} FROM judged),
 full_run AS (WITH target AS (FROM loads), {{verdicts}} FROM judged)
 SELECT
     k.*,
-    now.source_value::DOUBLE AS source_value,
-    was.target_value::DOUBLE AS target_before,
-    now.target_value::DOUBLE AS target_after,
+    now.source_value::TEXT::DOUBLE AS source_value,
+    was.target_value::TEXT::DOUBLE AS target_before,
+    now.target_value::TEXT::DOUBLE AS target_after,
     late_rows,
     CASE
         WHEN was.metric IS NULL THEN 'new'

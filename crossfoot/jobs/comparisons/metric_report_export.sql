@@ -21,5 +21,5 @@ SELECT
         PARTITION BY report, metric, period
         ORDER BY round(diff_rate, 9) DESC NULLS LAST, passed, campaign_id
     ) AS place,
-    campaign_id, {{sums}}, diff::DOUBLE AS diff, diff_rate
+    campaign_id, {{sums}}, diff::TEXT::DOUBLE AS diff, diff_rate
 FROM verdicts

@@ -1,6 +1,8 @@
 WITH {{profit_verdicts}},
 loaded_once AS (
-    WITH target AS (SELECT DISTINCT {{settlement_key}} AS k, * EXCLUDE loaded_at FROM wh_settlement),
+    WITH target AS (
+        SELECT DISTINCT {{settlement_key}} AS k, * EXCLUDE loaded_at FROM wh_settlement
+    ),
     {{verdicts}}
     SELECT key AS once_key, metric AS once_metric, target_value AS once FROM judged
 )

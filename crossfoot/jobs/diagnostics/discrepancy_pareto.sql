@@ -11,7 +11,7 @@ ranked AS (
 )
 SELECT
     report_month, place, sid, msku,
-    abs(gap)::DOUBLE AS gap,
-    so_far::DOUBLE / total::DOUBLE AS cumulative_share
+    abs(gap)::TEXT::DOUBLE AS gap,
+    so_far::TEXT::DOUBLE / total::TEXT::DOUBLE AS cumulative_share
 FROM ranked
 QUALIFY place <= min(place) FILTER (so_far * 5 >= total * 4) OVER (PARTITION BY report_month)

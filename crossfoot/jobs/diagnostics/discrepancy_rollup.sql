@@ -1,6 +1,8 @@
 WITH {{profit_verdicts}},
 countries AS (
-    SELECT sid::VARCHAR AS sid, upper(coalesce(nullif(country, ''), nullif(country_code, ''))) AS country
+    SELECT
+        sid::VARCHAR AS sid,
+        upper(coalesce(nullif(country, ''), nullif(country_code, ''))) AS country
     FROM shop_records
     QUALIFY record_id = min(record_id) OVER (PARTITION BY shop_records.sid)
 ),
@@ -12,7 +14,7 @@ SELECT
     country, sid, report_month,
     count(*) AS total_keys,
     count(*) FILTER (NOT passed) AS failed_keys,
-    sum(gap)::DOUBLE AS net_diff,
-    sum(abs(gap))::DOUBLE AS gross_diff
+    sum(gap)::TEXT::DOUBLE AS net_diff,
+    sum(abs(gap))::TEXT::DOUBLE AS gross_diff
 FROM located
 GROUP BY ROLLUP (country, sid, report_month)

@@ -2,8 +2,8 @@ WITH {{dated_sales}}
 SELECT
     a.sid, a.msku, a.report_month,
     b.report_month AS next_month,
-    a.gap::DOUBLE AS gap,
-    b.gap::DOUBLE AS next_gap
+    a.gap::TEXT::DOUBLE AS gap,
+    b.gap::TEXT::DOUBLE AS next_gap
 FROM dated AS a
 JOIN dated AS b
     ON a.sid IS NOT DISTINCT FROM b.sid

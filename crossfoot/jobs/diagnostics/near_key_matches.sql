@@ -6,7 +6,8 @@ alphabet AS (
     FROM (SELECT unnest(regexp_extract_all(match_key, '[^\x00-\x7f]')) AS letter FROM usable)
 ),
 narrow AS (
-    SELECT *, translate(match_key, (FROM alphabet), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS text FROM usable
+    SELECT *, translate(match_key, (FROM alphabet), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS text
+    FROM usable
 )
 SELECT
     sid,

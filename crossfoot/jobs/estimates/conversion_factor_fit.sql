@@ -2,7 +2,7 @@ WITH {{profit_verdicts}},
 ratios AS (
     SELECT
         sid,
-        target_value::DOUBLE / source_value::DOUBLE AS ratio,
+        target_value::TEXT::DOUBLE / source_value::TEXT::DOUBLE AS ratio,
         median(ratio) OVER (PARTITION BY sid) AS factor
     FROM sales
     WHERE sid IS NOT NULL AND source_value <> 0 AND target_value <> 0

@@ -1,7 +1,8 @@
 """The DuckDB SQL that states a job's result independently of Spark.
 
 A job's statement is the file named after it in its package. ``{{name}}`` in a statement stands for
-the snippet ``shared_sql/name.sql``.
+the snippet ``shared_sql/name.sql``. Decimals become doubles by way of text, because only that
+conversion is correctly rounded in DuckDB.
 """
 
 from __future__ import annotations

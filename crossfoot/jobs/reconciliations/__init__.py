@@ -116,13 +116,14 @@ def suite_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    period: Period | None = None,
     run_time: datetime | None = None,
     suite: Sequence[Case] | None = None,
 ) -> DataFrame:
     """Run all enabled cases, write their reports and return the run log."""
     log = run_suite(
         spark,
-        cases.standard_cases() if suite is None else suite,
+        cases.standard_cases(period) if suite is None else suite,
         ParquetTables(spark, data_dir),
         output_folder(spark, output_dir, "reports"),
         run_time=run_time,

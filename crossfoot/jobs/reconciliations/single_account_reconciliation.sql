@@ -1,6 +1,8 @@
 WITH {{clean_profit}},
 pairs AS (FROM {{metric_pairs}} WHERE table_name = 'wh_settlement'),
-source AS (SELECT struct_insert({{profit_key}}, account_id := account_id) AS k, * FROM clean_profit),
+source AS (
+    SELECT struct_insert({{profit_key}}, account_id := account_id) AS k, * FROM clean_profit
+),
 target AS (
     SELECT struct_insert({{settlement_key}}, account_id := account_id) AS k, *
     FROM wh_settlement

@@ -1,6 +1,7 @@
 WITH {{answers}},
 records AS (
-    SELECT response_id, unnest(range(record_count)) AS record_no, unnest(records -> '$[*]') AS record
+    SELECT
+        response_id, unnest(range(record_count)) AS record_no, unnest(records -> '$[*]') AS record
     FROM answers
 ),
 leaves AS (

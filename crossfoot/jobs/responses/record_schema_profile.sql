@@ -6,7 +6,10 @@ records AS (
 ),
 fields AS (
     SELECT *, {{json_kind}} AS kind
-    FROM (SELECT *, unnest(json_keys(record)) AS field_name, unnest(record -> '$.*') AS node FROM records)
+    FROM (
+        SELECT *, unnest(json_keys(record)) AS field_name, unnest(record -> '$.*') AS node
+        FROM records
+    )
 )
 SELECT
     feed,

@@ -19,7 +19,11 @@ texts AS (
     FROM given
 ),
 numbered AS (
-    SELECT request_id, argument_name, generate_subscripts(ids, 1)::INTEGER AS id_no, unnest(ids) AS shop_id
+    SELECT
+        request_id,
+        argument_name,
+        generate_subscripts(ids, 1)::INTEGER AS id_no,
+        unnest(ids) AS shop_id
     FROM texts
 )
 SELECT *, id_no > min(id_no) OVER (PARTITION BY request_id, argument_name, shop_id) AS repeated

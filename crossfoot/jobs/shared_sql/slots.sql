@@ -49,7 +49,10 @@ headers AS (
 ),
 months AS (SELECT *, {{month_in_text}} AS period FROM headers WHERE row_no = 1),
 result_columns AS (
-    SELECT sheet_id, titles.column_no::INTEGER AS column_no, arg_max(period, months.column_no) AS period
+    SELECT
+        sheet_id,
+        titles.column_no::INTEGER AS column_no,
+        arg_max(period, months.column_no) AS period
     FROM headers AS titles JOIN months USING (sheet_id)
     WHERE titles.row_no = 2
         AND contains(regexp_replace(titles.text, {{any_white_space}}, '', 'g'), '查询结果')

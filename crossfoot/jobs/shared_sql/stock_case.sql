@@ -4,7 +4,9 @@ source AS (
     SELECT
         {
             'sid': coalesce(
-                nullif(record ->> 'sid', ''), try_cast(arguments AS JSON) ->> 'sid', record ->> 'sid'
+                nullif(record ->> 'sid', ''),
+                try_cast(arguments AS JSON) ->> 'sid',
+                record ->> 'sid'
             ),
             'msku': record ->> 'seller_sku',
             'fnsku': record ->> 'fnsku'

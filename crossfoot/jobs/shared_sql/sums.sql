@@ -1 +1 @@
-source_value::DOUBLE AS source_value, target_value::DOUBLE AS target_value
+source_value::TEXT::DOUBLE AS source_value, target_value::TEXT::DOUBLE AS target_value

@@ -1 +1 @@
-metric, {{sums}}, presence, diff::DOUBLE AS diff, passed, diff_rate
+metric, {{sums}}, presence, diff::TEXT::DOUBLE AS diff, passed, diff_rate

@@ -27,7 +27,8 @@ judged AS (
         abs(s.total - t.total) AS diff,
         presence = 'both' AND coalesce(diff <= 0.01, s.total IS NULL AND t.total IS NULL) AS passed,
         CASE
-            WHEN diff IS NOT NULL AND t.total <> 0 THEN diff::DOUBLE / abs(t.total)::DOUBLE
+            WHEN diff IS NOT NULL AND t.total <> 0
+                THEN diff::TEXT::DOUBLE / abs(t.total)::TEXT::DOUBLE
             WHEN coalesce(s.total, 0) <> 0 OR coalesce(t.total, 0) <> 0 THEN 1
         END AS diff_rate,
         CASE

@@ -4,7 +4,8 @@ entries AS (
         sheet_id,
         row_no,
         trim(
-            last_value(nullif(cells[2], '') IGNORE NULLS) OVER (PARTITION BY sheet_id ORDER BY row_no),
+            last_value(nullif(cells[2], '') IGNORE NULLS)
+                OVER (PARTITION BY sheet_id ORDER BY row_no),
             {{white_space}}
         ) AS feed,
         replace(trim(cells[5], {{white_space}}), 'mrat.', 'mart.') AS table_name

@@ -14,5 +14,6 @@ SELECT
     was.sheet_id AS previous_sheet_id,
     was.exception_count / was.result_count AS previous_share
 FROM paired
-WHERE 20 * (exception_count::HUGEINT * was.result_count - was.exception_count::HUGEINT * result_count)
+WHERE 20 * exception_count::HUGEINT * was.result_count
+    - 20 * was.exception_count::HUGEINT * result_count
     > result_count::HUGEINT * was.result_count

@@ -13,7 +13,8 @@ records AS (
         ) AS shops
     FROM api_product_rows
     UNION ALL
-    SELECT 'profit', record_id, account_id, trim(sid, {{white_space}}), trim(msku, {{white_space}}), []
+    SELECT
+        'profit', record_id, account_id, trim(sid, {{white_space}}), trim(msku, {{white_space}}), []
     FROM api_profit_rows
 ),
 items AS (

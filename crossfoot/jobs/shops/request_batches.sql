@@ -9,7 +9,9 @@ ids AS (
     FROM owned
 ),
 batched AS (
-    SELECT *, (row_number() OVER (PARTITION BY feed, account_id ORDER BY record_id) - 1) // size AS batch
+    SELECT
+        *,
+        (row_number() OVER (PARTITION BY feed, account_id ORDER BY record_id) - 1) // size AS batch
     FROM ids
     WHERE id IS NOT NULL
 )

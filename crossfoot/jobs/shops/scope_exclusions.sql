@@ -6,14 +6,16 @@ WITH reported AS (
     FROM api_profit_rows
 ),
 settlements AS (
-    SELECT *, strftime(settlement_date, '%Y-%m') AS report_month, trim(msku, {{white_space}}) AS item
+    SELECT
+        *, strftime(settlement_date, '%Y-%m') AS report_month, trim(msku, {{white_space}}) AS item
     FROM wh_settlement
 ),
 reasoned AS (
     SELECT
         *,
         CASE
-            WHEN sid IS NULL OR report_month IS NULL OR coalesce(item, '') IN ('', '-') THEN 'bad_key'
+            WHEN sid IS NULL OR report_month IS NULL OR coalesce(item, '') IN ('', '-')
+                THEN 'bad_key'
             WHEN NOT EXISTS (FROM shop_records AS s WHERE s.sid = w.sid) THEN 'unauthorised_shop'
             WHEN NOT EXISTS (FROM reported WHERE shop = w.sid::VARCHAR AND month = report_month)
                 THEN 'shop_not_in_source'

@@ -13,10 +13,10 @@ SELECT
     report_month,
     count(*) AS account_count,
     min(account_id) AS first_account_id,
-    min(amount)::DOUBLE AS min_amount,
-    max(amount)::DOUBLE AS max_amount,
+    min(amount)::TEXT::DOUBLE AS min_amount,
+    max(amount)::TEXT::DOUBLE AS max_amount,
     max(amount) - min(amount) > 0.01 AS conflict,
-    (sum(amount) - arg_min(amount, account_id))::DOUBLE AS overcount
+    (sum(amount) - arg_min(amount, account_id))::TEXT::DOUBLE AS overcount
 FROM amounts
 GROUP BY shop, report_month
 HAVING count(*) > 1

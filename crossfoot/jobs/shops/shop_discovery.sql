@@ -18,9 +18,11 @@ shops AS (
         position,
         list_filter(item ->> ['sid', 's_id', 'id', 'store_id'], lambda text: text <> '')[1],
         list_filter(item ->> ['profile_id', 'profileId'], lambda text: text <> '')[1],
-        list_filter(item ->> ['name', 'shop_name', 'alias', 'store_name'], lambda text: text <> '')[1],
+        list_filter(
+            item ->> ['name', 'shop_name', 'alias', 'store_name'], lambda text: text <> ''
+        )[1],
         list_filter(item ->> ['country', 'country_code', 'region'], lambda text: text <> '')[1]
-    FROM (SELECT account_id, generate_subscripts(items, 1) AS position, unnest(items) AS item FROM usable)
+    FROM (SELECT *, generate_subscripts(items, 1) AS position, unnest(items) AS item FROM usable)
     WHERE json_type(item) = 'OBJECT'
 )
 SELECT coalesce(sid, profile_id) AS shop_key, account_id, sid, profile_id, shop_name, country

@@ -10,9 +10,9 @@ spreads AS (SELECT sid, median(abs(distance)) AS usual FROM distances GROUP BY s
 SELECT
     sid,
     report_date,
-    total::DOUBLE AS daily_cost,
-    middle::DOUBLE AS median_cost,
-    usual::DOUBLE AS spread,
-    distance::DOUBLE / usual::DOUBLE AS score
+    total::TEXT::DOUBLE AS daily_cost,
+    middle::TEXT::DOUBLE AS median_cost,
+    usual::TEXT::DOUBLE AS spread,
+    (distance * 100)::TEXT::DOUBLE / (usual * 100)::TEXT::DOUBLE AS score
 FROM distances JOIN spreads USING (sid)
 WHERE usual > 0 AND abs(distance) > 6 * usual

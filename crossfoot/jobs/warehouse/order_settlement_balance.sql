@@ -4,7 +4,11 @@ WITH moves(sid, balance_date, ordered, settled) AS (
     SELECT sid, settlement_date, 0, coalesce(settlement_units, 0) FROM wh_settlement
 ),
 days AS (
-    SELECT sid, balance_date, sum(ordered)::BIGINT AS ordered_units, sum(settled)::BIGINT AS settled_units
+    SELECT
+        sid,
+        balance_date,
+        sum(ordered)::BIGINT AS ordered_units,
+        sum(settled)::BIGINT AS settled_units
     FROM moves
     WHERE sid IS NOT NULL AND balance_date IS NOT NULL
     GROUP BY ALL

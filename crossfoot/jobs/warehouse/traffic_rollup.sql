@@ -9,4 +9,6 @@ SELECT
     (sum(COLUMNS('^(sessions|page_views)_')) OVER (PARTITION BY sid, asin, report_month))::BIGINT
 FROM wh_traffic
 WHERE report_date IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY sid, asin, report_month ORDER BY {{latest_traffic_first}}) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY sid, asin, report_month ORDER BY {{latest_traffic_first}}
+) = 1

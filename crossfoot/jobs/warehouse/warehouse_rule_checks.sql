@@ -3,7 +3,8 @@ outcomes(table_name, rule_name, sid, holds) AS (
     SELECT 'wh_traffic', 'sessions', sid, sessions_total = sessions_browser + sessions_mobile
     FROM wh_traffic
     UNION ALL
-    SELECT 'wh_traffic', 'page_views', sid, page_views_total = page_views_browser + page_views_mobile
+    SELECT 'wh_traffic', 'page_views', sid,
+        page_views_total = page_views_browser + page_views_mobile
     FROM wh_traffic
     UNION ALL
     SELECT 'wh_order_daily', 'net_sales', sid,

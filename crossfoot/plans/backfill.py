@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from crossfoot.frames import literal_rows
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.storage import materialize, read_table, replace_partitions, write_table
 
+logger = logging.getLogger(__name__)
+
 
 def backfill(
     spark: SparkSession,
@@ -28,6 +31,7 @@ def backfill(
     month_schema = StructType().add("run_month", "string")
     finished = KeyedTable(spark, f"{folder}/finished_months", month_schema, ["run_month"])
     due = sorted((set(months) - months_in(finished.read())) | set(rerun))
+    logger.info("Months to compare: %s", ", ".join(due) or "none")
     details = compare(due)
     path = f"{folder}/details"
     if due:

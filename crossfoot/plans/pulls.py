@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from crossfoot.sources import call_log
 from crossfoot.sources.call_log import FetchPolicy
 from crossfoot.storage import committed_children, materialize, read_table, save_table, write_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Pull:
@@ -98,6 +101,7 @@ def pull(
         requests = lookup(requests, finished.select("request_id"), ["request_id"], "left_anti")
     for number, due in enumerate(_split(requests, waves), start=len(stored_waves)):
         wave = f"wave_{number:06d}"
+        logger.info("Fetching %s into %s", wave, folder)
         write_table(call_api(due), f"{folder}/calls/{wave}")
         settle(wave)
     return Pull(spark.read.parquet(f"{folder}/records", recursiveFileLookup=True), outcomes.read())

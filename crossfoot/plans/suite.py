@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -18,6 +19,8 @@ from crossfoot.plans.pulls import Pull
 from crossfoot.sources.tables import Tables
 from crossfoot.storage import is_committed, save_table
 
+logger = logging.getLogger(__name__)
+
 RUN_FOLDER_FORMAT = "%Y-%m-%d_%H-%M-%S"
 MAX_CASES = 1_000
 
@@ -47,6 +50,7 @@ def run_suite(
 
     run = partial(run_case, cleaners=cleaners, query_date=run_time.date())
     pending = [case for case, log in zip(enabled, logs) if not is_committed(spark, log)]
+    logger.info("Running %d of %d enabled cases in %s", len(pending), len(enabled), run_folder)
     side_by_side(spark, (partial(run, case, tables, run_folder) for case in pending), cases_at_once)
 
     if logs:

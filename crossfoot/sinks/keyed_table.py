@@ -13,7 +13,8 @@ from crossfoot.frames import literal_rows, quoted, union_all
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import committed_children, write_table
 
-_SNAPSHOT = "snapshot"
+_NUMBER_DIGITS = 10
+_SNAPSHOT = ".snapshot"
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table's current rows. The frame is not affected by later changes."""
-        versions = self._current_versions()
+        versions = _since_snapshot(committed_children(self.spark, self.folder))
         if not versions:
             return literal_rows(self.spark, [], self.schema)
         stored = self._change_schema().add("_version", "long")
@@ -64,8 +65,7 @@ class KeyedTable:
 
     def has_change(self, change_id: str) -> bool:
         """Whether a change with this id was applied."""
-        versions = committed_children(self.spark, self.folder)
-        return any(version.partition("-")[2] == change_id for version in versions)
+        return change_id in _change_ids(committed_children(self.spark, self.folder))
 
     def _change_schema(self) -> StructType:
         return self.schema.toNullable().add("_removed", "boolean")
@@ -81,19 +81,24 @@ class KeyedTable:
         return lookup(rows, newest, [*self.keys, "_version"], "left_semi", nulls_match=True)
 
     def _commit(self, rows: DataFrame, change_id: str) -> None:
-        if change_id and self.has_change(change_id):
+        versions = committed_children(self.spark, self.folder)
+        if change_id and change_id in _change_ids(versions):
             return
-        self._write_version(rows, f"-{change_id}" if change_id else "")
-        if len(self._current_versions()) > self.compact_after:
-            self._write_version(self.read().withColumn("_removed", F.lit(False)), f".{_SNAPSHOT}")
+        number = int(versions[-1][:_NUMBER_DIGITS]) + 1 if versions else 0
+        self._write_version(rows, number, f"-{change_id}" if change_id else "")
+        if len(_since_snapshot(versions)) >= self.compact_after:
+            current = self.read().withColumn("_removed", F.lit(False))
+            self._write_version(current, number + 1, _SNAPSHOT)
 
-    def _write_version(self, rows: DataFrame, suffix: str) -> None:
-        versions = committed_children(self.spark, self.folder)
-        number = int(versions[-1][:10]) + 1 if versions else 0
+    def _write_version(self, rows: DataFrame, number: int, suffix: str) -> None:
         numbered = rows.withColumn("_version", F.lit(number).cast("long"))
-        write_table(numbered, f"{self.folder}/{number:010d}{suffix}")
+        write_table(numbered, f"{self.folder}/{number:0{_NUMBER_DIGITS}d}{suffix}")
 
-    def _current_versions(self) -> list[str]:
-        versions = committed_children(self.spark, self.folder)
-        snapshots = [index for index, name in enumerate(versions) if name.endswith(f".{_SNAPSHOT}")]
-        return versions[max(snapshots, default=0) :]
+
+def _change_ids(versions: list[str]) -> set[str]:
+    return {version.partition("-")[2] for version in versions}
+
+
+def _since_snapshot(versions: list[str]) -> list[str]:
+    snapshots = [index for index, name in enumerate(versions) if name.endswith(_SNAPSHOT)]
+    return versions[max(snapshots, default=0) :]

@@ -55,12 +55,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like ``materialize``, through a Parquet table.
+    """Like ``materialize``, through a new Parquet table that is removed when Spark exits.
 
     A checkpoint inherits its plan's size estimate, while a table gives Spark the true size. Use it
     in loops, where estimates compound, and for a result that may be small enough to broadcast.
     """
-    return save_table(frame, new_folder(frame.sparkSession, "stage"))
+    path = new_folder(frame.sparkSession, "stage")
+    staged = save_table(frame, path)
+    file_system, location = _locate(frame.sparkSession, path)
+    file_system.deleteOnExit(location)
+    return staged
 
 
 def write_table(

@@ -85,7 +85,9 @@ def test_error_bodies_and_their_diagnostics(decoded):
     assert by_id(labelled, "status", "diagnostic") == [tuple(rest) for _, *rest in examples]
 
 
-def test_records_and_totals_are_found_depth_first_at_any_depth(decoded):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_records_and_totals_are_found_depth_first_at_any_depth(decoded, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
     examples = [
         ([1], "[1]", None),
         ({"total": 0, "data": {"recordsFiltered": 3, "total": 9, "data": [1]}}, "[1]", 3),

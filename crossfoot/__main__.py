@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Sequence
 from datetime import date, datetime
 from decimal import Decimal
@@ -19,13 +20,22 @@ from crossfoot.storage import write_table
 
 def _period(text: str) -> Period:
     start, _, end = text.partition("..")
-    return Period(date.fromisoformat(start), date.fromisoformat(end))
+    try:
+        return Period(date.fromisoformat(start), date.fromisoformat(end))
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(f"expected START..END. {error}") from error
+
+
+def _tolerance(text: str) -> Decimal:
+    if not re.fullmatch(r"\d*\.?\d+", text):
+        raise argparse.ArgumentTypeError(f"expected a number such as 0.01, not {text!r}")
+    return Decimal(text)
 
 
 # A job offers those of these options that it has a parameter for.
 OPTIONS = {
     "period": {"type": _period, "help": "the days to check, as 2026-06-01..2026-06-30"},
-    "tolerance": {"type": Decimal, "help": "the largest absolute difference that passes"},
+    "tolerance": {"type": _tolerance, "help": "the largest absolute difference that passes"},
     "run_time": {"type": datetime.fromisoformat, "help": "the time of an earlier run to resume"},
     "rerun": {"nargs": "+", "metavar": "MONTH", "help": "finished months to compare again"},
     "feed": {"help": "the feed to read"},
@@ -37,14 +47,14 @@ OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("crossfoot", description=__doc__)
+    parser = argparse.ArgumentParser("crossfoot", description="Run a reconciliation job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in all_jobs().items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         command.add_argument("--data", required=True, help="the folder with the input tables")
         command.add_argument("--output", required=True, help="the folder for this job's results")
-        for option in OPTIONS.keys() & inspect.signature(job).parameters.keys():
+        for option in sorted(OPTIONS.keys() & inspect.signature(job).parameters.keys()):
             flag = f"--{option.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
     return parser

@@ -1,6 +1,7 @@
 """Ready-made jobs over a marketplace seller's API and warehouse tables.
 
 A job takes ``(spark, data_dir)``, where ``data_dir`` holds ``<table>.parquet``, and returns a
-DataFrame. Jobs that store results also take an ``output_dir``; without one they write to a new
-folder under ``spark.checkpoint.dir``. The SQL file beside a job states its result independently.
+DataFrame. Jobs that store results also take an ``output_dir``, in which each has its own subfolder;
+without one they write to a new folder under ``spark.checkpoint.dir``. The SQL file beside a job
+states its result independently.
 """

@@ -42,7 +42,7 @@ def placeholder_quarantine(
     """Split profit records into ``status=clean`` and ``status=rejected``, naming the bad keys."""
     required = market.PROFIT_REQUIRED_KEYS
     records = ParquetTables(spark, data_dir)["api_profit_rows"]
-    path = f"{output_folder(spark, output_dir, 'quarantine')}/profit_records"
+    path = output_folder(spark, output_dir, "profit_records")
     stored = save_table(cleaning.flag_placeholder_keys(records, required), path, ["status"])
     return stored.select("record_id", *required, "status", "bad_keys")
 
@@ -54,7 +54,7 @@ def metric_coercion(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     metrics = list(market.PROFIT_METRICS)
     coerced = cleaning.coerce_metrics(ParquetTables(spark, data_dir)["api_profit_rows"], metrics)
-    path = f"{output_folder(spark, output_dir, 'coercion')}/oversized"
+    path = output_folder(spark, output_dir, "oversized")
     oversized = coerced.where(F.isnotnull("oversized")).select("record_id", "oversized")
     if not save_table(oversized, path).isEmpty():
         logger.warning("Some profit metrics are too large to hold; see %s", path)

@@ -105,7 +105,7 @@ def metric_report_export(
     )
     each = ["report", "metric", "period"]
     shown = ["campaign_id", *_SUMS, "diff", "diff_rate"]
-    path = f"{output_folder(spark, output_dir, 'ad_reports')}/reports"
+    path = output_folder(spark, output_dir, "ad_reports")
     rows = details.select(*each, *shown, "passed")
     ranked = reports.write_ranked_reports(rows, each, ["campaign_id"], path)
     # A report with an empty name has no folder name of its own and reads back as null.

@@ -10,10 +10,15 @@ envelopes AS (
         SELECT response_id, '' AS path, payload AS node, NULL::BIGINT AS outer_total FROM decoded
         UNION ALL
         SELECT response_id, path || step, node -> name, {{own_total}}
-        FROM nodes
-        JOIN (VALUES ('1', 'data'), ('2', 'rows'), ('3', 'list'), ('4', 'items'), ('5', 'records'))
-            AS record_keys(step, name) ON json_type(node -> name) IN ('OBJECT', 'ARRAY')
-        WHERE json_type(node) = 'OBJECT'
+        FROM (
+            SELECT
+                *,
+                unnest(['data', 'rows', 'list', 'items', 'records']) AS name,
+                unnest(['1', '2', '3', '4', '5']) AS step
+            FROM nodes
+            WHERE json_type(node) = 'OBJECT'
+        )
+        WHERE json_type(node -> name) IN ('OBJECT', 'ARRAY')
     ),
     visited AS (
         SELECT

@@ -7,16 +7,24 @@ attempts AS (
 steps AS (
     -- One row per call that a request makes, after a first row that stands for its start.
     WITH RECURSIVE walk AS (
-        SELECT DISTINCT
-            request_id, feed, 0 AS step, NULL::BIGINT AS response_id, false AS accepted,
+        SELECT
+            request_id,
+            min(feed) AS feed,
+            list(struct_pack(
+                page_no, try, response_id, transport_error, is_error,
+                page_size, max_pages, record_count, declared_total
+            )) AS logged,
+            0 AS step, NULL::BIGINT AS response_id, false AS accepted,
             0 AS next_page, 1 AS next_try, 0::BIGINT AS seen, NULL::VARCHAR AS stop
         FROM attempts
+        GROUP BY request_id
         UNION ALL
         SELECT
-            w.request_id,
-            w.feed,
+            request_id,
+            feed,
+            logged,
             step + 1,
-            a.response_id,
+            response_id,
             coalesce(transport_error IS NULL AND NOT is_error, false) AS taken,
             next_page + taken::INTEGER,
             if(taken, 1, next_try + 1),
@@ -31,12 +39,15 @@ steps AS (
                 WHEN record_count < page_size THEN 'short_page'
                 WHEN next_page + 1 >= max_pages THEN 'page_cap'
             END
-        FROM walk AS w
-        LEFT JOIN attempts AS a
-            ON a.request_id = w.request_id AND page_no = next_page AND try = next_try
-        WHERE stop IS NULL
+        FROM (
+            SELECT
+                * EXCLUDE response_id,
+                unnest([c FOR c IN logged IF c.page_no = next_page AND c.try = next_try][1])
+            FROM walk
+            WHERE stop IS NULL
+        )
     )
-    SELECT walk.*, elapsed_ms, record_count, declared_total
+    SELECT walk.* EXCLUDE logged, elapsed_ms, record_count, declared_total
     FROM walk LEFT JOIN attempts USING (response_id)
 ),
 audit AS (
@@ -52,14 +63,17 @@ audit AS (
     FROM steps
     GROUP BY request_id
 ),
-delivered AS (
-    SELECT
-        * EXCLUDE (payload, records),
-        unnest(range(record_count))::INTEGER AS record_no,
-        unnest(records -> '$[*]') AS record
+delivered_pages AS (
+    SELECT DISTINCT
+        response_id, account_id, feed, arguments,
+        list_filter(records::JSON[], lambda record: json_type(record) = 'OBJECT') AS objects
     FROM attempts
     WHERE response_id IN (SELECT response_id FROM steps WHERE accepted)
         AND request_id IN (
             SELECT request_id FROM audit WHERE stop_reason NOT IN ('deadline', 'failed')
         )
+),
+delivered AS (
+    SELECT *, generate_subscripts(objects, 1) AS record_no, unnest(objects) AS record
+    FROM delivered_pages
 )

@@ -13,6 +13,6 @@ ad_records AS (
             "direct_sales": "VARCHAR", "ad_units": "VARCHAR", "direct_units": "VARCHAR"
         }'))
     FROM delivered
-    WHERE feed = 'search_term' AND json_type(record) = 'OBJECT'
+    WHERE feed = 'search_term'
 ),
 {{ad_case}}

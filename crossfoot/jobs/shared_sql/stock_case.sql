@@ -20,7 +20,7 @@ source AS (
             "real_transit_quantity": "VARCHAR", "afn_inbound_receiving_quantity": "VARCHAR"
         }'))
     FROM delivered
-    WHERE feed = 'stock' AND json_type(record) = 'OBJECT'
+    WHERE feed = 'stock'
 ),
 target AS (
     SELECT {'sid': sid::VARCHAR, 'msku': msku, 'fnsku': fnsku} AS k, *

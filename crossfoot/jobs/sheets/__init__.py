@@ -84,14 +84,14 @@ def catalog_to_cases(
     drafts = catalogs.case_definitions(
         entries, known_pairs, MISSPELLINGS, HELPER_FEEDS, float(market.TOLERANCE)
     )
-    stored = save_table(drafts, f"{output_folder(spark, output_dir, 'catalog')}/cases")
+    stored = save_table(drafts, output_folder(spark, output_dir, "drafted_cases"))
     return stored.select("sheet_id", "feed", "table_name", F.inline("metric_mappings"))
 
 
 def run_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all runs' logs into one typed history, in which storing a run again replaces it."""
     sheets = _sheets(ParquetTables(spark, data_dir), "run_log")
-    folder = f"{output_folder(spark, output_dir, 'run_logs')}/history"
+    folder = output_folder(spark, output_dir, "run_history")
     rows = run_logs.typed(run_logs.log_rows(sheets)).drop("saved_at")
     rows = rows.withColumnRenamed("sheet_id", "run_id")
     saved = sheets.groupBy(F.col("sheet_id").alias("run_id")).agg(F.max("saved_at").alias("at"))

@@ -27,7 +27,7 @@ _DIRECTORY = ("shop_key", "account_id", "sid", "profile_id", "shop_name", "count
 
 def shop_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the directory of authorised shops from each account's last raw answer."""
-    folder = output_folder(spark, output_dir, "directory")
+    folder = output_folder(spark, output_dir, "discovered_shops")
     return discovery.discover_shops(_shop_list_calls(spark, data_dir), folder).select(*_DIRECTORY)
 
 
@@ -39,7 +39,7 @@ def text_directory_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_ownership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge all accounts' shop records into one directory; the first account owns each shop."""
-    folder = output_folder(spark, output_dir, "directory")
+    folder = output_folder(spark, output_dir, "shop_owners")
     shops = discovery.store_directory(_conformed(spark, data_dir), "record_id", folder)
     return shops.select(*_DIRECTORY, "account_count")
 
@@ -63,7 +63,7 @@ def listing_cache_refresh(
     """Complete the listings that a stopped run left behind, fetching only what is lacking."""
     tables = ParquetTables(spark, data_dir)
     cached = tables["listing_records"].where(F.col("origin") == "cached")
-    folder = f"{output_folder(spark, output_dir, 'listings')}/store"
+    folder = output_folder(spark, output_dir, "listings")
     store = KeyedTable(spark, folder, cached.schema, ["request_sid"], unique=False)
     store.upsert(cached, change_id="cached")
 

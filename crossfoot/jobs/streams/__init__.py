@@ -1,6 +1,6 @@
 """The streaming checks, caught up on the stored tables.
 
-Each job lands its table's rows in ``<output_dir>/arrivals`` and streams them from there. Files that
+Each job lands its table's rows in its ``arrivals`` folder and streams them from there. Files that
 land there later are picked up by the next call with the same ``output_dir``.
 """
 

@@ -116,9 +116,9 @@ def warehouse_rule_checks(
     tables = ParquetTables(spark, data_dir)
     checked = {name: tables[name] for name in SUM_RULES}
     result = checks.check_rules(checked, SUM_RULES, tables["shop_records"])
-    folder = output_folder(spark, output_dir, "rules")
+    folder = output_folder(spark, output_dir, "violations")
     for name, rows in result.violations.items():
-        write_table(rows, f"{folder}/violations/{name}")
+        write_table(rows, f"{folder}/{name}")
     return result.summary
 
 

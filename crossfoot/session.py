@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from crossfoot.storage import new_folder, write_bytes
 
 PACKAGE_ARCHIVE = "crossfoot-package.zip"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _shipping = threading.Lock()
 
 SETTINGS = {
@@ -42,9 +43,16 @@ SMALL_DATA_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. The library gives the same results on any other session."""
+    """Start or reuse a session. The library gives the same results on any other session.
+
+    Unless told otherwise, a local session gets one shuffle partition per core instead of 200.
+    """
     builder = SparkSession.builder.appName("crossfoot").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -40,8 +40,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def output_folder(spark: SparkSession, chosen: str | None, purpose: str) -> str:
-    """The folder that a caller chose for a job's results, else a new one in the shared folder."""
-    return chosen.rstrip("/") if chosen else new_folder(spark, purpose)
+    """A job's own subfolder of the folder that the caller chose, else a new shared folder."""
+    return f"{chosen.rstrip('/')}/{purpose}" if chosen else new_folder(spark, purpose)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -169,6 +169,14 @@ def test_enabled_definitions_become_cases(tables, frame, folder):
     assert (case.name, rows(passing, "sid")) == ("1-api-warehouse", [("1",), ("2",)])
 
 
+@pytest.mark.parametrize("option", [["--tolerance", "abc"], ["--period", "2026-06-30..2026-06-01"]])
+def test_the_command_line_explains_a_bad_option(option, capsys):
+    with pytest.raises(SystemExit):
+        main(["profit_reconciliation", "--data", "in", "--output", "out", *option])
+
+    assert f"{option[0]}: expected" in capsys.readouterr().err
+
+
 def test_the_command_line_passes_a_jobs_options_and_writes_its_result(spark, data_dir, folder):
     period = ["--period", "2026-05-01..2026-05-02"]
     main(["period_totals", "--data", data_dir, "--output", folder, *period])

@@ -12,6 +12,7 @@ from crossfoot.frames import literal_rows, union_all
 from crossfoot.functions import verdicts
 from crossfoot.functions.dates import month_number
 from crossfoot.functions.numbers import AMOUNT
+from crossfoot.functions.text import as_text
 from crossfoot.operators.compare import Comparison, sum_to_grain
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.ordering import running_sum, top_per_group, with_position
@@ -120,21 +121,18 @@ def pareto(
     )
 
 
-def likely_causes(details: DataFrame, target_once: DataFrame, comparison: Comparison) -> DataFrame:
+def likely_causes(details: DataFrame, loads: DataFrame, comparison: Comparison) -> DataFrame:
     """The failing details, each with the first ``cause`` that explains its two sums.
 
-    ``target_once`` is the target with every repeated load counted once.
+    ``loads`` are the target's rows. Only for the keys that nothing else explains are they summed
+    again, counting rows that differ just in ``loaded_at`` once.
     """
-    keys, metrics = comparison.keys, comparison.metrics
-    once = sum_to_grain(target_once, keys, list(metrics.values())).select(
-        "key.*", F.map_from_arrays(F.lit(list(metrics)), "sums").alias("loaded_once")
-    )
     source, target = F.col("source_value"), F.col("target_value")
 
     def equal(left: Column, right: Column) -> Column:
         return verdicts.within(left, right, comparison.tolerance)
 
-    cause = (
+    from_sums = (
         F.when(F.col("presence") != verdicts.BOTH, F.col("presence"))
         .when(source.isNull() | target.isNull(), "null_value")
         .when(verdicts.within(source, target, ROUNDING_LIMIT), "rounding")
@@ -142,11 +140,20 @@ def likely_causes(details: DataFrame, target_once: DataFrame, comparison: Compar
         .when(equal(source, target * UNIT_FACTOR), "unit_scale")
         .when(equal(target, source * UNIT_FACTOR), "unit_scale")
         .when(equal(source, target * F.col("source_rows")), "repeated_source")
-        .when(equal(source, F.try_element_at("loaded_once", F.col("metric"))), "repeated_load")
-        .otherwise("unexplained")
     )
-    failing = lookup(details.where("NOT passed"), once, list(keys), nulls_match=True)
-    return failing.withColumn("cause", cause).drop("loaded_once")
+    failing = materialize(details.where("NOT passed").withColumn("cause", from_sums))
+
+    keys, metrics = comparison.keys, comparison.metrics
+    open_keys = stage(failing.where(F.isnull("cause")).select(*keys).distinct())
+    probes = {name: as_text(own) for name, own in keys.items()}
+    their_loads = lookup(loads, open_keys, probes, "left_semi", nulls_match=True)
+    once = sum_to_grain(their_loads.drop("loaded_at").distinct(), keys, metrics.values()).select(
+        "key.*", F.map_from_arrays(F.lit(list(metrics)), "sums").alias("loaded_once")
+    )
+    reloaded = equal(source, F.try_element_at("loaded_once", F.col("metric")))
+    cause = F.coalesce("cause", F.when(reloaded, "repeated_load"), F.lit("unexplained"))
+    explained = lookup(failing, once, list(keys), nulls_match=True).withColumn("cause", cause)
+    return explained.drop("loaded_once")
 
 
 def tolerance_sweep(details: DataFrame, comparison: Comparison, cents: Sequence[int]) -> DataFrame:

@@ -53,28 +53,33 @@ def metric_mapping(aligned: DataFrame, comparison: Comparison) -> DataFrame:
 
     The evidence for a pair is the keys on which both have a sum and not both are zero. All pairs
     of columns are counted in one aggregation; rows are never joined with each other.
+    Doubles rule most pairs out cheaply. Rounding keeps their order, so they lose none that agree,
+    and the exact sums decide the rest.
     """
     targets = list(comparison.metrics.values())
     tolerance = f"{comparison.tolerance:f}"
-    values = aligned.where(F.col("presence") == verdicts.BOTH).selectExpr(
-        "source_sums", *(f"target_sums[{index}] AS t{index}" for index in range(len(targets)))
-    )
     per_source = (
-        values.select("*", F.posexplode("source_sums").alias("index", "value"))
+        aligned.where(F.col("presence") == verdicts.BOTH)
+        .withColumn("rough", F.col("target_sums").cast("array<double>"))
+        .select("target_sums", "rough", F.posexplode("source_sums").alias("index", "value"))
         .where(F.isnotnull("value"))
         .selectExpr(
             "*",
-            f"value - {tolerance} AS low",
-            f"value + {tolerance} AS high",
-            "value != 0 AS figure",
+            f"double(value - {tolerance}) AS low",
+            f"double(value + {tolerance}) AS high",
+            "value != 0 AS non_zero",
         )
     )
-    evidence = [f"t{n} IS NOT NULL AND (figure OR t{n} != 0)" for n in range(len(targets))]
-    agreeing = [f"t{n} BETWEEN low AND high AND (figure OR t{n} != 0)" for n in range(len(targets))]
+    evidence = [f"rough[{n}] != 0 OR (non_zero AND rough[{n}] = 0)" for n in range(len(targets))]
+    agreeing = [
+        f"rough[{n}] >= low AND rough[{n}] <= high AND ({counts}) "
+        f"AND abs(value - target_sums[{n}]) <= {tolerance}"
+        for n, counts in enumerate(evidence)
+    ]
     counts = per_source.groupBy("index").agg(
         F.lit(targets).alias("target_field"),
-        F.array(*(F.expr(f"count_if({test})") for test in evidence)).alias("evidence_keys"),
-        F.array(*(F.expr(f"count_if({test})") for test in agreeing)).alias("agreeing"),
+        F.array(*(F.expr(f"sum(if({test}, 1, 0))") for test in evidence)).alias("evidence_keys"),
+        F.array(*(F.expr(f"sum(if({test}, 1, 0))") for test in agreeing)).alias("agreeing"),
     )
     pairs = (
         counts.select(

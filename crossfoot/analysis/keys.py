@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from crossfoot.frames import union_all
 from crossfoot.functions import verdicts
 from crossfoot.functions.numbers import AMOUNT, exact_sum
-from crossfoot.functions.text import as_text, match_key, real_key, scope_key
+from crossfoot.functions.text import as_text, is_placeholder, match_key, real_key, scope_key
 from crossfoot.operators.cleaning import drop_placeholder_keys
 from crossfoot.operators.compare import sum_to_grain
 from crossfoot.operators.joins import lookup
@@ -21,11 +21,9 @@ from crossfoot.storage import materialize
 
 def spelling_variants(source: DataFrame, target: DataFrame, item: str) -> DataFrame:
     """The spellings of each shop's items that differ only in case or white space."""
-    spellings = materialize(
-        _spellings(source, target, item)
-        .withColumns({"scope_key": scope_key(item), "match_key": match_key(item)})
-        .dropna(subset=["sid", "scope_key"])
-    )
+    forms = {"scope_key": scope_key(item), "match_key": match_key(item)}
+    spellings = materialize(_spellings(source, target, item).withColumns(forms))
+    spellings = spellings.dropna(subset=["sid", "scope_key"])
     counts = spellings.groupBy("sid", "match_key").agg(F.count("*").alias("spelling_count"))
     return lookup(spellings, counts.where("spelling_count > 1"), ["sid", "match_key"], "inner")
 
@@ -36,11 +34,9 @@ def near_matches(source: DataFrame, target: DataFrame, item: str) -> DataFrame:
     Candidates are the same shop's items within two edits, ignoring case and white space. Spellings
     that are equal in that form are searched as one, so they do not multiply the pairs.
     """
-    one_sided = materialize(
-        drop_placeholder_keys(_spellings(source, target, item), ["sid", item])
-        .where("source_rows = 0 OR target_rows = 0")
-        .withColumn("text", match_key(item))
-    )
+    forms = {"text": match_key(item), "usable": ~(is_placeholder("sid") | is_placeholder(item))}
+    spellings = _spellings(source, target, item).where("source_rows = 0 OR target_rows = 0")
+    one_sided = materialize(spellings.withColumns(forms)).where("usable")
     lost = one_sided.where("target_rows = 0")
     found = (
         one_sided.where("source_rows = 0")

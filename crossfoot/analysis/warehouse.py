@@ -84,17 +84,22 @@ def duplicate_loads(rows: DataFrame, natural_key: Sequence[str], amount: str) ->
 
     Rows are identical, reloaded (only ``loaded_at`` differs) or restated. The row loaded last, then
     the one with the greatest amount, is the rightful one; the others make up the excess.
+
+    Few rows are duplicates. A first pass over key hashes alone finds the rows that may be, and only
+    those are compared in full.
     """
-    figures = [name for name in rows.columns if name not in (*natural_key, "loaded_at")]
-    content = F.xxhash64(*figures, *map(F.isnull, figures))
+    key_hash = F.xxhash64(*natural_key)
+    hashes = rows.groupBy(key_hash.alias("key_hash")).count()
+    repeated = stage(hashes.where("count > 1").select("key_hash"))
+    figures = F.struct(*rows.drop(*natural_key, "loaded_at").columns)
     kind = (
-        F.when(F.min("content") != F.max("content"), "restated")
+        F.when(F.min(figures) != F.max(figures), "restated")
         .when(F.min("loaded_at") != F.max("loaded_at"), "reloaded")
         .otherwise("identical")
     )
     rightful = F.max(F.struct("loaded_at", amount))[amount]
     return (
-        rows.select(*natural_key, amount, "loaded_at", content.alias("content"))
+        lookup(rows, repeated, {"key_hash": key_hash}, "left_semi")
         .groupBy(*natural_key)
         .agg(
             F.count("*").alias("row_count"),

@@ -39,11 +39,8 @@ def discrepancy_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def discrepancy_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each failed profit figure a likely cause, such as a flipped sign or a repeated load."""
     records, settlements = market.profit_sides(ParquetTables(spark, data_dir))
-    explained = discrepancies.likely_causes(
-        reconcile(records, settlements, MONTHLY_PROFIT),
-        settlements.drop("loaded_at").distinct(),
-        MONTHLY_PROFIT,
-    )
+    details = reconcile(records, settlements, MONTHLY_PROFIT)
+    explained = discrepancies.likely_causes(details, settlements, MONTHLY_PROFIT)
     shown = (*MONTHLY_PROFIT.keys, "metric", "source_value", "target_value", "cause")
     return amounts_as_doubles(explained.select(*shown))
 

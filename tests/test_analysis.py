@@ -78,7 +78,7 @@ def test_each_cause_is_recognised(frame):
         for n in (0, 1)
     )
     details = reconcile(source, target, MONTHLY)
-    explained = discrepancies.likely_causes(details, target.distinct(), MONTHLY)
+    explained = discrepancies.likely_causes(details, target, MONTHLY)
 
     assert dict(rows(explained, "item", "cause")) == {cause: cause for cause in examples}
 

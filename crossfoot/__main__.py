@@ -38,6 +38,7 @@ OPTIONS = {
     "tolerance": {"type": _tolerance, "help": "the largest absolute difference that passes"},
     "run_time": {"type": datetime.fromisoformat, "help": "the time of an earlier run to resume"},
     "rerun": {"nargs": "+", "metavar": "MONTH", "help": "finished months to compare again"},
+    "sql": {"help": "the statement to run"},
     "feed": {"help": "the feed to read"},
     "concurrency": {"type": int, "help": "the most API calls in flight at once"},
     "count": {"type": int, "help": "the number of rows per metric"},

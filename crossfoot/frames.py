@@ -42,6 +42,15 @@ def with_computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.select("*", F.explode(F.array(value)).alias(name))
 
 
+def spread_few_files(frame: DataFrame) -> DataFrame:
+    """Deal rows out over all cores ahead of costly work, if they come from fewer files than that.
+
+    A large table has enough files, and is not shuffled.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if len(frame._jdf.inputFiles()) < cores else frame
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.frames import spread_few_files
 from crossfoot.jobs.marketplace import FETCH_POLICY
 from crossfoot.operators import requests, responses
 from crossfoot.plans.pulls import pull
@@ -36,7 +37,7 @@ def paged_fetch(
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each report request how far paging got, why it stopped and if it is complete."""
-    opened = call_log.open_calls(_report_calls(spark, data_dir))
+    opened = call_log.open_calls(spread_few_files(_report_calls(spark, data_dir)))
     return call_log.audit(call_log.trace_pages(opened, FETCH_POLICY)).drop("feed")
 
 
@@ -49,13 +50,13 @@ def response_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each response as fine, lost in transport, or a transient or permanent error."""
-    labelled = responses.classify(responses.decode(_calls(spark, data_dir)))
+    labelled = responses.classify(_decoded_in_place(_calls(spark, data_dir)))
     return labelled.select("response_id", "status", "diagnostic").distinct()
 
 
 def declared_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the row count that each response announces."""
-    opened = responses.open_envelopes(responses.decode(_calls(spark, data_dir)))
+    opened = responses.open_envelopes(_decoded_in_place(_calls(spark, data_dir)))
     return opened.select("response_id", "request_id", "declared_total").distinct()
 
 
@@ -100,6 +101,11 @@ def _report_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return _calls(spark, data_dir).where(F.col("feed") != "shop_list")
 
 
+def _decoded_in_place(calls: DataFrame) -> DataFrame:
+    """For results much smaller than the bodies; their copies are cheaper to drop afterwards."""
+    return responses.decode(spread_few_files(calls))
+
+
 def _decoded_once(calls: DataFrame) -> DataFrame:
     return responses.decode(responses.distinct_responses(calls))
 

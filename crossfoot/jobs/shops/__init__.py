@@ -20,7 +20,7 @@ from crossfoot.plans import discovery
 from crossfoot.plans.cases import Period
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources.tables import ParquetTables
-from crossfoot.storage import materialize, output_folder
+from crossfoot.storage import materialize, output_folder, save_table
 
 _DIRECTORY = ("shop_key", "account_id", "sid", "profile_id", "shop_name", "country")
 
@@ -44,11 +44,17 @@ def shop_ownership(spark: SparkSession, data_dir: str, output_dir: str | None =
     return shops.select(*_DIRECTORY, "account_count")
 
 
-def request_batches(spark: SparkSession, data_dir: str, period: Period = market.JUNE) -> DataFrame:
-    """Plan a period's API requests: each account's own shops, batched as each feed takes them."""
+def request_batches(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: Period = market.JUNE
+) -> DataFrame:
+    """Plan a period's API requests: each account's own shops, batched as each feed takes them.
+
+    The requests are stored with their full arguments, ready for a pull.
+    """
     shops = directory.assign_owners(_conformed(spark, data_dir), "record_id")
     owned = materialize(shops.select("account_id", "record_id", "sid", "profile_id"))
-    return plan_requests(owned, "record_id", _batchings(period)).select(
+    requests = plan_requests(owned, "record_id", _batchings(period))
+    return save_table(requests, output_folder(spark, output_dir, "requests")).select(
         "feed",
         "account_id",
         "batch_no",

@@ -55,14 +55,18 @@ DAY_COLUMNS = {
 def warehouse_sql_scan(
     spark: SparkSession, data_dir: str, period: Period = JUNE, sql: str = DAILY_ORDERS_SQL
 ) -> DataFrame:
-    """Read the authorised shops' daily orders of a period through parameterised SQL."""
+    """Read the authorised shops' daily orders of a period through parameterised SQL.
+
+    Another statement may use any warehouse table and the same three parameters.
+    """
     tables = ParquetTables(spark, data_dir)
     parameters = {
         "sid_values": tables["shop_records"].select("sid"),
         "start_date": period.start,
         "end_date": period.end,
     }
-    return query(spark, sql, parameters, {"wh_order_daily": tables["wh_order_daily"]})
+    named = {name: tables[name] for name in market.METRICS_BY_TABLE if name in sql.lower()}
+    return query(spark, sql, parameters, named)
 
 
 def period_totals(spark: SparkSession, data_dir: str, period: Period = JUNE) -> DataFrame:

@@ -95,7 +95,8 @@ class Comparison:
 def reconcile(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
     """Compare two tables and return one row per key and metric, as ``metric_details`` describes.
 
-    With several grains, key columns outside a metric's grain are null.
+    With several grains, key columns outside a metric's grain are null. The result is lazy, except
+    that a comparison with a scope sums its source right away.
     """
     source, target = conform_sides(source, target, comparison)
     return union_all(
@@ -258,6 +259,7 @@ def _join_summed_sides(source: DataFrame, target: DataFrame, comparison: Compari
     """Sum each side apart, so that no row pays for the other side's sums, and scope the sums.
 
     Nulls inside the key struct match under plain equality, so the join needs no shuffle of its own.
+    A scope needs the source twice; its sums are then checkpointed instead of computed again.
     """
     left = sum_to_grain(source, {name: name for name in comparison.keys}, comparison.metrics)
     right = sum_to_grain(target, comparison.keys, comparison.metrics.values())

@@ -62,10 +62,15 @@ def data_files(path):
     return sorted(Path(path).rglob("*.parquet"))
 
 
+def plan_text(frame):
+    """A frame's current physical plan."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(frame):
     """The physical plan that a frame ends up running with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_text(frame)
 
 
 def call(response_id, body=None, **columns):

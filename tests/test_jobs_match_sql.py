@@ -1,23 +1,24 @@
 """Every job that has an SQL statement returns exactly what DuckDB computes from it."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from crossfoot.jobs.expected import expected_sql
 from crossfoot.jobs.registry import all_jobs
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, plan_text, rows
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
-    """The selected jobs' columns and rows. A few run at once, as each leaves most cores idle."""
+    """The selected jobs' frames and rows. A few run at once, as each leaves most cores idle."""
 
     def run(name):
         result = STATED_JOBS[name](spark, data_dir)
-        return result.columns, rows(result)
+        return result, rows(result)
 
     selected = [item for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -29,8 +30,9 @@ def results(request, spark, data_dir):
 def test_job_matches_its_sql(results, duck, name):
     expected = duck.sql(expected_sql(STATED_JOBS[name]))
     expected_rows = expected.fetchall()
-    columns, found = results[name].result()
+    result, found = results[name].result()
 
     assert expected_rows
-    assert columns == expected.columns
+    assert result.columns == expected.columns
     assert_same_rows(found, expected_rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_text(result))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from crossfoot.frames import spread_few_files
 from crossfoot.operators import ordering
 from crossfoot.operators.components import connected_groups
 from crossfoot.operators.joins import lookup
@@ -87,6 +88,15 @@ def test_a_lookup_splits_a_hot_key_when_the_table_is_too_large_to_broadcast(spar
     assert "skew=true" in final_plan(lookup(facts, table, ["key"], how))
 
 
+def test_only_a_table_of_few_files_is_shuffled_to_use_all_cores(spark, folder):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, cores):
+        spark.range(0, 10 * cores, 1, files).write.parquet(f"{folder}/{files}", mode="ignore")
+        plan = final_plan(spread_few_files(spark.read.parquet(f"{folder}/{files}")))
+
+        assert ("Exchange" in plan) == (files < cores)
+
+
 def test_null_keys_match_in_a_lookup_only_on_request(frame):
     facts, table = frame("key int", (None,)), frame("key int, found boolean", (None, True))
 

@@ -67,7 +67,10 @@ def classify(decoded: DataFrame) -> DataFrame:
 
 
 def open_envelopes(decoded: DataFrame) -> DataFrame:
-    """Add ``records``, the record array or null, its ``record_count`` and ``declared_total``."""
+    """Add ``records``, the record array or null, its ``record_count`` and ``declared_total``.
+
+    ``records_path`` lists the keys that lead to the array.
+    """
     opened = with_computed_once(decoded, "_contents", envelopes.envelope_contents(F.col("payload")))
     return (
         opened.select("*", "_contents.*")

@@ -62,7 +62,7 @@ def stage(frame: DataFrame) -> DataFrame:
     """
     path = new_folder(frame.sparkSession, "stage")
     staged = save_table(frame, path)
-    file_system, location = _locate(frame.sparkSession, path)
+    file_system, location = locate(frame.sparkSession, path)
     file_system.deleteOnExit(location)
     return staged
 
@@ -100,7 +100,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
     """Write one small new file and return its full URI."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
         stream.write(content)
     return file_system.makeQualified(location).toString()
@@ -108,7 +108,7 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
@@ -123,6 +123,12 @@ def committed_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in markers)
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 def _writer(
     frame: DataFrame, path: str, partition_by: Sequence[str], overwrite: str
 ) -> DataFrameWriter:
@@ -140,7 +146,7 @@ def _writer(
 
 def _is_own_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -> bool:
     """Whether a folder has only this table's partition folders and this library's data files."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     level = _glob_literal(path)
     for own in (*(f"{name}=*" for name in partition_by), f"{FILE_PREFIX}-*"):
         if len(_glob(spark, f"{level}/[!_.]*")) != len(_glob(spark, f"{level}/{own}")):
@@ -150,14 +156,9 @@ def _is_own_table(spark: SparkSession, path: str, partition_by: Sequence[str]) -
 
 
 def _glob(spark: SparkSession, pattern: str) -> Sequence:
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return file_system.globStatus(location) or []
 
 
 def _glob_literal(path: str) -> str:
     return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -72,19 +72,19 @@ def remove_leaks(
     result. No rows give no rows, and no items no leaks.
     """
     *earlier, last = _parts(benchmark, automaton_bytes)
-    rows = documents.select(F.struct("*").alias("row"), utf8("text"))
+    rows = documents.select(F.struct("*").alias("row"), utf8("text").alias("bytes"))
     known = F.lit(None).cast(from_arrow_type(pa.list_(_MATCH)))
     if earlier:
         found = union_all(_leaks_by_text(rows, _match(part, limits, known)) for part in earlier)
         found = store(found.groupBy("digest").agg(F.collect_list("match").alias("known")))
-        rows, known = lookup(rows, found.frame, {"digest": F.sha2("text", 256)}), F.col("known")
+        rows, known = lookup(rows, found.frame, {"digest": F.sha2("bytes", 256)}), F.col("known")
     matched = with_computed_once(rows, "match", _match(last, limits, known))
 
     spans, n_words = F.col("match.spans"), F.col("match.n_words")
     n_hit = F.aggregate(
         spans, F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word
     )
-    rest = F.array_join(outside_spans(F.col("text"), spans).cast("array<string>"), "")
+    rest = F.array_join(outside_spans(F.col("bytes"), spans).cast("array<string>"), "")
     results = {
         "n_words": n_words,
         "n_hit": n_hit,
@@ -94,7 +94,7 @@ def remove_leaks(
         "kept": 100 * n_hit <= limits.document_percent * n_words,
     }
     carried = (F.col("row")[name].alias(name) for name in documents.drop(*results).columns)
-    return matched.select(*carried, *(value.alias(name) for name, value in results.items()))
+    return matched.withColumns(results).select(*carried, *results)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
@@ -113,11 +113,11 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
 
 def _leaks_by_text(rows: DataFrame, match: Column) -> DataFrame:
     leaking = with_computed_once(rows, "match", match).where("size(match.spans) > 0")
-    return store(leaking.select(F.sha2("text", 256).alias("digest"), "match").distinct()).frame
+    return store(leaking.select(F.sha2("bytes", 256).alias("digest"), "match").distinct()).frame
 
 
 def _match(items: DataFrame, limits: Limits, known: Column) -> Column:
-    """What ``text`` has of the items, joined with the matches that are ``known`` already."""
+    """What ``bytes`` has of the items, joined with the matches that are ``known`` already."""
     spark = items.sparkSession
     ship_package(spark)
     collected = items.select("item_id", "text").toArrow()
@@ -128,7 +128,7 @@ def _match(items: DataFrame, limits: Limits, known: Column) -> Column:
         parts = blocks([pa.record_batch({"text": texts, "known": earlier})], _BLOCK_BYTES)
         return pa.concat_arrays([finder.value.match(part) for part in parts])
 
-    return match("text", known)
+    return match("bytes", known)
 
 
 class _Finder:

@@ -64,11 +64,12 @@ class Vocabulary:
         words = Words.of(texts, _WORDS)
         hashes = words.hashes().view(np.int64)
         ranks = self._index.get_indexer(hashes)
-        ranks[2:][(hashes[2:] == hashes[1:-1]) & (hashes[2:] == hashes[:-2])] = -1
         bounds = offsets(words.counts + 2)
+        inner = ranges(bounds[:-1] + 1, words.counts)
+        again = (hashes[1:] == hashes[:-1]) & (np.diff(inner) == 1)
+        ranks[2:][again[1:] & again[:-1]] = -1
         tokens = np.full(bounds[-1], END)
         tokens[bounds[:-1]] = BEGIN
-        inner = ranges(bounds[:-1] + 1, words.counts)
         tokens[inner] = np.where(ranks < 0, UNKNOWN, ranks + _FIRST_WORD)
         return tokens, bounds
 

@@ -4,14 +4,15 @@ A step range-sorts the waiting pieces together with the gaps of the open sequenc
 Sweeping that order, every gap goes on a stack and every piece takes the top one. That is the
 smallest free gap it fits, and of two pieces that want one gap the higher-ranked gets it. The sweep
 is distributed: the height of the stack at each row follows from counts per size, and a piece's gap
-is the row before it at its own height. Long pieces that found no gap open new sequences. Then the
-gaps are updated and the other pieces try again.
+is the row before it at its own height. Long pieces that found no gap open new sequences, unless one
+opened just before has room for them. Then the gaps are updated and the other pieces try again.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from crossfoot.frames import column, union_all
 from crossfoot.llm.scratch import Stored, store
 
-# Pieces above this share of the longest waiting one may open sequences. So the longest shrinks by
-# this factor in every step, and the steps are bounded by the capacity, whatever the corpus.
+# The length above which a piece may open a sequence shrinks by this factor in every step. So the
+# number of steps is bounded by the capacity, whatever the corpus.
 OPENING_SHARE = 0.5
 # Spark's increasing ids count a partition's rows in their lower 33 bits.
 _BITS_PER_SLICE = 33
@@ -49,7 +50,7 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str]) -> Data
             F.struct("*").alias("piece"),
         )
     )
-    states, opened = [state], 0
+    states, sweep = [state], _Sweep(capacity, opening_size=capacity, opened=0)
     while state.figures["waiting"]:
         entries = union_all([state.frame.where("sequence_id IS NULL"), _gaps(state, capacity)])
         board = store(
@@ -57,11 +58,11 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str]) -> Data
                 "row", F.monotonically_increasing_id()
             )
         )
-        sweep = _Sweep(capacity, OPENING_SHARE * state.figures["longest"], opened)
+        opening_size = OPENING_SHARE * min(sweep.opening_size, state.figures["longest"])
+        sweep = _Sweep(capacity, opening_size, sweep.opened)
         state = _store_state(_matched(board.frame, sweep))
         board.discard()
         states.append(state)
-        opened = sweep.opened
 
     placed = union_all(step.frame.where("is_piece AND sequence_id IS NOT NULL") for step in states)
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank", "serial")
@@ -101,7 +102,11 @@ def _gaps(state: Stored, capacity: int) -> DataFrame:
 
 @dataclass
 class _Sweep:
-    """What a sweep has come to after some runs of equal rows."""
+    """What a sweep has come to after some runs of equal rows.
+
+    ``room`` is left in the sequence opened last. ``fresh`` is a heap of the gaps in the others that
+    this sweep opened, and ``spare`` counts those that fit every piece from here on.
+    """
 
     capacity: int
     opening_size: float
@@ -109,27 +114,38 @@ class _Sweep:
     height: int = 0
     lowest: int = 0
     room: int = 0
+    fresh: list[tuple[int, int]] = field(default_factory=list)
+    spare: int = 0
 
     def advance(self, run: Row) -> dict:
         """Pass a run, and return what its rows need to know of the sweep before them.
 
-        The pieces from height ``lowest`` down find the stack empty. If they may, they take the
-        places in new sequences from ``place`` on, counting ``capacity // size`` to a sequence.
+        The pieces from height ``lowest`` down find the stack empty. The first ``openers`` of them
+        take the places from ``place`` on, counting ``capacity // size`` places to a sequence.
         """
-        before = {**run.asDict(), "height": self.height, "lowest": self.lowest, "place": None}
+        before = {**run.asDict(), "height": self.height, "lowest": self.lowest}
+        place = self.opened * (self.capacity // run.size) - self.room // run.size
         self.height += -run.rows if run.is_piece else run.rows
         unmatched = max(0, self.lowest - self.height)
         self.lowest -= unmatched
-        if unmatched and run.size > self.opening_size:
-            per_sequence, in_last = self.capacity // run.size, self.room // run.size
-            before["place"] = self.opened * per_sequence - in_last
-            if unmatched <= in_last:
-                self.room -= unmatched * run.size
-            else:
-                full, rest = divmod(unmatched - in_last - 1, per_sequence)
-                self.opened += full + 1
-                self.room = self.capacity - (rest + 1) * run.size
-        return before
+        while self.fresh and -self.fresh[0][0] >= run.size:
+            self.spare += heapq.heappop(self.fresh)[1]
+        waiting = min(unmatched, self.spare)
+        self.spare -= waiting
+        openers = unmatched - waiting if run.size > self.opening_size else 0
+        self._open(openers, run.size)
+        return {**before, "place": place, "openers": openers}
+
+    def _open(self, pieces: int, size: int) -> None:
+        beyond_last = pieces - self.room // size
+        if beyond_last <= 0:
+            self.room -= pieces * size
+            return
+        full, rest = divmod(beyond_last - 1, self.capacity // size)
+        heapq.heappush(self.fresh, (-(self.room % size), 1))
+        heapq.heappush(self.fresh, (-(self.capacity % size), full))
+        self.opened += full + 1
+        self.room = self.capacity - (rest + 1) * size
 
 
 def _matched(board: DataFrame, sweep: _Sweep) -> DataFrame:
@@ -142,9 +158,11 @@ def _matched(board: DataFrame, sweep: _Sweep) -> DataFrame:
     runs = sliced.groupBy(*run).agg(F.min("row").alias("first"), F.count("*").alias("rows"))
     ordered = sorted(runs.collect(), key=lambda counted: counted.first)
     starts = pa.Table.from_pylist([sweep.advance(counted) for counted in ordered])
-    starts = starts.set_column(starts.num_columns - 1, "place", starts["place"].cast(pa.int64()))
     gap = F.lag("sequence_id").over(Window.partitionBy("level").orderBy("row"))
-    new_sequence = F.expr(f"(place + lowest - level) div ({sweep.capacity} div size)")
+    new_sequence = F.when(
+        F.expr("lowest - level < openers"),
+        F.expr(f"(place + lowest - level) div ({sweep.capacity} div size)"),
+    )
     return (
         sliced.join(F.broadcast(board.sparkSession.createDataFrame(starts)), run)
         .withColumn("level", F.expr("height + if(is_piece, first - row, row - first + 1)"))

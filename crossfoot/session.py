@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from crossfoot.local import is_local
 from crossfoot.storage import new_folder, write_bytes
 
 PACKAGE_ARCHIVE = "crossfoot-package.zip"
@@ -55,7 +56,7 @@ def build_session(
     builder = SparkSession.builder.appName("crossfoot").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     context = spark.sparkContext
-    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+    if is_local(context) and not spark.conf.get(_PARTITIONS, None):
         spark.conf.set(_PARTITIONS, context.defaultParallelism)
     return spark
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from crossfoot.frames import literal_rows
+from crossfoot.local import give_checkpoint_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMMIT_MARKER = "_SUCCESS"
@@ -23,15 +23,15 @@ FILE_PREFIX = "part-crossfoot"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out.
     """
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not folder:
+        give_checkpoint_folder(spark.sparkContext)
+        folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="crossfoot-"))
-    return spark.sparkContext.getCheckpointDir()
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

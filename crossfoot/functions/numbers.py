@@ -15,6 +15,10 @@ from crossfoot.frames import quoted
 # Twenty whole digits hold any bigint. Six digits of Spark's 38 stay free, so that differences and
 # their products with a threshold keep all twelve places.
 AMOUNT = DecimalType(32, 12)
+# The largest amount stands for any sum that is too large to hold, or has a cell that is.
+OVERSIZED = f"{'9' * 20}.{'9' * 12}BD"
+# Spark sums decimals with ten digits more, which these leave room for.
+_NEVER_OVERFLOWING_DIGITS = 28
 
 # Decimal text: padding, a sign, ASCII digits with an optional point, an exponent.
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+\s*+\z"
@@ -34,19 +38,34 @@ def to_double(name: str) -> Column:
 def exact_sum(name: str, data_type: DataType) -> Column:
     """The sum of a column's numbers as an amount, the same in any row order; null without any.
 
-    Integer and decimal columns are summed as they are, which is exact and cheaper.
+    Integer and decimal columns are summed as they are, which is exact and cheaper. Other cells are
+    rounded to twelve places first. A sum that an amount cannot hold is ``OVERSIZED``.
     """
-    value = quoted(name) if isinstance(data_type, IntegralType | DecimalType) else _amount(name)
-    return F.expr(f"CAST(sum({value}) AS {AMOUNT.simpleString()})")
+    amount = AMOUNT.simpleString()
+    if isinstance(data_type, IntegralType):
+        return F.expr(f"CAST(sum({quoted(name)}) AS {amount})")
+    if isinstance(data_type, DecimalType) and data_type.precision <= _NEVER_OVERFLOWING_DIGITS:
+        total = f"sum({quoted(name)})"
+        has_number = f"{total} IS NOT NULL"
+    else:
+        value = quoted(name) if isinstance(data_type, DecimalType) else _amount(name)
+        total, has_number = f"try_sum({value})", f"count({value}) > 0"
+    return F.expr(f"IF({has_number}, coalesce(try_cast({total} AS {amount}), {OVERSIZED}), NULL)")
+
+
+def is_oversized(amount: Column) -> Column:
+    """Whether an amount stands for a sum that is too large to hold. Never null."""
+    return amount.eqNullSafe(F.expr(OVERSIZED))
 
 
 def amounts_as_doubles(frame: DataFrame) -> DataFrame:
-    """Turn exact amounts into doubles for presentation, once all verdicts are taken."""
+    """Turn exact amounts into doubles, once all verdicts are taken. Oversized ones are infinite."""
     return frame.withColumns(
         {
-            field.name: F.expr(f"CAST({quoted(field.name)} AS DOUBLE)")
+            field.name: F.expr(f"IF({value} = {OVERSIZED}, double('inf'), double({value}))")
             for field in frame.schema
             if isinstance(field.dataType, DecimalType) and field.dataType.scale == AMOUNT.scale
+            for value in [quoted(field.name)]
         }
     )
 
@@ -56,8 +75,8 @@ def _is_number(value: str) -> str:
 
 
 def _amount(name: str) -> str:
-    """Overflow must raise on any session, because null against null would pass a check."""
-    value, label = quoted(name), name.replace("'", "")
-    amount = f"try_cast(CAST({value} AS STRING) AS {AMOUNT.simpleString()})"
-    complaint = f"raise_error(r'{label} has a number that is too large to hold')"
-    return f"CASE WHEN {_is_number(value)} THEN coalesce({amount}, {complaint}) END"
+    """A cell as a summand. One that is too large to hold outweighs whatever else is in its sum."""
+    value = f"CAST({quoted(name)} AS STRING)"
+    amount = f"try_cast({value} AS {AMOUNT.simpleString()})"
+    beyond = f"CAST(IF(abs(double({value})) < 1, '0', '9e25') AS DECIMAL(38, {AMOUNT.scale}))"
+    return f"CASE WHEN {_is_number(value)} THEN coalesce({amount}, {beyond}) END"

@@ -2,6 +2,7 @@
 
 A pair *passes* by an absolute tolerance and is an *exception* by a relative threshold. With 0.01
 and 0.001, 1.01 against 1 passes but is an exception; 1001 against 1000 fails but is none.
+A sum that is too large to hold cannot be checked, so it fails and is an exception.
 Most pairs are equal, so each verdict tests for that before it does any decimal arithmetic.
 """
 
@@ -12,6 +13,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crossfoot.functions.numbers import is_oversized
+
 BOTH = "both"
 SOURCE_ONLY = "source_only"
 TARGET_ONLY = "target_only"
@@ -33,7 +36,7 @@ def passes(source: Column, target: Column, sides: Column, tolerance: Decimal | C
     """A key passes if both sides have it and the sums agree or are both null. Never null."""
     close = F.coalesce(within(source, target, tolerance), F.lit(False))
     agree = F.equal_null(source, target) | close
-    return (sides == BOTH) & agree
+    return (sides == BOTH) & agree & ~is_oversized(source)
 
 
 def diff_rate(source: Column, target: Column) -> Column:
@@ -50,7 +53,8 @@ def is_exception(source: Column, target: Column, threshold: Decimal) -> Column:
     """Whether ``diff_rate`` is above the threshold, decided without dividing. Never null."""
     defined = F.when(target != 0, F.abs(source - target) > F.abs(target) * F.lit(threshold))
     undefined = _any_figure(source, target) if threshold < 1 else F.lit(False)
-    return ~F.equal_null(source, target) & F.coalesce(defined, undefined, F.lit(False))
+    far_off = ~F.equal_null(source, target) & F.coalesce(defined, undefined, F.lit(False))
+    return far_off | is_oversized(source)
 
 
 def signed_gap(source: Column, target: Column) -> Column:

@@ -23,6 +23,8 @@ Pairs = Mapping[str, str] | Sequence[str]
 
 # Above this many metrics it is cheaper to sum the sides apart and join them.
 MAX_METRICS_IN_ONE_PASS = 4
+# The name under which a comparison without metrics reports on its keys.
+KEYS_ALONE = "keys"
 
 
 class MissingColumnsError(ValueError):
@@ -75,6 +77,11 @@ class Comparison:
         """The key columns of the details, over all grains."""
         return list(dict.fromkeys(name for part in self.by_grain() for name in part.keys))
 
+    @property
+    def reported(self) -> Mapping[str, str]:
+        """What gets details, a report and a log row: the metrics, or else ``KEYS_ALONE``."""
+        return self.metrics or {KEYS_ALONE: KEYS_ALONE}
+
     def only(self, *metrics: str) -> Comparison:
         """The same comparison for some of its metrics."""
         return replace(self, metrics={name: self.metrics[name] for name in metrics})
@@ -182,12 +189,12 @@ def metric_details(aligned: DataFrame, comparison: Comparison) -> DataFrame:
     Beside the aligned frame's keys, presence and row counts it has ``metric``, ``source_value``,
     ``target_value`` and the columns that ``with_verdicts`` adds.
     """
-    names = F.lit(list(comparison.metrics)).cast("array<string>")
+    names = F.lit(list(comparison.reported))
     values = aligned.select("*", F.posexplode(names).alias("_index", "metric")).selectExpr(
         *map(quoted, comparison.keys),
         "metric",
-        "source_sums[_index] AS source_value",
-        "target_sums[_index] AS target_value",
+        "get(source_sums, _index) AS source_value",
+        "get(target_sums, _index) AS target_value",
         "presence",
         "source_rows",
         "target_rows",

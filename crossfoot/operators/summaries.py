@@ -26,10 +26,7 @@ def metric_summary(
     group, gets a row: one without keys has zeros and passes.
     """
     groups = details.sparkSession.range(0, 1, 1, 1).select() if groups is None else groups
-    sources, targets = (
-        F.lit(list(names)).cast("array<string>")
-        for names in (comparison.metrics, comparison.metrics.values())
-    )
+    sources, targets = (F.lit(list(names)) for names in zip(*comparison.reported.items()))
     expected = groups.withColumn("metric", F.explode(sources))
     return (
         union_all([details, expected])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from crossfoot.session import SMALL_DATA_SETTINGS, build_session
 def spark(tmp_path_factory):
     settings = {
         **SMALL_DATA_SETTINGS,
+        "spark.driver.memory": "3g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Results must not depend on the time zone; this one moves its clocks at midnight.
@@ -34,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -79,3 +83,29 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def generated_code(settings):
+    """Compile whole stages, as a session does by default."""
+    settings({"spark.sql.codegen.wholeStage": "true"})
+
+
+@pytest.fixture
+def small_tables(data_dir, tmp_path_factory):
+    """Write a folder of tables with the sample tables' schemas, and return it.
+
+    A table is given as the names of some columns, or ``None`` for all, followed by its rows.
+    """
+
+    def write(**tables):
+        made = tmp_path_factory.mktemp("tables")
+        for name, (columns, *rows) in tables.items():
+            schema = pq.read_schema(f"{data_dir}/{name}.parquet")
+            names = columns.split() if columns else schema.names
+            assert set(names) <= set(schema.names)
+            records = [dict(zip(names, row, strict=True)) for row in rows]
+            pq.write_table(pa.Table.from_pylist(records, schema), made / f"{name}.parquet")
+        return str(made)
+
+    return write

@@ -36,7 +36,7 @@ def top_per_group(
         placed = frame.withColumn("place", F.row_number().over(window))
     else:
         placed = with_place(frame, groups, order).drop("group_size")
-    return placed.where(F.col("place") <= count)
+    return placed.where(F.col("place") <= count).withColumn("place", F.col("place").cast("int"))
 
 
 def with_position(

@@ -1,4 +1,4 @@
-"""An exact join on edit distance that never compares all pairs."""
+"""An exact join on edit distance that compares only texts with almost everything in common."""
 
 from __future__ import annotations
 
@@ -8,13 +8,15 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.frames import union_all
 from crossfoot.operators.joins import lookup
+from crossfoot.storage import stage
 
 MAX_EDITS = 2
 SEGMENTS = 10
-MAX_BROADCAST_BYTES = 32 * 2**20
+# A bucket with more pairs than this for each of its texts is divided further.
+PAIRS_PER_TEXT = 32
 
-_ROW_OVERHEAD_BYTES = 64
 _GAPS = [list(pair) for pair in combinations(range(SEGMENTS), MAX_EDITS)]
 _SHIFTS = [list(pair) for pair in product((-1, 0, 1), repeat=MAX_EDITS)]
 
@@ -24,56 +26,84 @@ def within_two_edits(left: DataFrame, right: DataFrame, groups: Sequence[str]) -
 
     Both frames have the ``groups`` and a ``text`` that is distinct within its group. The result has
     the groups, ``left_text``, ``right_text`` and their ``distance`` in code points.
-
-    Cut a left text into segments: two edits spoil at most two of them, and the rest reappear in the
-    right text, shifted by at most one place per edit. So a text is keyed by what remains without
-    each two segments. Texts meet only if they agree in all but a fifth of their length, and the
-    number of keys per text is the same for any length and any size of group.
     """
-    unshifted = left.withColumns({"shift": F.lit([0, 0]), "length": F.length("text")})
-    shifted = right.withColumn("shift", _each(_SHIFTS)).withColumn(
-        "length", F.expr("length(text) - shift[0] - shift[1]")
-    )
-    lengths = unshifted.select(*groups, "length").distinct()
-    possible = lookup(shifted, lengths, [*groups, "length"], "left_semi")
     distance = F.levenshtein("left_text", "right_text", MAX_EDITS)
-    return (
-        _remainders(unshifted, groups, "left_text")
-        .hint(_join_strategy(left, groups))
-        .join(_remainders(possible, groups, "right_text"), ["remainder", *groups])
-        .select(*groups, "left_text", "right_text", distance.alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    measured = candidate_pairs(left, right, groups).withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
-def _join_strategy(left: DataFrame, groups: Sequence[str]) -> str:
-    """Spark's size estimates do not see a text become many keys, so the size is measured here."""
-    row_bytes = F.octet_length(F.concat_ws("", *groups, "text")) + _ROW_OVERHEAD_BYTES
-    size = left.agg(F.zeroifnull(F.sum(row_bytes))).first()[0] * len(_GAPS)
-    return "broadcast" if size <= MAX_BROADCAST_BYTES else "merge"
+def candidate_pairs(left: DataFrame, right: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """The pairs that ``within_two_edits`` measures, some more than once. No match is missing.
 
+    Cut a left text into segments: two edits spoil at most two of them, and the rest reappear in the
+    right text, shifted by at most one place per edit. So a text goes into one bucket for what
+    remains without each two segments. Texts that share a long part, such as a prefix, crowd one
+    bucket. They differ only in the two segments left out, their *core*, which is then bucketed in
+    the same way, until it is two characters long.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = union_all(
+        side.dropna(subset=list(groups) or "text").select(
+            *groups,
+            "text",
+            F.lit(is_left).alias("is_left"),
+            F.col("text").alias("core"),
+            F.xxhash64(F.lit(0), *groups).alias("bucket"),
+        )
+        for side, is_left in ((left, True), (right, False))
+    )
+    pairs = []
+    while not pairs or not texts.isEmpty():
+        members = stage(_in_shared_buckets(_bucketed(texts.repartition(tasks, "bucket", "text"))))
+        settled = members.where("NOT crowded").select(*groups, "bucket", "text", "is_left")
+        lefts = settled.where("is_left").drop("is_left").withColumnRenamed("text", "left_text")
+        rights = settled.where("NOT is_left").withColumnRenamed("text", "right_text")
+        pairs.append(lefts.join(rights, [*groups, "bucket"]).drop("bucket", "is_left"))
+        texts = members.where("crowded").drop("crowded")
+    return union_all(pairs)
 
-def _remainders(texts: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """Per two segments, a hash of the three parts of each text that lie around them."""
 
-    def border(segment: Column) -> Column:
-        return F.floor(F.col("length") * segment / SEGMENTS).cast("int")
+def _bucketed(texts: DataFrame) -> DataFrame:
+    """Per two segments of a core: a finer ``bucket`` by the rest, and those two as ``core``.
 
-    first, second = F.get("gaps", 0), F.get("gaps", 1)
-    first_shift, second_shift = F.get("shift", 0), F.get("shift", 1)
-    parts = (
-        F.left("text", border(first)),
-        F.substr("text", border(first + 1) + first_shift + 1, border(second) - border(first + 1)),
-        F.substr("text", border(second + 1) + first_shift + second_shift + 1),
+    A right text is cut as each left core would be that it could have come from.
+    """
+    lefts = texts.where("is_left").withColumns({"shift": F.lit([0, 0]), "length": F.length("core")})
+    shifted = texts.where("NOT is_left").withColumn("shift", _each(_SHIFTS))
+    shifted = shifted.withColumn("length", F.expr("length(core) - shift[0] - shift[1]"))
+    lengths = lefts.select("bucket", "length").distinct()
+    rights = lookup(shifted, lengths, ["bucket", "length"], "left_semi")
+
+    segments = F.expr(f"least(greatest(length, {MAX_EDITS}), {SEGMENTS})")
+    a, b, c, d = (
+        F.floor(F.col("length") * (F.get("gaps", gap) + side) / segments).cast("int")
+        for gap, side in product(range(2), repeat=2)
     )
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    remainder = F.xxhash64("length", "gaps", *parts)
+    one_shift, both_shifts = F.expr("shift[0]"), F.expr("shift[0] + shift[1]")
+    cuts = [F.lit(0), a, b + one_shift, c + one_shift, d + both_shifts, F.length("core")]
+    parts = [F.substr("core", start + 1, end - start) for start, end in zip(cuts, cuts[1:])]
     return (
-        texts.repartition(tasks, *groups, "text")
+        lefts.unionByName(rights)
         .withColumn("gaps", _each(_GAPS))
-        .select(*groups, F.col("text").alias(name), remainder.alias("remainder"))
+        .where((F.get("gaps", 1) < segments) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        .select(
+            *texts.drop("bucket", "core").columns,
+            F.xxhash64("bucket", "length", "gaps", *parts[::2]).alias("bucket"),
+            F.concat(*parts[1::2]).alias("core"),
+        )
+    )
+
+
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that have both sides, and whether theirs is ``crowded``."""
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    divisible = F.max(F.when(F.col("is_left"), F.length("core"))) > MAX_EDITS
+    crowded = divisible & (lefts / (lefts + rights) * rights > PAIRS_PER_TEXT)
+    buckets = members.groupBy("bucket").agg(
+        crowded.alias("crowded"), F.least(lefts, rights).alias("fewer")
     )
+    shared = stage(buckets.where("fewer > 0").drop("fewer"))
+    return lookup(members, shared, ["bucket"], "inner").distinct()
 
 
 def _each(pairs: list[list[int]]) -> Column:

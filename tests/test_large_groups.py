@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crossfoot.frames import spread_few_files
-from crossfoot.operators import ordering
+from crossfoot.operators import ordering, similarity
 from crossfoot.operators.components import connected_groups
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.similarity import within_two_edits
@@ -133,7 +133,9 @@ def edit_distance(left, right):
     return above[-1]
 
 
-def test_the_edit_distance_join_misses_no_pair_at_any_length(frame):
+@pytest.mark.parametrize("pairs_per_text", [similarity.PAIRS_PER_TEXT, 0])
+def test_the_edit_distance_join_misses_no_pair_at_any_length(frame, monkeypatch, pairs_per_text):
+    monkeypatch.setattr(similarity, "PAIRS_PER_TEXT", pairs_per_text)
     chance = random.Random(3)
     letters = "ab黑\N{GRINNING FACE}"
 
@@ -154,3 +156,20 @@ def test_the_edit_distance_join_misses_no_pair_at_any_length(frame):
     sides = (frame("shop int, text string", *side) for side in (left, right))
 
     assert rows(within_two_edits(*sides, ["shop"])) == in_order(expected)
+
+
+def test_a_long_shared_prefix_does_not_pair_all_texts(spark, generated_code):
+    def codes(first):
+        tail = "lower(right(conv(hex(xxhash64(id)), 16, 36), 6))"
+        return spark.range(first, first + 20_000).selectExpr(f"'{'p' * 25}' || {tail} AS text")
+
+    pairs = similarity.candidate_pairs(codes(0), codes(20_000), []).count()
+
+    assert 0 < pairs < 20_000**2 / 50
+
+
+def test_places_have_one_type_however_many_are_asked_for(spark):
+    numbers = spark.range(3).withColumn("group", F.lit(1))
+    short, long = (ordering.top_per_group(numbers, ["group"], ["id"], n) for n in (1_000, 1_001))
+
+    assert short.dtypes == long.dtypes

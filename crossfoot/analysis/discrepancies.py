@@ -37,13 +37,19 @@ def roll_up(totals: DataFrame, levels: Mapping[str, str]) -> DataFrame:
     """Sum totals at each level of a hierarchy, and overall.
 
     ``levels`` maps each level's name to its column, coarsest first. ``grain`` names a row's level,
-    which tells a subtotal from a group whose value really is null.
+    which tells a subtotal from a group whose value really is null. The overall row is always there,
+    with zeros if there is nothing to sum.
     """
     columns = list(levels.values())
     figures = [name for name in totals.columns if name not in columns]
     grain = F.get(F.lit([*reversed(levels), "all"]), F.bit_count(F.grouping_id()))
-    rolled = totals.rollup(*columns).agg(grain.alias("grain"), *sums(figures))
-    return rolled.select("grain", *columns, *figures)
+    zeros = totals.sparkSession.range(0, 1, 1, 1).select(*(F.lit(0).alias(n) for n in figures))
+    rolled = (
+        union_all([totals.withColumn("_given", F.lit(True)), zeros])
+        .rollup(*columns)
+        .agg(grain.alias("grain"), F.max("_given").alias("_given"), *sums(figures))
+    )
+    return rolled.where("_given OR grain = 'all'").select("grain", *columns, *figures)
 
 
 def streaks(details: DataFrame, item: Sequence[str], month: str, at_least: int = 2) -> DataFrame:

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.functions import verdicts
@@ -15,8 +13,7 @@ from crossfoot.operators.joins import lookup
 from crossfoot.operators.ordering import top_per_group, with_place
 from crossfoot.storage import materialize
 
-POINTS_PER_TASK = 500_000
-CLUSTERING_TRIES = 5
+Point = tuple[float, ...]
 
 
 def conversion_factors(
@@ -96,25 +93,50 @@ def metric_mapping(aligned: DataFrame, comparison: Comparison) -> DataFrame:
 def cluster(points: DataFrame, features: Sequence[str], clusters: int, seed: int) -> DataFrame:
     """Add a k-means ``cluster_id`` from 0. Equal points share a cluster.
 
-    The model is fitted on the distinct points, weighted, and laid out by value. The same points
-    therefore give the same clusters in any row order. If a cluster comes out empty, the next seed
-    is tried.
+    The starting centres are drawn by hashes of the points (k-means++) and means are summed as
+    decimals, so the same points give the same clusters however they are laid out. A cluster that
+    runs empty gets a new centre, and the search goes on until the centres recur.
     """
-    points = materialize(points)
-    distinct = materialize(points.groupBy(*features).agg(F.count("*").alias("weight")))
-    count = distinct.count()
-    if count < 2:
-        return points.withColumn("cluster_id", F.lit(0))
-    vector = array_to_vector(F.array(*features))
-    laid_out = (
-        distinct.repartition(count // POINTS_PER_TASK + 2, *features)
-        .sortWithinPartitions(*features)
-        .withColumn("features", vector)
-    )
-    wanted = min(clusters, count)
-    means = KMeans(k=wanted, weightCol="weight", predictionCol="cluster_id", maxIter=200, tol=1e-9)
-    for attempt in range(CLUSTERING_TRIES):
-        model = means.setSeed(seed + attempt).setInitSteps(2 + 2 * attempt).fit(laid_out)
-        if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
+    points = materialize(points.withColumn("_point", F.array(*features).cast("array<double>")))
+    distinct = materialize(points.groupBy("_point").count())
+    centres: list[Point] = []
+    visited = []
+    while True:
+        while len(centres) < clusters and (drawn := _draw_centre(distinct, centres, seed)):
+            centres.append(drawn)
+        if not centres or centres in visited:
             break
-    return model.transform(points.withColumn("features", vector)).drop("features")
+        visited.append(centres)
+        centres = _means(distinct, centres)
+    nearest = _nearest(centres) if centres else F.lit(0)
+    return points.withColumn("cluster_id", nearest).drop("_point")
+
+
+def _draw_centre(points: DataFrame, centres: list[Point], seed: int) -> Point | None:
+    """A point that is no centre yet, the likelier the more rows it has and the farther it is."""
+    pull = F.col("count") * (F.array_min(_distances(centres)) if centres else 1)
+    uniform = (F.pmod(F.xxhash64("_point", F.lit(seed), F.lit(len(centres))), 2**52) + 1) / 2**52
+    drawn = points.where(pull > 0).orderBy(-F.log(uniform) / pull, "_point").first()
+    return tuple(drawn["_point"]) if drawn else None
+
+
+def _means(points: DataFrame, centres: list[Point]) -> list[Point]:
+    """The mean of the points nearest to each centre that has any."""
+    means = (
+        F.expr(f"double(sum(CAST(_point[{axis}] * count AS DECIMAL(38, 18)))) / sum(count)")
+        for axis in range(len(centres[0]))
+    )
+    return [row[1:] for row in sorted(points.groupBy(_nearest(centres)).agg(*means).collect())]
+
+
+def _nearest(centres: list[Point]) -> Column:
+    distances = _distances(centres)
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def _distances(centres: list[Point]) -> Column:
+    squares = (
+        " + ".join(f"pow(_point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+        for centre in centres
+    )
+    return F.array(*map(F.expr, squares))

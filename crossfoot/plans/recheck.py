@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import quoted
 from crossfoot.functions import verdicts
-from crossfoot.functions.numbers import AMOUNT
+from crossfoot.functions.numbers import AMOUNT, exact_sum
 from crossfoot.operators.compare import Comparison, reconcile, sum_to_grain, with_verdicts
 from crossfoot.operators.joins import lookup
 from crossfoot.sinks.keyed_table import KeyedTable
-from crossfoot.storage import save_table
+from crossfoot.storage import materialize
 
 
 class StoredComparison:
-    """A comparison's details, stored by key and metric with their exact sums."""
+    """A comparison's details, stored by key and metric with their exact sums.
+
+    The first run and the late rows are kept apart, and the details of a key are always worked out
+    from those two. Nothing is added to a running total, so any step can be repeated.
+    """
 
     def __init__(self, spark: SparkSession, comparison: Comparison, folder: str) -> None:
         if comparison.metric_keys or comparison.scope or not comparison.keys:
@@ -24,43 +28,62 @@ class StoredComparison:
         schema = reconcile(nothing, nothing, comparison).schema
         self._comparison = comparison
         self._folder = folder
-        self._table = KeyedTable(spark, f"{folder}/details", schema, [*comparison.keys, "metric"])
+        self._grain = [*comparison.keys, "metric"]
+        self._first = KeyedTable(spark, f"{folder}/first_run", schema, self._grain)
+        self._details = KeyedTable(spark, f"{folder}/details", schema, self._grain)
 
     def read(self) -> DataFrame:
         """The current details: those of a full run over all rows seen so far."""
-        return self._table.read()
+        return self._details.read()
 
     def first_run(self, source: DataFrame, target: DataFrame) -> None:
         """Compare both sides in full and store the result, unless that was done before."""
-        self._table.upsert(reconcile(source, target, self._comparison), change_id="first_run")
+        self._first.upsert(reconcile(source, target, self._comparison), change_id="first_run")
+        self._details.upsert(self._first.read(), change_id="first_run")
 
     def apply_late_rows(self, late: DataFrame) -> DataFrame:
-        """Add late target rows to their keys' sums and return those keys' details.
+        """Take late target rows into their keys' sums and return those keys' details.
+
+        Each also has ``target_before`` as in the first run, its ``late_rows`` so far and an
+        ``outcome``: new, healed, broken, still_failing or still_passing.
 
-        Each also has ``target_before``, ``late_rows`` and an ``outcome``: new, healed, broken,
-        still_failing or still_passing. A load is known by its content, so applying the same rows
-        again changes nothing and returns the same outcomes.
+        A row is known by all its columns and counts as often as any one load has had it. So loads
+        may overlap or be applied again, while rows that a load really has twice count twice.
         """
-        load_id = _content_id(late)
-        path = f"{self._folder}/outcomes/{load_id}"
-        if self._table.has_change(load_id):
-            return late.sparkSession.read.parquet(path)
-        outcomes = save_table(self._outcomes(late), path)
-        self._table.upsert(outcomes, change_id=load_id)
+        offered = materialize(self._per_distinct_row(late))
+        identity = ["_row", "metric"]
+        ledger = KeyedTable(late.sparkSession, f"{self._folder}/late", offered.schema, identity)
+        counted = ledger.read().select(*identity, F.col("late_rows").alias("counted"))
+        _upsert_any(ledger, lookup(offered, counted, identity).where("late_rows > nvl(counted, 0)"))
+
+        touched = offered.select(*self._grain).distinct()
+        additions = (
+            lookup(ledger.read(), touched, self._grain, "left_semi", nulls_match=True)
+            .groupBy(*self._grain)
+            .agg(F.sum("late_rows").alias("late_rows"), exact_sum("added", AMOUNT).alias("added"))
+        )
+        outcomes = materialize(self._outcomes(additions))
+        state = [*self._grain, "target_rows"]
+        current = self.read().select(*state)
+        _upsert_any(self._details, lookup(outcomes, current, state, "left_anti", nulls_match=True))
         return outcomes
 
-    def _outcomes(self, late: DataFrame) -> DataFrame:
+    def _per_distinct_row(self, late: DataFrame) -> DataFrame:
         keys, metrics = self._comparison.keys, self._comparison.metrics
+        digest = F.sha2(F.to_json(F.struct(*map(quoted, sorted(late.columns)))), 256)
         by_metric = F.map_from_arrays(F.lit(list(metrics)), "sums")
-        additions = sum_to_grain(late, keys, list(metrics.values())).select(
+        rows = late.withColumn("_row", digest)
+        return sum_to_grain(rows, {**keys, "_row": "_row"}, list(metrics.values())).select(
             "key.*", F.col("rows").alias("late_rows"), F.explode(by_metric).alias("metric", "added")
         )
-        before = self.read().withColumnsRenamed(
+
+    def _outcomes(self, additions: DataFrame) -> DataFrame:
+        before = self._first.read().withColumnsRenamed(
             {"target_value": "target_before", "passed": "passed_before"}
         )
         both = (F.col("target_before") + F.col("added")).cast(AMOUNT)
         source_rows = F.zeroifnull("source_rows")
-        after = lookup(additions, before, [*keys, "metric"], nulls_match=True).withColumns(
+        after = lookup(additions, before, self._grain, nulls_match=True).withColumns(
             {
                 "target_value": F.coalesce(both, "target_before", "added"),
                 "presence": verdicts.presence(source_rows, F.col("late_rows")),
@@ -80,8 +103,7 @@ class StoredComparison:
         return judged.drop("added", "passed_before")
 
 
-def _content_id(rows: DataFrame) -> str:
-    """A name for a bag of rows that does not depend on their order."""
-    row_hash = F.xxhash64(F.to_json(F.struct(*map(quoted, sorted(rows.columns)))))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
-    return f"load_{count}_{int(checksum or 0) % 2**64:016x}"
+def _upsert_any(table: KeyedTable, rows: DataFrame) -> None:
+    rows = materialize(rows)
+    if not rows.isEmpty():
+        table.upsert(rows)

@@ -75,3 +75,15 @@ def test_late_rows_bring_stored_verdicts_to_those_of_a_full_run_once(spark, fram
     assert rows(stored.apply_late_rows(late.orderBy("key")), "key", "outcome") == outcomes
     assert data_files(folder) == written
     assert rows(stored.read()) == rows(reconcile(source, punctual.union(late), MONTHLY))
+
+
+def test_overlapping_late_loads_count_each_row_as_often_as_it_exists(spark, frame, folder):
+    source, punctual = frame(SIDE, ("m", "a", 9)), frame(SIDE, ("m", "a", 1))
+    first = frame(SIDE, ("m", "a", 2), ("m", "a", 2), ("m", "b", 5))
+    second = first.union(frame(SIDE, ("m", "a", 2), ("m", "b", 1)))
+    stored = StoredComparison(spark, MONTHLY, folder)
+    stored.first_run(source, punctual)
+
+    for load, so_far in ((first, first), (second, second), (first, second), (second, second)):
+        stored.apply_late_rows(load)
+        assert rows(stored.read()) == rows(reconcile(source, punctual.union(so_far), MONTHLY))

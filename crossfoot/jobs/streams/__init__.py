@@ -15,62 +15,80 @@ from crossfoot.jobs.schemas import TABLE_SCHEMAS
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import output_folder
 from crossfoot.streaming import ingest, live_tables
-from crossfoot.streaming.arrivals import replay_table
+from crossfoot.streaming.arrivals import BYTES_PER_BATCH, replay_table
 
 
 def stream_response_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Unpack responses into records as they land, exactly once, and count them per request."""
     folder = output_folder(spark, output_dir, "ingest")
-    calls = _arrivals(spark, data_dir, "api_responses", folder)
+    calls = _arrivals(spark, data_dir, "api_responses", folder, bytes_per_batch)
     ingest.ingest_responses(calls, folder).awaitTermination()
     return ingest.ingest_counts(spark, folder)
 
 
 def stream_reconciliation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep the open sales discrepancies current while both sides keep arriving."""
     folder = output_folder(spark, output_dir, "open_discrepancies")
-    names = ("api_profit_rows", "wh_settlement")
-    sides = market.profit_sides({name: _arrivals(spark, data_dir, name, folder) for name in names})
+    arriving = {
+        name: _arrivals(spark, data_dir, name, folder, bytes_per_batch)
+        for name in ("api_profit_rows", "wh_settlement")
+    }
+    sides = market.profit_sides(arriving)
     failing = live_tables.open_discrepancies(*sides, MONTHLY_SALES, folder).wait()
     shown = (*MONTHLY_SALES.keys, "source_value", "target_value", "presence", "diff")
     return amounts_as_doubles(failing.select(*shown))
 
 
 def stream_settlement_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep monthly settlement totals per shop and SKU current, ignoring reloaded rows."""
     folder = output_folder(spark, output_dir, "settlement_totals")
-    loads = _arrivals(spark, data_dir, "wh_settlement", folder)
+    loads = _arrivals(spark, data_dir, "wh_settlement", folder, bytes_per_batch)
     metrics = list(market.PROFIT_METRICS.values())
     live = live_tables.monthly_totals(loads, ["sid", "msku"], "settlement_date", metrics, folder)
     return live.wait()
 
 
 def stream_latest_snapshot(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Keep each product's current rank, rating and reviews from out-of-order daily rows."""
     folder = output_folder(spark, output_dir, "snapshot")
-    rows = _arrivals(spark, data_dir, "wh_traffic", folder)
+    rows = _arrivals(spark, data_dir, "wh_traffic", folder, bytes_per_batch)
     states = list(market.TRAFFIC_STATES.values())
     live = live_tables.latest_snapshot(rows, ["sid", "asin"], market.TRAFFIC_ORDER, states, folder)
     return live.wait().drop("loaded_at")
 
 
 def stream_api_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """Watch calls, errors, retries and latency per feed and hour while a pull runs."""
     folder = output_folder(spark, output_dir, "api_health")
-    calls = _arrivals(spark, data_dir, "api_responses", folder)
+    calls = _arrivals(spark, data_dir, "api_responses", folder, bytes_per_batch)
     return live_tables.api_health(calls, folder).wait()
 
 
-def _arrivals(spark: SparkSession, data_dir: str, name: str, folder: str) -> DataFrame:
+def _arrivals(spark: SparkSession, data_dir: str, name: str, folder: str, size: int) -> DataFrame:
     history = ParquetTables(spark, data_dir)[name]
-    return replay_table(history, f"{folder}/arrivals/{name}", TABLE_SCHEMAS[name])
+    return replay_table(history, f"{folder}/arrivals/{name}", TABLE_SCHEMAS[name], size)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from crossfoot.frames import literal_rows, quoted, union_all
 from crossfoot.operators.joins import lookup
-from crossfoot.storage import committed_children, write_table
+from crossfoot.storage import committed_children, locate, read_table, write_table
 
 _NUMBER_DIGITS = 10
 _SNAPSHOT = ".snapshot"
+_IDS = ".ids"
+_ID_SCHEMA = "change_id string"
 
 
 @dataclass(frozen=True)
@@ -29,7 +31,7 @@ class KeyedTable:
         unique: Whether a key has one row. Otherwise a key stands for a group of rows of any size,
             such as one run's log, and a change replaces the whole group.
         compact_after: The number of changes after which the current rows are written out as a
-            snapshot, so that reads need not go further back.
+            snapshot, beside the ids of all changes so far. Nothing before it is needed any more.
     """
 
     spark: SparkSession
@@ -38,6 +40,7 @@ class KeyedTable:
     keys: Sequence[str]
     unique: bool = True
     compact_after: int = 50
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def upsert(
         self, rows: DataFrame, *, remove: Column | None = None, change_id: str = ""
@@ -65,7 +68,37 @@ class KeyedTable:
 
     def has_change(self, change_id: str) -> bool:
         """Whether a change with this id was applied."""
-        return change_id in _change_ids(committed_children(self.spark, self.folder))
+        return change_id in self._change_ids(committed_children(self.spark, self.folder))
+
+    @property
+    def next_version(self) -> int:
+        """The number that the next change gets."""
+        return _next_number(committed_children(self.spark, self.folder))
+
+    def superseded(self) -> list[str]:
+        """The folders before the last snapshot but one, which a retention rule may remove.
+
+        Sparing one snapshot leaves time to readers that are still at work.
+        """
+        versions = committed_children(self.spark, self.folder)
+        snapshots = [name for name in versions if name.endswith(_SNAPSHOT)]
+        oldest_kept = snapshots[-2] if len(snapshots) > 1 else ""
+        return [f"{self.folder}/{name}" for name in versions if name < oldest_kept]
+
+    def expire(self) -> None:
+        """Remove those superseded folders that this very object wrote."""
+        for path in self._written.intersection(self.superseded()):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+            self._written.remove(path)
+
+    def _change_ids(self, versions: list[str]) -> set[str]:
+        recent = _since_snapshot(versions)
+        ids = {version.partition("-")[2] for version in versions}
+        if recent and recent[0].endswith(_SNAPSHOT):
+            earlier = f"{self.folder}/{recent[0][:_NUMBER_DIGITS]}{_IDS}"
+            ids.update(name for (name,) in read_table(self.spark, earlier, _ID_SCHEMA).collect())
+        return ids
 
     def _change_schema(self) -> StructType:
         return self.schema.toNullable().add("_removed", "boolean")
@@ -82,23 +115,26 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, change_id: str) -> None:
         versions = committed_children(self.spark, self.folder)
-        if change_id and change_id in _change_ids(versions):
+        if change_id and change_id in self._change_ids(versions):
             return
-        number = int(versions[-1][:_NUMBER_DIGITS]) + 1 if versions else 0
+        number = _next_number(versions)
         self._write_version(rows, number, f"-{change_id}" if change_id else "")
         if len(_since_snapshot(versions)) >= self.compact_after:
+            ids = zip(sorted({change_id, *self._change_ids(versions)}))
             current = self.read().withColumn("_removed", F.lit(False))
+            self._write_version(literal_rows(self.spark, ids, _ID_SCHEMA), number + 1, _IDS)
             self._write_version(current, number + 1, _SNAPSHOT)
 
     def _write_version(self, rows: DataFrame, number: int, suffix: str) -> None:
-        numbered = rows.withColumn("_version", F.lit(number).cast("long"))
-        write_table(numbered, f"{self.folder}/{number:0{_NUMBER_DIGITS}d}{suffix}")
+        path = f"{self.folder}/{number:0{_NUMBER_DIGITS}d}{suffix}"
+        write_table(rows.withColumn("_version", F.lit(number).cast("long")), path)
+        self._written.add(path)
 
 
-def _change_ids(versions: list[str]) -> set[str]:
-    return {version.partition("-")[2] for version in versions}
+def _next_number(versions: list[str]) -> int:
+    return int(versions[-1][:_NUMBER_DIGITS]) + 1 if versions else 0
 
 
 def _since_snapshot(versions: list[str]) -> list[str]:
     snapshots = [index for index, name in enumerate(versions) if name.endswith(_SNAPSHOT)]
-    return versions[max(snapshots, default=0) :]
+    return [name for name in versions[max(snapshots, default=0) :] if not name.endswith(_IDS)]

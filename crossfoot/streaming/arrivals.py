@@ -1,51 +1,45 @@
-"""Read a landing folder as a stream, and count each redelivered row once."""
+"""Read a landing folder as a stream, in batches of bounded size."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crossfoot.storage import is_committed, read_table, write_table
+from crossfoot.storage import is_committed, write_table
+
+BYTES_PER_BATCH = 1 << 30
+ROWS_PER_FILE = 1_000_000
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that land in or below a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that land in or below a folder, as a stream with a declared schema.
+
+    A batch takes files up to ``bytes_per_batch``, and at least one. That also bounds how many
+    copies of one row a task of the stream's deduplication can get.
+    """
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder, recursiveFileLookup=True)
 
 
-def replay_table(table: DataFrame, folder: str, schema: str, batches: int = 3) -> DataFrame:
+def replay_table(
+    table: DataFrame,
+    folder: str,
+    schema: str,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> DataFrame:
     """Feed stored history to a streaming job: land it in ``folder`` and read that in batches.
 
-    This is how a new job catches up before live files arrive in the same folder. History that has
-    already landed is not written again, so a restart does not deliver it twice.
+    This is how a new job catches up before live files arrive in the same folder. A longer history
+    takes more batches, not larger ones. History that has already landed is not written again, so a
+    restart does not deliver it twice.
     """
     spark, history = table.sparkSession, f"{folder}/history"
     if not is_committed(spark, history):
-        rows_per_file = math.ceil(table.count() / batches)
         write_table(table.to(StructType.fromDDL(schema)), history, max_file_rows=rows_per_file)
-    files = len(read_table(spark, history, schema).inputFiles())
-    return read_arrivals(spark, folder, schema, max(math.ceil(files / batches), 1))
-
-
-def without_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key, however far apart its repeats arrive; nulls are equal.
-
-    Spark's streaming deduplication has no step before its shuffle, so a flood of copies would all
-    go to one task. Repeats are therefore dropped within each Arrow batch first.
-    """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("_n", pa.arange(0, len(batch)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_n", "min")])
-            yield batch.take(firsts["_n_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    return read_arrivals(spark, folder, schema, bytes_per_batch)

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from crossfoot.frames import union_all
 from crossfoot.operators import responses
 from crossfoot.storage import read_table, write_table
-from crossfoot.streaming.arrivals import without_repeats
 from crossfoot.streaming.live_tables import start
 
 _ORIGIN = ("response_id", "request_id", "feed")
@@ -27,7 +26,7 @@ def ingest_responses(calls: DataFrame, folder: str, every: str | None = None) ->
     both tables, so a batch that is replayed after a crash replaces itself.
     """
     needed = calls.select(*_ORIGIN, "transport_error", "structured_body", "text_body")
-    opened = responses.open_envelopes(responses.decode(without_repeats(needed, ["response_id"])))
+    opened = responses.open_envelopes(responses.decode(responses.distinct_responses(needed)))
     reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
     checked = opened.select(*_ORIGIN, reason.alias("reason"), "body", "records", "records_path")
 

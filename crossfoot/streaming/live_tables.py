@@ -13,7 +13,6 @@ from crossfoot.functions.dates import hour_start, month_of
 from crossfoot.operators import rollups
 from crossfoot.operators.compare import Comparison, reconcile
 from crossfoot.sinks.keyed_table import KeyedTable
-from crossfoot.streaming.arrivals import without_repeats
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,9 @@ def monthly_totals(
     """
     content = [name for name in loads.columns if name != "loaded_at"]
     totals = (
-        without_repeats(loads.where(F.isnotnull(day)).select(*content), content)
+        loads.where(F.isnotnull(day))
+        .select(*content)
+        .dropDuplicates(content)
         .groupBy(*keys, month_of(day).alias("report_month"))
         .agg(F.count("*").alias("row_count"), *rollups.sums(metrics))
     )
@@ -91,7 +92,8 @@ def api_health(calls: DataFrame, folder: str, every: str | None = None) -> LiveT
     """
     needed = ("response_id", "feed", "received_at", "attempt", "elapsed_ms", "transport_error")
     hourly = (
-        without_repeats(calls.select(*needed), ["response_id"])
+        calls.select(*needed)
+        .dropDuplicates(["response_id"])
         .groupBy("feed", hour_start("received_at").alias("hour_start"))
         .agg(
             F.count("*").alias("calls"),
@@ -122,6 +124,7 @@ def maintain(
             changes.write.format("noop").mode("append").save()
         else:
             table.upsert(changes, remove=remove, change_id=change_id)
+            table.expire()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
     return LiveTable(table, [start(writer, folder, "table", every)])

@@ -76,3 +76,16 @@ def test_a_change_that_was_cut_off_is_invisible_and_can_be_made_again(spark, tab
 
     table.upsert(frame(SCHEMA, ("a", 2)), change_id="load")
     assert rows(table.read()) == [("a", 2)]
+
+
+def test_expired_versions_leave_rows_and_change_ids_behind(spark, table, frame, folder):
+    for number in range(5):
+        table.upsert(frame(SCHEMA, (f"k{number % 3}", number)), change_id=f"batch_{number}")
+    reopened = KeyedTable(spark, folder, table.schema, ["key"])
+    reopened.expire()
+    assert table.superseded()
+
+    table.expire()
+    assert not table.superseded() and len(list(Path(folder).iterdir())) == 5
+    assert [reopened.has_change(f"batch_{number}") for number in (0, 4, 5)] == [True, True, False]
+    assert rows(reopened.read()) == [("k0", 3), ("k1", 4), ("k2", 2)]

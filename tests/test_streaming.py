@@ -103,10 +103,10 @@ def test_responses_are_unpacked_exactly_once(spark, deliver, folder):
 
 def test_history_is_landed_once_and_read_in_several_batches(spark, folder):
     table, landing = spark.range(0, 10, 1, 1), f"{folder}/landing"
-    replay_table(table, landing, "id bigint")
+    replay_table(table, landing, "id bigint", rows_per_file=4)
     landed = data_files(landing)
     sizes = []
-    writer = replay_table(table, landing, "id bigint").writeStream.foreachBatch(
+    writer = replay_table(table, landing, "id bigint", bytes_per_batch=1).writeStream.foreachBatch(
         lambda batch, _: sizes.append(batch.count())
     )
     live_tables.start(writer, folder, "sizes", None).awaitTermination()

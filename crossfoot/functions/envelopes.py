@@ -97,8 +97,13 @@ def diagnostic(payload: Column) -> Column:
 
 
 def _own_total(value: Column) -> Column:
-    def positive(key: str) -> Column:
-        digits = F.regexp_substr(text_field(value, key), F.lit(r"^0*[1-9]\d*\z"))
-        return digits.try_cast("long")
+    """A JSON number counts by its value, so that ``1e3`` is a total. A text has to be digits."""
 
-    return F.coalesce(*map(positive, TOTAL_KEYS))
+    def positive(given: Column) -> Column:
+        text = given.try_cast("string")
+        digits = F.regexp_substr(text, F.lit(r"^0*[1-9]\d*\z"))
+        number = F.when(text.rlike(r"^\d+\.\d+(E\d+)?\z"), F.to_json(given).try_cast("double"))
+        whole = F.when((number > 0) & (number % 1 == 0), number)
+        return F.coalesce(digits.try_cast("long"), whole.try_cast("long"))
+
+    return first_present(F.transform(F.array(*(field(value, key) for key in TOTAL_KEYS)), positive))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import with_computed_once
 from crossfoot.functions import envelopes, variants
+from crossfoot.functions.large_json import parse_large
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import materialize
 
@@ -26,9 +27,17 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 
 def decode(responses: DataFrame) -> DataFrame:
-    """Add ``body``, structured content before text, and ``payload``, its JSON value or null."""
+    """Add ``body``, structured content before text, and ``payload``, its JSON value or null.
+
+    Only long bodies that Spark's parser gave up on leave the JVM for a second try. Valid JSON that
+    cannot be held even then reads as an error body, and so fails its request.
+    """
+    body, payload = F.col("body"), F.col("payload")
     with_body = responses.withColumn("body", F.coalesce("structured_body", "text_body"))
-    return variants.with_parsed_json(with_body, "payload", F.col("body"))
+    parsed = variants.with_parsed_json(with_body, "payload", body)
+    second_try = parse_large(responses.sparkSession, F.when(payload.isNull(), body))
+    both = with_computed_once(parsed, "_payload", F.coalesce(payload, second_try))
+    return both.drop("payload").withColumnRenamed("_payload", "payload")
 
 
 def describe_payloads(decoded: DataFrame) -> DataFrame:
@@ -92,7 +101,12 @@ def explode_records(
 def json_records(
     opened: DataFrame, keep: Sequence[str], *, bare_objects: bool = False
 ) -> DataFrame:
-    """Like ``explode_records``, with ``record_type``, ``field_count`` and ``record`` as JSON text.
+    """Like ``explode_records``, with ``record_type``, ``field_count`` and ``record`` as JSON."""
+    return opened.select(*keep, F.inline(json_record_array(bare_objects=bare_objects)))
+
+
+def json_record_array(*, bare_objects: bool = False) -> Column:
+    """An opened response's ``json_records`` as an array.
 
     An object's text is cut from the body, because a variant sorts keys and turns 7.0 into 7.
     """
@@ -101,24 +115,34 @@ def json_records(
         members = F.map_entries(F.from_json(text, "map<string,string>"))
         return F.try_element_at(F.filter(members, lambda m: m["key"] == key), F.lit(-1))["value"]
 
+    def described(value: Column, number: Column, texts: Column) -> Column:
+        text = F.coalesce(F.when(variants.is_object(value), F.get(texts, number)), F.to_json(value))
+        return F.struct(
+            number.alias("record_no"),
+            variants.json_type(value).alias("record_type"),
+            variants.entry_count(value).alias("field_count"),
+            text.alias("record"),
+        )
+
     cut_out = F.from_json(F.aggregate("records_path", "body", inside), "array<string>")
-    texts = F.when(F.isnull("records"), F.array("body")).otherwise(cut_out)
-    pairs = F.zip_with(
-        _records(bare_objects),
-        F.coalesce(texts, F.array()),
-        lambda value, text: F.struct(value.alias("value"), text.alias("text")),
-    )
-    value = F.col("pair.value")
-    text = F.coalesce(F.when(variants.is_object(value), F.col("pair.text")), F.to_json(value))
-    return opened.select(*keep, F.posexplode(pairs).alias("record_no", "pair")).select(
-        *keep,
-        "record_no",
-        variants.json_type(value).alias("record_type"),
-        variants.entry_count(value).alias("field_count"),
-        text.alias("record"),
+    return variants.bind(
+        F.when(F.isnull("records"), F.array("body")).otherwise(cut_out),
+        lambda texts: F.transform(
+            _records(bare_objects), lambda value, number: described(value, number, texts)
+        ),
     )
 
 
+def field_array(fields: Sequence[str] | Mapping[str, str]) -> Column:
+    """An opened response's object records as an array, with fields as in ``read_fields``."""
+    paths = fields if isinstance(fields, Mapping) else {path: path for path in fields}
+
+    def chosen(record: Column) -> Column:
+        return F.struct(*(variants.text_field(record, paths[name]).alias(name) for name in paths))
+
+    return F.transform(F.filter(_records(bare_objects=False), variants.is_object), chosen)
+
+
 def object_records(records: DataFrame) -> DataFrame:
     """The records that are JSON objects."""
     return records.where(variants.is_object(F.col("record")))
@@ -158,11 +182,15 @@ def flatten(records: DataFrame) -> DataFrame:
 def as_table(records: DataFrame, max_columns: int = MAX_TABLE_COLUMNS) -> DataFrame:
     """Object records as a table with one text column per path that any of them has.
 
-    Raises if they have more than ``max_columns`` paths; ``flatten`` suits such data.
+    Raises if they have more than ``max_columns`` paths; ``read_fields`` and ``flatten`` suit such
+    data.
     """
     found = _leaves(records, []).select("_keys").distinct().take(max_columns + 1)
     if len(found) > max_columns:
-        raise ValueError(f"The records have more than {max_columns} distinct field paths")
+        raise ValueError(
+            f"The records have more than {max_columns} distinct field paths; "
+            "name the wanted fields or raise max_columns"
+        )
     keep = records.drop("record").columns
     fields = defaultdict(list)
     for (keys,) in sorted(found):

@@ -6,14 +6,14 @@ import argparse
 import inspect
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
 from crossfoot.jobs.registry import all_jobs
-from crossfoot.plans.cases import Period
+from crossfoot.plans.periods import Period
 from crossfoot.session import build_session
 from crossfoot.storage import write_table
 
@@ -40,17 +40,21 @@ OPTIONS = {
     "rerun": {"nargs": "+", "metavar": "MONTH", "help": "finished months to compare again"},
     "sql": {"help": "the statement to run"},
     "feed": {"help": "the feed to read"},
+    "fields": {"nargs": "+", "metavar": "PATH", "help": "the dotted field paths to read"},
+    "max_columns": {"type": int, "help": "the most field paths to turn into columns"},
+    "batch_requests": {"type": int, "help": "the most requests that a crash may repeat"},
+    "bytes_per_batch": {"type": int, "help": "the size of the files that a stream reads at once"},
     "concurrency": {"type": int, "help": "the most API calls in flight at once"},
     "count": {"type": int, "help": "the number of rows per metric"},
     "seed": {"type": int, "help": "the seed of random choices"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("crossfoot", description="Run a reconciliation job.")
+    parser = argparse.ArgumentParser("crossfoot", description="Run a ready-made job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         command.add_argument("--data", required=True, help="the folder with the input tables")
@@ -61,11 +65,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] | None = None) -> None:
     """Run the chosen job and write what it returns to ``<output>/results/<job>``."""
-    options = vars(build_parser().parse_args(argv))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(argv))
     name, data_dir, output_dir = (options.pop(key) for key in ("job", "data", "output"))
-    job = all_jobs()[name]
+    job = jobs[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crossfoot.frames import spread_few_files
 from crossfoot.jobs.marketplace import FETCH_POLICY
 from crossfoot.operators import requests, responses
-from crossfoot.plans.pulls import pull
+from crossfoot.plans.pulls import BATCH_REQUESTS, pull
 from crossfoot.sources import call_log, paging
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import materialize, output_folder
@@ -23,6 +23,7 @@ def paged_fetch(
     data_dir: str,
     output_dir: str | None = None,
     concurrency: int | None = None,
+    batch_requests: int = BATCH_REQUESTS,
 ) -> DataFrame:
     """Page through every report request and land its records, with the call log as the API.
 
@@ -32,7 +33,9 @@ def paged_fetch(
     tasks = concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
     recorded_api = partial(paging.replay_calls, policy=policy, concurrency=tasks)
     folder = output_folder(spark, output_dir, "pull")
-    return pull(_report_calls(spark, data_dir), recorded_api, policy, folder).records
+    calls = _report_calls(spark, data_dir)
+    records = pull(calls, recorded_api, policy, folder, batch_requests=batch_requests).records
+    return records.select("request_id", "page_no", "record_no", "response_id", "feed", "record")
 
 
 def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,10 +74,21 @@ def record_flattening(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.flatten(_records(_calls(spark, data_dir), ["response_id"]))
 
 
-def feed_table(spark: SparkSession, data_dir: str, feed: str = "search_term") -> DataFrame:
-    """Lay one feed's records out as a table with a text column for each path they have."""
-    calls = _calls(spark, data_dir).where(F.col("feed") == feed)
-    return responses.as_table(materialize(_records(calls, ["response_id"])))
+def feed_table(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str = "search_term",
+    fields: Sequence[str] = (),
+    max_columns: int = responses.MAX_TABLE_COLUMNS,
+) -> DataFrame:
+    """Lay one feed's records out as a table with a text column for each path they have.
+
+    With ``fields``, only those dotted paths become columns, however many others there are.
+    """
+    records = _records(_calls(spark, data_dir).where(F.col("feed") == feed), ["response_id"])
+    if fields:
+        return responses.read_fields(records, fields)
+    return responses.as_table(materialize(records), max_columns)
 
 
 def record_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,22 +5,29 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile, zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crossfoot.frames import Transform
+from crossfoot.frames import Transform, spread_few_files
 from crossfoot.functions.variants import with_parsed_json
 from crossfoot.operators import responses
 from crossfoot.operators.joins import lookup
+from crossfoot.operators.ordering import with_place
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources import call_log
 from crossfoot.sources.call_log import FetchPolicy
-from crossfoot.storage import committed_children, materialize, read_table, save_table, write_table
+from crossfoot.storage import committed_children, materialize, save_table, write_table
 
 logger = logging.getLogger(__name__)
 
+# Batches start small, so that a client that crashes early loses little, and grow to the bound.
+FIRST_BATCH_REQUESTS = 8
+BATCH_GROWTH = 8
+BATCH_REQUESTS = 5_000
+
 
 @dataclass(frozen=True)
 class Pull:
@@ -31,9 +38,15 @@ class Pull:
 
 
 def unpack_json(answers: DataFrame) -> DataFrame:
-    """Every record of the opened answers as JSON text, with where it came from."""
-    records = responses.json_records(answers, ["request_id", "page_no", "response_id", "feed"])
-    return records.select("request_id", "page_no", "record_no", "response_id", "feed", "record")
+    """A way to unpack answers that keeps every record as JSON text, with where it came from.
+
+    Such a way adds two columns to opened answers: ``unpacked``, an array with a struct per record,
+    and ``origin``, a struct of the columns that all of an answer's records get.
+    """
+    described = responses.json_record_array()
+    records = F.transform(described, lambda record: record.dropFields("record_type", "field_count"))
+    origin = F.struct("request_id", "page_no", "response_id", "feed")
+    return answers.withColumns({"origin": origin, "unpacked": records})
 
 
 def unpack_fields(
@@ -41,26 +54,30 @@ def unpack_fields(
 ) -> Transform:
     """A way to unpack answers that keeps just the fields a case needs, as text columns.
 
-    ``from_request`` adds columns taken from the call's arguments, the variant ``request``.
+    ``from_request`` adds columns taken from the call, whose arguments are the variant ``request``.
     """
-    added = dict(from_request or {})
+    added = [value.alias(name) for name, value in (from_request or {}).items()]
 
     def unpack(answers: DataFrame) -> DataFrame:
-        described = with_parsed_json(answers, "request", F.col("arguments")).withColumns(added)
-        keep = ["request_id", "response_id", "account_id", *added]
-        return responses.read_fields(responses.explode_records(described, keep), fields)
+        origin = F.struct("request_id", "response_id", "account_id", *added)
+        described = with_parsed_json(answers, "request", F.col("arguments"))
+        unpacked = {"origin": origin, "unpacked": responses.field_array(fields)}
+        return described.withColumns(unpacked).drop("request")
 
     return unpack
 
 
 def land_records(calls: DataFrame, policy: FetchPolicy, path: str, unpack: Transform) -> Pull:
-    """Land the records that a call log delivered; ``unpack`` turns opened answers into rows.
+    """Land the records that a call log delivered, as ``unpack`` takes them from its answers.
 
-    Parsing costs far more than storing, so bodies are parsed once for both the audit and this.
+    Each body is parsed once, where it is read, and only what is unpacked from it goes on.
     """
-    opened = materialize(call_log.open_calls(responses.distinct_responses(calls)))
-    pages = materialize(call_log.trace_pages(opened, policy))
-    records = unpack(call_log.delivered_answers(opened, pages))
+    opened = call_log.without_bodies(unpack(call_log.open_calls(spread_few_files(calls))), policy)
+    answers = materialize(opened.withColumn("copy", F.monotonically_increasing_id()))
+    pages = materialize(call_log.trace_pages(answers, policy))
+    copies = answers.groupBy("response_id").agg(F.min("copy").alias("copy"))
+    chosen = copies.join(call_log.delivered_answers(pages), "response_id", "left_semi")
+    records = answers.join(chosen, "copy", "left_semi").select("origin.*", F.inline("unpacked"))
     return Pull(save_table(records, path), call_log.audit(pages))
 
 
@@ -71,46 +88,56 @@ def pull(
     folder: str,
     *,
     unpack: Transform = unpack_json,
-    waves: int = 1,
+    batch_requests: int = BATCH_REQUESTS,
 ) -> Pull:
     """Fetch the requests that ``folder`` has not finished yet and land their records.
 
-    Calls are stored before anything else is done with them. A restart first settles stored calls,
-    and then fetches only the requests that are new, failed or ran out of time.
+    Calls are stored batch by batch, before anything else is done with them. A restart first settles
+    stored calls, and then fetches only the requests that are new, failed or ran out of time.
 
     Args:
         call_api: Turns requests into their call log, as ``paging.fetch_calls`` does.
-        waves: The number of parts in which all requests are fetched and stored, one after another.
-            A crash costs the calls of one part.
+        batch_requests: The most requests in a batch. A crash costs the calls of one batch.
     """
+    if batch_requests < 1:
+        raise ValueError("A batch holds at least one request")
     spark = requests.sparkSession
     schema = StructType.fromDDL(call_log.AUDIT_SCHEMA)
     outcomes = KeyedTable(spark, f"{folder}/requests", schema, ["request_id"])
 
-    def settle(wave: str) -> None:
-        if not outcomes.has_change(wave):
-            calls = read_table(spark, f"{folder}/calls/{wave}", call_log.CALL_SCHEMA)
-            landed = land_records(calls, policy, f"{folder}/records/{wave}", unpack)
-            outcomes.upsert(landed.requests, change_id=wave)
-
-    stored_waves = committed_children(spark, f"{folder}/calls")
-    for wave in stored_waves:
-        settle(wave)
-    if stored_waves:
+    def settle() -> int:
+        """Land the batches after the last settled one, under the name of the newest."""
+        stored = committed_children(spark, f"{folder}/calls")
+        due = list(takewhile(lambda name: not outcomes.has_change(name), reversed(stored)))
+        if due:
+            paths = (f"{folder}/calls/{name}" for name in due)
+            calls = spark.read.schema(call_log.CALL_SCHEMA).parquet(*paths)
+            landed = land_records(calls, policy, f"{folder}/records/{due[0]}", unpack)
+            outcomes.upsert(landed.requests, change_id=due[0])
+        return len(stored)
+
+    if stored_batches := settle():
         finished = outcomes.read().where(~F.col("stop_reason").isin(*call_log.UNDELIVERED))
         requests = lookup(requests, finished.select("request_id"), ["request_id"], "left_anti")
-    for number, due in enumerate(_split(requests, waves), start=len(stored_waves)):
-        wave = f"wave_{number:06d}"
-        logger.info("Fetching %s into %s", wave, folder)
-        write_table(call_api(due), f"{folder}/calls/{wave}")
-        settle(wave)
+    batches = _batches(requests, batch_requests) or ([] if stored_batches else [requests])
+    for number, batch in enumerate(batches, start=stored_batches):
+        logger.info("Fetching batch %d into %s", number, folder)
+        write_table(call_api(batch), f"{folder}/calls/wave_{number:06d}")
+    settle()
     return Pull(spark.read.parquet(f"{folder}/records", recursiveFileLookup=True), outcomes.read())
 
 
-def _split(requests: DataFrame, waves: int) -> list[DataFrame]:
-    if waves < 1:
-        raise ValueError("Requests are fetched in at least one wave")
-    if waves == 1:
-        return [requests]
-    wave = F.pmod(F.xxhash64("request_id"), waves)
-    return [requests.where(wave == number) for number in range(waves)]
+def _batches(requests: DataFrame, largest: int) -> list[DataFrame]:
+    """The requests by ranges of their ids, in batches that grow up to the largest size."""
+    firsts, size = [1], FIRST_BATCH_REQUESTS
+    while size < largest:
+        firsts.append(firsts[-1] + size)
+        size *= BATCH_GROWTH
+    place, request = F.col("place"), F.col("request_id")
+    opens = place.isin(firsts) | ((place > firsts[-1]) & ((place - firsts[-1]) % largest == 0))
+    places = with_place(requests.select(request).distinct(), [], [request])
+    starts = sorted(row.request_id for row in places.where(opens).collect())
+    return [
+        requests.where(request >= start).where(F.lit(True) if end is None else request < end)
+        for start, end in zip_longest(starts, starts[1:])
+    ]

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions import envelopes, variants
 from crossfoot.operators import responses
 from crossfoot.operators.ordering import top_per_group
+from crossfoot.sources.replies import BUSY
 
 CALL_SCHEMA = (
     "response_id bigint, request_id bigint, account_id bigint, feed string, arguments string, "
@@ -26,6 +27,7 @@ AUDIT_SCHEMA = (
     "declared_total bigint, elapsed_ms bigint, stop_reason string, complete boolean"
 )
 UNDELIVERED = ("deadline", "failed")
+LOST_IN_TRANSPORT = ("timeout", "disconnect", "unreachable")
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,8 @@ class FetchPolicy:
 
     Attributes:
         attempts: The calls allowed per page.
-        retryable: The transport errors that are worth another attempt.
+        retryable: The transport errors that are worth another attempt. With ``busy`` among them,
+            an error body that blames an overloaded server is logged as that.
         retry_wait_seconds: The wait after the first failure; it grows by as much after each.
         deadline_ms: The time that all calls of one request may take together; ``None`` for any.
         feed_deadlines_ms: Other deadlines for some feeds.
@@ -43,7 +46,7 @@ class FetchPolicy:
     """
 
     attempts: int = 3
-    retryable: Sequence[str] = ("timeout", "disconnect", "unreachable")
+    retryable: Sequence[str] = (*LOST_IN_TRANSPORT, BUSY)
     retry_wait_seconds: float = 0.5
     deadline_ms: int | None = 300_000
     feed_deadlines_ms: Mapping[str, int | None] = field(default_factory=dict)
@@ -126,10 +129,25 @@ def audit(pages: DataFrame) -> DataFrame:
     )
 
 
-def delivered_answers(opened: DataFrame, pages: DataFrame) -> DataFrame:
-    """The opened calls whose records count. A failed or overdue request delivers none."""
+def delivered_answers(pages: DataFrame) -> DataFrame:
+    """The ``response_id`` of each answer whose records count; a failed or late request has none."""
     delivered = pages.where("reached AND accepted").where(~F.col("stop_reason").isin(*UNDELIVERED))
-    return opened.join(delivered.select("response_id"), "response_id", "left_semi")
+    return delivered.select("response_id")
+
+
+def without_bodies(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
+    """Opened calls with their body reduced to the number of records that are ``counted``."""
+    if "records" not in opened.columns:
+        return opened
+    counted = F.col("record_count")
+    if policy.counted_field:
+        having_field = F.filter(
+            variants.elements(F.col("records")),
+            lambda record: variants.text_field(record, policy.counted_field) != "",
+        )
+        counted = F.array_size(having_field)
+    wide = ("arguments", "body", "records", "records_path")
+    return opened.withColumn("counted", counted).drop(*wide)
 
 
 def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
@@ -141,21 +159,14 @@ def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
 
 def _page_outcomes(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
     """Per page: the calls and time used up to its first final answer, and what that answer held."""
-    counted = F.col("record_count")
-    if policy.counted_field:
-        having_field = F.filter(
-            variants.elements(F.col("records")),
-            lambda record: variants.text_field(record, policy.counted_field) != "",
-        )
-        counted = F.array_size(having_field)
     page = ["request_id", "page_no"]
     answer = ["response_id", "feed", "page_size", "max_pages", "record_count", "declared_total"]
-    attempts = opened.select(
+    attempts = without_bodies(opened, policy).select(
         *page,
         *answer,
         "elapsed_ms",
         "accepted",
-        counted.alias("counted"),
+        "counted",
         F.coalesce(~F.col("transport_error").isin(*policy.retryable), F.lit(True)).alias("final"),
     )
     earlier = Window.partitionBy(*page).orderBy("response_id")

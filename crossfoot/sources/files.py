@@ -38,6 +38,8 @@ def load_drop(
     file_format: str,
     schema: StructType | str,
     landing: str,
+    *,
+    multi_line: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a drop with its declared schema and return the rows that could be read.
@@ -45,6 +47,9 @@ def load_drop(
     The files are parsed once, into a table at ``landing``. Lines that do not fit the schema are
     quarantined there under ``status=quarantined``, with their text and their file. A CSV header
     that contradicts the schema is an error. ``options`` override the reader's.
+
+    A CSV file whose values may hold line breaks has to be read by one task. Turn ``multi_line`` off
+    for a large file without them, and it is split like any other.
     """
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
@@ -55,7 +60,7 @@ def load_drop(
     }
     if file_format == "csv":
         # With a null marker that no file holds, only unquoted empty fields are read as null.
-        settings |= {"multiLine": "true", "enforceSchema": "false", "nullValue": uuid.uuid4().hex}
+        settings |= {"nullValue": uuid.uuid4().hex, "enforceSchema": False, "multiLine": multi_line}
     with_line = StructType([*schema.fields, StructField(UNREADABLE_LINE, StringType())])
     parsed = spark.read.load(folder, file_format, with_line, **{**settings, **options})
     unreadable = F.isnotnull(UNREADABLE_LINE)

@@ -1,15 +1,20 @@
 import json
+import socket
+import threading
+import time
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from crossfoot.plans import pulls
 from crossfoot.plans.pulls import pull, unpack_fields
-from crossfoot.sources import call_log, paging
+from crossfoot.sources import call_log, paging, replies
 from crossfoot.sources.call_log import CALL_SCHEMA, FetchPolicy
 from crossfoot.sources.paging import UNPAGED, Paging, Reply
-from crossfoot.storage import write_table
-from tests.support import call, rows
+from crossfoot.storage import materialize, write_table
+from tests.support import call, plan_text, rows
 
 NO_WAIT = FetchPolicy(retry_wait_seconds=0)
 PAIRS = Paging(page_size=2, max_pages=3)
@@ -17,7 +22,7 @@ REQUEST = {"request_id": 1, "account_id": 7, "feed": "keyword", "arguments": '{"
 REQUESTS = "request_id bigint, account_id bigint, feed string, arguments string"
 
 
-def walk(answers, how=PAIRS, policy=NO_WAIT, wrap=lambda fetch_page: fetch_page):
+def walk(answers, how=PAIRS, policy=NO_WAIT):
     """The calls made when the API gives these answers, one after another."""
     waiting = list(answers)
 
@@ -27,7 +32,7 @@ def walk(answers, how=PAIRS, policy=NO_WAIT, wrap=lambda fetch_page: fetch_page)
             raise answer
         return answer if isinstance(answer, Reply) else Reply(json.dumps(answer))
 
-    return list(paging.walk_pages(REQUEST, wrap(fetch_page), how, policy))
+    return list(paging.walk_pages(REQUEST, fetch_page, how, policy))
 
 
 def audited(calls, policy):
@@ -75,12 +80,51 @@ def test_waits_grow_with_each_failure(monkeypatch):
     assert [row["attempt"] for row in sorted(made, key=lambda row: row["response_id"])] == [1, 2, 3]
 
 
-def test_a_busy_answer_can_be_retried():
-    policy = FetchPolicy(retryable=["busy"], retry_wait_seconds=0)
+def test_a_busy_answer_is_retried():
     answers = [{"success": False, "msg": "Server busy"}, {"msg": "server busy", "data": []}]
-    made = walk(answers, UNPAGED, policy, paging.busy_as_error)
 
-    assert [row["transport_error"] for row in made] == ["busy", None]
+    assert [row["transport_error"] for row in walk(answers, UNPAGED)] == ["busy", None]
+
+
+def caused_by(cause):
+    error = RuntimeError("The client gave up")
+    error.__cause__ = cause
+    return error
+
+
+@pytest.mark.parametrize(
+    ("error", "logged"),
+    [
+        (socket.gaierror(-2, "unknown host"), ["unreachable"] * 3),
+        (caused_by(ConnectionResetError()), ["disconnect"] * 3),
+        (ExceptionGroup("tasks", [KeyError(), caused_by(TimeoutError())]), ["timeout"] * 3),
+        (type("ReadTimeout", (Exception,), {})(), ["timeout"] * 3),
+        (PermissionError("no access"), ["PermissionError: no access"]),
+    ],
+)
+def test_an_exception_is_retried_by_its_cause_or_fails_just_its_request(error, logged):
+    assert [row["transport_error"] for row in walk([error] * 5)] == logged
+
+
+def test_a_hung_call_ends_at_its_requests_deadline(frame):
+    policy, released, started = FetchPolicy(deadline_ms=100), threading.Event(), time.monotonic()
+    (made,) = paging.walk_pages(REQUEST, lambda _: released.wait(60), PAIRS, policy)
+    released.set()
+
+    assert time.monotonic() - started < 10
+    logged = call(1, transport_error=made["transport_error"], elapsed_ms=made["elapsed_ms"])
+    assert rows(audited(frame(CALL_SCHEMA, logged), policy), "stop_reason") == [("deadline",)]
+
+
+def test_the_pager_and_the_audit_read_the_same_totals(frame):
+    totals = {"1e3": 1000, "25e6": 25_000_000, "7.0": 7, '"007"': 7, "12": 12}
+    totals |= dict.fromkeys(["0", "-3", "2.5", "1e-2", "1e30", '"1e3"', '"7.0"', "true", "[4]"])
+    bodies = {f'{{"total": {total}, "data": []}}': value for total, value in totals.items()}
+    bodies['{"total": 1, "data": {"rows": {"total": 2}, "list": [0], "total": 3}}'] = 2
+    log = frame(CALL_SCHEMA, *(call(number, body) for number, body in enumerate(bodies)))
+
+    assert {body: replies.contents(body)[1] for body in bodies} == bodies
+    assert dict(rows(call_log.open_calls(log), "body", "declared_total")) == bodies
 
 
 def test_a_grand_total_need_not_count_towards_the_declared_total(frame):
@@ -140,7 +184,7 @@ def test_a_restart_fetches_only_new_and_failed_requests(frame, folder):
             return Reply(transport_error="denied")
         return Reply(json.dumps([{"n": n} for n in range(3)][asked.page_no * 2 :][:2]))
 
-    def run(*accounts, waves=1):
+    def run(*accounts):
         journal.write_text("")
         requests = frame(REQUESTS, *((account, account, "keyword", "{}") for account in accounts))
         api = partial(
@@ -151,11 +195,11 @@ def test_a_restart_fetches_only_new_and_failed_requests(frame, folder):
             concurrency=2,
         )
         unpack = unpack_fields(["n"])
-        landed = pull(requests, api, NO_WAIT, f"{folder}/pull", unpack=unpack, waves=waves)
+        landed = pull(requests, api, NO_WAIT, f"{folder}/pull", unpack=unpack, batch_requests=1)
         return landed, sorted(journal.read_text().split())
 
     outage.write_text("2")
-    first, called = run(1, 2, waves=2)
+    first, called = run(1, 2)
     assert called == ["1", "1", "2", "2"]
     assert rows(first.requests, "request_id", "stop_reason") == [(1, "short_page"), (2, "failed")]
     assert rows(first.records, "account_id", "n") == [(1, n) for n in "012"]
@@ -178,6 +222,42 @@ def test_calls_stored_before_a_crash_are_not_made_again(frame, folder):
     assert rows(landed.records, "record") == [('"kept"',)]
 
 
+def test_a_crash_costs_only_the_unfinished_batch(frame, folder):
+    requests, asked = frame(REQUESTS, *((n, 1, "keyword", "{}") for n in range(20))), []
+
+    def api(batch):
+        asked.append(sorted(row.request_id for row in batch.collect()))
+        if len(asked) == 2:
+            raise ConnectionError("the client has crashed")
+        return frame(CALL_SCHEMA, *(call(n, [n], request_id=n) for n in asked[-1]))
+
+    with pytest.raises(ConnectionError):
+        pull(requests, api, NO_WAIT, folder)
+    landed = pull(requests, api, NO_WAIT, folder, batch_requests=7)
+
+    assert asked == [list(range(*ends)) for ends in ((0, 8), (8, 20), (8, 15), (15, 20))]
+    assert sorted(int(text) for (text,) in rows(landed.records, "record")) == list(range(20))
+
+
+def test_no_body_is_kept_or_shuffled_to_land_some_fields(spark, frame, folder, monkeypatch):
+    kept = []
+
+    def watched(table):
+        kept.append(table)
+        return materialize(table)
+
+    monkeypatch.setattr(pulls, "materialize", watched)
+    copies = F.explode(F.sequence(F.lit(1), F.lit(spark.sparkContext.defaultParallelism)))
+    log = frame(CALL_SCHEMA, call(1, [{"n": 1, "wide": "x"}])).withColumn("copy", copies)
+    write_table(log.drop("copy"), f"{folder}/log", max_file_rows=1)
+    calls = spark.read.parquet(f"{folder}/log")
+    landed = pulls.land_records(calls, NO_WAIT, f"{folder}/records", unpack_fields(["n"]))
+
+    assert rows(landed.records, "n") == [("1",)]
+    assert "Exchange" not in plan_text(kept[0])
+    assert not any(word in kept[0].schema.simpleString() for word in ("body", "variant", "wide"))
+
+
 def test_concurrency_is_the_number_of_calling_tasks(frame):
     requests = frame(REQUESTS, *((n, 1, "stock", "{}") for n in range(40)))
     calls = paging.fetch_calls(requests, lambda _: Reply("[]"), {}, NO_WAIT, concurrency=3)

@@ -56,6 +56,34 @@ def test_only_wholly_valid_json_is_a_payload(decoded):
     assert by_id(described, "origin", "payload_type", "entry_count") == list(bodies.values())
 
 
+def test_json_beyond_the_parsers_limits_is_still_read_or_else_reported(spark, small_tables):
+    def deep(levels, key="n"):
+        return '{"data":' * levels + f'[{{"{key}":7}}]' + "}" * levels
+
+    long = "x" * 21_000_000
+    bodies = [{"data": [{"n": 1, "note": long}, 2]}, deep(300, long[:60_000]), deep(1_200)]
+    calls = (call(number, body) for number, body in enumerate([*bodies, deep(900) + " and more"]))
+    table = spark.read.parquet(small_tables(api_responses=[None, *calls]))
+    described = responses.describe_payloads(responses.decode(table))
+    opened = responses.open_envelopes(responses.classify(described))
+
+    assert by_id(opened, "origin", "status", "record_count") == [
+        ("json_text", "ok", 2),
+        ("json_text", "ok", 1),
+        ("json_text", "permanent", None),
+        ("plain_text", "ok", None),
+    ]
+    sizes = by_id(responses.json_records(opened, ["response_id"]), "record_no", "length(record)")
+    assert sizes == [(0, len(long) + 17), (1, 1), (0, 60_006)]
+
+
+def test_a_feed_with_too_many_paths_can_be_read_by_field(spark, data_dir):
+    with pytest.raises(ValueError, match="name the wanted fields"):
+        jobs.feed_table(spark, data_dir, max_columns=2)
+
+    assert jobs.feed_table(spark, data_dir, fields=["spends"]).columns[-1] == "spends"
+
+
 def test_structured_content_beats_text(frame):
     both = frame(CALL_SCHEMA, call(1, [1, 2, 3], structured_body="{}"))
     described = responses.describe_payloads(responses.decode(both))

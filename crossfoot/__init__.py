@@ -2,12 +2,15 @@
 
 from crossfoot.operators.compare import Comparison, MissingColumnsError, reconcile
 from crossfoot.operators.summaries import case_summary, metric_summary
-from crossfoot.plans.cases import Case, CaseContext, CleanerRegistry, Period, run_case
+from crossfoot.plans.cases import Case, CaseContext, CleanerRegistry, run_case
+from crossfoot.plans.live import Api, LiveCase, run_live_case
+from crossfoot.plans.periods import Period, UncoveredPeriodError
 from crossfoot.plans.suite import run_suite
 from crossfoot.session import build_session
 from crossfoot.sources.tables import CatalogTables, JdbcSplit, JdbcTables, ParquetTables
 
 __all__ = [
+    "Api",
     "Case",
     "CaseContext",
     "CatalogTables",
@@ -15,13 +18,16 @@ __all__ = [
     "Comparison",
     "JdbcSplit",
     "JdbcTables",
+    "LiveCase",
     "MissingColumnsError",
     "ParquetTables",
     "Period",
+    "UncoveredPeriodError",
     "build_session",
     "case_summary",
     "metric_summary",
     "reconcile",
     "run_case",
+    "run_live_case",
     "run_suite",
 ]

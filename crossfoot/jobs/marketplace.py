@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -14,14 +15,16 @@ from crossfoot.functions.numbers import amounts_as_doubles
 from crossfoot.operators import cleaning, rollups
 from crossfoot.operators.compare import Comparison, reconcile
 from crossfoot.operators.joins import lookup
-from crossfoot.plans.cases import Period
-from crossfoot.sources.call_log import FetchPolicy
+from crossfoot.operators.requests import Batching
+from crossfoot.plans.periods import Period
+from crossfoot.sources.call_log import LOST_IN_TRANSPORT, FetchPolicy
 from crossfoot.sources.tables import Tables
 from crossfoot.storage import stage
 
 TOLERANCE = Decimal("0.01")
 JUNE = Period.month(2026, 6)
 JULY = Period.month(2026, 7)
+RUN_TIME = datetime(2026, 8, 31)
 
 # Each feed's metrics: the API's name, then the warehouse's.
 PROFIT_METRICS = {
@@ -104,8 +107,9 @@ METRICS_BY_TABLE = {
 PROFIT_LABELS = dict(zip(PROFIT_METRICS, ("amount", "units", "rebates", "profit")))
 # A product's latest traffic row is the last one loaded for its last day.
 TRAFFIC_ORDER = ("report_date", "loaded_at")
-# A profit request covers a whole account and may take as long as it needs.
-FETCH_POLICY = FetchPolicy(feed_deadlines_ms={"profit": None})
+# The rules that the logged calls were made under. A profit request covers a whole account and may
+# take as long as it needs.
+FETCH_POLICY = FetchPolicy(retryable=LOST_IN_TRANSPORT, feed_deadlines_ms={"profit": None})
 
 MONTHLY_PROFIT = Comparison(["sid", "msku", "report_month"], PROFIT_METRICS, TOLERANCE)
 MONTHLY_SALES = MONTHLY_PROFIT.only("total_sales_amount")
@@ -116,6 +120,19 @@ PROFIT_REQUIRED_KEYS = ("sid", "msku", "report_date_month")
 VERDICT_COLUMNS = ("source_value", "target_value", "presence", "diff", "passed", "diff_rate")
 
 
+def batchings(period: Period) -> dict[str, Batching]:
+    """How each feed is asked for a period."""
+    days = {"start_date": period.start, "end_date": period.end}
+    ads = {"report_date": str(period), "sponsored_type": "sp"}
+    feeds = (
+        Batching("profit", arguments={"startDate": period.start, "endDate": period.end}),
+        Batching("stock", "single", arguments={"fulfillment_channel_type": "FBA"}),
+        Batching("product", "list", 2, shop_argument="sids", comma_joined=True, arguments=days),
+        Batching("ads", "list", 3, "profile_id", shop_argument="profile_ids", arguments=ads),
+    )
+    return {batching.feed: batching for batching in feeds}
+
+
 def with_profit_month(profit_rows: DataFrame) -> DataFrame:
     """Profit records with the month they state as ``report_month``."""
     return profit_rows.withColumn("report_month", F.col("report_date_month"))

@@ -17,24 +17,19 @@ from crossfoot.frames import literal_rows, union_all
 from crossfoot.functions.dates import month_of
 from crossfoot.functions.numbers import amounts_as_doubles
 from crossfoot.functions.text import scope_key, without_white_space
-from crossfoot.jobs import cases
+from crossfoot.jobs import cases, teams
 from crossfoot.jobs import marketplace as market
-from crossfoot.jobs.marketplace import JULY, JUNE, MONTHLY_PROFIT, TOLERANCE
+from crossfoot.jobs.marketplace import JULY, JUNE, MONTHLY_PROFIT, RUN_TIME, TOLERANCE
 from crossfoot.jobs.schemas import TABLE_SCHEMAS
 from crossfoot.operators import rollups
 from crossfoot.operators.compare import align, key_verdicts, reconcile
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.summaries import metric_summary, verdict_summary
+from crossfoot.operators.trackers import SLOT_ADDRESS
 from crossfoot.plans.backfill import backfill, months_in
-from crossfoot.plans.cases import (
-    Case,
-    CaseContext,
-    CleanerRegistry,
-    Period,
-    prepare_sides,
-    run_case,
-)
-from crossfoot.plans.suite import run_suite
+from crossfoot.plans.cases import Case, CaseContext, CleanerRegistry, prepare_sides, run_case
+from crossfoot.plans.periods import Period
+from crossfoot.plans.suite import folder_of_run, run_suite
 from crossfoot.sources.files import load_drop, write_drop
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import new_folder, output_folder
@@ -132,6 +127,29 @@ def suite_run(
     return log.select(*names, "result_count", "failed_count", "exception_count")
 
 
+def suite_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    suite: Sequence[Case] | None = None,
+    slots: DataFrame | None = None,
+) -> DataFrame:
+    """Run all cases, and write each result into the tracker slot of every team that expects it."""
+    tables, reports = ParquetTables(spark, data_dir), output_folder(spark, output_dir, "reports")
+    chosen = cases.standard_cases() if suite is None else suite
+    mapping = teams.publish_log(
+        run_suite(spark, chosen, tables, reports, run_time=run_time),
+        teams.tracker_slots(tables) if slots is None else slots,
+        run_time,
+        folder_of_run(reports, run_time),
+        output_folder(spark, output_dir, "trackers"),
+    )
+    names = ("case_name", "source_field", "team_id", "target_field", "period")
+    counts = (F.col(name).cast("long") for name in ("result_count", "exception_count"))
+    return mapping.select(*names, *counts, "matched", *SLOT_ADDRESS, "result_text")
+
+
 def single_account_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each API account its own profit verdict, without directory or listings.
 
@@ -180,7 +198,8 @@ def file_export_reconciliation(
 ) -> DataFrame:
     """Export profit records as JSON lines and settlements as CSV, and compare the two drops."""
     tables = ParquetTables(spark, data_dir)
-    drops, landing = new_folder(spark, "drops"), output_folder(spark, output_dir, "landed")
+    drops = folder_of_run(output_folder(spark, output_dir, "drops"), datetime.now())
+    landing = output_folder(spark, output_dir, "landed")
     formats = {"api_profit_rows": "json", "wh_settlement": "csv"}
 
     def through_files(table: str) -> DataFrame:

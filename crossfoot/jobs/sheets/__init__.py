@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.analysis import preflight
 from crossfoot.frames import union_all
 from crossfoot.jobs import marketplace as market
+from crossfoot.jobs.teams import MISSPELLINGS, WAREHOUSE_PREFIX, sheets_of, tracker_slots
 from crossfoot.operators import catalogs, run_logs, trackers
 from crossfoot.operators.joins import lookup
 from crossfoot.plans import publishing
+from crossfoot.plans.pulls import land_records, unpack_json
 from crossfoot.sources.tables import ParquetTables, Tables
-from crossfoot.storage import materialize, output_folder, save_table
+from crossfoot.storage import materialize, output_folder, save_table, stage
 
-# How the sheets name the warehouse's schema, and the typo that people make in it.
-WAREHOUSE_PREFIX = "mart."
-MISSPELLINGS = {"mrat.": WAREHOUSE_PREFIX}
+AD_REPORTS = ("keyword", "targeting", "search_term")
 # Feeds that only supply shops and listings to other checks.
 HELPER_FEEDS = ("shop_list", "listing")
 # The history is loaded in windows of saving time, each from and before a day. They may overlap.
@@ -26,13 +27,13 @@ _CHECK = ("team_id", *run_logs.CHECK_NAMES, "period")
 
 def tracker_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trackers with merged cells into one expected check per row, with its month."""
-    slots = trackers.list_slots(_sheets(ParquetTables(spark, data_dir), "tracker"), MISSPELLINGS)
+    slots = trackers.list_slots(sheets_of(ParquetTables(spark, data_dir), "tracker"), MISSPELLINGS)
     return slots.select("sheet_id", "row_no", *_CHECK)
 
 
 def tracker_month_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the trackers with columns per month into one expected check per row and month."""
-    sheets = _sheets(ParquetTables(spark, data_dir), "tracker_monthly")
+    sheets = sheets_of(ParquetTables(spark, data_dir), "tracker_monthly")
     slots = trackers.monthly_slots(sheets, MISSPELLINGS)
     return slots.select("sheet_id", "row_no", "result_column", *_CHECK)
 
@@ -40,8 +41,8 @@ def tracker_month_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 def tracker_mapping(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match every run log row to the tracker cell that expects it, and flag the unmatched."""
     tables = ParquetTables(spark, data_dir)
-    logs = _sheets(tables, "run_log")
-    mapping = trackers.match_slots(run_logs.log_rows(logs), _slots(tables), MISSPELLINGS)
+    logs = sheets_of(tables, "run_log")
+    mapping = trackers.match_slots(run_logs.log_rows(logs), tracker_slots(tables), MISSPELLINGS)
     shown = ("sheet_id", "row_no", "report_file", "period", "matched", *trackers.SLOT_ADDRESS)
     folder = output_folder(spark, output_dir, "trackers")
     runs = logs.select("sheet_id")
@@ -52,8 +53,8 @@ def tracker_mapping(spark: SparkSession, data_dir: str, output_dir: str | None =
 def tracker_publish(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write run results into the trackers' slots, later runs winning; open slots stay null."""
     tables = ParquetTables(spark, data_dir)
-    slots = materialize(_slots(tables))
-    logs = run_logs.log_rows(_sheets(tables, "run_log"))
+    slots = materialize(tracker_slots(tables))
+    logs = run_logs.log_rows(sheets_of(tables, "run_log"))
     mapping = materialize(trackers.match_slots(logs, slots, MISSPELLINGS))
     folder = output_folder(spark, output_dir, "trackers")
     return publishing.publish(mapping, slots, folder).drop("saved_at")
@@ -61,13 +62,13 @@ def tracker_publish(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def catalog_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explode the catalogues' free-text field lists into ordered field names."""
-    sheets = _sheets(ParquetTables(spark, data_dir), "catalog")
+    sheets = sheets_of(ParquetTables(spark, data_dir), "catalog")
     return catalogs.listed_fields(catalogs.catalog_entries(sheets, fill=()))
 
 
 def catalog_key_mappings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the comparison keys and their source names from the catalogues' free text."""
-    sheets = _sheets(ParquetTables(spark, data_dir), "catalog")
+    sheets = sheets_of(ParquetTables(spark, data_dir), "catalog")
     entries = catalogs.catalog_entries(sheets, fill=["category"])
     return entries.select("sheet_id", "row_no", F.inline(catalogs.key_mappings()))
 
@@ -76,21 +77,22 @@ def catalog_to_cases(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Draft and store a case for each catalogued feed and table; return their field pairs."""
-    known_pairs = {
-        WAREHOUSE_PREFIX + table: {ours: theirs for ours, theirs in pairs.items() if ours != theirs}
-        for table, pairs in market.METRICS_BY_TABLE.items()
-    }
-    entries = catalogs.catalog_entries(_sheets(ParquetTables(spark, data_dir), "catalog"))
-    drafts = catalogs.case_definitions(
-        entries, known_pairs, MISSPELLINGS, HELPER_FEEDS, float(market.TOLERANCE)
-    )
-    stored = save_table(drafts, output_folder(spark, output_dir, "drafted_cases"))
+    folder = output_folder(spark, output_dir, "drafted_cases")
+    stored = _store_drafts(ParquetTables(spark, data_dir), folder)
     return stored.select("sheet_id", "feed", "table_name", F.inline("metric_mappings"))
 
 
+def case_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check every drafted case's fields against the feeds and tables, and tell which are ready."""
+    tables, folder = ParquetTables(spark, data_dir), output_folder(spark, output_dir, "preflight")
+    needed = preflight.needed_fields(_store_drafts(tables, f"{folder}/drafted_cases"))
+    found = preflight.findings(needed, stage(_profiles(tables, needed, folder)))
+    return save_table(found, f"{folder}/findings")
+
+
 def run_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all runs' logs into one typed history, in which storing a run again replaces it."""
-    sheets = _sheets(ParquetTables(spark, data_dir), "run_log")
+    sheets = sheets_of(ParquetTables(spark, data_dir), "run_log")
     folder = output_folder(spark, output_dir, "run_history")
     rows = run_logs.typed(run_logs.log_rows(sheets)).drop("saved_at")
     rows = rows.withColumnRenamed("sheet_id", "run_id")
@@ -104,15 +106,39 @@ def run_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def run_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the checks whose share of exceptions jumped since their team's previous run."""
-    logs = run_logs.log_rows(_sheets(ParquetTables(spark, data_dir), "run_log"))
+    logs = run_logs.log_rows(sheets_of(ParquetTables(spark, data_dir), "run_log"))
     return run_logs.regressions(run_logs.typed(logs))
 
 
-def _sheets(tables: Tables, kind: str) -> DataFrame:
-    return tables["sheet_rows"].where(F.col("kind") == kind)
+def _store_drafts(tables: Tables, folder: str) -> DataFrame:
+    known_pairs = {
+        WAREHOUSE_PREFIX + table: {ours: theirs for ours, theirs in pairs.items() if ours != theirs}
+        for table, pairs in market.METRICS_BY_TABLE.items()
+    }
+    entries = catalogs.catalog_entries(sheets_of(tables, "catalog"))
+    drafts = catalogs.case_definitions(
+        entries, known_pairs, MISSPELLINGS, HELPER_FEEDS, float(market.TOLERANCE)
+    )
+    return save_table(drafts, folder)
 
 
-def _slots(tables: Tables) -> DataFrame:
-    listed = trackers.list_slots(_sheets(tables, "tracker"), MISSPELLINGS)
-    monthly = trackers.monthly_slots(_sheets(tables, "tracker_monthly"), MISSPELLINGS)
-    return union_all([listed, monthly])
+def _profiles(tables: Tables, needed: DataFrame, folder: str) -> DataFrame:
+    """The profile of every feed and warehouse table, each read once for all cases."""
+    ads = tables["api_ad_rows"]
+    sides = {
+        ("source", "profit"): tables["api_profit_rows"],
+        ("source", "product"): tables["api_product_rows"],
+        **{("source", report): ads.where(ads.report == report) for report in AD_REPORTS},
+        **{("target", WAREHOUSE_PREFIX + name): tables[name] for name in market.METRICS_BY_TABLE},
+    }
+    columns = {name for table in sides.values() for name in table.columns}
+    present = needed.select("field_name").where(F.col("field_name").isin(columns)).distinct()
+    wanted = {name for (name,) in present.collect()}
+    profiles = {key: preflight.table_profile(table, wanted) for key, table in sides.items()}
+    calls = tables["api_responses"].where("feed = 'stock'")
+    stock = land_records(calls, market.FETCH_POLICY, f"{folder}/stock_records", unpack_json)
+    profiles["source", "stock"] = preflight.record_profile(stock.records)
+    return union_all(
+        profile.withColumns({"side": F.lit(side), "data": F.lit(data)})
+        for (side, data), profile in profiles.items()
+    )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from crossfoot.functions.text import non_empty, split_ids, trim
 from crossfoot.jobs import marketplace as market
 from crossfoot.operators import cleaning, directory, listings, responses
 from crossfoot.operators.joins import lookup
-from crossfoot.operators.requests import Batching, plan_requests
+from crossfoot.operators.requests import plan_requests
 from crossfoot.operators.scoping import restrict_to_listings
 from crossfoot.plans import discovery
-from crossfoot.plans.cases import Period
+from crossfoot.plans.periods import Period
 from crossfoot.sinks.keyed_table import KeyedTable
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import materialize, output_folder, save_table
@@ -53,7 +51,7 @@ def request_batches(
     """
     shops = directory.assign_owners(_conformed(spark, data_dir), "record_id")
     owned = materialize(shops.select("account_id", "record_id", "sid", "profile_id"))
-    requests = plan_requests(owned, "record_id", _batchings(period))
+    requests = plan_requests(owned, "record_id", list(market.batchings(period).values()))
     return save_table(requests, output_folder(spark, output_dir, "requests")).select(
         "feed",
         "account_id",
@@ -144,14 +142,3 @@ def _shop_list_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     records = ParquetTables(spark, data_dir)["shop_records"]
     return directory.conform_shops(records, ["account_id", "record_id"])
-
-
-def _batchings(period: Period) -> Sequence[Batching]:
-    days = {"start_date": period.start, "end_date": period.end}
-    ads = {"report_date": str(period), "sponsored_type": "sp"}
-    return (
-        Batching("profit", arguments={"startDate": period.start, "endDate": period.end}),
-        Batching("stock", "single", arguments={"fulfillment_channel_type": "FBA"}),
-        Batching("product", "list", 2, shop_argument="sids", comma_joined=True, arguments=days),
-        Batching("ads", "list", 3, "profile_id", shop_argument="profile_ids", arguments=ads),
-    )

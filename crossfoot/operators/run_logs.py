@@ -34,7 +34,7 @@ def log_rows(sheets: DataFrame) -> DataFrame:
     return body.select("sheet_id", "row_no", "team_id", "saved_at", *cells)
 
 
-def suite_log_rows(run_log: DataFrame, team_id: int, run_time: datetime) -> DataFrame:
+def suite_log_rows(run_log: DataFrame, team_id: int | None, run_time: datetime) -> DataFrame:
     """A suite's run log in the shape of ``log_rows``, so that it can be published to trackers.
 
     The run time serves as the run's ``sheet_id``.

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.frames import with_computed_once
+from crossfoot.frames import union_all, with_computed_once
 from crossfoot.functions import dates
 from crossfoot.functions.cells import cell, column_letters, split_pair_label
 from crossfoot.functions.text import corrected, match_key, non_empty, without_white_space
@@ -73,31 +73,22 @@ def match_slots(logs: DataFrame, slots: DataFrame, misspellings: Mapping[str, st
     A row whose report names no month takes the check's first slot of any period. Slots are reduced
     to the first per check and period before the join, so repeated checks never multiply rows.
     """
-    choices = F.array(F.col("period"), F.lit(dates.UNKNOWN_PERIOD))
-    from_the_left = (F.length("result_column"), "result_column")
-    first_slots = (
-        slots.withColumn("serves", F.explode(choices))
-        .groupBy("team_id", *CHECK_NAMES, "serves")
-        .agg(F.min(F.struct("sheet_id", "row_no", *from_the_left)).alias("slot"))
-        .select("team_id", *CHECK_NAMES, "serves", "slot.*")
-        .select("team_id", *CHECK_NAMES, "serves", *_address())
-    )
-    names = _normalized_names({name: F.col(name) for name in CHECK_NAMES}, misspellings)
-    probed = logs.withColumns(
-        {
-            "period": dates.month_in_text(F.col("report_file"), dates.MONTH_LABEL_PATTERN),
-            **{f"_{name}": value for name, value in names.items()},
-        }
-    )
-    probes = {
-        "team_id": "team_id",
-        **{name: f"_{name}" for name in names},
-        "serves": F.coalesce("period", F.lit(dates.UNKNOWN_PERIOD)),
-    }
-    matched = lookup(probed, first_slots, probes).drop(*(f"_{name}" for name in names))
+    probed = _probed(logs, misspellings)
+    matched = lookup(probed, _first_slots(slots), ["team_id", "_check"]).drop("_check")
     return matched.withColumn("matched", F.isnotnull("tracker_cell"))
 
 
+def match_every_team(
+    logs: DataFrame, slots: DataFrame, misspellings: Mapping[str, str]
+) -> DataFrame:
+    """``match_slots`` for a log of no team: a row per team that expects it, or one unmatched."""
+    probed, first_slots = _probed(logs.drop("team_id"), misspellings), _first_slots(slots)
+    matched = lookup(first_slots, probed, ["_check"], "inner")
+    unmatched = lookup(probed, first_slots.select("_check").distinct(), ["_check"], "left_anti")
+    mapping = union_all([matched, unmatched]).drop("_check")
+    return mapping.withColumn("matched", F.isnotnull("tracker_cell"))
+
+
 def slot_addresses(slots: DataFrame) -> DataFrame:
     """Each slot's ``tracker_sheet_id`` and ``tracker_cell``, such as E7."""
     return slots.select(*_address())
@@ -115,6 +106,26 @@ def result_text() -> Column:
     return F.concat_ws("\n", *labelled, shown("report_file", r"\.xlsx"))
 
 
+def _first_slots(slots: DataFrame) -> DataFrame:
+    """Each team's first slot per ``_check``: the four names and a period, or else any period."""
+    choices = F.array(F.col("period"), F.lit(dates.UNKNOWN_PERIOD))
+    from_the_left = (F.length("result_column"), "result_column")
+    return (
+        slots.withColumn("serves", F.explode(choices))
+        .groupBy("team_id", *CHECK_NAMES, "serves")
+        .agg(F.min(F.struct("sheet_id", "row_no", *from_the_left)).alias("slot"))
+        .select("team_id", F.array(*CHECK_NAMES, "serves").alias("_check"), "slot.*")
+        .select("team_id", "_check", *_address())
+    )
+
+
+def _probed(logs: DataFrame, misspellings: Mapping[str, str]) -> DataFrame:
+    names = _normalized_names({name: F.col(name) for name in CHECK_NAMES}, misspellings)
+    period = dates.month_in_text(F.col("report_file"), dates.MONTH_LABEL_PATTERN)
+    check = F.array(*names.values(), F.coalesce("period", F.lit(dates.UNKNOWN_PERIOD)))
+    return logs.withColumn("period", period).withColumn("_check", check)
+
+
 def _address() -> list[Column]:
     cell_name = F.concat("result_column", F.col("row_no").cast("string"))
     return [F.col("sheet_id").alias("tracker_sheet_id"), cell_name.alias("tracker_cell")]

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-import calendar
 import logging
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crossfoot.concurrency import side_by_side
-from crossfoot.frames import Transform, quoted, union_all
-from crossfoot.functions.dates import MONTH_LABEL, UNKNOWN_PERIOD
+from crossfoot.frames import Transform, union_all
+from crossfoot.functions.dates import UNKNOWN_PERIOD
 from crossfoot.functions.numbers import amounts_as_doubles
-from crossfoot.operators.compare import Comparison, conform_sides, reconcile
+from crossfoot.operators.compare import Comparison, align, conform_sides, metric_details
 from crossfoot.operators.scoping import with_constant_keys
 from crossfoot.operators.summaries import metric_summary
+from crossfoot.plans.periods import Period
 from crossfoot.plans.pulls import Pull
 from crossfoot.sinks.reports import report_prefix, write_metric_reports
 from crossfoot.sources.tables import Tables
@@ -29,38 +29,15 @@ logger = logging.getLogger(__name__)
 LOG_SCHEMA = (
     "case_name string, feed string, table_name string, source_field string, target_field string, "
     "period_label string, report_file string, query_date date, result_count bigint, "
-    "failed_count bigint, exception_count bigint, incomplete_requests bigint"
+    "failed_count bigint, exception_count bigint, incomplete_requests bigint, complete boolean"
+)
+_COUNTS = (
+    "raw_rows",
+    "clean_rows",
+    "scoped_source_rows",
+    "scoped_target_rows",
+    "incomplete_requests",
 )
-
-
-@dataclass(frozen=True)
-class Period:
-    """A range of days, both ends included."""
-
-    start: date
-    end: date
-
-    def __post_init__(self) -> None:
-        if self.end < self.start:
-            raise ValueError(f"The period ends on {self.end}, before its start on {self.start}")
-
-    @classmethod
-    def month(cls, year: int, month: int) -> Period:
-        """A whole calendar month."""
-        return cls(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
-
-    @property
-    def label(self) -> str:
-        """The period's month, or its first and last, as report names spell it."""
-        months = (MONTH_LABEL % (day.year, day.month) for day in (self.start, self.end))
-        return "-".join(dict.fromkeys(months))
-
-    def contains(self, day: str) -> Column:
-        """A filter on a date column, in a form that reaches the scan."""
-        return F.expr(f"{quoted(day)} BETWEEN DATE'{self.start}' AND DATE'{self.end}'")
-
-    def __str__(self) -> str:
-        return f"{self.start} - {self.end}"
 
 
 @dataclass(frozen=True)
@@ -133,9 +110,9 @@ class CleanerRegistry:
         """Use ``cleaner`` for all cases of this feed and table."""
         self._cleaners[feed, table] = cleaner
 
-    def cleaner_for(self, case: Case) -> Transform:
-        """The registered cleaner, else the case's own, else one that changes nothing."""
-        return self._cleaners.get((case.feed, case.table)) or case.cleaner or (lambda rows: rows)
+    def cleaner_for(self, case: Case) -> Transform | None:
+        """The registered cleaner, else the case's own if it has one."""
+        return self._cleaners.get((case.feed, case.table)) or case.cleaner
 
 
 @dataclass(frozen=True)
@@ -147,6 +124,7 @@ class CaseSides:
     source: DataFrame
     target: DataFrame
     requests: DataFrame | None
+    has_cleaner: bool
 
 
 @dataclass(frozen=True)
@@ -162,7 +140,8 @@ def prepare_sides(
     case: Case, context: CaseContext, cleaners: CleanerRegistry | None = None
 ) -> CaseSides:
     """Read, enrich, clean and restrict a case's sides, and check that they have its columns."""
-    clean_up = (cleaners or CleanerRegistry()).cleaner_for(case)
+    cleaner = (cleaners or CleanerRegistry()).cleaner_for(case)
+    clean_up = cleaner or (lambda rows: rows)
     raw, requests = case.source(context), None
     if isinstance(raw, Pull):
         raw, requests = raw.records, raw.requests
@@ -178,7 +157,7 @@ def prepare_sides(
         case.comparison,
     )
     target = with_constant_keys(apply(case.roll_up, target), constants)
-    return CaseSides(raw, clean, apply(case.restrict, clean), target, requests)
+    return CaseSides(raw, clean, apply(case.restrict, clean), target, requests, cleaner is not None)
 
 
 def run_case(
@@ -194,46 +173,60 @@ def run_case(
     ``reports`` gets a folder per metric, ``row_counts`` the rows left after each stage, and
     ``incomplete_requests`` the requests whose records may be missing. ``log`` has a row per metric
     and is written last, so it marks the case as finished. A rerun replaces these and nothing else.
+
+    The log calls a case ``complete`` unless a request was incomplete or no source row was compared.
+    Only then does a count of no failures mean that the figures agree.
     """
     folder = case.folder_in(output_folder)
     sides = prepare_sides(case, CaseContext(tables, case.period, folder), cleaners)
-    compared = reconcile(sides.source, sides.target, case.comparison)
-    details = materialize(amounts_as_doubles(compared))
+    grains = case.comparison.by_grain()
+    aligned = [materialize(align(sides.source, sides.target, grain)) for grain in grains]
+    details = amounts_as_doubles(union_all(map(metric_details, aligned, grains)))
     writes = [
         lambda: write_metric_reports(details, case.comparison.key_names, f"{folder}/reports"),
-        lambda: save_table(_row_counts(case, sides, details), f"{folder}/row_counts").first(),
+        lambda: save_table(_row_counts(case, sides, aligned[0]), f"{folder}/row_counts").first(),
+        lambda: materialize(metric_summary(details, case.comparison)),
     ]
     if sides.requests is not None:
         incomplete = sides.requests.where("NOT complete")
         writes.append(lambda: write_table(incomplete, f"{folder}/incomplete_requests"))
-    reports, counts, *_ = side_by_side(details.sparkSession, writes)
-    level = logging.WARNING if counts.incomplete_requests else logging.INFO
-    logger.log(level, "Case %s: %s", case.name, counts.asDict())
+    reports, counts, summary, *_ = side_by_side(details.sparkSession, writes)
+    if _is_complete(counts):
+        logger.info("Case %s: %s", case.name, counts.asDict())
+    else:
+        logger.warning("Case %s is incomplete: %s", case.name, counts.asDict())
 
-    log = _log_rows(case, details, query_date or date.today(), counts.incomplete_requests)
+    log = _log_rows(case, summary, query_date or date.today(), counts)
     return CaseResult(reports, save_table(log, f"{folder}/log"), counts)
 
 
-def _row_counts(case: Case, sides: CaseSides, details: DataFrame) -> DataFrame:
-    """The details already know how many rows were compared, so scoping is not run a second time."""
-    one_metric = details.where(F.col("metric") == next(iter(case.comparison.metrics), None))
+def _row_counts(case: Case, sides: CaseSides, aligned: DataFrame) -> DataFrame:
+    """The sums know how many rows were compared. An earlier stage is only counted by itself if a
+    later step can drop rows."""
     compared = ["source_rows AS scoped_source_rows", "target_rows AS scoped_target_rows"]
-    parts = [sides.raw.selectExpr("1 AS raw_rows", "0 AS incomplete_requests")]
+    parts, stages = [], ["clean_rows"]
+    if sides.has_cleaner:
+        parts.append(sides.raw.selectExpr("1 AS raw_rows"))
+    else:
+        stages.append("raw_rows")
     if case.restrict:
-        parts += [sides.clean.selectExpr("1 AS clean_rows"), one_metric.selectExpr(*compared)]
+        parts.append(sides.clean.selectExpr(*(f"1 AS {stage}" for stage in stages)))
     else:
-        parts.append(one_metric.selectExpr("source_rows AS clean_rows", *compared))
+        compared += [f"source_rows AS {stage}" for stage in stages]
+    parts.append(aligned.selectExpr(*compared, "0 AS incomplete_requests"))
     if sides.requests is not None:
         parts.append(sides.requests.where("NOT complete").selectExpr("1 AS incomplete_requests"))
-    stages = ("raw_rows", "clean_rows", "scoped_source_rows", "scoped_target_rows")
-    names = (*stages, "incomplete_requests")
-    return union_all(parts).selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in names))
+    return union_all(parts).selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS))
+
+
+def _is_complete(counts: Row) -> bool:
+    return counts.scoped_source_rows > 0 and not counts.incomplete_requests
 
 
-def _log_rows(case: Case, details: DataFrame, query_date: date, incomplete: int) -> DataFrame:
+def _log_rows(case: Case, summary: DataFrame, query_date: date, counts: Row) -> DataFrame:
     label = case.period.label if case.period else UNKNOWN_PERIOD
     prefix = case.report_name or report_prefix(case.table)
-    return metric_summary(details, case.comparison).select(
+    return summary.select(
         F.lit(case.name).alias("case_name"),
         F.lit(case.feed).alias("feed"),
         F.lit(case.table).alias("table_name"),
@@ -245,5 +238,6 @@ def _log_rows(case: Case, details: DataFrame, query_date: date, incomplete: int)
         F.col("total_keys").alias("result_count"),
         F.col("failed_keys").alias("failed_count"),
         F.col("exception_keys").alias("exception_count"),
-        F.lit(incomplete).cast("long").alias("incomplete_requests"),
+        F.lit(counts.incomplete_requests).cast("long").alias("incomplete_requests"),
+        F.lit(_is_complete(counts)).alias("complete"),
     )

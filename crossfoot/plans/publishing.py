@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crossfoot.frames import union_all
-from crossfoot.operators.trackers import SLOT_ADDRESS, result_text, slot_addresses
+from crossfoot.operators.trackers import SLOT_ADDRESS, match_every_team, result_text, slot_addresses
 from crossfoot.sinks.keyed_table import KeyedTable
+from crossfoot.storage import is_committed, materialize, save_table
 
 logger = logging.getLogger(__name__)
 
@@ -35,8 +37,7 @@ def store_mapping(mapping: DataFrame, runs: DataFrame, folder: str) -> DataFrame
     """Store which slot each log row belongs to, list the unmatched reports and log both counts."""
     stored = store_by_run(mapping, runs, f"{folder}/mapping")
     _store_unmatched(stored, runs, folder)
-    matched, unmatched = stored.agg(F.count_if("matched"), F.count_if(~F.col("matched"))).first()
-    logger.info("%d reports matched a slot, %d are in %s/unmatched", matched, unmatched, folder)
+    _log_matches(stored, folder)
     return stored
 
 
@@ -44,7 +45,7 @@ def publish(mapping: DataFrame, slots: DataFrame, folder: str) -> DataFrame:
     """Write matched log rows into the stored slots and return all slots, open ones too.
 
     A slot keeps the result that was saved last, so runs can be published in any order and more
-    than once. Only slots that are new or get a newer result are written.
+    than once. Only slots that are new or get a newer or corrected result are written.
     """
     table = slot_table(mapping.sparkSession, folder)
     results = mapping.where("matched").select(
@@ -56,13 +57,40 @@ def publish(mapping: DataFrame, slots: DataFrame, folder: str) -> DataFrame:
     )
     stored = table.read().withColumn("stored", F.lit(True))
     candidates = union_all([stored, results, slot_addresses(slots)])
-    newest = F.max(F.struct("saved_at", "log_sheet_id", "log_row_no", "stored", "result_text"))
-    winners = candidates.groupBy(*SLOT_ADDRESS).agg(newest.alias("winner"))
-    table.upsert(winners.select(*SLOT_ADDRESS, "winner.*").where(F.isnull("stored")))
+    offered = F.isnull("stored").alias("offered")
+    result = F.struct("saved_at", "log_sheet_id", "log_row_no", "result_text")
+    newest = F.max_by(result, F.struct("saved_at", "log_sheet_id", "log_row_no", offered, result))
+    winners = candidates.groupBy(*SLOT_ADDRESS).agg(
+        newest.alias("winner"), F.max(F.when(F.col("stored"), result)).alias("before")
+    )
+    table.upsert(winners.where("NOT winner <=> before").select(*SLOT_ADDRESS, "winner.*"))
     _store_unmatched(mapping, mapping.select("sheet_id"), folder)
     return table.read()
 
 
+def publish_run(
+    log_rows: DataFrame,
+    slots: DataFrame,
+    misspellings: Mapping[str, str],
+    run_folder: str,
+    folder: str,
+) -> DataFrame:
+    """Write one run's results into the slots of every team that expects them.
+
+    The mapping, with each ``result_text``, is stored last, in the run's folder, and returned as
+    read back. If it is there already and says the same, nothing is written.
+    """
+    spark, path = log_rows.sparkSession, f"{run_folder}/tracker_mapping"
+    mapping = match_every_team(log_rows, materialize(slots), misspellings)
+    mapping = materialize(mapping.withColumn("result_text", F.when(mapping.matched, result_text())))
+    if is_committed(spark, path) and mapping.exceptAll(spark.read.parquet(path)).isEmpty():
+        return spark.read.parquet(path)
+    publish(mapping, slots.limit(0), folder)
+    stored = save_table(mapping, path)
+    _log_matches(stored, folder)
+    return stored
+
+
 def slot_table(spark: SparkSession, folder: str) -> KeyedTable:
     """The table of slots that ``publish`` keeps in a folder."""
     return KeyedTable(spark, f"{folder}/slots", StructType.fromDDL(SLOT_SCHEMA), SLOT_ADDRESS)
@@ -71,3 +99,8 @@ def slot_table(spark: SparkSession, folder: str) -> KeyedTable:
 def _store_unmatched(mapping: DataFrame, runs: DataFrame, folder: str) -> None:
     unmatched = mapping.where("NOT matched").select("sheet_id", "row_no", "team_id", "report_file")
     store_by_run(unmatched, runs, f"{folder}/unmatched")
+
+
+def _log_matches(mapping: DataFrame, folder: str) -> None:
+    matched, unmatched = mapping.agg(F.count_if("matched"), F.count_if(~F.col("matched"))).first()
+    logger.info("%d reports matched a slot, %d are in %s/unmatched", matched, unmatched, folder)

@@ -22,7 +22,6 @@ from crossfoot.storage import is_committed, save_table
 logger = logging.getLogger(__name__)
 
 RUN_FOLDER_FORMAT = "%Y-%m-%d_%H-%M-%S"
-MAX_CASES = 1_000
 
 
 def run_suite(
@@ -41,7 +40,7 @@ def run_suite(
     raises does not hold up the others; its error is raised once they are done.
     """
     run_time = run_time or datetime.now()
-    run_folder = f"{reports_folder}/{run_time:{RUN_FOLDER_FORMAT}}"
+    run_folder = folder_of_run(reports_folder, run_time)
     enabled = [case for case in cases if case.enabled]
     logs = [f"{case.folder_in(run_folder)}/log" for case in enabled]
     uses = Counter(logs)
@@ -60,18 +59,21 @@ def run_suite(
     return save_table(run_log, f"{run_folder}/run_log")
 
 
+def folder_of_run(reports_folder: str, run_time: datetime) -> str:
+    """Where the run of this time keeps its results."""
+    return f"{reports_folder}/{run_time:{RUN_FOLDER_FORMAT}}"
+
+
 def cases_from_definitions(
     definitions: DataFrame, read_feed: Callable[[str, CaseContext], DataFrame | Pull]
 ) -> list[Case]:
     """The cases for those drafted definitions that have been enabled.
 
     ``definitions`` is as ``catalogs.case_definitions`` gives it. ``read_feed`` reads a feed by its
-    name; the target is the table of the defined name.
+    name; the target is the table of the defined name. Any number of definitions is read, one
+    partition at a time.
     """
     enabled = definitions.where("enabled").orderBy("sheet_id", "feed", "table_name")
-    rows = enabled.take(MAX_CASES + 1)
-    if len(rows) > MAX_CASES:
-        raise ValueError(f"A suite takes at most {MAX_CASES} cases; split the definitions")
     return [
         Case(
             name=re.sub(r"[^A-Za-z0-9_.]+", "-", f"{row.sheet_id} {row.feed} {row.table_name}"),
@@ -85,5 +87,5 @@ def cases_from_definitions(
                 row.tolerance,
             ),
         )
-        for row in rows
+        for row in enabled.toLocalIterator()
     ]

@@ -81,7 +81,16 @@ def test_a_case_writes_ranked_reports_counts_incomplete_requests_and_a_log(table
     assert tuple(result.counts) == (6, 5, 4, 3, 1)
     assert [row["request_id"] for row in file_rows(f"{own}/incomplete_requests")] == [2]
     names = ("spend", "ads", SPEND.table, "spends", "cost", JUNE.label, "keyword_cost_2026年6月")
-    assert rows(result.log) == [(*names, RUN_TIME.date(), 3, 2, 2, 1)]
+    assert rows(result.log) == [(*names, RUN_TIME.date(), 3, 2, 2, 1, False)]
+
+
+def test_a_case_without_metrics_reports_its_one_sided_keys(spark, folder):
+    sides = (lambda _: spark.range(3), lambda _: spark.range(2, 6))
+    result = run_case(Case("ids", "feed", "table", *sides, Comparison(["id"])), {}, folder)
+
+    assert rows(result.reports.where("NOT passed"), "id") == [(key,) for key in "01345"]
+    assert rows(result.log, "source_field", "result_count", "failed_count") == [("keys", 6, 5)]
+    assert tuple(result.counts) == (3, 3, 3, 4, 0)
 
 
 def test_a_rerun_replaces_its_own_reports_and_no_others(tables, folder):
@@ -167,6 +176,8 @@ def test_enabled_definitions_become_cases(tables, frame, folder):
     passing = reconcile(sides.source, sides.target, case.comparison).where(F.col("passed"))
 
     assert (case.name, rows(passing, "sid")) == ("1-api-warehouse", [("1",), ("2",)])
+    many = definitions.withColumn("sheet_id", F.explode(F.sequence(F.lit(1), F.lit(1_500))))
+    assert len(cases_from_definitions(many, lambda feed, context: None)) == 1_500
 
 
 @pytest.mark.parametrize("option", [["--tolerance", "abc"], ["--period", "2026-06-30..2026-06-01"]])

@@ -74,7 +74,7 @@ def remove_repeats(
         F.collect_list(F.struct("start", "size", "bucket")).alias("runs")
     )
     pieces = map_batches(
-        lookup(texts, per_document, ["doc_id"], "inner"),
+        _in_fixed_order(lookup(texts, per_document, ["doc_id"], "inner")),
         _cut_pieces,
         "bucket long, doc_id long, start long, size long, piece binary",
         length=length,
@@ -97,10 +97,17 @@ def remove_repeats(
     )
 
 
+def _in_fixed_order(texts: DataFrame) -> DataFrame:
+    """Where a copy is sent depends on its block, so a retried task must see the same blocks."""
+    return texts.sortWithinPartitions("doc_id")
+
+
 def _runs_in_shared_buckets(texts: DataFrame, length: int) -> DataFrame:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shards = parcels.shard_count(texts.sparkSession, total, SHARD_BYTES)
-    anchored = map_batches(texts, _anchor, parcels.SCHEMA, length=length, shards=shards)
+    anchored = map_batches(
+        _in_fixed_order(texts), _anchor, parcels.SCHEMA, length=length, shards=shards
+    )
     schema = "bucket long, doc_id long, start long, size long, bucket_bytes long"
     return map_batches(parcels.deliver(anchored), _keep_shared, schema)
 
@@ -161,7 +168,7 @@ def _cut_pieces(batches: Batches, length: int, crowded: Broadcast) -> Iterator[p
 
 
 def _in_corpus_order(block: pa.RecordBatch) -> Iterator[tuple[int, bytes, Iterable[tuple]]]:
-    for doc_id, text, runs in zip(*block.sort_by("doc_id").columns):
+    for doc_id, text, runs in zip(*block.columns):
         fields = (field.to_numpy().tolist() for field in runs.values.flatten())
         yield doc_id.as_py(), text.as_py(), sorted(zip(*fields))
 

@@ -110,7 +110,7 @@ def plan_cascade(
     report: Sequence[str] = (),
     sample_documents: int = SAMPLE_DOCUMENTS,
 ) -> list[Rule]:
-    """The rules in the order for ``apply_cascade``, tried on at most ``sample_documents``.
+    """The rules in the order for ``apply_cascade``, tried on about ``sample_documents``.
 
     Times are measured, so rules that are about as good may swap places from one run to the next.
     """

@@ -126,6 +126,20 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    rule_verdicts,
+    document_perplexity,
+    near_duplicates,
+    repeated_passages,
+    benchmark_leaks,
+    personal_data,
+    formatted_chats,
+    packed_sequences,
+    token_matrices,
+    web_archive,
+)
+
+
 def pack_documents(documents: DataFrame) -> DataFrame:
     """Each piece of the documents with the checksum of its ids and its place in a sequence."""
     tokenization = Tokenization.named(TOKENIZER, END_ID)

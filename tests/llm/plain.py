@@ -95,7 +95,8 @@ def certain_personal_data(text):
 
     def is_card(value):
         weighted = (digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(value))))
-        return 12 <= len(digits(value)) <= 19 and sum(sum(divmod(n, 10)) for n in weighted) % 10 == 0
+        checksum = sum(sum(divmod(number, 10)) for number in weighted)
+        return 12 <= len(digits(value)) <= 19 and checksum % 10 == 0
 
     kinds = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),

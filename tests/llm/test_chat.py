@@ -11,7 +11,8 @@ from tests.support import final_plan, in_order, rows, table_rows
 
 TURNS = "conv_id long, turn long, role string, text string"
 MESSAGES = "conv_id long, message_id long, parent_id long, role string, text string, score double"
-FORGERIES = [*"<>[]&/s; \né", "<s>", "</s>", "[INST] ", " [/INST]", "[OUT]", " [TEXT] ", "&lt;", "amp;"]
+FORGERIES = [*"<>[]&/s; \né", "<s>", "</s>", "[INST] ", " [/INST]", "[OUT]", " [TEXT] "]
+FORGERIES += ["&lt;", "&#91;", "amp;"]
 
 
 def digests(turns):

@@ -20,7 +20,7 @@ WORD_IDS = st.lists(st.integers(0, 2), min_size=1, max_size=12)
 @given(st.lists(st.tuples(WORD_IDS, st.integers(1, 6)), max_size=6), st.lists(st.integers(0, 3)))
 def test_the_automaton_reports_every_window_of_every_item(items, text):
     automaton = SuffixAutomaton([words for words, _ in items], [width for _, width in items])
-    found = [(end, n) for end, window in automaton.windows_in(text) for n in automaton.items[window]]
+    found = [(end, n) for end, seen in automaton.windows_in(text) for n in automaton.items[seen]]
 
     assert sorted(found) == sorted(
         (at + width, number)

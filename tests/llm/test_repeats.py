@@ -76,7 +76,8 @@ def test_passages_at_the_limit_and_in_crowded_buckets(corpus, settings, length,
 
 def test_odd_rows_have_defined_results(frame):
     long = " ".join(map(str, range(60_000)))
-    texts = {1: None, 2: "", 3: long, 4: long[5:] + "é" + long, 5: "é" * 60, 6: "Ã" + "é" * 50 + "à"}
+    texts = {1: None, 2: "", 3: long, 4: long[5:] + "é" + long}
+    texts |= {5: "é" * 60, 6: "Ã" + "é" * 50 + "à"}
     given_rows = [*texts.items(), (3, long), (3, ""), (None, long)]
     documents = frame("doc_id long, text string, spans int", *((*row, 0) for row in given_rows))
     found = remove_repeats(documents).collect()

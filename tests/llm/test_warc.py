@@ -77,8 +77,9 @@ def test_odd_pages_come_back_whole(spark, frame, folder, no_broadcasts):
 def test_small_payloads_are_not_revisited(spark, frame, folder):
     pages = [(1, "u", "abc"), (2, "u", "abc"), (3, "u", "abé"), (4, "u", "abé")]
     warc.write_archives(frame(PAGES, *pages), f"{folder}/a", min_revisit_bytes=4)
+    archived = warc.archived_pages(read_records(spark, f"{folder}/a"))
 
-    assert listed(warc.archived_pages(read_records(spark, f"{folder}/a"))) == list(listing(pages, 4))
+    assert listed(archived) == list(listing(pages, 4))
 
 
 @pytest.mark.parametrize("split_bytes", [211, 1 << 20])

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crossfoot.__main__ import main
 from crossfoot.llm import queries
 from crossfoot.llm.decontamination import remove_leaks
 from crossfoot.llm.minhash import near_duplicate_groups
@@ -83,3 +84,7 @@ def _with_text(edited: DataFrame, new_text: str) -> DataFrame:
         length = F.when(F.size("spans") > 0, F.length(new_text)).otherwise(F.col("n_chars"))
         edited = edited.withColumn("n_chars", length)
     return _documents(edited.withColumn("text", F.col(new_text)))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

@@ -11,6 +11,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -24,6 +26,7 @@ from crossfoot.llm import parcels
 from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, run_bounds
 from crossfoot.llm.expressions import utf8
 from crossfoot.llm.ngrams import BEGIN, BLOCK_BYTES, UNKNOWN, Vocabulary, frequency_floor
+from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import Stored, store
 from crossfoot.operators.joins import lookup
 
@@ -35,7 +38,6 @@ SHARD_GRAMS = 2_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole millionths, so that sums do not depend on their order.
 _UNITS = 1_000_000
-_MATCHES_PER_REPLY = 2_000_000
 _MODEL, _COUNTS, _SUMS = range(3)
 
 
@@ -59,8 +61,8 @@ class LanguageModel:
         Rows that share an id are scored together, and those without one are left out.
         """
         texts = documents.select(F.col("doc_id").cast("long"), utf8("text")).dropna()
-        shards = parcels.shard_count(texts.sparkSession, self.tail.rows, SHARD_GRAMS)
-        weights = store(map_batches(self.tail.frame, _deal_model, parcels.SCHEMA, shards=shards))
+        post = Post.sized(texts.sparkSession, self.tail.rows, SHARD_GRAMS)
+        weights = store(map_batches(self.tail.frame, _deal_model, parcels.SCHEMA, post=post))
         scored = []
         for wave in range(waves):
             counts = map_batches(
@@ -70,10 +72,10 @@ class LanguageModel:
                 order=self.order,
                 vocabulary=self.vocabulary,
                 head=self.head,
-                shards=shards,
+                post=post,
             )
-            met = parcels.deliver(counts.unionByName(weights.frame))
-            sums = parcels.deliver(map_batches(met, _join_shards, parcels.SCHEMA, shards=shards))
+            met = post.deliver(counts.unionByName(weights.frame))
+            sums = post.deliver(map_batches(met, _join_shards, parcels.SCHEMA, post=post))
             scored.append(store(map_batches(sums, _add_up, "doc_id long, score long, tokens long")))
         weights.discard()
         return union_all(wave.frame for wave in scored).select(
@@ -195,14 +197,13 @@ def _count_grams(batches: Batches, order: int, vocabulary: Broadcast) -> Iterato
         yield pa.record_batch(list(counted), ["gram", "raw"])
 
 
-def _deal_model(batches: Batches, shards: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        grams, weights = arrays(batch.sort_by("gram"), "gram", "weight")
-        yield parcels.wrap(parcels.shard_of(grams, shards), _MODEL, grams, weights)
+def _deal_model(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
+    tables = (np.array(arrays(batch, "gram", "weight")) for batch in batches)
+    return (post.wrap(_MODEL, *records) for records in parcels.gathered(tables))
 
 
 def _deal_counts(
-    batches: Batches, order: int, vocabulary: Broadcast, head: Broadcast, shards: int
+    batches: Batches, order: int, vocabulary: Broadcast, head: Broadcast, post: Post
 ) -> Iterator[pa.RecordBatch]:
     """Sum the weights of each document's frequent n-grams, and send counts of its others."""
     known, weights = head.value.index, np.append(head.value.to_numpy(), 0)
@@ -215,10 +216,9 @@ def _deal_counts(
             places = known.get_indexer(grams)
             scores += weights[places]
             rest = np.flatnonzero(places < 0)
-            counted = _count_pairs(grams[rest], owners[rest])
-            yield parcels.wrap(parcels.shard_of(counted[0], shards), _COUNTS, *counted)
+            yield post.wrap(_COUNTS, *_count_pairs(grams[rest], owners[rest]))
         sums = np.add.reduceat(scores, bounds[:-1])
-        yield parcels.wrap(parcels.shard_of(ids, shards), _SUMS, ids, sums, np.diff(bounds) - 1)
+        yield post.wrap(_SUMS, ids, sums, np.diff(bounds) - 1)
 
 
 def _count_pairs(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -230,50 +230,40 @@ def _count_pairs(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...
     return distinct[pairs >> 32], owners[documents[:-1]][pairs & 0xFFFFFFFF], counts
 
 
-def _join_shards(batches: Batches, shards: int) -> Iterator[pa.RecordBatch]:
+def _join_shards(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
     """Load each shard of the model, stream the counts past it and send sums per document."""
-
-    def reply(found: list[np.ndarray]) -> pa.RecordBatch:
-        sums = _sum_by_first(found)
-        return parcels.wrap(parcels.shard_of(sums[0], shards), _SUMS, *sums)
-
     for shard in parcels.by_shard(batches):
-        parts, index, found, pending = [np.zeros((2, 0), np.int64)], None, [], 0
-        for kind, table in shard:
-            if kind == _MODEL:
-                parts.append(table)
-                continue
-            if index is None:
-                model = np.concatenate(parts, axis=1)
-                index = pd.Index(model[0])
-            if kind == _COUNTS:
-                places = index.get_indexer(table[0])
+        for records in parcels.gathered(_scores(shard)):
+            yield post.wrap(_SUMS, *_sum_by_first(records))
+
+
+def _scores(shard: Iterator[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+    """Tables of document, score and tokens."""
+    grams, weights = pd.Index([], np.int64), np.zeros(0, np.int64)
+    for kind, group in groupby(shard, itemgetter(0)):
+        tables = (table for _, table in group)
+        if kind == _MODEL:
+            model = np.concatenate(list(tables), axis=1)
+            grams, weights = pd.Index(model[0]), model[1]
+        elif kind == _COUNTS:
+            for asked, owners, counts in tables:
+                places = grams.get_indexer(asked)
                 hits = np.flatnonzero(places >= 0)
-                scores = table[2, hits] * model[1, places[hits]]
-                table = np.array([table[1, hits], scores, np.zeros_like(scores)])
-            found.append(table)
-            pending += table.shape[1]
-            if pending > _MATCHES_PER_REPLY:
-                yield reply(found)
-                found, pending = [], 0
-        if found:
-            yield reply(found)
+                yield np.array([owners[hits], counts[hits] * weights[places[hits]], 0 * hits])
+        else:
+            yield from tables
 
 
 def _add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard in parcels.by_shard(batches):
-        tables, pending = [], 0
-        for _, table in shard:
-            tables.append(table)
-            pending += table.shape[1]
-            if pending > _MATCHES_PER_REPLY:
-                tables, pending = [_sum_by_first(tables)], 0
-        yield pa.record_batch(list(_sum_by_first(tables)), ["doc_id", "score", "tokens"])
-
-
-def _sum_by_first(tables: list[np.ndarray]) -> np.ndarray:
-    """Add up the columns of the records that agree in the first."""
-    records = np.concatenate(tables, axis=1)
-    records = records.take(np.argsort(records[0]), axis=1)
+        sums = np.zeros((3, 0), np.int64)
+        for records in parcels.gathered(table for _, table in shard):
+            both = np.hstack([sums, _sum_by_first(records)])
+            sums = _sum_by_first(both.take(np.argsort(both[0]), axis=1))
+        yield pa.record_batch(list(sums), ["doc_id", "score", "tokens"])
+
+
+def _sum_by_first(records: np.ndarray) -> np.ndarray:
+    """Add up the records that agree in the first column, by which they are sorted."""
     firsts = run_bounds(records[0])[:-1]
     return np.vstack([records[0, firsts], np.add.reduceat(records[1:], firsts, axis=1)])

@@ -6,64 +6,107 @@ the corpus on disk. Sorted and compressed together, a record takes a few bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from crossfoot.llm.batches import Batches, mix, run_bounds
+from crossfoot.llm.batches import Batches, map_batches, mix, run_bounds
 
 SCHEMA = "shard long, kind long, width long, records long, content binary"
+# A block is divided into at most this many parcels, or they would be too small to compress.
+MAX_FAN_OUT = 1_024
+RECORDS_AT_ONCE = 2_000_000
+
+
+@dataclass(frozen=True)
+class Post:
+    """Sends records to one of ``shards`` by a hash of their first column.
+
+    With very many shards they take two shuffles. The first brings them to any shard of a
+    ``district`` of that many, where they are sorted again with the parcels of other tasks.
+    """
+
+    partitions: int
+    shards: int
+    district: int = 1
+
+    @classmethod
+    def sized(cls, spark: SparkSession, size: int, shard_size: int) -> Post:
+        """With enough shards for none to expect over ``shard_size``, as many in each partition."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        shards = partitions * (size // (partitions * shard_size) + 1)
+        return cls(partitions, shards, (shards - 1) // MAX_FAN_OUT + 1)
+
+    def wrap(self, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
+        """Records as parcels. They compress best when sorted by their first column."""
+        shard = mix(columns[0]) % np.uint64(self.shards)
+        if self.district > 1:
+            shard += TaskContext.get().partitionId() % self.district - shard % self.district
+        order = np.argsort(shard.astype(np.min_scalar_type(2 * self.shards)), kind="stable")
+        bounds = run_bounds(shard[order])
+        codec, contents = pa.Codec("zstd", 1), []
+        for first, end in pairwise(bounds):
+            table = np.array([values[order[first:end]] for values in columns], "<i8")
+            table[0, 1:] = np.diff(table[0])
+            planes = table.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2)
+            contents.append(codec.compress(planes.tobytes(), asbytes=True))
+        return pa.record_batch(
+            {
+                "shard": shard[order[bounds[:-1]]].astype(np.int64),
+                "kind": np.full(len(contents), kind),
+                "width": np.full(len(contents), len(columns)),
+                "records": np.diff(bounds),
+                "content": pa.array(contents, pa.binary()),
+            }
+        )
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        """Bring each shard's parcels together, lower kinds first."""
+        together = parcels.repartitionById(self.partitions, parcels["shard"].cast("int"))
+        together = together.sortWithinPartitions("shard", "kind")
+        if self.district == 1:
+            return together
+        direct = replace(self, district=1)
+        return direct.deliver(map_batches(together, _relay, SCHEMA, post=direct))
 
 
-def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
-    """Enough shards for none to expect over ``shard_size``, and as many for each partition."""
-    partitions = _partitions(spark)
-    return partitions * (size // (partitions * shard_size) + 1)
-
-
-def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that each key belongs to."""
-    return (mix(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+def by_shard(batches: Batches) -> Iterator[Iterator[tuple[int, np.ndarray]]]:
+    """For each shard of a delivered partition, its parcels as kind and table of columns."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, parcels in groupby(rows, itemgetter("shard")):
+        yield ((parcel["kind"], _unwrap(parcel)) for parcel in parcels)
 
 
-def wrap(shard: np.ndarray, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
-    """Records as one parcel per shard. They compress best when sorted by their first column."""
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    codec, contents = pa.Codec("zstd", 1), []
-    for first, end in pairwise(bounds):
-        table = np.array([values[order[first:end]] for values in columns], "<i8")
-        table[0, 1:] = np.diff(table[0])
-        planes = table.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2)
-        contents.append(codec.compress(planes.tobytes(), asbytes=True))
-    return pa.record_batch(
-        {
-            "shard": shard[order[bounds[:-1]]].astype(np.int64),
-            "kind": np.full(len(contents), kind),
-            "width": np.full(len(contents), len(columns)),
-            "records": np.diff(bounds),
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
+def gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Small tables joined into ones of about ``RECORDS_AT_ONCE``, sorted by their first column."""
 
+    def joined(parts: list[np.ndarray]) -> np.ndarray:
+        records = np.concatenate(parts, axis=1)
+        parts.clear()
+        return records.take(np.argsort(records[0]), axis=1)
 
-def deliver(parcels: DataFrame) -> DataFrame:
-    """Bring each shard's parcels together, lower kinds first."""
-    together = parcels.repartitionById(
-        _partitions(parcels.sparkSession), parcels["shard"].cast("int")
-    )
-    return together.sortWithinPartitions("shard", "kind")
+    waiting, count = [], 0
+    for table in tables:
+        waiting.append(table)
+        count += table.shape[1]
+        if count >= RECORDS_AT_ONCE:
+            count = 0
+            yield joined(waiting)
+    if waiting:
+        yield joined(waiting)
 
 
-def by_shard(batches: Batches) -> Iterator[Iterator[tuple[int, np.ndarray]]]:
-    """For each shard of a delivered partition, its parcels as kind and table of columns."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, parcels in groupby(rows, itemgetter("shard")):
-        yield ((parcel["kind"], _unwrap(parcel)) for parcel in parcels)
+def _relay(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
+    for shard in by_shard(batches):
+        for kind, parcels in groupby(shard, itemgetter(0)):
+            for records in gathered(table for _, table in parcels):
+                yield post.wrap(kind, *records)
 
 
 def _unwrap(parcel: dict) -> np.ndarray:
@@ -73,7 +116,3 @@ def _unwrap(parcel: dict) -> np.ndarray:
     table = planes.swapaxes(1, 2).copy().view("<i8").reshape(width, records)
     np.cumsum(table[0], out=table[0])
     return table
-
-
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

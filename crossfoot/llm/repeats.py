@@ -35,6 +35,7 @@ from crossfoot.llm.batches import (
     whole_groups,
 )
 from crossfoot.llm.expressions import merge_spans, outside_spans, utf8
+from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import one_row_per_id, store
 from crossfoot.llm.suffixes import anchored_runs, later_copies
 from crossfoot.operators.joins import lookup
@@ -104,18 +105,18 @@ def _in_fixed_order(texts: DataFrame) -> DataFrame:
 
 def _runs_in_shared_buckets(texts: DataFrame, length: int) -> DataFrame:
     total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shards = parcels.shard_count(texts.sparkSession, total, SHARD_BYTES)
-    anchored = map_batches(
-        _in_fixed_order(texts), _anchor, parcels.SCHEMA, length=length, shards=shards
-    )
+    post = Post.sized(texts.sparkSession, total, SHARD_BYTES)
+    ordered = _in_fixed_order(texts)
+    anchored = map_batches(ordered, _anchor, parcels.SCHEMA, length=length, post=post)
     schema = "bucket long, doc_id long, start long, size long, bucket_bytes long"
-    return map_batches(parcels.deliver(anchored), _keep_shared, schema)
+    return map_batches(post.deliver(anchored), _keep_shared, schema)
 
 
-def _anchor(batches: Batches, length: int, shards: int) -> Iterator[pa.RecordBatch]:
+def _anchor(batches: Batches, length: int, post: Post) -> Iterator[pa.RecordBatch]:
     """Send one run per block and anchor to the anchor's shard, weighing as much as all of them.
 
-    The others are known to share their bucket already. They weigh nothing and go to any shard.
+    The others are known to share their bucket already. They weigh nothing, and a salt sends them
+    to any shard.
     """
     for block in blocks(batches, _ANCHOR_BLOCK_BYTES):
         runs = anchored_runs(*flat_bytes(block["text"]), length)
@@ -124,21 +125,24 @@ def _anchor(batches: Batches, length: int, shards: int) -> Iterator[pa.RecordBat
         ids, firsts = block["doc_id"].to_numpy()[text], run_bounds(anchor)[:-1]
         weight = np.zeros_like(size)
         weight[firsts] = np.add.reduceat(size + twice, firsts)
-        shard = parcels.shard_of(np.where(weight > 0, anchor, ids + (start << 32)), shards)
-        yield parcels.wrap(shard, 0, anchor, ids, start, size, weight)
+        yield post.wrap(0, anchor ^ _salt(ids, start, weight), ids, start, size, weight)
+
+
+def _salt(ids: np.ndarray, starts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.where(weights > 0, 0, ids + starts)
 
 
 def _keep_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
     for shard in parcels.by_shard(batches):
         records = np.concatenate([table for _, table in shard], axis=1)
-        order = np.argsort(records[0])
-        bounds, size, weight = run_bounds(records[0, order]), records[3, order], records[4, order]
+        salted, ids, start, size, weight = records.take(np.argsort(records[0]), axis=1)
+        bounds = run_bounds(salted)
         total = np.repeat(np.add.reduceat(weight, bounds[:-1]), np.diff(bounds))
-        shared = (total > size) | (weight == 0)
-        yield pa.record_batch(
-            [*records[:4].take(order[shared], axis=1), total[shared]],
+        runs = pa.record_batch(
+            [salted ^ _salt(ids, start, weight), ids, start, size, total],
             ["bucket", "doc_id", "start", "size", "bucket_bytes"],
         )
+        yield runs.filter((total > size) | (weight == 0))
 
 
 def _crowded_buckets(runs: DataFrame, crowded_bytes: int) -> Broadcast:

@@ -41,7 +41,7 @@ def test_no_group_is_divided_between_batches(keys, size):
 @given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2)))
 def test_parcels_return_their_records(records):
     keys, others = np.array(records, np.int64).reshape(-1, 2).T
-    wrapped = parcels.wrap(parcels.shard_of(keys, 3), 7, keys, others)
+    wrapped = parcels.Post(partitions=1, shards=3).wrap(7, keys, others)
     tables = [table for shard in parcels.by_shard([wrapped]) for _, table in shard]
 
     assert sorted(tuple(record) for table in tables for record in table.T) == sorted(records)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from crossfoot.llm import kneser_ney
+from crossfoot.llm import kneser_ney, parcels
 from crossfoot.llm.kneser_ney import discounts, train_model
 from crossfoot.llm.perplexity import fit_classifier, trusted_documents
 from crossfoot.sources.tables import ParquetTables
@@ -84,9 +84,12 @@ def test_discounts_follow_chen_and_goodman():
     assert discounts({1: 5, 2: 0, 3: 0, 4: 0}) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("order", "min_count", "head"), [(3, 2, 500), (4, 1, 0)])
-def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, min_count, head):
-    monkeypatch.setattr(kneser_ney, "HEAD_GRAMS", head)
+@pytest.mark.parametrize(("order", "min_count", "as_large"), [(3, 2, False), (4, 1, True)])
+def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, min_count, as_large):
+    if as_large:
+        monkeypatch.setattr(kneser_ney, "HEAD_GRAMS", 0)
+        monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 500)
+        monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     training = zipf_texts(10, 300)
     texts = [*zipf_texts(11, 40), *training[:5], "", "w1 w1 w1 w1", "never seen"]
     textbook = TextbookModel(training, order, min_count)

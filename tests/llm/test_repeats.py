@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossfoot.llm import queries, suffixes
+from crossfoot.llm import parcels, queries, suffixes
 from crossfoot.llm.batches import flat_bytes
 from crossfoot.llm.repeats import CROWDED_BYTES, remove_repeats
 from tests.llm import plain
@@ -54,7 +54,8 @@ def test_the_sample_documents_lose_exactly_their_repeats(spark, data_dir, sample
 
 
 @pytest.mark.parametrize(("length", "crowded_bytes"), [(100, CROWDED_BYTES), (100, 900), (7, 60)])
-def test_passages_at_the_limit_and_in_crowded_buckets(corpus, settings, length, crowded_bytes):
+def test_passages_at_the_limit_and_in_crowds(corpus, settings, monkeypatch, length, crowded_bytes):
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(length)
 

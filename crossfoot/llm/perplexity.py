@@ -78,9 +78,13 @@ def fit_classifier(
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that ``labels`` give a ``quality`` of 1 and do not call ``toxic``."""
+    """The documents that ``labels`` give a ``quality`` of 1 and do not call ``toxic``.
+
+    Fitting reads them several times, so they are set aside if finding them takes a shuffle.
+    """
     good = store(labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
-    return lookup(documents.select("doc_id", "text", "lang"), good.side, ["doc_id"], "left_semi")
+    found = lookup(documents.select("doc_id", "text", "lang"), good.side, ["doc_id"], "left_semi")
+    return found if good.is_small else store(found).frame
 
 
 def _unique(documents: DataFrame) -> DataFrame:

@@ -29,14 +29,18 @@ class Stored:
     _path: str
 
     @property
-    def side(self) -> DataFrame:
-        """The table as one side of a join: broadcast if it measured small, else shuffled."""
+    def is_small(self) -> bool:
+        """Whether the table measured small enough to broadcast."""
         file_system, location = locate(self.frame.sparkSession, self._path)
-        small = (
+        return (
             self.rows <= MAX_BROADCAST_ROWS
             and file_system.getContentSummary(location).getLength() <= MAX_BROADCAST_BYTES
         )
-        return F.broadcast(self.frame) if small else self.frame
+
+    @property
+    def side(self) -> DataFrame:
+        """The table as one side of a join: broadcast if it is small, else shuffled."""
+        return F.broadcast(self.frame) if self.is_small else self.frame
 
     def discard(self) -> None:
         """Free the table's disk space. Nothing may read it afterwards."""

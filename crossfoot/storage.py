@@ -112,6 +112,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files in and below a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a write to this folder ran to its end."""
     return exists(spark, f"{path}/{COMMIT_MARKER}")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crossfoot.storage import is_committed, write_table
+from crossfoot.storage import is_committed, size_in_bytes, write_table
 
 BYTES_PER_BATCH = 1 << 30
 ROWS_PER_FILE = 1_000_000
+MIN_HISTORY_FILES = 3
 
 
 def read_arrivals(
@@ -27,19 +30,17 @@ def read_arrivals(
 
 
 def replay_table(
-    table: DataFrame,
-    folder: str,
-    schema: str,
-    bytes_per_batch: int = BYTES_PER_BATCH,
-    rows_per_file: int = ROWS_PER_FILE,
+    table: DataFrame, folder: str, schema: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Feed stored history to a streaming job: land it in ``folder`` and read that in batches.
 
     This is how a new job catches up before live files arrive in the same folder. A longer history
-    takes more batches, not larger ones. History that has already landed is not written again, so a
-    restart does not deliver it twice.
+    takes more batches, not larger ones, and in that first run even a short one takes several.
+    History that has already landed is not written again, so a restart does not deliver it twice.
     """
     spark, history = table.sparkSession, f"{folder}/history"
     if not is_committed(spark, history):
+        rows_per_file = min(ROWS_PER_FILE, math.ceil(table.count() / MIN_HISTORY_FILES))
         write_table(table.to(StructType.fromDDL(schema)), history, max_file_rows=rows_per_file)
+        bytes_per_batch = min(bytes_per_batch, size_in_bytes(spark, history) // 2 + 1)
     return read_arrivals(spark, folder, schema, bytes_per_batch)

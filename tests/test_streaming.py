@@ -101,15 +101,16 @@ def test_responses_are_unpacked_exactly_once(spark, deliver, folder):
     assert (quarantined["reason"], quarantined["body"]) == ("no_record_array", "prose")
 
 
-def test_history_is_landed_once_and_read_in_several_batches(spark, folder):
-    table, landing = spark.range(0, 10, 1, 1), f"{folder}/landing"
-    replay_table(table, landing, "id bigint", rows_per_file=4)
-    landed = data_files(landing)
+@pytest.mark.parametrize(("tasks", "limit", "expected"), [(1, 1 << 30, [2, 4, 4]), (5, 1, [2] * 5)])
+def test_history_is_landed_once_and_read_in_bounded_batches(spark, folder, tasks, limit, expected):
+    table, landing = spark.range(0, 10, 1, tasks), f"{folder}/landing"
     sizes = []
-    writer = replay_table(table, landing, "id bigint", bytes_per_batch=1).writeStream.foreachBatch(
+    writer = replay_table(table, landing, "id bigint", limit).writeStream.foreachBatch(
         lambda batch, _: sizes.append(batch.count())
     )
     live_tables.start(writer, folder, "sizes", None).awaitTermination()
+    landed = data_files(landing)
+    replay_table(table, landing, "id bigint")
 
-    assert sorted(sizes) == [2, 4, 4]
+    assert sorted(sizes) == expected
     assert data_files(landing) == landed

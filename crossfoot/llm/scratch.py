@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import column
 from crossfoot.operators.joins import lookup
-from crossfoot.storage import locate, new_folder
+from crossfoot.storage import locate, new_folder, size_in_bytes
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 4 << 20
@@ -31,10 +31,9 @@ class Stored:
     @property
     def is_small(self) -> bool:
         """Whether the table measured small enough to broadcast."""
-        file_system, location = locate(self.frame.sparkSession, self._path)
         return (
             self.rows <= MAX_BROADCAST_ROWS
-            and file_system.getContentSummary(location).getLength() <= MAX_BROADCAST_BYTES
+            and size_in_bytes(self.frame.sparkSession, self._path) <= MAX_BROADCAST_BYTES
         )
 
     @property

@@ -1,4 +1,4 @@
-"""Read uncompressed WARC files in parallel, whatever their size and whatever their payloads hold.
+"""Read WARC files in parallel, whatever their size and whatever their payloads hold.
 
 A task that starts in the middle of a file can only guess where records begin, since a payload may
 itself contain ``WARC/1.1`` or whole records. So files are cut at every such line into *fragments*.
@@ -32,8 +32,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     Gives ``file``, ``record_type``, ``record_id``, ``target_uri``, the whole ``header`` and the
     bytes of the ``block``. Only records with the magic line inside are put together by a shuffle.
-    An empty file has no records. A file that is cut short, has a wrong length or is no archive
-    raises ``BrokenArchiveError``.
+    A ``.gz`` file cannot be split, and is streamed by one task. An empty file has no records. One
+    that is cut short, has a wrong length or is no archive raises ``BrokenArchiveError``.
     """
     fragments = _fragments(spark, path)
     index = _verified(fragments)
@@ -60,7 +60,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def record_offsets(spark: SparkSession, path: str) -> DataFrame:
-    """Where each record lies: ``file``, ``offset`` and ``length`` in bytes."""
+    """Where each record lies: ``file``, ``offset`` and ``length`` in uncompressed bytes."""
     offset = F.greatest(F.col("position") - len(_MAGIC), F.lit(0))
     length = F.col("successor") - len(_MAGIC) - offset
     records = _verified(_fragments(spark, path)).where("is_record")
@@ -76,7 +76,6 @@ def header_field(header: Column, name: str) -> Column:
 def _fragments(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep=_CUT).selectExpr(
         "_metadata.file_path AS file",
-        "_metadata.file_size AS file_size",
         "_metadata.file_block_start AS split",
         "xxhash64(value) AS digest",
         "value AS fragment",
@@ -110,14 +109,17 @@ def _candidates(fragments: DataFrame) -> DataFrame:
             F.when(is_header, stride).alias("stride"),
         )
     ).frame
-    before_split = F.sum("bytes").over(Window.partitionBy("file").orderBy("split")) - F.col("bytes")
-    splits = measured.groupBy("file", "split").agg(
-        F.sum("size").alias("bytes"), F.max("row").alias("last_row")
+    in_file, total = Window.partitionBy("file"), F.sum("bytes")
+    splits = (
+        measured.groupBy("file", "split")
+        .agg(F.sum("size").alias("bytes"), F.max("row").alias("last_row"))
+        .withColumn("origin", total.over(in_file.orderBy("split")) - F.col("bytes"))
+        .withColumn("file_size", total.over(in_file) - len(_CUT))
     )
     in_split = Window.partitionBy("file", "split")
     ends_run = ~F.col("complete") | (F.col("row") == F.col("last_row"))
     return store(
-        lookup(measured, splits.withColumn("origin", before_split), ["file", "split"])
+        lookup(measured, splits, ["file", "split"])
         .withColumn(
             "position",
             F.col("origin") + F.sum("size").over(in_split.orderBy("row")) - F.col("size"),

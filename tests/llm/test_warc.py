@@ -1,6 +1,7 @@
 """Archives against a sequential reader. The pages and the damaged archives are made up."""
 
 import base64
+import gzip
 import hashlib
 import random
 import re
@@ -107,6 +108,13 @@ def test_records_inside_payloads_are_rejected_at_any_split(spark, settings, tmp_
     assert rows(found, "offset", "length") == in_order(zip(offsets, lengths))
 
 
+def test_an_archive_of_gzip_members_is_read_too(spark, tmp_path):
+    blocks = [b"a", b"b\n" + record(b"inner"), b"c"]
+    (tmp_path / "one.warc.gz").write_bytes(b"".join(gzip.compress(record(b)) for b in blocks))
+
+    assert rows(read_records(spark, str(tmp_path)), "block") == list(zip(blocks))
+
+
 @pytest.mark.parametrize(
     "data",
     [record(b"a") + record(b"cut short")[:-6], record(b"a")[:-1] + record(b"b"), b"no archive"],

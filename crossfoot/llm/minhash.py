@@ -11,7 +11,7 @@ No bucket is capped, and none is expanded into its pairs:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -175,15 +175,16 @@ class _Comparer:
         likely = self._per_tile(tiles, self.signatures, _compare_signatures, schema)
         return self._per_tile(likely, self.texts, _compare_sets, "one long, other long")
 
-    def _per_tile(self, tiles: DataFrame, details: Stored, task, schema: str) -> DataFrame:
+    def _per_tile(
+        self, tiles: DataFrame, details: Stored, task: Callable[..., Batches], schema: str
+    ) -> DataFrame:
         detailed = lookup(tiles, details.frame, ["doc_id"], "inner")
         together = detailed.repartition("tile").sortWithinPartitions("tile")
         return map_batches(together, task, schema, similarity=self.similarity)
 
 
 def _tiles(groups: DataFrame) -> DataFrame:
-    """Cut each group into slices, those of its probes first, and pair every probing slice with
-    itself and each later slice."""
+    """Cut groups into slices, probes first; a probing slice meets itself and each later one."""
     probes, weight = F.col("probes"), (1 + F.col("n_shingles") / LONG_SHINGLES) / TILE_DOCUMENTS
     slices = (
         groups.groupBy("group")

@@ -43,7 +43,7 @@ def candidate_pairs(left: DataFrame, right: DataFrame, groups: Sequence[str]) ->
     """
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = union_all(
-        side.dropna(subset=list(groups) or "text").select(
+        side.dropna(subset=[*groups, "text"]).select(
             *groups,
             "text",
             F.lit(is_left).alias("is_left"),

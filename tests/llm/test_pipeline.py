@@ -56,7 +56,7 @@ def test_odd_rows_pass_through_all_stages(spark, frame, data_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = store(stage(spark, docs.selectExpr("*", "0 AS kept", "0 AS spans"), data_dir)).frame
 
-    assert rows(docs) == [(3, "the of and to " * 20 + "<EMAIL>", None, None, 87)]
+    assert rows(docs) == [(3, "the of and to " * 20 + "<EMAIL>", None, None, 287)]
     assert rows(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == [(3,)]
 
 

@@ -17,8 +17,8 @@ from crossfoot.frames import quoted
 AMOUNT = DecimalType(32, 12)
 # The largest amount stands for any sum that is too large to hold, or has a cell that is.
 OVERSIZED = f"{'9' * 20}.{'9' * 12}BD"
-# Spark sums decimals with ten digits more, which these leave room for.
-_NEVER_OVERFLOWING_DIGITS = 28
+# A cell has one digit more than an amount, so that it can make its sum too large.
+_CELL = DecimalType(AMOUNT.precision + 1, AMOUNT.scale).simpleString()
 
 # Decimal text: padding, a sign, ASCII digits with an optional point, an exponent.
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+\s*+\z"
@@ -41,16 +41,11 @@ def exact_sum(name: str, data_type: DataType) -> Column:
     Integer and decimal columns are summed as they are, which is exact and cheaper. Other cells are
     rounded to twelve places first. A sum that an amount cannot hold is ``OVERSIZED``.
     """
-    amount = AMOUNT.simpleString()
+    value = quoted(name) if isinstance(data_type, IntegralType | DecimalType) else _amount(name)
+    amount = f"CAST(sum({value}) AS {AMOUNT.simpleString()})"
     if isinstance(data_type, IntegralType):
-        return F.expr(f"CAST(sum({quoted(name)}) AS {amount})")
-    if isinstance(data_type, DecimalType) and data_type.precision <= _NEVER_OVERFLOWING_DIGITS:
-        total = f"sum({quoted(name)})"
-        has_number = f"{total} IS NOT NULL"
-    else:
-        value = quoted(name) if isinstance(data_type, DecimalType) else _amount(name)
-        total, has_number = f"try_sum({value})", f"count({value}) > 0"
-    return F.expr(f"IF({has_number}, coalesce(try_cast({total} AS {amount}), {OVERSIZED}), NULL)")
+        return F.expr(amount)
+    return F.expr(f"IF(abs(sum({value})) >= {OVERSIZED}, {OVERSIZED}, {amount})")
 
 
 def is_oversized(amount: Column) -> Column:
@@ -75,8 +70,8 @@ def _is_number(value: str) -> str:
 
 
 def _amount(name: str) -> str:
-    """A cell as a summand. One that is too large to hold outweighs whatever else is in its sum."""
+    """A cell as a summand. One that is too large to hold makes its sum too large as well."""
     value = f"CAST({quoted(name)} AS STRING)"
-    amount = f"try_cast({value} AS {AMOUNT.simpleString()})"
-    beyond = f"CAST(IF(abs(double({value})) < 1, '0', '9e25') AS DECIMAL(38, {AMOUNT.scale}))"
-    return f"CASE WHEN {_is_number(value)} THEN coalesce({amount}, {beyond}) END"
+    beyond = f"IF(abs(double({value})) < 1, CAST(0 AS {_CELL}), CAST(9e20 AS {_CELL}))"
+    held = f"coalesce(try_cast({value} AS {_CELL}), {beyond})"
+    return f"CASE WHEN {_is_number(quoted(name))} THEN {held} END"

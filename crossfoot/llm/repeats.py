@@ -38,7 +38,6 @@ from crossfoot.llm.expressions import merge_spans, outside_spans, utf8
 from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import one_row_per_id, store
 from crossfoot.llm.suffixes import anchored_runs, later_copies
-from crossfoot.operators.joins import lookup
 
 # The anchors of this much text are counted together.
 SHARD_BYTES = 32 << 20
@@ -75,7 +74,7 @@ def remove_repeats(
         F.collect_list(F.struct("start", "size", "bucket")).alias("runs")
     )
     pieces = map_batches(
-        _in_fixed_order(lookup(texts, per_document, ["doc_id"], "inner")),
+        _in_fixed_order(texts.join(per_document, "doc_id")),
         _cut_pieces,
         "bucket long, doc_id long, start long, size long, piece binary",
         length=length,
@@ -89,7 +88,7 @@ def remove_repeats(
     )
     spans = F.coalesce("spans", F.array())
     kept = F.array_join(outside_spans(F.col("text"), spans).cast("array<string>"), "")
-    return lookup(texts, repeats, ["doc_id"]).select(
+    return texts.join(repeats, "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),

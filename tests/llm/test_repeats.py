@@ -11,7 +11,7 @@ from crossfoot.llm import parcels, queries, suffixes
 from crossfoot.llm.batches import flat_bytes
 from crossfoot.llm.repeats import CROWDED_BYTES, remove_repeats
 from tests.llm import plain
-from tests.support import in_order, rows
+from tests.support import final_plan, in_order, rows
 
 TEXTS = st.lists(
     st.tuples(st.text("ab\0é", max_size=12), st.integers(1, 9)).map(lambda p: p[0] * p[1]),
@@ -87,5 +87,11 @@ def test_odd_rows_have_defined_results(frame):
     assert {row.doc_id: row.kept_text for row in found}[6] == "Ã�"
 
 
+def test_the_documents_are_shuffled_once(spark, data_dir, no_broadcasts):
+    plan = final_plan(queries.repeated_passages(spark, data_dir))
+
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_no_documents_give_no_rows(corpus):
     assert rows(remove_repeats(corpus([]))) == []

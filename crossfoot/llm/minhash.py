@@ -41,6 +41,8 @@ TILE_DOCUMENTS = 256
 LONG_SHINGLES = 4_096
 # The shingles of this much text stay in the processor's cache while all minima are taken.
 _BLOCK_BYTES = 256 << 10
+# The sets of about this much text are held at once, or else those of one tile.
+_COMPARED_BYTES = 4 << 20
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -244,7 +246,7 @@ def _compare_signatures(batches: Batches, similarity: Similarity) -> Iterator[pa
 
 def _compare_sets(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """Confirm likely pairs on their full sets, skipping those that are connected by then."""
-    for batch in whole_groups(batches, "tile"):
+    for batch in whole_groups(blocks(batches, _COMPARED_BYTES), "tile"):
         ids, sets = batch["doc_id"].to_pylist(), {}
         for block in blocks([batch], _BLOCK_BYTES):
             shingles, bounds = shingle_sets(block["text"], similarity.shingle_words)

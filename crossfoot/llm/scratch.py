@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -10,12 +10,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.frames import column
+from crossfoot.frames import column, with_computed_once
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import locate, new_folder, size_in_bytes
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 4 << 20
+# A sieve is a Bloom filter in which each key sets four bits of one 64-bit word. With the usual
+# number of keys in a word, one in 200 other keys gets through; with the most, one in three.
+MAX_SIEVE_WORDS = 1 << 20
+_USUAL_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 22
+_KEY_BITS = " | ".join(f"shiftleft(1L, int((_key_hash >> {at}) & 63))" for at in (40, 46, 52, 58))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +47,44 @@ class Stored:
         """The table as one side of a join: broadcast if it is small, else shuffled."""
         return F.broadcast(self.frame) if self.is_small else self.frame
 
+    def joined_to(
+        self, rows: DataFrame, on: Sequence[str] | Mapping[str, Column], how: str = "left"
+    ) -> DataFrame:
+        """``lookup`` of wide rows, such as whole texts, in this table, moving few of them.
+
+        A small table is broadcast. Of a larger one a sieve of bounded size is, and only the rows
+        that get through it are shuffled. If no sieve could hold the keys, all rows are. The result
+        is the same either way. ``rows`` may be read twice.
+        """
+        if self.is_small or self.rows >= MAX_SIEVE_WORDS * _MOST_KEYS_PER_WORD:
+            return lookup(rows, self.side, on, how)
+        possible, absent = self.sift(rows, on)
+        joined = lookup(possible, self.frame, on, how)
+        if how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(absent, allowMissingColumns=True)
+
+    def sift(
+        self, rows: DataFrame, on: Sequence[str] | Mapping[str, Column]
+    ) -> tuple[DataFrame, DataFrame]:
+        """The rows whose key may be in the table and those whose key is not, without a shuffle."""
+        words = min(self.rows // _USUAL_KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+        word, bits = F.expr(f"pmod(_key_hash, {words})"), F.expr(_KEY_BITS)
+        sieve = store(
+            self.frame.select(F.xxhash64(*map(column, on)).alias("_key_hash"))
+            .groupBy(word.alias("_sieve_word"))
+            .agg(F.bit_or(bits).alias("_sieve_bits"))
+        ).frame
+        probes = on if isinstance(on, Mapping) else {name: name for name in on}
+        keys = (column(probes[name]).try_cast(self.frame.schema[name].dataType) for name in on)
+        hashed = with_computed_once(rows, "_key_hash", F.xxhash64(*keys))
+        passes = (word == F.col("_sieve_word")) & (bits.bitwiseAND(F.col("_sieve_bits")) == bits)
+
+        def part(how: str) -> DataFrame:
+            return hashed.join(F.broadcast(sieve), passes, how).drop("_key_hash")
+
+        return part("left_semi"), part("left_anti")
+
     def discard(self) -> None:
         """Free the table's disk space. Nothing may read it afterwards."""
         file_system, location = locate(self.frame.sparkSession, self._path)
@@ -74,12 +118,12 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id") -> DataFrame:
         return rows
     others = F.struct(*(column(name) for name in frame.columns if name != key))
     greatest = (
-        lookup(rows, repeated.side, [key], "left_semi")
+        repeated.joined_to(rows, [key], "left_semi")
         .groupBy(key)
         .agg(F.max(others).alias("others"))
         .select(key, "others.*")
     )
-    return lookup(rows, repeated.side, [key], "left_anti").unionByName(greatest)
+    return repeated.joined_to(rows, [key], "left_anti").unionByName(greatest)
 
 
 @contextmanager

@@ -6,12 +6,13 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crossfoot.llm import batches, expressions, parcels, scratch
-from tests.support import plan_text, rows
+from tests.support import in_order, plan_text, rows
 
 SPANS = "array<struct<start: long, end: long>>"
 
@@ -81,6 +82,33 @@ def test_a_stored_table_is_broadcast_only_while_it_is_small(spark, settings, mon
     assert not file.exists()
 
 
+@pytest.mark.parametrize("words", [0, 2, 1 << 20], ids=["no_sieve", "full_sieve", "roomy_sieve"])
+def test_a_sieve_changes_no_join(frame, no_broadcasts, monkeypatch, words):
+    monkeypatch.setattr(scratch, "MAX_SIEVE_WORDS", words)
+    marks = {key: f"mark {key}" for key in range(-100, 100, 5)}
+    table = scratch.store(frame("key long, mark string", *marks.items(), (None, "no key")))
+    keys = [*range(-150, 150), 0, 0, 1, None]
+    narrower_keys = frame("key int", *zip(keys))
+    expected = {
+        "left": [(key, marks.get(key)) for key in keys],
+        "inner": [(key, marks[key]) for key in keys if key in marks],
+        "left_semi": [(key,) for key in keys if key in marks],
+        "left_anti": [(key,) for key in keys if key not in marks],
+    }
+
+    for how, joined in expected.items():
+        assert rows(table.joined_to(narrower_keys, ["key"], how)) == in_order(joined)
+
+
+def test_a_sieve_holds_back_nearly_all_absent_keys_in_place(spark, no_broadcasts):
+    table = scratch.store(spark.range(0, 100_000, 10))
+    possible, absent = table.sift(spark.range(100_000), ["id"])
+
+    assert possible.where("id % 10 = 0").count() == 10_000
+    assert 100_000 - absent.count() == possible.count() < 11_000
+    assert "hashpartitioning" not in plan_text(possible) + plan_text(absent)
+
+
 def test_rows_that_share_an_id_count_once(frame):
     given_rows = [(1, "a"), (1, "b"), (1, "b"), (1, None), (2, None), (None, "c")]
     unique = scratch.one_row_per_id(frame("doc_id long, text string", *given_rows))

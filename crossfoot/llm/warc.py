@@ -64,7 +64,7 @@ def write_archives(
         "Content-Length": F.octet_length("block"),
     }
     (
-        lookup(pages, repeated.side, {"content": content})
+        repeated.joined_to(pages, {"content": content})
         .withColumn("block", F.concat(_head("HTTP/1.1 200 OK", http), payload))
         .select(F.concat(_head("WARC/1.1", fields), "block"))
         .write.option("mapreduce.output.basename", "part-warc")

@@ -42,9 +42,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     doubtful = store(index.where("NOT (is_record AND complete)").select(*key).distinct())
     records = fragments
     if doubtful.rows:
-        contents = lookup(fragments, doubtful.side, key, "left_semi").select(*key, "fragment")
+        contents = doubtful.joined_to(fragments, key, "left_semi").select(*key, "fragment")
         parts = lookup(index, contents.dropDuplicates(key), key, "inner")
-        plain = lookup(fragments, doubtful.side, key, "left_anti")
+        plain = doubtful.joined_to(fragments, key, "left_anti")
         records = plain.select("file", "fragment").unionByName(_rejoined(parts))
 
     head, length = F.col("head"), _content_length(F.col("head")).cast("int")

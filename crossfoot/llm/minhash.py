@@ -160,7 +160,7 @@ class _Comparer:
         self, texts: DataFrame, sketches: DataFrame, candidates: Stored, similarity: Similarity
     ) -> None:
         def of_candidates(frame: DataFrame) -> Stored:
-            return store(lookup(frame, candidates.side, ["doc_id"], "left_semi"))
+            return store(candidates.joined_to(frame, ["doc_id"], "left_semi"))
 
         self.texts = of_candidates(texts)
         self.signatures = of_candidates(sketches.select("doc_id", "signature"))

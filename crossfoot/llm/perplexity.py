@@ -83,7 +83,7 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     Fitting reads them several times, so they are set aside if finding them takes a shuffle.
     """
     good = store(labels.where("quality = 1 AND NOT toxic <=> 1").select("doc_id"))
-    found = lookup(documents.select("doc_id", "text", "lang"), good.side, ["doc_id"], "left_semi")
+    found = good.joined_to(documents.select("doc_id", "text", "lang"), ["doc_id"], "left_semi")
     return found if good.is_small else store(found).frame
 
 

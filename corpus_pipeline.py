@@ -17,7 +17,6 @@ from crossfoot.llm.decontamination import remove_leaks
 from crossfoot.llm.minhash import near_duplicate_groups
 from crossfoot.llm.pii import redact
 from crossfoot.llm.scratch import one_row_per_id, store
-from crossfoot.operators.joins import lookup
 from crossfoot.sources.tables import ParquetTables
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,7 +74,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     rejected = store(verdicts.where("NOT kept").select("doc_id"))
-    return lookup(one_row_per_id(_documents(docs)), rejected.side, ["doc_id"], "left_anti")
+    return rejected.joined_to(one_row_per_id(_documents(docs)), ["doc_id"], "left_anti")
 
 
 def _with_text(edited: DataFrame, new_text: str) -> DataFrame:

@@ -18,14 +18,25 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.frames import union_all
 from crossfoot.llm import parcels
 from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, run_bounds
 from crossfoot.llm.expressions import utf8
-from crossfoot.llm.ngrams import BEGIN, BLOCK_BYTES, UNKNOWN, Vocabulary, frequency_floor
+from crossfoot.llm.ngrams import (
+    BEGIN,
+    BLOCK_BYTES,
+    EMPTY_GRAM,
+    UNKNOWN,
+    frequency_floor,
+    gram_key,
+    gram_keys,
+    mask_repeats,
+    preceding,
+    tokenize,
+)
 from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import Stored, store
 from crossfoot.operators.joins import lookup
@@ -34,6 +45,9 @@ from crossfoot.operators.joins import lookup
 HEAD_GRAMS = 500_000
 HEAD_COUNT = 8
 SHARD_GRAMS = 2_000_000
+# An order with more n-grams than this is joined in waves, to have less of its shuffles on disk.
+WAVE_GRAMS = 4_000_000
+TRAINING_WAVES = 3
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # Weights are whole millionths, so that sums do not depend on their order.
@@ -46,7 +60,6 @@ class LanguageModel:
     """A trained model: its frequent n-grams in ``head``, and all others in ``tail``."""
 
     order: int
-    vocabulary: Broadcast
     head: Broadcast
     tail: Stored
     per_token: float
@@ -58,7 +71,9 @@ class LanguageModel:
         The others meet the model in its shards. With several ``waves`` the documents take turns, so
         that only that part of the shuffle is on disk at a time.
 
-        Rows that share an id are scored together, and those without one are left out.
+        A word that repeats the two before it counts as unknown, or a frequent word said over and
+        over would seem likely. Rows that share an id are scored together, and those without one are
+        left out.
         """
         texts = documents.select(F.col("doc_id").cast("long"), utf8("text")).dropna()
         post = Post.sized(texts.sparkSession, self.tail.rows, SHARD_GRAMS)
@@ -70,7 +85,6 @@ class LanguageModel:
                 _deal_counts,
                 parcels.SCHEMA,
                 order=self.order,
-                vocabulary=self.vocabulary,
                 head=self.head,
                 post=post,
             )
@@ -85,44 +99,52 @@ class LanguageModel:
         )
 
 
-def train_model(
-    documents: DataFrame, order: int = 3, vocabulary_size: int = 50_000, min_count: int = 2
-) -> LanguageModel:
+def train_model(documents: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
     """Estimate a model from every n-gram of all the documents' ``text``.
 
-    Words outside the vocabulary are one token, whose probability they share evenly. N-grams seen
+    The vocabulary is all their words, and one more for any word that they do not have. N-grams seen
     fewer than ``min_count`` times take part in all statistics, and then leave their share to the
     backoff. A null text is empty.
     """
-    if order < 1 or (vocabulary_size + UNKNOWN + 1) ** order >= 1 << 63:
-        raise ValueError("An n-gram must fit in 63 bits; lower the order or the vocabulary size")
-    context, texts = documents.sparkSession.sparkContext, documents.select(utf8("text"))
-    vocabulary = context.broadcast(Vocabulary.of(texts, vocabulary_size))
-    base = vocabulary.value.base
-    uniform = 1 / (base - 1 - BEGIN)
-
-    levels: list[Stored] = []
-    for counts in _adjusted_counts(texts, vocabulary, order):
-        levels.append(store(_interpolate(counts, levels, base, uniform, min_count)))
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    tables = _adjusted_counts(documents.select(utf8("text")), order)
+    uniform = 1 / (max(tables[0].rows, 1) + 1)
+
+    contexts: list[Stored] = []
+    levels: list[list[Stored]] = []
+    for counts in tables:
+        grams = _discounted(counts, len(levels) + 1, min_count)
+        contexts.append(store(_contexts(grams)))
+        lower = union_all(part.frame for part in levels[-1]) if levels else None
+        waves, parts = TRAINING_WAVES if counts.rows > WAVE_GRAMS else 1, []
+        for wave in range(waves):
+            turn = F.pmod("context", F.lit(waves)) == wave
+            part = _interpolate(grams.where(turn), contexts[-1].side.where(turn), lower, uniform)
+            parts.append(store(part.drop("probability") if counts is tables[-1] else part))
+        levels.append(parts)
         counts.discard()
-    grams = union_all(level.frame for level in levels)
-    contexts = grams.groupBy(F.col("context").alias("gram")).agg(
-        F.max("raw").alias("raw"), F.log(F.max("backoff")).alias("gain")
-    )
-    weights = store(
-        union_all([grams.select("gram", "raw", "gain"), contexts])
+    # An n-gram of the top order is no context, so its weight is complete already.
+    *below, top = levels
+    summands = [*contexts, *(part for level in below for part in level)]
+    keyed = (table.frame.withColumnRenamed("context", "gram") for table in summands)
+    summed = store(
+        union_all(frame.select("gram", "raw", "weight") for frame in keyed)
         .groupBy("gram")
-        .agg(F.max("raw").alias("raw"), F.rint(F.sum("gain") * _UNITS).cast("long").alias("weight"))
+        .agg(F.max("raw").alias("raw"), F.sum("weight").alias("weight"))
     )
-    floor = frequency_floor(weights.frame, HEAD_GRAMS, HEAD_COUNT)
-    in_head = (F.col("raw") >= floor) | (F.col("gram") == 0)
-    frequent = weights.frame.where(in_head).select("gram", "weight").toArrow()
+    for table in summands:
+        table.discard()
+    weights = union_all(table.frame for table in (summed, *top))
+    floor = frequency_floor(weights, HEAD_GRAMS, HEAD_COUNT)
+    in_head = (F.col("raw") >= floor) | (F.col("gram") == EMPTY_GRAM)
+    frequent = weights.where(in_head).select("gram", "weight").toArrow()
     head = pd.Series(frequent["weight"].to_numpy(), frequent["gram"].to_numpy())
-    tail = store(weights.frame.where(~in_head).select("gram", "weight"))
-    for table in (*levels, weights):
+    tail = store(weights.where(~in_head).select("gram", "weight"))
+    for table in (summed, *top):
         table.discard()
-    per_token = math.log(uniform) + float(head.get(0, 0)) / _UNITS
-    return LanguageModel(order, vocabulary, context.broadcast(head), tail, per_token)
+    per_token = math.log(uniform) + float(head.get(EMPTY_GRAM, 0)) / _UNITS
+    return LanguageModel(order, weights.sparkSession.sparkContext.broadcast(head), tail, per_token)
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -135,66 +157,96 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return tuple(found.values()) if min(found.values()) > 0 else FALLBACK_DISCOUNTS
 
 
-def _adjusted_counts(texts: DataFrame, vocabulary: Broadcast, order: int) -> list[Stored]:
-    """For n from 1 up: each ``gram`` with its ``raw`` and its ``adjusted`` count.
+def _token_columns(size: int) -> list[str]:
+    """The columns of an n-gram's tokens, numbered from its end so that a suffix keeps its own."""
+    return [f"token_{back}" for back in reversed(range(size))]
+
+
+def _adjusted_counts(texts: DataFrame, order: int) -> list[Stored]:
+    """For n from 1 up: each n-gram's tokens with its ``raw`` and its ``adjusted`` count.
 
     Below the top order, the adjusted count is the number of different tokens seen before it. Only
     an n-gram at the beginning, which nothing precedes, keeps its raw count.
     """
-    base = vocabulary.value.base
     figures = {f"seen_{count}": F.count_if(F.col("adjusted") == count) for count in range(1, 5)}
-    counted = map_batches(
-        texts, _count_grams, "gram long, raw long", order=order, vocabulary=vocabulary
-    )
-    top = counted.repartition("gram").groupBy("gram").agg(F.sum("raw").alias("raw"))
+    tokens = _token_columns(order)
+    schema = ", ".join(f"{name} long" for name in (*tokens, "raw"))
+    counted = map_batches(texts, _count_grams, schema, order=order)
+    top = counted.repartition(*tokens).groupBy(*tokens).agg(F.sum("raw").alias("raw"))
     tables = [store(top.withColumn("adjusted", F.col("raw")), **figures)]
-    for size in range(order - 1, 0, -1):
-        suffixes = tables[0].frame.groupBy((F.col("gram") % base**size).alias("gram"))
+    while tokens := tokens[1:]:
+        suffixes = tables[0].frame.groupBy(*tokens)
         continued = suffixes.agg(F.sum("raw").alias("raw"), F.count("*").alias("adjusted"))
-        adjusted = F.expr(f"if(gram div {base ** (size - 1)} = {BEGIN}, raw, adjusted)")
+        adjusted = F.expr(f"if({tokens[0]} = {BEGIN}, raw, adjusted)")
         tables.insert(0, store(continued.withColumn("adjusted", adjusted), **figures))
     return tables
 
 
-def _interpolate(
-    counts: Stored, lower: list[Stored], base: int, uniform: float, min_count: int
-) -> DataFrame:
-    """One order's kept n-grams, with ``probability``, ``gain`` and their context's ``backoff``."""
+def _discounted(counts: Stored, size: int, min_count: int) -> DataFrame:
+    """One order's keys and counts. ``held`` is what the discount leaves of a kept n-gram."""
     amounts = discounts({count: counts.figures[f"seen_{count}"] for count in range(1, 5)})
-    adjusted, kept = F.col("adjusted"), F.col("raw") >= min_count
+    adjusted, tokens = F.col("adjusted"), _token_columns(size)
     discount = F.element_at(F.lit(list(amounts)), F.least(adjusted, F.lit(3)).cast("int"))
-    grams = counts.frame.withColumn("context", F.expr(f"gram div {base}"))
-    contexts = (
+    return counts.frame.select(
+        gram_key(tokens).alias("gram"),
+        gram_key(tokens[:-1]).alias("context"),
+        gram_key(tokens[1:]).alias("suffix"),
+        "raw",
+        "adjusted",
+        F.when(F.col("raw") >= min_count, adjusted - discount).alias("held"),
+    )
+
+
+def _contexts(grams: DataFrame) -> DataFrame:
+    """Each ``context`` of a kept n-gram, with its ``total``, ``backoff`` and that as a weight."""
+    return (
         grams.groupBy("context")
         .agg(
-            F.sum(adjusted).alias("total"), F.sum(F.when(kept, adjusted - discount)).alias("held")
+            F.sum("raw").alias("raw"),
+            F.sum("adjusted").alias("total"),
+            (1 - F.sum("held") / F.sum("adjusted")).alias("backoff"),
         )
-        .where("held IS NOT NULL")
+        .where("backoff IS NOT NULL")
+        .withColumn("weight", _in_units(F.log("backoff")))
     )
-    shares = lookup(grams.where(kept), contexts, ["context"], "inner")
-    if lower:
-        below = lower[-1].frame.selectExpr("gram AS suffix", "probability AS below")
-        shares = lookup(shares, below, {"suffix": F.col("gram") % base ** len(lower)}, "inner")
-    else:
+
+
+def _interpolate(
+    grams: DataFrame, contexts: DataFrame, lower: DataFrame | None, uniform: float
+) -> DataFrame:
+    """The kept n-grams, with their ``probability`` and the ``weight`` they add over backing off."""
+    totals = contexts.select("context", "total", "backoff")
+    shares = lookup(grams.where("held IS NOT NULL"), totals, ["context"], "inner")
+    if lower is None:
         shares = shares.withColumn("below", F.lit(uniform))
-    backoff = 1 - F.col("held") / F.col("total")
-    share, backed_off = (adjusted - discount) / F.col("total"), backoff * F.col("below")
+    else:
+        below = lower.selectExpr("gram AS suffix", "probability AS below")
+        shares = lookup(shares, below, ["suffix"], "inner")
+    share, backed_off = F.col("held") / F.col("total"), F.col("backoff") * F.col("below")
     return shares.select(
         "gram",
         "raw",
-        "context",
-        backoff.alias("backoff"),
         (share + backed_off).alias("probability"),
-        F.log1p(share / backed_off).alias("gain"),
+        _in_units(F.log1p(share / backed_off)).alias("weight"),
     )
 
 
-def _count_grams(batches: Batches, order: int, vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _in_units(logarithm: Column) -> Column:
+    return F.rint(logarithm * _UNITS).cast("long")
+
+
+def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, 2 * BLOCK_BYTES):
-        tokens, bounds = vocabulary.value.tokens(block["text"])
-        *_, grams = vocabulary.value.grams(tokens, bounds, order)
-        counted = np.unique(grams[tokens != BEGIN], return_counts=True)
-        yield pa.record_batch(list(counted), ["gram", "raw"])
+        tokens, bounds = tokenize(block["text"])
+        *_, grams = gram_keys(tokens, bounds, order)
+        places = np.flatnonzero(tokens != BEGIN)
+        places = places[np.argsort(grams[places])]
+        runs = run_bounds(grams[places])
+        firsts, columns = places[runs[:-1]], [np.diff(runs)]
+        for _ in range(order):
+            columns.insert(0, tokens[firsts])
+            tokens = preceding(tokens, bounds)
+        yield pa.record_batch(columns, [*_token_columns(order), "raw"])
 
 
 def _deal_model(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
@@ -203,19 +255,19 @@ def _deal_model(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
 
 
 def _deal_counts(
-    batches: Batches, order: int, vocabulary: Broadcast, head: Broadcast, post: Post
+    batches: Batches, order: int, head: Broadcast, post: Post
 ) -> Iterator[pa.RecordBatch]:
     """Sum the weights of each document's frequent n-grams, and send counts of its others."""
     known, weights = head.value.index, np.append(head.value.to_numpy(), 0)
-    per_unknown = round(-math.log(max(1, vocabulary.value.other_words)) * _UNITS)
     for block in blocks(batches, BLOCK_BYTES):
         ids = block["doc_id"].to_numpy()
-        tokens, bounds = vocabulary.value.tokens(block["text"])
-        owners, scores = np.repeat(ids, np.diff(bounds)), (tokens == UNKNOWN) * per_unknown
-        for grams in vocabulary.value.grams(tokens, bounds, order):
+        tokens, bounds = tokenize(block["text"])
+        mask_repeats(tokens)
+        owners, scores = np.repeat(ids, np.diff(bounds)), np.zeros_like(tokens)
+        for grams in gram_keys(tokens, bounds, order):
             places = known.get_indexer(grams)
             scores += weights[places]
-            rest = np.flatnonzero(places < 0)
+            rest = np.flatnonzero((places < 0) & (tokens != UNKNOWN))
             yield post.wrap(_COUNTS, *_count_pairs(grams[rest], owners[rest]))
         sums = np.add.reduceat(scores, bounds[:-1])
         yield post.wrap(_SUMS, ids, sums, np.diff(bounds) - 1)

@@ -1,91 +1,74 @@
-"""Texts as n-grams over a closed vocabulary.
+"""Texts as n-grams over an open vocabulary.
 
-An n-gram is one integer, whose digits in base ``Vocabulary.base`` are its tokens. No digit is 0, so
-n-grams of all orders differ. Dividing by the base gives the context, and a remainder the suffix.
+A token is the 64-bit hash of a word, so no table of words is needed. An n-gram's key is Spark's
+``xxhash64`` of its tokens, which ``gram_key`` gives for columns and ``gram_keys`` for arrays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.llm.batches import (
-    WHITE_SPACE,
-    Batches,
-    Words,
-    blocks,
-    map_batches,
-    offsets,
-    ranges,
-    word_table,
-)
-from crossfoot.llm.scratch import store
+from crossfoot.llm.batches import WHITE_SPACE, Words, offsets, ranges, word_table
 
 BLOCK_BYTES = 4 << 20
-BEGIN, END, UNKNOWN, _FIRST_WORD = 1, 2, 3, 4
+BEGIN, END, UNKNOWN = 1, 2, 3
+# The key of no tokens is the seed of ``xxhash64``.
+EMPTY_GRAM = 42
 _WORDS = word_table(WHITE_SPACE, lower=False)
+_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
+_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
+_PRIME_3 = np.uint64(0x165667B19E3779F9)
+_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
+_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hashes of the known words, most frequent first, and the number of ``other_words``.
+def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, each between ``BEGIN`` and ``END``, and their offsets.
 
-    Words are split at ASCII white space and keep their case and punctuation. A word that repeats
-    the two before it counts as unknown, or a frequent word said over and over would seem likely.
+    Words are split at ASCII white space and keep their case and punctuation.
     """
+    words = Words.of(texts, _WORDS)
+    bounds = offsets(words.counts + 2)
+    tokens = np.full(bounds[-1], END, np.int64)
+    tokens[bounds[:-1]] = BEGIN
+    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes().view(np.int64)
+    return tokens, bounds
 
-    hashes: np.ndarray
-    other_words: int
-
-    @classmethod
-    def of(cls, texts: DataFrame, size: int) -> Vocabulary:
-        """Count all words, and know at most ``size`` of those that occur more than once."""
-        counted = map_batches(texts, _count_words, "word long, raw long")
-        words = store(counted.repartition("word").groupBy("word").agg(F.sum("raw").alias("raw")))
-        known = words.frame.where(F.col("raw") >= frequency_floor(words.frame, size, 2)).toArrow()
-        words.discard()
-        ranked = known.sort_by([("raw", "descending"), ("word", "ascending")])
-        return cls(ranked["word"].to_numpy(), words.rows - len(known))
-
-    @property
-    def base(self) -> int:
-        """One more than the largest token."""
-        return _FIRST_WORD + len(self.hashes)
-
-    def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all texts, each between ``BEGIN`` and ``END``, and their offsets."""
-        words = Words.of(texts, _WORDS)
-        hashes = words.hashes().view(np.int64)
-        ranks = self._index.get_indexer(hashes)
-        bounds = offsets(words.counts + 2)
-        inner = ranges(bounds[:-1] + 1, words.counts)
-        again = (hashes[1:] == hashes[:-1]) & (np.diff(inner) == 1)
-        ranks[2:][again[1:] & again[:-1]] = -1
-        tokens = np.full(bounds[-1], END)
-        tokens[bounds[:-1]] = BEGIN
-        tokens[inner] = np.where(ranks < 0, UNKNOWN, ranks + _FIRST_WORD)
-        return tokens, bounds
-
-    def grams(self, tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-        """For n from 1 to ``order``, the n-gram ending at each token. ``BEGIN`` pads the left."""
-        grams = tokens
-        yield grams
-        for _ in range(order - 1):
-            contexts = np.roll(grams, 1)
-            contexts[bounds[:-1]] = grams[bounds[:-1]]
-            grams = contexts * self.base + tokens
-            yield grams
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.hashes)
+
+def mask_repeats(tokens: np.ndarray) -> None:
+    """Make each word that repeats the two before it ``UNKNOWN``."""
+    again = tokens[1:] == tokens[:-1]
+    tokens[2:][again[1:] & again[:-1]] = UNKNOWN
+
+
+def preceding(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The value one token earlier. The first of each text stands in for what is before it."""
+    shifted = np.roll(values, 1)
+    shifted[bounds[:-1]] = values[bounds[:-1]]
+    return shifted
+
+
+def gram_keys(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``order``, the n-gram ending at each token. ``BEGIN`` pads the left."""
+    lanes = _rotated(tokens.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
+    keys = np.full(len(tokens), EMPTY_GRAM, np.uint64)
+    for _ in range(order):
+        keys = (preceding(keys, bounds) + _PRIME_5 + 8) ^ lanes
+        keys = _rotated(keys, 27) * _PRIME_1 + _PRIME_4
+        keys = (keys ^ (keys >> 33)) * _PRIME_2
+        keys = (keys ^ (keys >> 29)) * _PRIME_3
+        keys ^= keys >> 32
+        yield keys.view(np.int64)
+
+
+def gram_key(tokens: Sequence[str]) -> Column:
+    """The key of the n-gram whose tokens are in these columns."""
+    return F.xxhash64(*tokens) if tokens else F.lit(EMPTY_GRAM).cast("long")
 
 
 def frequency_floor(counted: DataFrame, most_rows: int, at_least: int) -> int:
@@ -101,7 +84,5 @@ def frequency_floor(counted: DataFrame, most_rows: int, at_least: int) -> int:
     return at_least
 
 
-def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 2 * BLOCK_BYTES):
-        hashes = Words.of(block["text"], _WORDS).hashes().view(np.int64)
-        yield pa.record_batch(list(np.unique(hashes, return_counts=True)), ["word", "raw"])
+def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
+    return (values << bits) | (values >> (64 - bits))

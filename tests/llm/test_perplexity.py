@@ -18,11 +18,10 @@ DOCUMENTS = "doc_id long, text string, lang string"
 
 class TextbookModel:
     def __init__(self, texts, order, min_count):
-        words = Counter(word for text in texts for word in text.split())
-        self.known = {word for word, count in words.items() if count > 1}
-        self.others, self.order, self.min_count = len(words) - len(self.known), order, min_count
+        self.known = {word for text in texts for word in text.split()}
+        self.order, self.min_count = order, min_count
         self.raw, before = Counter(), defaultdict(set)
-        for gram in (gram for text in texts for gram in self.grams(text)):
+        for gram in (gram for text in texts for gram in self.grams(text.split())):
             for cut in range(order):
                 self.raw[gram[cut:]] += 1
                 before[gram[cut + 1 :]].add(gram[cut])
@@ -36,12 +35,7 @@ class TextbookModel:
             seen[len(gram)][count] += 1
         self.discounts = {size: discounts(counts) for size, counts in seen.items()}
 
-    def grams(self, text):
-        words = text.split()
-        tokens = [
-            word if word in self.known and words[max(0, at - 2) : at] != [word] * 2 else "<unk>"
-            for at, word in enumerate(words)
-        ]
+    def grams(self, tokens):
         return plain.windows(["<s>"] * (self.order - 1) + tokens + ["</s>"], self.order)
 
     def discounted(self, gram):
@@ -58,9 +52,13 @@ class TextbookModel:
         return self.discounted(gram) / total + backoff * self.probability(gram[1:])
 
     def log_perplexity(self, text):
-        grams = self.grams(text)
-        shares = (self.probability(g) / (self.others if g[-1] == "<unk>" else 1) for g in grams)
-        return -sum(map(math.log, shares)) / len(grams)
+        words = text.split()
+        tokens = [
+            word if word in self.known and words[max(0, at - 2) : at] != [word] * 2 else "<unk>"
+            for at, word in enumerate(words)
+        ]
+        grams = self.grams(tokens)
+        return -sum(math.log(self.probability(gram)) for gram in grams) / len(grams)
 
 
 def zipf_texts(seed, count):
@@ -89,6 +87,7 @@ def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, m
     if as_large:
         monkeypatch.setattr(kneser_ney, "HEAD_GRAMS", 0)
         monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 500)
+        monkeypatch.setattr(kneser_ney, "WAVE_GRAMS", 500)
         monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     training = zipf_texts(10, 300)
     texts = [*zipf_texts(11, 40), *training[:5], "", "w1 w1 w1 w1", "never seen"]
@@ -105,6 +104,16 @@ def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, m
     ]
 
 
+def test_the_rarest_words_of_a_large_vocabulary_are_known(corpus):
+    frequent = " ".join(f"w{number}" for number in range(50_000))
+    model = train_model(corpus([frequent] * 3 + ["ein seltener Satz"] * 2))
+    # The last text is made-up gibberish.
+    scored = model.log_perplexity(corpus(["ein seltener Satz", "Satz seltener ein", "qq zz xx"]))
+    fluent, shuffled, gibberish = (score for _, _, score in sorted(rows(scored)))
+
+    assert fluent < min(shuffled, gibberish) - 1
+
+
 def test_good_documents_stay_and_junk_goes_on_held_out_labels(spark, data_dir, classifier):
     tables = ParquetTables(spark, data_dir)
     judged = classifier.judge(tables["documents"]).join(tables["labels"], "doc_id")

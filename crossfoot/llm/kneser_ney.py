@@ -99,12 +99,12 @@ class LanguageModel:
         )
 
 
-def train_model(documents: DataFrame, order: int = 3, min_count: int = 2) -> LanguageModel:
+def train_model(documents: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
     """Estimate a model from every n-gram of all the documents' ``text``.
 
-    The vocabulary is all their words, and one more for any word that they do not have. N-grams seen
-    fewer than ``min_count`` times take part in all statistics, and then leave their share to the
-    backoff. A null text is empty.
+    The vocabulary is all their words, and one more for any word that they do not have. Nothing is
+    pruned unless ``min_count`` is raised: n-grams seen fewer times take part in all statistics, and
+    then leave their share to the backoff. A null text is empty.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

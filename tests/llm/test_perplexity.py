@@ -104,6 +104,14 @@ def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, m
     ]
 
 
+def test_ngrams_seen_once_are_in_the_default_model(corpus):
+    training = ["a b c d", "c a d b"]
+    textbook = TextbookModel(training, order=3, min_count=1)
+    scored = train_model(corpus(training)).log_perplexity(corpus(training[:1]))
+
+    assert rows(scored) == [(0, 4, pytest.approx(textbook.log_perplexity(training[0]), abs=1e-4))]
+
+
 def test_the_rarest_words_of_a_large_vocabulary_are_known(corpus):
     frequent = " ".join(f"w{number}" for number in range(50_000))
     model = train_model(corpus([frequent] * 3 + ["ein seltener Satz"] * 2))

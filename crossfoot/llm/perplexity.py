@@ -13,8 +13,6 @@ from crossfoot.operators.joins import lookup
 
 # One in this many trusted texts is kept from the model, to measure what unseen good text scores.
 HELD_OUT_EVERY = 8
-# A language with fewer held-out texts takes the limit of all languages together.
-MIN_HELD_OUT = 30
 SCORING_WAVES = 3
 
 
@@ -53,14 +51,14 @@ def fit_classifier(
     """Train on trusted documents (``doc_id``, ``text``, ``lang``) and set each language's limit.
 
     The limit is ``slack`` times that ``quantile`` of the perplexities of its held-out texts. So the
-    share of good text that is lost does not depend on how much junk a corpus has. Copies are held
-    out together and count once. A null language takes the limit of all together, and without any
-    held-out text there are no limits.
+    share of good text that is lost does not depend on how much junk a corpus has. Every language
+    has at least one text with words held out, and the fewer it has, the rougher its limit. Copies
+    are held out together and count once. A null language takes the limit of all together, and
+    without any trusted words there are no limits.
     """
-    trusted = _unique(trusted)
-    held_out = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_EVERY)) == 0
+    trusted, held_out = _with_held_out(_unique(trusted)), F.col("held_out")
     model = train_model(trusted.where(~held_out), **model_options)
-    languages = trusted.drop("text")
+    languages = trusted.select("doc_id", "lang")
     # Rounding bounds the distinct values that an exact quantile has to hold.
     scores = store(
         languages.join(model.log_perplexity(trusted.where(held_out)), "doc_id")
@@ -69,12 +67,10 @@ def fit_classifier(
         .distinct()
         .select("lang", F.round("log_perplexity", 3).alias("score"))
     ).frame
-    limit = slack * F.exp(F.percentile("score", quantile))
-    overall = F.lit(scores.agg(limit).first()[0]).cast("double")
-    named = languages.select(F.explode(F.array("lang", F.lit(None))).alias("lang"))
-    own = F.when(F.count("score") >= MIN_HELD_OUT, limit).otherwise(overall)
-    per_language = scores.unionByName(named, allowMissingColumns=True).groupBy("lang")
-    return PerplexityClassifier(model, store(per_language.agg(own.alias("perplexity_limit"))))
+    limit = (slack * F.exp(F.percentile("score", quantile))).alias("perplexity_limit")
+    own = scores.dropna(subset="lang").groupBy("lang").agg(limit)
+    limits = own.unionByName(scores.agg(limit), allowMissingColumns=True)
+    return PerplexityClassifier(model, store(limits))
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -87,5 +83,20 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return found if good.is_small else store(found).frame
 
 
+def _with_held_out(trusted: DataFrame) -> DataFrame:
+    """Deal the texts into folds by hash. The first fold and each language's first text are out."""
+    digest = F.xxhash64("text")
+    fold = F.pmod(digest, F.lit(HELD_OUT_EVERY))
+    firsts = store(
+        trusted.where(F.col("text").rlike(r"\S"))
+        .groupBy("lang")
+        .agg(F.min_by(digest, F.struct(fold, digest)).alias("digest"))
+        .select("digest", F.lit(True).alias("held_out"))
+        .distinct()
+    )
+    marked = firsts.joined_to(trusted, {"digest": digest})
+    return marked.withColumn("held_out", F.coalesce("held_out", fold == 0))
+
+
 def _unique(documents: DataFrame) -> DataFrame:
     return one_row_per_id(documents.select(F.col("doc_id").cast("long"), "text", "lang"))

@@ -131,6 +131,17 @@ def test_good_documents_stay_and_junk_goes_on_held_out_labels(spark, data_dir, c
     assert outcomes[0, False] > 0.75 * (outcomes[0, True] + outcomes[0, False])
 
 
+def test_small_languages_have_limits_of_their_own(frame):
+    # Made-up languages: a predictable one, and two that share no word with any other text.
+    given = [(number, f"a b c d e f g h w{number}", "aa") for number in range(60)]
+    given += [(60, "i j k l", "bb"), (61, "m n o p", "bb"), (62, "q r s t u v", "cc")]
+    given += [(63, " ", "cc"), (64, None, "dd")]
+    limits = dict(rows(fit_classifier(frame(DOCUMENTS, *given)).limits.frame))
+
+    assert min(limits["bb"], limits["cc"]) > 2 * limits["aa"]
+    assert limits.keys() == {"aa", "bb", "cc", None}
+
+
 def test_odd_rows_have_defined_verdicts(frame, classifier):
     junk, fluent = "qq### zz&&& " * 100_000, "the of and to the in"
     given = [(1, None, "en"), (2, " ", "en"), (3, junk, "en"), (4, junk, None), (5, junk, "xx")]

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.llm import chat, pii, quality_rules, warc
+from crossfoot.frames import union_all
+from crossfoot.llm import chat, merkle, mixing, pii, quality_rules, warc
+from crossfoot.llm.conversation_repair import repair_conversations
 from crossfoot.llm.decontamination import Limits, remove_leaks
 from crossfoot.llm.minhash import near_duplicate_groups
 from crossfoot.llm.packing import pack_best_fit
@@ -17,12 +19,13 @@ from crossfoot.llm.perplexity import PerplexityClassifier, fit_classifier, trust
 from crossfoot.llm.pii_candidates import GENERATORS
 from crossfoot.llm.pii_examples import made_up_examples
 from crossfoot.llm.repeats import remove_repeats
+from crossfoot.llm.scratch import store
 from crossfoot.llm.shingles import Similarity
 from crossfoot.llm.token_matrices import write_token_matrices
 from crossfoot.llm.tokens import Tokenization, token_pieces
 from crossfoot.llm.warc_records import read_records
 from crossfoot.sources.tables import ParquetTables
-from crossfoot.storage import output_folder
+from crossfoot.storage import output_folder, save_table
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -126,6 +129,31 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources, weighing 3, 1 and 2 in turn, and count the words taken of each document."""
+    counted = mixing.with_word_counts(ParquetTables(spark, data_dir)["documents"])
+    documents = store(counted.select("doc_id", "source", "size")).frame
+    weights = mixing.repeating_weights([3, 1, 2])
+    mixture = mixing.plan_mixture(documents, weights, volume=1.5, max_repeats=2)
+    return (
+        union_all([mixture.allot(documents), mixture.mix(documents)])
+        .groupBy("doc_id", "size", "source_size", "target", "source")
+        .agg((F.count("copy") * F.col("size")).alias("taken"), F.count("copy").alias("copies"))
+        .select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+    )
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of all documents, with a tree per language, and return it."""
+    manifest = merkle.build_manifest(ParquetTables(spark, data_dir)["documents"])
+    return save_table(manifest, output_folder(spark, output_dir, "manifest"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every conversation a valid order of roles, without blank or repeated turns."""
+    return repair_conversations(ParquetTables(spark, data_dir)["conversations"]).repaired()
+
+
 JOBS = (
     rule_verdicts,
     document_perplexity,
@@ -133,10 +161,13 @@ JOBS = (
     repeated_passages,
     benchmark_leaks,
     personal_data,
+    repaired_conversations,
     formatted_chats,
+    source_mixture,
     packed_sequences,
     token_matrices,
     web_archive,
+    dataset_manifest,
 )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import union_all
 from crossfoot.functions import verdicts
-from crossfoot.functions.numbers import AMOUNT, exact_sum
+from crossfoot.functions.numbers import AMOUNT
 from crossfoot.functions.text import as_text, is_placeholder, match_key, real_key, scope_key
 from crossfoot.operators.cleaning import drop_placeholder_keys
 from crossfoot.operators.compare import sum_to_grain
@@ -141,11 +141,10 @@ def account_conflicts(
     records: DataFrame, keys: Sequence[str], metric: str, tolerance: Decimal
 ) -> DataFrame:
     """The keys that several accounts report: whether they agree, and what a sum overcounts."""
-    amount = F.zeroifnull(exact_sum(metric, records.schema[metric].dataType))
-    per_account = (
-        drop_placeholder_keys(records, keys)
-        .groupBy(*(scope_key(key).alias(key) for key in keys), "account_id")
-        .agg(amount.alias("amount"))
+    trimmed = drop_placeholder_keys(records, keys).withColumns({key: scope_key(key) for key in keys})
+    summed = sum_to_grain(trimmed, {name: name for name in (*keys, "account_id")}, [metric])
+    per_account = summed.selectExpr("key.*", "zeroifnull(sums[0]) AS amount").withColumn(
+        "account_id", F.col("account_id").cast("long")
     )
     return (
         per_account.groupBy(*keys)
@@ -155,7 +154,7 @@ def account_conflicts(
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
             (F.max("amount") - F.min("amount") > tolerance).alias("conflict"),
-            (F.sum("amount").cast(AMOUNT) - F.min_by("amount", "account_id")).alias("overcount"),
+            (F.sum("amount").try_cast(AMOUNT) - F.min_by("amount", "account_id")).alias("overcount"),
         )
         .where("account_count > 1")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import literal_rows
 from crossfoot.functions import verdicts
-from crossfoot.functions.numbers import AMOUNT, exact_sum
+from crossfoot.functions.numbers import sum_of_amounts
 from crossfoot.operators.compare import Comparison
 from crossfoot.operators.ordering import top_per_group
 from crossfoot.operators.rollups import sums
@@ -134,7 +134,7 @@ def _score_grains(
         finest.select("*", F.posexplode(values).alias("_option", "_value"))
         .groupBy(*grain, "_option", "_value")
         .agg(
-            *(exact_sum(name, AMOUNT).alias(name) for name in ("source_value", "target_value")),
+            *(sum_of_amounts(name).alias(name) for name in ("source_value", "target_value")),
             *sums(["source_rows", "target_rows"]),
         )
         .groupBy("_option")

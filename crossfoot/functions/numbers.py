@@ -1,4 +1,4 @@
-"""Lenient parsing and exact summing of metrics.
+"""Lenient parsing of metrics, and the amounts that their sums are given in.
 
 These expressions are built once per metric and a case can have dozens, so each is handed to Spark
 as one piece of SQL text instead of call by call.
@@ -15,13 +15,20 @@ from crossfoot.frames import quoted
 # Twenty whole digits hold any bigint. Six digits of Spark's 38 stay free, so that differences and
 # their products with a threshold keep all twelve places.
 AMOUNT = DecimalType(32, 12)
-# The largest amount stands for any sum that is too large to hold, or has a cell that is.
+# The largest amount stands for any figure that is too large for one. It never enters a sum.
 OVERSIZED = f"{'9' * 20}.{'9' * 12}BD"
-# A cell has one digit more than an amount, so that it can make its sum too large.
-_CELL = DecimalType(AMOUNT.precision + 1, AMOUNT.scale).simpleString()
+# The column that has, beside a row's amounts, the true figures that they could only round.
+WIDE = "wide"
 
 # Decimal text: padding, a sign, ASCII digits with an optional point, an exponent.
 NUMBER_PATTERN = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?+\s*+\z"
+# Decimal text that surely has at most nine whole digits and twelve places.
+_PLAIN_PATTERN = (
+    r"^\s*+[+-]?+(?=\.?\d)(?:\d{0,9}+(?:\.\d{0,12}+0*+)?+"
+    r"|\d{0,9}+(?:\.\d{0,6}+)?+[eE]-0?[0-6]"
+    r"|\d{0,2}+(?:\.\d{0,12}+)?+[eE]\+?0?[0-7])\s*+\z"
+)
+_PLAIN_LIMIT = 10**9
 
 
 def is_number(name: str) -> Column:
@@ -35,43 +42,63 @@ def to_double(name: str) -> Column:
     return F.expr(f"CASE WHEN {_is_number(value)} THEN CAST({value} AS DOUBLE) END")
 
 
-def exact_sum(name: str, data_type: DataType) -> Column:
-    """The sum of a column's numbers as an amount, the same in any row order; null without any.
+def plain_value(name: str, data_type: DataType) -> str:
+    """SQL for a cell's number if it is *plain*: below a billion, with at most twelve places.
 
-    Integer and decimal columns are summed as they are, which is exact and cheaper. Other cells are
-    rounded to twelve places first. A sum that an amount cannot hold is ``OVERSIZED``.
+    Billions of such cells fit in one native sum. Integers and decimals keep their type.
     """
-    value = quoted(name) if isinstance(data_type, IntegralType | DecimalType) else _amount(name)
-    amount = f"CAST(sum({value}) AS {AMOUNT.simpleString()})"
-    if isinstance(data_type, IntegralType):
-        return F.expr(amount)
-    return F.expr(f"IF(abs(sum({value})) >= {OVERSIZED}, {OVERSIZED}, {amount})")
+    value = quoted(name)
+    is_short_decimal = isinstance(data_type, DecimalType) and data_type.scale <= AMOUNT.scale
+    if is_short_decimal or isinstance(data_type, IntegralType):
+        return f"IF({value} < {_PLAIN_LIMIT} AND {value} > -{_PLAIN_LIMIT}, {value}, NULL)"
+    text, summand = f"CAST({value} AS STRING)", f"decimal({AMOUNT.precision - 10},{AMOUNT.scale})"
+    return f"IF({text} RLIKE r'{_PLAIN_PATTERN}', CAST({text} AS {summand}), NULL)"
+
+
+def wide_text(cell: str, plain: str) -> str:
+    """SQL for a cell's text if it is a number that has no ``plain`` value."""
+    return f"IF({plain} IS NULL AND {_is_number(cell)}, CAST({cell} AS STRING), NULL)"
+
+
+def sum_of_amounts(name: str) -> Column:
+    """The sum of a column of amounts: ``OVERSIZED`` if it is too large, or one of them is."""
+    value = quoted(name)
+    too_large = f"greatest(max(abs({value})), abs(sum({value}))) >= {OVERSIZED}"
+    return F.expr(f"IF({too_large}, {OVERSIZED}, CAST(sum({value}) AS {AMOUNT.simpleString()}))")
+
+
+def add_amounts(left: Column, right: Column) -> Column:
+    """``sum_of_amounts`` for two."""
+    total = F.coalesce(left + right, left, right)
+    too_large = F.greatest(F.abs(left), F.abs(right), F.abs(total)) >= F.expr(OVERSIZED)
+    return F.when(too_large, F.expr(OVERSIZED)).otherwise(total.cast(AMOUNT))
 
 
 def is_oversized(amount: Column) -> Column:
-    """Whether an amount stands for a sum that is too large to hold. Never null."""
-    return amount.eqNullSafe(F.expr(OVERSIZED))
+    """Whether an amount stands for a figure that is too large to hold. Never null."""
+    return F.abs(amount).eqNullSafe(F.expr(OVERSIZED))
 
 
 def amounts_as_doubles(frame: DataFrame) -> DataFrame:
-    """Turn exact amounts into doubles, once all verdicts are taken. Oversized ones are infinite."""
+    """Turn exact amounts into doubles, once all verdicts are taken.
+
+    The true figures in ``WIDE`` go first. Without that column an oversized amount is infinite.
+    """
+    known = frame.schema[WIDE].dataType.names if WIDE in frame.columns else ()
+
+    def as_double(name: str) -> Column:
+        value = quoted(name)
+        rounded = f"double({value}) * IF(abs({value}) = {OVERSIZED}, double('inf'), 1)"
+        return F.expr(f"coalesce({WIDE}.{value}, {rounded})" if name in known else rounded)
+
     return frame.withColumns(
         {
-            field.name: F.expr(f"IF({value} = {OVERSIZED}, double('inf'), double({value}))")
+            field.name: as_double(field.name)
             for field in frame.schema
             if isinstance(field.dataType, DecimalType) and field.dataType.scale == AMOUNT.scale
-            for value in [quoted(field.name)]
         }
-    )
+    ).drop(WIDE)
 
 
 def _is_number(value: str) -> str:
     return f"CAST({value} AS STRING) RLIKE r'{NUMBER_PATTERN}'"
-
-
-def _amount(name: str) -> str:
-    """A cell as a summand. One that is too large to hold makes its sum too large as well."""
-    value = f"CAST({quoted(name)} AS STRING)"
-    beyond = f"IF(abs(double({value})) < 1, CAST(0 AS {_CELL}), CAST(9e20 AS {_CELL}))"
-    held = f"coalesce(try_cast({value} AS {_CELL}), {beyond})"
-    return f"CASE WHEN {_is_number(quoted(name))} THEN {held} END"

@@ -2,7 +2,7 @@
 
 A pair *passes* by an absolute tolerance and is an *exception* by a relative threshold. With 0.01
 and 0.001, 1.01 against 1 passes but is an exception; 1001 against 1000 fails but is none.
-A sum that is too large to hold cannot be checked, so it fails and is an exception.
+An oversized amount fails here and is an exception; ``operators.exact_sums`` judges the true sums.
 Most pairs are equal, so each verdict tests for that before it does any decimal arithmetic.
 """
 

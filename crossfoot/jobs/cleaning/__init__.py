@@ -65,4 +65,4 @@ def cleaning_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per ad report and month how many rows survive cleaning and how full metrics are."""
     raw = ParquetTables(spark, data_dir)["api_ad_rows"]
     pulls = ["report", "start_date"]
-    return cleaning.cleaning_profile(raw, market.clean_ads(raw), pulls, list(market.AD_METRICS))
+    return cleaning.cleaning_profile(raw, market.clean_ads, pulls, list(market.AD_METRICS))

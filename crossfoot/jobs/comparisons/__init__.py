@@ -44,7 +44,7 @@ def table_reconciliation(
 def wide_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each profit key on one row, with its four metrics side by side."""
     aligned = align(*market.profit_sides(ParquetTables(spark, data_dir)), MONTHLY_PROFIT)
-    return amounts_as_doubles(compare.wide_details(aligned, MONTHLY_PROFIT, market.PROFIT_LABELS))
+    return compare.wide_details(aligned, MONTHLY_PROFIT, market.PROFIT_LABELS)
 
 
 def mixed_grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def ad_drilldown_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
     keys = [*market.AD_PULL_KEYS, "campaign_id", "ad_group_id", "target_key", "search_query"]
     sides = market.pulled_ad_sides(ParquetTables(spark, data_dir))
     failing = reconcile(*sides, Comparison(keys, {"spends": "cost"}, TOLERANCE)).where("NOT passed")
-    return amounts_as_doubles(failing.select(*keys, *_SUMS, "presence", "diff"))
+    return amounts_as_doubles(failing).select(*keys, *_SUMS, "presence", "diff")
 
 
 def late_load_recheck(

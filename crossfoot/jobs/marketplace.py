@@ -16,6 +16,7 @@ from crossfoot.operators import cleaning, rollups
 from crossfoot.operators.compare import Comparison, reconcile
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.requests import Batching
+from crossfoot.operators.screens import Screen
 from crossfoot.plans.periods import Period
 from crossfoot.sources.call_log import LOST_IN_TRANSPORT, FetchPolicy
 from crossfoot.sources.tables import Tables
@@ -115,6 +116,7 @@ MONTHLY_PROFIT = Comparison(["sid", "msku", "report_month"], PROFIT_METRICS, TOL
 MONTHLY_SALES = MONTHLY_PROFIT.only("total_sales_amount")
 MONTHLY_ORDERS = Comparison(["sid", "asin", "report_month"], ORDER_METRICS, TOLERANCE)
 
+STOCK_BATCHING = Batching("stock", "single", arguments={"fulfillment_channel_type": "FBA"})
 AD_PULL_KEYS = ("report", "report_month")
 PROFIT_REQUIRED_KEYS = ("sid", "msku", "report_date_month")
 VERDICT_COLUMNS = ("source_value", "target_value", "presence", "diff", "passed", "diff_rate")
@@ -126,7 +128,7 @@ def batchings(period: Period) -> dict[str, Batching]:
     ads = {"report_date": str(period), "sponsored_type": "sp"}
     feeds = (
         Batching("profit", arguments={"startDate": period.start, "endDate": period.end}),
-        Batching("stock", "single", arguments={"fulfillment_channel_type": "FBA"}),
+        STOCK_BATCHING,
         Batching("product", "list", 2, shop_argument="sids", comma_joined=True, arguments=days),
         Batching("ads", "list", 3, "profile_id", shop_argument="profile_ids", arguments=ads),
     )
@@ -189,24 +191,27 @@ def fresh_listings(tables: Tables) -> DataFrame:
     return tables["listing_records"].where(F.col("origin") == "fresh")
 
 
+@Screen
 def keep_product_ads(rows: DataFrame) -> DataFrame:
     """The warehouse holds sponsored-product ads only."""
-    return cleaning.keep_category(rows, "sponsored_type", "sp")
+    return cleaning.keep_category.mark(rows, "sponsored_type", "sp")
 
 
+@Screen
 def clean_ads(rows: DataFrame) -> DataFrame:
     """Keep product ads, drop grand totals, and give search terms without a target their keyword."""
-    rows = cleaning.drop_total_rows(keep_product_ads(rows), "profile_id")
+    rows = cleaning.drop_total_rows.mark(keep_product_ads.mark(rows), "profile_id")
     if not has_columns(rows, "report"):
         return rows
     return cleaning.fill_key(rows, "target_id", "keyword_id", F.col("report") == "search_term")
 
 
+@Screen
 def clean_profit(rows: DataFrame) -> DataFrame:
     """Drop the profit records that lack their shop, SKU or month."""
-    return cleaning.drop_placeholder_keys(rows, PROFIT_REQUIRED_KEYS)
+    return cleaning.drop_placeholder_keys.mark(rows, PROFIT_REQUIRED_KEYS)
 
 
 def shown(details: DataFrame, *leading: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """Details as jobs return them: the ``leading`` columns, the metric, its sums and verdicts."""
-    return amounts_as_doubles(details.select(*leading, "metric", *VERDICT_COLUMNS, *extra))
+    return amounts_as_doubles(details).select(*leading, "metric", *VERDICT_COLUMNS, *extra)

@@ -46,7 +46,7 @@ def stream_reconciliation(
     sides = market.profit_sides(arriving)
     failing = live_tables.open_discrepancies(*sides, MONTHLY_SALES, folder).wait()
     shown = (*MONTHLY_SALES.keys, "source_value", "target_value", "presence", "diff")
-    return amounts_as_doubles(failing.select(*shown))
+    return amounts_as_doubles(failing).select(*shown)
 
 
 def stream_settlement_totals(

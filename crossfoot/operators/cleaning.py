@@ -22,25 +22,29 @@ from crossfoot.functions.text import (
     sole_distinct_id,
     trim,
 )
+from crossfoot.operators.screens import KEPT, Screen, all_kept, keep_if
 
 
+@Screen
 def keep_category(frame: DataFrame, name: str, value: str) -> DataFrame:
     """Keep the rows of one category, whatever its case or padding; null is dropped."""
     if not has_columns(frame, name):
         return frame
-    return frame.where(F.lower(trim(name)) == value.lower())
+    return keep_if(frame, F.lower(trim(name)) == value.lower())
 
 
+@Screen
 def drop_total_rows(frame: DataFrame, key: str) -> DataFrame:
     """Drop the grand totals mixed into a report, which are known by a blank ``key``."""
-    return frame.where(trim(key) != "") if has_columns(frame, key) else frame
+    return keep_if(frame, trim(key) != "") if has_columns(frame, key) else frame
 
 
+@Screen
 def drop_placeholder_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows in which any required key is a placeholder."""
     if not has_columns(frame, *keys):
         return frame
-    return frame.where(~reduce(or_, map(is_placeholder, keys)))
+    return keep_if(frame, ~reduce(or_, map(is_placeholder, keys)))
 
 
 def flag_placeholder_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -116,27 +120,25 @@ def coerce_metrics(frame: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
 
 def cleaning_profile(
-    raw: DataFrame, clean: DataFrame, groups: Sequence[str], metrics: Sequence[str]
+    raw: DataFrame, cleaner: Screen, groups: Sequence[str], metrics: Sequence[str]
 ) -> DataFrame:
-    """Per group and metric: raw rows, clean rows, and the clean rows that are filled or numeric."""
-    raw_counts = raw.groupBy(F.struct(*groups).alias("group")).agg(F.count("*").alias("raw_rows"))
-    clean_counts = clean.groupBy(F.struct(*groups).alias("group")).agg(
-        F.count("*").alias("clean_rows"),
-        F.array(*(F.count(quoted(name)) for name in metrics)).alias("filled"),
-        F.array(*(F.count_if(is_number(name)) for name in metrics)).alias("numeric"),
-    )
-    return (
-        raw_counts.join(clean_counts, "group", "left")
-        .select("*", F.posexplode(F.lit(list(metrics))).alias("index", "metric"))
-        .select(
-            "group.*",
-            "metric",
-            "raw_rows",
-            F.zeroifnull("clean_rows").alias("clean_rows"),
-            F.zeroifnull(F.get("filled", "index")).alias("filled_rows"),
-            F.zeroifnull(F.get("numeric", "index")).alias("numeric_rows"),
+    """Per group and metric: raw rows, clean rows, and the clean rows that are filled or numeric.
+
+    The cleaner only marks the rows, so all counts come from one scan.
+    """
+    is_clean = F.col(KEPT)
+    per_metric = (
+        F.struct(
+            F.lit(name).alias("metric"),
+            F.count("*").alias("raw_rows"),
+            F.count_if(is_clean).alias("clean_rows"),
+            F.count_if(is_clean & column(name).isNotNull()).alias("filled_rows"),
+            F.count_if(is_clean & is_number(name)).alias("numeric_rows"),
         )
+        for name in metrics
     )
+    counted = cleaner.mark(all_kept(raw)).groupBy(*groups).agg(F.array(*per_metric).alias("_counts"))
+    return counted.select(*groups, F.inline("_counts"))
 
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:

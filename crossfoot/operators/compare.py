@@ -10,12 +10,13 @@ from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from crossfoot.frames import column, quoted, union_all
 from crossfoot.functions import verdicts
-from crossfoot.functions.numbers import AMOUNT, exact_sum
+from crossfoot.functions.numbers import WIDE
 from crossfoot.functions.text import as_text
+from crossfoot.operators import exact_sums
+from crossfoot.operators.exact_sums import PART
 from crossfoot.operators.scoping import restrict_to
 from crossfoot.storage import materialize
 
@@ -137,44 +138,109 @@ def conform_sides(
 def sum_to_grain(frame: DataFrame, keys: Mapping[str, str], metrics: Iterable[str]) -> DataFrame:
     """One side per key: ``key`` (a struct of texts), its ``rows`` and its ``sums`` in order.
 
-    ``keys`` maps each key's name in the result to the column it comes from. ``key_hash`` is there
-    for joins: a sort can compare it far faster than the struct.
+    ``keys`` maps each key's name in the result to the column it comes from. Sums are exact, and
+    only then rounded to amounts.
+    """
+    parts = sum_side(frame, keys, list(metrics), "source").drop("key_hash")
+    mirrored = parts.selectExpr("*", "source_sums AS target_sums", "source_digits AS target_digits")
+    settled = exact_sums.settle(mirrored, ["key"], Decimal(0))
+    return settled.selectExpr("key", "source_rows AS rows", "source_sums AS sums")
+
+
+def sum_side(
+    frame: DataFrame,
+    keys: Mapping[str, str],
+    metrics: Sequence[str],
+    side: str,
+    stage: str | None = None,
+) -> DataFrame:
+    """One side's summed parts, as ``exact_sums`` describes them, per ``key`` (a struct of texts).
+
+    ``key_hash`` is there for joins: a sort can compare it far faster than the struct. With a
+    ``stage`` column, its values are summed apart and ``filled`` counts each metric's non-null cells.
     """
     texts = [as_text(origin).alias(name) for name, origin in keys.items()]
-    key = (F.hash(*texts).alias("key_hash"), F.struct(*texts).alias("key"))
-    return frame.groupBy(*key).agg(F.count("*").alias("rows"), _sums(frame, metrics).alias("sums"))
+    keep = [F.hash(F.lit(0), *texts).alias("key_hash"), F.struct(*texts).alias("key")]
+    grain, figures = ["key_hash", "key", *PART], exact_sums.aggregates(len(metrics), side)
+    if stage:
+        flags = {f"_filled_{index}": quoted(name) for index, name in enumerate(metrics)}
+        keep += [stage, *(F.expr(f"isnotnull({cell}) AS {flag}") for flag, cell in flags.items())]
+        grain.append(stage)
+        counts = ", ".join(f"count_if({flag})" for flag in flags)
+        figures.append(F.expr(f"CAST(array({counts}) AS array<bigint>) AS filled"))
+    return exact_sums.summands(frame, keep, metrics, side).groupBy(*grain).agg(*figures)
+
+
+def sum_both_sides(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """Both sides' summed parts from one aggregation and no join. The sides may be streams."""
+    keys, metrics = comparison.keys, comparison.metrics
+    sides = {"source": (source, keys, metrics), "target": (target, keys.values(), metrics.values())}
+    tagged, aggregates = [], []
+    for side, (frame, key_columns, metric_columns) in sides.items():
+        texts = [as_text(own).alias(name) for name, own in zip(keys, key_columns)]
+        tagged.append(exact_sums.summands(frame, texts, list(metric_columns), side))
+        aggregates += exact_sums.aggregates(len(metrics), side)
+    if not keys and not source.isStreaming:
+        # Grand totals exist even without rows.
+        main_part = (f"0 AS {name}" for name in PART)
+        tagged.append(source.sparkSession.range(0, 1, 1, 1).selectExpr(*main_part))
+    return union_all(tagged).groupBy(*map(quoted, keys), *PART).agg(*aggregates)
+
+
+def join_sides(summed_source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+    """Both sides' summed parts, given the source's ``sum_side``. A scope reads that twice.
+
+    No row pays for the other side's sums. Nulls inside the key struct match under plain equality,
+    so the join needs no shuffle of its own.
+    """
+    summed = sum_side(target, comparison.keys, list(comparison.metrics.values()), "target")
+    if comparison.scope:
+        scope = [(F.col("key")[name],) * 2 for name in comparison.scope]
+        summed = restrict_to(summed, summed_source, scope)
+    joined = summed_source.join(summed, ["key_hash", "key", *PART], "full")
+    rows = {name: F.zeroifnull(name) for name in ("source_rows", "target_rows")}
+    return joined.select("key.*", *joined.drop("key_hash", "key").columns).withColumns(rows)
+
+
+def scope_by_rows(
+    source: DataFrame, target: DataFrame, comparison: Comparison
+) -> tuple[DataFrame, Comparison]:
+    """Apply a scope that is not among the keys, and so cannot wait until the sides are summed."""
+    if comparison.scope.items() <= comparison.keys.items():
+        return target, comparison
+    pairs = [(theirs, ours) for ours, theirs in comparison.scope.items()]
+    return restrict_to(target, source, pairs), replace(comparison, scope=())
 
 
 def align(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
     """One row per key on either side, at the comparison's default grain.
 
-    Columns: the keys, ``source_rows``, ``target_rows``, the arrays ``source_sums`` and
-    ``target_sums`` in the order of the metrics, and ``presence``. Rows are summed before they are
-    shuffled, which also absorbs hot keys. Without a scope, the sides may be streams.
+    Columns: the keys, ``source_rows``, ``target_rows``, ``presence``, and the arrays
+    ``source_sums``, ``target_sums`` and ``wide`` in the order of the metrics. Rows are summed before
+    they are shuffled, which also absorbs hot keys.
     """
     source, target = conform_sides(source, target, comparison)
-    keys, scope = comparison.keys, comparison.scope
-    if not scope.items() <= keys.items():
-        target = restrict_to(target, source, [(theirs, ours) for ours, theirs in scope.items()])
-        comparison = replace(comparison, scope=())
-    is_wide = len(comparison.metrics) > MAX_METRICS_IN_ONE_PASS
-    if comparison.scope or (keys and is_wide and not source.isStreaming):
-        sides = _join_summed_sides(source, target, comparison)
+    target, comparison = scope_by_rows(source, target, comparison)
+    keys, metrics = comparison.keys, list(comparison.metrics)
+    if comparison.scope or (keys and len(metrics) > MAX_METRICS_IN_ONE_PASS):
+        summed = sum_side(source, {name: name for name in keys}, metrics, "source")
+        parts = join_sides(materialize(summed) if comparison.scope else summed, target, comparison)
     else:
-        sides = _sum_both_sides(source, target, comparison)
-    presence = verdicts.presence(column("source_rows"), column("target_rows"))
-    return sides.withColumn("presence", presence if keys else F.lit(verdicts.BOTH))
+        parts = sum_both_sides(source, target, comparison)
+    return align_parts(parts, comparison, all_plain=not metrics)
 
 
-def sums_of(comparison: Comparison, metric: str) -> tuple[Column, Column]:
-    """One metric's source and target sum on an aligned frame."""
-    index = list(comparison.metrics).index(metric)
-    return F.get("source_sums", index), F.get("target_sums", index)
+def align_parts(parts: DataFrame, comparison: Comparison, *, all_plain: bool = False) -> DataFrame:
+    """The aligned frame of both sides' summed parts. ``all_plain`` promises that none is wide."""
+    keys, threshold = list(comparison.keys), comparison.exception_threshold
+    sides = exact_sums.settle(parts, keys, threshold, all_plain=all_plain)
+    presence = verdicts.presence(column("source_rows"), column("target_rows"))
+    return sides.withColumn("presence", presence if keys else F.lit(verdicts.BOTH))
 
 
 def metric_passes(comparison: Comparison, metric: str) -> Column:
     """Whether one metric passes, on an aligned frame."""
-    return verdicts.passes(*sums_of(comparison, metric), column("presence"), comparison.tolerance)
+    return _passes(*_figures_of(comparison, metric), comparison)
 
 
 def key_passes(comparison: Comparison) -> Column:
@@ -187,9 +253,11 @@ def metric_details(aligned: DataFrame, comparison: Comparison) -> DataFrame:
     """The long form of an aligned frame: one row per key and metric.
 
     Beside the aligned frame's keys, presence and row counts it has ``metric``, ``source_value``,
-    ``target_value`` and the columns that ``with_verdicts`` adds.
+    ``target_value`` and the columns that ``with_verdicts`` adds. Values are amounts; ``wide`` has
+    the true figures of sums beyond those, which ``numbers.amounts_as_doubles`` shows.
     """
     names = F.lit(list(comparison.reported))
+    counted = ["zeroifnull(get(filled, _index)) AS filled_rows"] * ("filled" in aligned.columns)
     values = aligned.select("*", F.posexplode(names).alias("_index", "metric")).selectExpr(
         *map(quoted, comparison.keys),
         "metric",
@@ -198,19 +266,22 @@ def metric_details(aligned: DataFrame, comparison: Comparison) -> DataFrame:
         "presence",
         "source_rows",
         "target_rows",
+        *counted,
+        f"get({WIDE}, _index) AS {WIDE}",
     )
     return with_verdicts(values, comparison)
 
 
 def with_verdicts(values: DataFrame, comparison: Comparison) -> DataFrame:
     """Add ``diff``, ``passed``, ``diff_rate`` and ``is_exception`` to pairs of sums."""
-    source, target = column("source_value"), column("target_value")
+    source, target, wide = column("source_value"), column("target_value"), column(WIDE)
+    far_off = verdicts.is_exception(source, target, comparison.exception_threshold)
     return values.withColumns(
         {
-            "diff": F.abs(source - target),
-            "passed": verdicts.passes(source, target, column("presence"), comparison.tolerance),
-            "diff_rate": verdicts.diff_rate(source, target),
-            "is_exception": verdicts.is_exception(source, target, comparison.exception_threshold),
+            "diff": F.coalesce(wide["exact_diff"], F.abs(source - target)),
+            "passed": _passes(source, target, wide, comparison),
+            "diff_rate": F.nvl2(wide, wide["diff_rate"], verdicts.diff_rate(source, target)),
+            "is_exception": F.coalesce(wide["is_exception"], far_off),
         }
     )
 
@@ -220,18 +291,21 @@ def wide_details(
 ) -> DataFrame:
     """The wide form: one row per key with four columns per metric and an overall ``row_status``.
 
-    A metric's columns are named after its entry in ``labels``, else after the metric.
+    A metric's columns are named after its entry in ``labels``, else after the metric. Its figures
+    are doubles.
     """
     columns = []
     for metric in comparison.metrics:
         label = (labels or {}).get(metric, metric)
-        source, target = sums_of(comparison, metric)
-        columns += [
-            source.alias(f"{label}_source"),
-            target.alias(f"{label}_target"),
-            F.abs(source - target).alias(f"{label}_diff"),
-            metric_passes(comparison, metric).alias(f"{label}_passed"),
-        ]
+        source, target, wide = _figures_of(comparison, metric)
+        figures = {
+            "source": (wide["source_value"], source),
+            "target": (wide["target_value"], target),
+            "diff": (wide["diff"], F.abs(source - target)),
+        }
+        for name, (true_figure, amount) in figures.items():
+            columns.append(F.coalesce(true_figure, amount.cast("double")).alias(f"{label}_{name}"))
+        columns.append(metric_passes(comparison, metric).alias(f"{label}_passed"))
     status = F.when(key_passes(comparison), "pass").otherwise("fail")
     return aligned.select(*map(quoted, comparison.keys), *columns, status.alias("row_status"))
 
@@ -242,51 +316,15 @@ def key_verdicts(aligned: DataFrame, comparison: Comparison) -> DataFrame:
     return aligned.select(*map(quoted, comparison.keys), "presence", passed)
 
 
-def _sum_both_sides(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
-    """One aggregation over the tagged rows of both sides: a single shuffle, and no join."""
-    keys, metrics = comparison.keys, comparison.metrics
-    sides = {"source": (source, keys, metrics), "target": (target, keys.values(), metrics.values())}
-    tagged, aggregates = [], []
-    for side, (frame, key_columns, metric_columns) in sides.items():
-        figures = {own: f"{side}:{own}" for own in metric_columns}
-        rows = frame.selectExpr(
-            *(f"string({quoted(own)}) AS {quoted(name)}" for name, own in zip(keys, key_columns)),
-            *(f"{quoted(own)} AS {quoted(name)}" for own, name in figures.items()),
-            f"true AS _in_{side}",
-        )
-        tagged.append(rows)
-        aggregates += [
-            F.count(f"_in_{side}").alias(f"{side}_rows"),
-            _sums(rows, map(figures.get, metric_columns)).alias(f"{side}_sums"),
-        ]
-    return union_all(tagged).groupBy(*map(quoted, keys)).agg(*aggregates)
-
-
-def _join_summed_sides(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
-    """Sum each side apart, so that no row pays for the other side's sums, and scope the sums.
-
-    Nulls inside the key struct match under plain equality, so the join needs no shuffle of its own.
-    A scope needs the source twice; its sums are then checkpointed instead of computed again.
-    """
-    left = sum_to_grain(source, {name: name for name in comparison.keys}, comparison.metrics)
-    right = sum_to_grain(target, comparison.keys, comparison.metrics.values())
-    if comparison.scope:
-        left = materialize(left)
-        right = restrict_to(right, left, [(F.col("key")[name],) * 2 for name in comparison.scope])
-    left = left.withColumnsRenamed({"rows": "source_rows", "sums": "source_sums"})
-    right = right.withColumnsRenamed({"rows": "target_rows", "sums": "target_sums"})
-    return left.join(right, ["key_hash", "key"], "full").selectExpr(
-        "key.*",
-        "zeroifnull(source_rows) AS source_rows",
-        "source_sums",
-        "zeroifnull(target_rows) AS target_rows",
-        "target_sums",
-    )
+def _figures_of(comparison: Comparison, metric: str) -> list[Column]:
+    """One metric's source sum, target sum and wide figures on an aligned frame."""
+    index = list(comparison.metrics).index(metric)
+    return [F.get(name, index) for name in ("source_sums", "target_sums", WIDE)]
 
 
-def _sums(frame: DataFrame, metrics: Iterable[str]) -> Column:
-    sums = [exact_sum(name, frame.schema[name].dataType) for name in metrics]
-    return F.array(*sums) if sums else F.array().cast(ArrayType(AMOUNT))
+def _passes(source: Column, target: Column, wide: Column, comparison: Comparison) -> Column:
+    by_amounts = verdicts.passes(source, target, column("presence"), comparison.tolerance)
+    return F.coalesce(wide["exact_diff"] <= F.lit(comparison.tolerance), by_amounts)
 
 
 def _as_mapping(pairs: Pairs) -> dict[str, str]:

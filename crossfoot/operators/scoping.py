@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.functions.text import real_key, scope_key
 from crossfoot.operators.joins import lookup
+from crossfoot.operators.screens import Screen, keep_if
 
 
 def restrict_to(
@@ -29,6 +30,7 @@ def restrict_to_shops(rows: DataFrame, shops: DataFrame, key: str = "sid") -> Da
     return restrict_to(rows, shops, [(key, "sid")])
 
 
+@Screen
 def restrict_to_listings(
     records: DataFrame,
     listed: DataFrame,
@@ -49,15 +51,16 @@ def restrict_to_listings(
             the shops that its account owns; without ``owners`` it keeps nothing.
     """
     shops = F.array().cast("array<string>") if request_shops is None else request_shops
-    listed = listed.select("sid", "item", F.col("request_sid").alias("_listed_for"))
-    in_request = F.array_contains(shops, F.col("_listed_for"))
+    listers = [F.collect_set("request_sid").alias("_listed_for")]
+    in_request = F.arrays_overlap(shops, "_listed_for")
     if owners is not None:
-        owners = owners.select("sid", F.col("account_id").alias("_owner"))
-        listed = lookup(listed, owners, {"sid": "_listed_for"})
+        listed = lookup(listed, owners.select("sid", "account_id"), {"sid": "request_sid"})
+        listers.append(F.collect_set("account_id").alias("_owners"))
         names_no_shop = F.zeroifnull(F.array_size(shops)) == 0
-        in_request |= names_no_shop & (F.col("_owner") == F.col("account_id"))
+        in_request |= names_no_shop & F.array_contains("_owners", F.col("account_id"))
     probes = {"sid": real_key("sid"), "item": real_key(item)}
-    return lookup(records, listed, probes, "left_semi", where=in_request)
+    found = lookup(records, listed.groupBy("sid", "item").agg(*listers), probes)
+    return keep_if(found, in_request).drop("_listed_for", "_owners")
 
 
 def with_constant_keys(frame: DataFrame, constants: Mapping[str, object]) -> DataFrame:

@@ -8,15 +8,18 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from crossfoot.concurrency import side_by_side
-from crossfoot.frames import Transform, union_all
+from crossfoot.frames import Transform, column, union_all
 from crossfoot.functions.dates import UNKNOWN_PERIOD
 from crossfoot.functions.numbers import amounts_as_doubles
-from crossfoot.operators.compare import Comparison, align, conform_sides, metric_details
+from crossfoot.operators import compare
+from crossfoot.operators.compare import Comparison, conform_sides, metric_details
+from crossfoot.operators.exact_sums import IS_MAIN_PART, IS_WIDE
 from crossfoot.operators.scoping import with_constant_keys
+from crossfoot.operators.screens import KEPT, Screen, all_kept, only_kept
 from crossfoot.operators.summaries import metric_summary
 from crossfoot.plans.periods import Period
 from crossfoot.plans.pulls import Pull
@@ -38,6 +41,9 @@ _COUNTS = (
     "scoped_target_rows",
     "incomplete_requests",
 )
+# The column that tells how far a source row got, and its values.
+_STAGE = "_stage"
+_RAW, _CLEAN, _IN_SCOPE = range(3)
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,8 @@ class Case:
 
     The source's records go through ``enrich``, the cleaner and ``restrict``, in that order. The
     target goes through the cleaner and ``roll_up``; ``comparison.scope`` then limits it to the
-    source's keys.
+    source's keys. If the cleaner and ``restrict`` are ``Screen``s, one scan of the source gives its
+    sums and all its row counts. Any other function costs a further scan to count its input.
 
     Attributes:
         source: Reads the feed's records, or pulls them and so also reports on its requests.
@@ -117,32 +124,48 @@ class CleanerRegistry:
 
 @dataclass(frozen=True)
 class CaseSides:
-    """The source at each stage, the target, and the audit of the source's requests if pulled."""
+    """A case's rows, and the audit of the source's requests if it was pulled.
 
-    raw: DataFrame
-    clean: DataFrame
-    source: DataFrame
+    ``staged`` has the source rows that are in scope and those that a screen dropped, each with its
+    stage. ``counted_apart`` has the rows behind the counts that cannot be taken from those.
+    """
+
+    staged: DataFrame
     target: DataFrame
     requests: DataFrame | None
-    has_cleaner: bool
+    counted_apart: Mapping[str, DataFrame]
+
+    @property
+    def clean(self) -> DataFrame:
+        """The source rows that the cleaner kept."""
+        staged = self.staged.where(F.col(_STAGE) >= _CLEAN).drop(_STAGE)
+        return self.counted_apart.get("clean_rows", staged)
+
+    @property
+    def source(self) -> DataFrame:
+        """The source rows that are compared."""
+        return self.staged.where(F.col(_STAGE) == _IN_SCOPE).drop(_STAGE)
 
 
 @dataclass(frozen=True)
 class CaseResult:
-    """A finished case: its reports and log as stored, and its row counts."""
+    """A finished case: its reports and log as stored, and its row counts.
+
+    ``non_null`` tells for each metric how many of the compared source rows have a value.
+    """
 
     reports: DataFrame
     log: DataFrame
     counts: Row
+    non_null: Mapping[str, int]
 
 
 def prepare_sides(
     case: Case, context: CaseContext, cleaners: CleanerRegistry | None = None
 ) -> CaseSides:
     """Read, enrich, clean and restrict a case's sides, and check that they have its columns."""
-    cleaner = (cleaners or CleanerRegistry()).cleaner_for(case)
-    clean_up = cleaner or (lambda rows: rows)
-    raw, requests = case.source(context), None
+    cleaner = (cleaners or CleanerRegistry()).cleaner_for(case) or Screen(lambda rows: rows)
+    raw, requests, counted_apart = case.source(context), None, {}
     if isinstance(raw, Pull):
         raw, requests = raw.records, raw.requests
     period = str(case.period) if case.period else None
@@ -151,13 +174,24 @@ def prepare_sides(
     def apply(step: Step | None, rows: DataFrame) -> DataFrame:
         return step(rows, context) if step else rows
 
-    clean, target = conform_sides(
-        with_constant_keys(clean_up(apply(case.enrich, raw)), constants),
-        with_constant_keys(clean_up(case.target(context)), constants),
+    if isinstance(cleaner, Screen):
+        source = cleaner.mark(all_kept(apply(case.enrich, raw)))
+    else:
+        source, counted_apart["raw_rows"] = all_kept(cleaner(apply(case.enrich, raw))), raw
+    source, target = conform_sides(
+        with_constant_keys(source, constants),
+        with_constant_keys(cleaner(case.target(context)), constants),
         case.comparison,
     )
+    if case.restrict and not isinstance(case.restrict, Screen):
+        counted_apart = {"raw_rows": raw, "clean_rows": only_kept(source)}
+        source = all_kept(case.restrict(only_kept(source), context))
+    source = source.withColumn(_STAGE, F.when(F.col(KEPT), _CLEAN).otherwise(_RAW))
+    if isinstance(case.restrict, Screen):
+        source = case.restrict.mark(source, context)
+    staged = source.withColumn(_STAGE, F.when(F.col(KEPT), _IN_SCOPE).otherwise(F.col(_STAGE)))
     target = with_constant_keys(apply(case.roll_up, target), constants)
-    return CaseSides(raw, clean, apply(case.restrict, clean), target, requests, cleaner is not None)
+    return CaseSides(staged.drop(KEPT), target, requests, counted_apart)
 
 
 def run_case(
@@ -170,9 +204,10 @@ def run_case(
 ) -> CaseResult:
     """Run a case and write its results under ``case.folder_in(output_folder)``.
 
-    ``reports`` gets a folder per metric, ``row_counts`` the rows left after each stage, and
-    ``incomplete_requests`` the requests whose records may be missing. ``log`` has a row per metric
-    and is written last, so it marks the case as finished. A rerun replaces these and nothing else.
+    ``reports`` gets a folder per metric, ``row_counts`` the rows left after each stage and each
+    metric's ``non_null`` count, and ``incomplete_requests`` the requests whose records may be
+    missing. ``log`` has a row per metric and is written last, so it marks the case as finished. A
+    rerun replaces these and nothing else.
 
     The log calls a case ``complete`` unless a request was incomplete or no source row was compared.
     Only then does a count of no failures mean that the figures agree.
@@ -180,43 +215,73 @@ def run_case(
     folder = case.folder_in(output_folder)
     sides = prepare_sides(case, CaseContext(tables, case.period, folder), cleaners)
     grains = case.comparison.by_grain()
-    aligned = [materialize(align(sides.source, sides.target, grain)) for grain in grains]
+    summed = [_sum_source(sides, grain) for grain in grains]
+    aligned = [_align(sums, sides, grain) for sums, grain in zip(summed, grains)]
+    row_counts = _row_counts(sides, grains, summed, aligned[0])
     details = amounts_as_doubles(union_all(map(metric_details, aligned, grains)))
     writes = [
         lambda: write_metric_reports(details, case.comparison.key_names, f"{folder}/reports"),
-        lambda: save_table(_row_counts(case, sides, aligned[0]), f"{folder}/row_counts").first(),
+        lambda: save_table(row_counts, f"{folder}/row_counts").first(),
         lambda: materialize(metric_summary(details, case.comparison)),
     ]
     if sides.requests is not None:
         incomplete = sides.requests.where("NOT complete")
         writes.append(lambda: write_table(incomplete, f"{folder}/incomplete_requests"))
-    reports, counts, summary, *_ = side_by_side(details.sparkSession, writes)
+    reports, (*figures, non_null), summary, *_ = side_by_side(details.sparkSession, writes)
+    counts = Row(*_COUNTS)(*figures)
     if _is_complete(counts):
-        logger.info("Case %s: %s", case.name, counts.asDict())
+        logger.info("Case %s: %s, non-null %s", case.name, counts.asDict(), non_null)
     else:
         logger.warning("Case %s is incomplete: %s", case.name, counts.asDict())
 
     log = _log_rows(case, summary, query_date or date.today(), counts)
-    return CaseResult(reports, save_table(log, f"{folder}/log"), counts)
-
-
-def _row_counts(case: Case, sides: CaseSides, aligned: DataFrame) -> DataFrame:
-    """The sums know how many rows were compared. An earlier stage is only counted by itself if a
-    later step can drop rows."""
-    compared = ["source_rows AS scoped_source_rows", "target_rows AS scoped_target_rows"]
-    parts, stages = [], ["clean_rows"]
-    if sides.has_cleaner:
-        parts.append(sides.raw.selectExpr("1 AS raw_rows"))
-    else:
-        stages.append("raw_rows")
-    if case.restrict:
-        parts.append(sides.clean.selectExpr(*(f"1 AS {stage}" for stage in stages)))
-    else:
-        compared += [f"source_rows AS {stage}" for stage in stages]
-    parts.append(aligned.selectExpr(*compared, "0 AS incomplete_requests"))
+    return CaseResult(reports, save_table(log, f"{folder}/log"), counts, non_null)
+
+
+def _sum_source(sides: CaseSides, grain: Comparison) -> DataFrame:
+    """Scan the source. Dropped rows lose their keys, so those of a stage shrink to one row."""
+    keys = {name: f"_key_{index}" for index, name in enumerate(grain.keys)}
+    in_scope = F.col(_STAGE) == _IN_SCOPE
+    rows = sides.staged.withColumns({keys[name]: F.when(in_scope, column(name)) for name in keys})
+    return materialize(compare.sum_side(rows, keys, list(grain.metrics), "source", _STAGE))
+
+
+def _align(summed: DataFrame, sides: CaseSides, grain: Comparison) -> DataFrame:
+    target, grain = compare.scope_by_rows(sides.source, sides.target, grain)
+    parts = compare.join_sides(summed.where(F.col(_STAGE) == _IN_SCOPE).drop(_STAGE), target, grain)
+    # A retried task may be observed twice, which cannot change whether there is a wide key.
+    seen = Observation()
+    parts = materialize(parts.observe(seen, F.bool_or(F.expr(IS_WIDE)).alias("any_wide")))
+    return compare.align_parts(parts, grain, all_plain=seen.get.get("any_wide") is False)
+
+
+def _row_counts(
+    sides: CaseSides, grains: list[Comparison], summed: list[DataFrame], aligned: DataFrame
+) -> DataFrame:
+    """One row of counts. The summed source knows how many rows reached each stage."""
+    reached = (
+        f"IF({_STAGE} >= {stage}, source_rows, 0) AS {name}"
+        for name, stage in zip(_COUNTS, (_RAW, _CLEAN, _IN_SCOPE))
+        if name not in sides.counted_apart
+    )
+    parts = [
+        summed[0].where(IS_MAIN_PART).selectExpr(*reached),
+        aligned.selectExpr("target_rows AS scoped_target_rows", "0 AS incomplete_requests"),
+        *(rows.selectExpr(f"1 AS {name}") for name, rows in sides.counted_apart.items()),
+    ]
     if sides.requests is not None:
         parts.append(sides.requests.where("NOT complete").selectExpr("1 AS incomplete_requests"))
-    return union_all(parts).selectExpr(*(f"zeroifnull(sum({name})) AS {name}" for name in _COUNTS))
+    non_null = {}
+    for number, (grain, sums) in enumerate(zip(grains, summed)):
+        compared = sums.where(f"{IS_MAIN_PART} AND {_STAGE} = {_IN_SCOPE}")
+        parts.append(compared.selectExpr(f"filled AS filled_{number}"))
+        non_null |= {name: f"filled_{number}[{index}]" for index, name in enumerate(grain.metrics)}
+    totals = [F.expr(f"zeroifnull(sum({name}))") for name in (*_COUNTS, *non_null.values())]
+    by_metric = F.map_from_arrays(F.lit(list(non_null)), F.array(*totals[len(_COUNTS) :]))
+    return union_all(parts).select(
+        *(total.alias(name) for total, name in zip(totals, _COUNTS)),
+        by_metric.cast("map<string,bigint>").alias("non_null"),
+    )
 
 
 def _is_complete(counts: Row) -> bool:

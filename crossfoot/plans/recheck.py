@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import quoted
 from crossfoot.functions import verdicts
-from crossfoot.functions.numbers import AMOUNT, exact_sum
+from crossfoot.functions.numbers import WIDE, add_amounts, sum_of_amounts
 from crossfoot.operators.compare import Comparison, reconcile, sum_to_grain, with_verdicts
 from crossfoot.operators.joins import lookup
 from crossfoot.sinks.keyed_table import KeyedTable
@@ -18,7 +18,8 @@ class StoredComparison:
     """A comparison's details, stored by key and metric with their exact sums.
 
     The first run and the late rows are kept apart, and the details of a key are always worked out
-    from those two. Nothing is added to a running total, so any step can be repeated.
+    from those two. Nothing is added to a running total, so any step can be repeated. Late rows
+    are added as amounts, so a key that they touch fails if one of its sums is too large for one.
     """
 
     def __init__(self, spark: SparkSession, comparison: Comparison, folder: str) -> None:
@@ -60,7 +61,7 @@ class StoredComparison:
         additions = (
             lookup(ledger.read(), touched, self._grain, "left_semi", nulls_match=True)
             .groupBy(*self._grain)
-            .agg(F.sum("late_rows").alias("late_rows"), exact_sum("added", AMOUNT).alias("added"))
+            .agg(F.sum("late_rows").alias("late_rows"), sum_of_amounts("added").alias("added"))
         )
         outcomes = materialize(self._outcomes(additions))
         state = [*self._grain, "target_rows"]
@@ -81,11 +82,11 @@ class StoredComparison:
         before = self._first.read().withColumnsRenamed(
             {"target_value": "target_before", "passed": "passed_before"}
         )
-        both = (F.col("target_before") + F.col("added")).cast(AMOUNT)
         source_rows = F.zeroifnull("source_rows")
         after = lookup(additions, before, self._grain, nulls_match=True).withColumns(
             {
-                "target_value": F.coalesce(both, "target_before", "added"),
+                "target_value": add_amounts(F.col("target_before"), F.col("added")),
+                WIDE: F.when(F.isnull("added"), F.col(WIDE)),
                 "presence": verdicts.presence(source_rows, F.col("late_rows")),
                 "source_rows": source_rows,
                 "target_rows": F.zeroifnull("target_rows") + F.col("late_rows"),

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from crossfoot.frames import literal_rows
 from crossfoot.functions.dates import hour_start, month_of
-from crossfoot.operators import rollups
-from crossfoot.operators.compare import Comparison, reconcile
+from crossfoot.operators import compare, rollups
+from crossfoot.operators.compare import Comparison
+from crossfoot.operators.exact_sums import IS_WIDE, PART
+from crossfoot.operators.joins import lookup
 from crossfoot.sinks.keyed_table import KeyedTable
+from crossfoot.storage import materialize
 
 
 @dataclass(frozen=True)
@@ -38,12 +42,35 @@ def open_discrepancies(
 ) -> LiveTable:
     """Keep the details of the keys that fail on the rows so far; a key leaves when it heals.
 
-    Both streams feed one running sum per key, so no rows are held for a join.
+    Both streams feed one running sum per key, so no rows are held for a join. A sum with wide
+    cells comes in parts, of which a batch has only the changed ones; those are kept in ``parts``.
     """
     if comparison.metric_keys or comparison.scope:
         raise ValueError("A live comparison has one grain and no scope")
-    details = reconcile(source, target, comparison)
-    return maintain(details, [*comparison.keys, "metric"], folder, every, remove=F.col("passed"))
+    spark, keys = source.sparkSession, list(comparison.keys)
+    sums = compare.sum_both_sides(*compare.conform_sides(source, target, comparison), comparison)
+
+    def details(parts: DataFrame, all_plain: bool) -> DataFrame:
+        aligned = compare.align_parts(parts, comparison, all_plain=all_plain)
+        return compare.metric_details(aligned, comparison)
+
+    schema = details(literal_rows(spark, [], sums.schema), all_plain=True).schema
+    table = KeyedTable(spark, f"{folder}/table", schema, [*keys, "metric"])
+    wide_parts = KeyedTable(spark, f"{folder}/parts", sums.schema, [*keys, *PART])
+
+    def upsert(changes: DataFrame, change_id: str) -> None:
+        changes = materialize(changes)
+        wide = changes.where(IS_WIDE)
+        if not (all_plain := wide.isEmpty()):
+            wide_parts.upsert(wide, change_id=change_id)
+            wide_parts.expire()
+            whole = wide_parts.read()
+            if keys:
+                whole = lookup(whole, wide, keys, "left_semi", nulls_match=True)
+            changes = changes.where(f"NOT ({IS_WIDE})").unionByName(whole)
+        table.upsert(details(changes, all_plain), remove=F.col("passed"), change_id=change_id)
+
+    return _follow(sums, table, upsert, folder, every)
 
 
 def monthly_totals(
@@ -108,30 +135,31 @@ def api_health(calls: DataFrame, folder: str, every: str | None = None) -> LiveT
 
 
 def maintain(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    every: str | None = None,
-    remove: Column | None = None,
+    aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None = None
 ) -> LiveTable:
     """Upsert a streaming aggregate's changed rows into ``table``, each batch exactly once."""
     table = KeyedTable(aggregate.sparkSession, f"{folder}/table", aggregate.schema, keys)
+    return _follow(aggregate, table, table.upsert, folder, every)
+
 
+def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
+    """Start a query that runs at an interval such as ``"1 minute"``, or until it has caught up."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    checkpoint = f"{folder}/checkpoints/{name}"
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _follow(
+    aggregate: DataFrame, table: KeyedTable, upsert: Callable, folder: str, every: str | None
+) -> LiveTable:
     def apply(changes: DataFrame, batch_id: int) -> None:
         change_id = f"batch_{batch_id}"
         if table.has_change(change_id):
             # A replayed batch must still be computed, or its state would not be committed.
             changes.write.format("noop").mode("append").save()
         else:
-            table.upsert(changes, remove=remove, change_id=change_id)
+            upsert(changes, change_id=change_id)
             table.expire()
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(apply)
     return LiveTable(table, [start(writer, folder, "table", every)])
-
-
-def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
-    """Start a query that runs at an interval such as ``"1 minute"``, or until it has caught up."""
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    checkpoint = f"{folder}/checkpoints/{name}"
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

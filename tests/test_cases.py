@@ -20,6 +20,7 @@ from crossfoot import (
 from crossfoot.__main__ import main
 from crossfoot.jobs.cases import traffic_case
 from crossfoot.operators import run_logs, trackers
+from crossfoot.operators.screens import Screen, keep_if
 from crossfoot.plans.cases import prepare_sides
 from crossfoot.plans.pulls import Pull
 from crossfoot.plans.suite import cases_from_definitions
@@ -84,6 +85,27 @@ def test_a_case_writes_ranked_reports_counts_incomplete_requests_and_a_log(table
     assert rows(result.log) == [(*names, RUN_TIME.date(), 3, 2, 2, 1, False)]
 
 
+def test_screens_let_one_scan_give_the_sums_and_all_counts(spark, tables, folder):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    screened = replace(
+        SPEND,
+        source=lambda _: tables["api"].mapInArrow(counted, tables["api"].schema),
+        cleaner=Screen(lambda side: keep_if(side, F.isnotnull("sid"))),
+        restrict=Screen(lambda records, _: keep_if(records, F.col("sid") != "9")),
+    )
+    result = run_case(screened, tables, folder)
+
+    assert scanned.value == 6
+    assert (tuple(result.counts), result.non_null) == ((6, 5, 4, 3, 0), {"spends": 4})
+    assert rows(result.reports, "sid", "filled_rows") == [("1", 1), ("2", 2), ("3", 1)]
+
+
 def test_a_case_without_metrics_reports_its_one_sided_keys(spark, folder):
     sides = (lambda _: spark.range(3), lambda _: spark.range(2, 6))
     result = run_case(Case("ids", "feed", "table", *sides, Comparison(["id"])), {}, folder)

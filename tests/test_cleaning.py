@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from crossfoot.jobs.marketplace import clean_ads, clean_profit
 from crossfoot.operators import cleaning, listings, rollups
 from crossfoot.operators.scoping import restrict_to_listings, with_constant_keys
+from crossfoot.operators.screens import Screen
 from tests.support import rows
 
 ADS = (
@@ -84,7 +85,8 @@ def test_coercion_counts_junk_and_reports_oversized_numbers(frame):
 
 def test_a_group_without_clean_rows_is_profiled_with_zeros(frame):
     raw = frame("kind string, m string", ("a", "1"), ("a", ""), ("a", None), (None, "2"))
-    profile = cleaning.cleaning_profile(raw, raw.where("kind = 'a'"), ["kind"], ["m"])
+    cleaner = Screen(lambda marked: cleaning.keep_category.mark(marked, "kind", "a"))
+    profile = cleaning.cleaning_profile(raw, cleaner, ["kind"], ["m"])
 
     assert rows(profile) == [(None, "m", 1, 0, 0, 0), ("a", "m", 3, 3, 2, 1)]
 

@@ -100,21 +100,6 @@ def test_a_side_may_have_no_rows_or_no_columns(spark, frame):
         assert rows(details, "presence", "diff", "passed") == [("target_only", None, False)]
 
 
-@pytest.mark.parametrize("ansi", ["true", "false"])
-def test_a_number_too_large_to_hold_fails_only_its_own_key(frame, settings, ansi):
-    settings({"spark.sql.ansi.enabled": ansi})
-    cells = {"cell": ["1e30", "-1e30"], "many": ["1e20"] * 30, "sum": ["9e19", "9e19"]}
-    cells |= {"tiny": ["1e-400", "2"], "zero": ["0e50"]}
-    side = frame(SIDE, *((key, value) for key, values in cells.items() for value in values))
-    details = amounts_as_doubles(reconcile(side, side, BY_KEY))
-
-    assert rows(details, "key", "source_value", "passed", "is_exception") == [
-        *((key, float("inf"), False, True) for key in ("cell", "many", "sum")),
-        ("tiny", 2.0, True, False),
-        ("zero", 0.0, True, False),
-    ]
-
-
 @pytest.mark.parametrize("wrong", [{"keys": (), "metrics": ()}, {"tolerance": -1}])
 def test_senseless_comparisons_are_rejected(wrong):
     with pytest.raises(ValueError):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_
 
@@ -67,6 +68,30 @@ def envelope_contents(payload: Column) -> Column:
     )
 
 
+def search_envelope(payload: object) -> tuple[list | None, int | None]:
+    """The record array and the declared total of ``envelope_contents``, in parsed Python data."""
+    records, total, waiting = None, None, [(payload, None)]
+    while waiting and (records is None or total is None):
+        value, outer_total = waiting.pop()
+        if isinstance(value, dict):
+            own = next(filter(None, (_whole_number(value.get(key)) for key in TOTAL_KEYS)), None)
+            nested = (value.get(key) for key in reversed(RECORD_KEYS))
+            waiting.append((None, own))
+            waiting += [(inner, own) for inner in nested if isinstance(inner, dict | list)]
+        else:
+            total = total or outer_total
+            if records is None and isinstance(value, list):
+                records = value
+    return records, total
+
+
+def scalar_text(value: object) -> str:
+    """A parsed number or string as the text that ``text_field`` gives; anything nested has none."""
+    if isinstance(value, dict | list):
+        return ""
+    return str(int(value) if isinstance(value, float) and value.is_integer() else value)
+
+
 def is_error(payload: Column) -> Column:
     """Whether a payload denies success, or has no data and gives details or a failure code."""
     denies_success = F.to_json(field(payload, "success")) == "false"
@@ -96,6 +121,11 @@ def diagnostic(payload: Column) -> Column:
     return F.array_join(F.zip_with(F.lit(list(DIAGNOSTIC_KEYS)), values, part), ", ")
 
 
+def _whole_number(value: object) -> int | None:
+    digits = re.fullmatch("0*([0-9]{1,19})", scalar_text(value))
+    return int(digits[1]) if digits and int(digits[1]) < 2**63 else None
+
+
 def _own_total(value: Column) -> Column:
     """A JSON number counts by its value, so that ``1e3`` is a total. A text has to be digits."""
 

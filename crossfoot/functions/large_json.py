@@ -1,42 +1,81 @@
-"""Parse the valid JSON that is beyond the limits of Spark's own parser.
+"""Read the valid JSON bodies that are beyond the limits of Spark's own parser.
 
-That parser gives up on very long strings, keys and numbers, and on nesting about a thousand deep.
+That parser gives up on very long strings, keys and numbers, on nesting about a thousand deep, and
+on what no variant can hold. Such a body is cut into its envelope and its records. Each record keeps
+its true text and becomes a variant of its own, so a hard record costs none of the others.
 """
 
 from __future__ import annotations
 
 import json
-from itertools import chain
+import re
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import StructType
 from pyspark.sql.variant_utils import VariantBuilder
 
+from crossfoot.frames import with_computed_once
+from crossfoot.functions import json_outline
+from crossfoot.functions.envelopes import RECORD_KEYS, search_envelope
+from crossfoot.functions.json_outline import Node
 from crossfoot.session import ship_package
 
-# No shorter text can exceed one of the parser's limits.
-MIN_BYTES = 1_000
-MAX_VARIANT_BYTES = 128 << 20
-# Spark walks a variant by recursion, and one much deeper than this would overflow a task's stack.
-MAX_VARIANT_DEPTH = 500
-# What stands in for JSON that not even a variant can hold, so that it is reported as an error.
-UNREADABLE = {"success": False, "error_details": "The body is too large or too deep to be read"}
-
-
-def parse_large(spark: SparkSession, text: Column) -> Column:
-    """A text's JSON value, or null if it is none. Make the text null where it is not needed."""
-    ship_package(spark)
-    long_text = F.when(F.octet_length(text) >= MIN_BYTES, text)
-    return F.arrow_udf(parse_beyond_limits, VariantType())(long_text.cast("binary"))
-
-
-def parse_beyond_limits(texts: pa.Array) -> pa.Array:
-    """``parse_large`` for one batch."""
-    found = [None if text is None else _variant(text) for text in texts.to_pylist()]
-    return pa.array(found, to_arrow_type(VariantType()))
+# What is known of a body that was cut. ``unreadable`` counts the records whose variant is partial.
+CUT_SCHEMA = (
+    "struct<payload:variant,entry_count:int,declared_total:bigint,"
+    "records:array<variant>,record_texts:array<string>,unreadable:int>"
+)
+# No shorter text exceeds a limit of the parser, and none below the second a limit on sizes.
+_MIN_BYTES, _MIN_OVERSIZED_BYTES = 1_000, 2 << 20
+_LONG_TOKEN = re.compile(r"\d{300}")
+_LONGEST_KEY = 50_000
+_MAX_VARIANT_BYTES = 128 << 20
+_SMALL_MEMBER_BYTES = 4_000
+
+
+def may_exceed_limits(text: Column) -> Column:
+    """False for nearly every text that Spark can parse. It skims the text and builds nothing."""
+    unskimmable = F.isnull(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))))
+    size = F.zeroifnull(F.octet_length(text))
+    return (size >= _MIN_BYTES) & ((size >= _MIN_OVERSIZED_BYTES) | unskimmable)
+
+
+def with_cut_body(rows: DataFrame) -> DataFrame:
+    """Add ``cut`` for each ``body``; null unless that is valid JSON."""
+    ship_package(rows.sparkSession)
+    cut_type = StructType.fromDDL(CUT_SCHEMA)
+
+    def parse_beyond_limits(bodies: pa.Array) -> pa.Array:
+        return pa.array([cut_body(body.as_py()) for body in bodies], to_arrow_type(cut_type))
+
+    found = F.arrow_udf(parse_beyond_limits, cut_type)(F.col("body").cast("binary"))
+    records = F.zip_with(
+        "cut.records", "cut.record_texts", lambda own, text: F.coalesce(own, F.try_parse_json(text))
+    )
+    whole = F.col("cut").withField("records", records)
+    return with_computed_once(rows, "cut", found).withColumn("cut", whole)
+
+
+def cut_body(body: bytes | None) -> dict | None:
+    """The fields of ``CUT_SCHEMA``. A record that Spark can parse by itself is left as null."""
+    root = json_outline.outline(body or b"", RECORD_KEYS)
+    if root is None:
+        return None
+    nodes, total = search_envelope(json_outline.skeleton(root))
+    held = [(None, True) if _is_ordinary(node) else _variant(node) for node in nodes or ()]
+    is_bare = nodes is None
+    return {
+        "payload": _variant(root)[0] if is_bare else _variant(root, (_abridged,))[0],
+        "entry_count": None if root.members is None else len(root.members),
+        "declared_total": total,
+        "records": None if is_bare else [variant for variant, _ in held],
+        "record_texts": [node.text for node in ([root] if is_bare else nodes)],
+        "unreadable": sum(not is_whole for _, is_whole in held),
+    }
 
 
 class _WideBuilder(VariantBuilder):
@@ -46,23 +85,75 @@ class _WideBuilder(VariantBuilder):
         return max(1, (value.bit_length() + 7) // 8)
 
 
-def _variant(text: bytes) -> tuple[bytes, bytes] | None:
-    def reject(constant: str) -> None:
-        raise json.JSONDecodeError("Not a JSON value", constant, 0)
+def _is_ordinary(node: Node) -> bool:
+    return node.fits and node.end - node.start < _LONGEST_KEY and not _LONG_TOKEN.search(node.text)
+
+
+def _shallow(node: Node) -> str:
+    """JSON of bounded depth with the same keys, dotted paths, leaves and array lengths.
+
+    Below the top, a deep object has its leaves under dotted keys. A deep element of an array
+    becomes a string that holds its JSON.
+    """
+
+    def leaf(value: Node) -> str:
+        if value.fits or value.members is None:
+            return value.text
+        return _array(one.text if one.fits else json.dumps(one.text) for one in value.members)
+
+    def dotted(value: Node) -> Iterator[tuple[str, str]]:
+        waiting = list(value.members.items())
+        while waiting:
+            path, inner = waiting.pop()
+            if is_deep_object(inner):
+                waiting += [(f"{path}.{key}", member) for key, member in inner.members.items()]
+            else:
+                yield path, leaf(inner)
+
+    def is_deep_object(value: Node) -> bool:
+        return isinstance(value.members, dict) and not value.fits
+
+    if not is_deep_object(node):
+        return leaf(node)
+    return _object(
+        (key, _object(dotted(member)) if is_deep_object(member) else leaf(member))
+        for key, member in node.members.items()
+    )
+
+
+def _abridged(node: Node) -> str:
+    """An object in which each large member is replaced by a small one of its type."""
+    if not isinstance(node.members, dict):
+        return _token_of_type(node)
+    return _object(
+        (key, own.text if own.fits and own.end - own.start < limit else _token_of_type(own))
+        for key, own in node.members.items()
+        for limit in [_SMALL_MEMBER_BYTES if key in RECORD_KEYS else _MIN_OVERSIZED_BYTES]
+    )
+
+
+def _token_of_type(node: Node) -> str:
+    opening = node.document[node.start : node.start + 1]
+    return {b"{": '{"…":null}', b"[": '["…"]', b'"': '"…"'}.get(opening, "1e999")
+
+
+def _variant(
+    node: Node, forms: tuple[Callable[[Node], str], ...] = (_shallow, _abridged)
+) -> tuple[tuple[bytes, bytes], bool]:
+    """The first form of a value that a variant holds, and whether that form lost nothing."""
+    for form in forms:
+        text = form(node)
+        try:
+            if len(text) <= json_outline.MAX_BYTES:
+                return _WideBuilder(_MAX_VARIANT_BYTES).build(text), form is _shallow
+        except ValueError:
+            continue
+    return VariantBuilder().build(_token_of_type(node)), False
+
 
-    decoded = text.decode(errors="replace")
-    try:
-        if _depth(json.loads(decoded, parse_constant=reject, parse_int=str)) <= MAX_VARIANT_DEPTH:
-            return _WideBuilder(MAX_VARIANT_BYTES).build(decoded)
-    except (RecursionError, ValueError) as error:
-        if isinstance(error, json.JSONDecodeError):
-            return None
-    return VariantBuilder().build(json.dumps(UNREADABLE))
+def _array(elements: Iterator[str]) -> str:
+    return f"[{','.join(elements)}]"
 
 
-def _depth(value: object) -> int:
-    depth, level = 0, [value]
-    while nested := [item for item in level if isinstance(item, dict | list)]:
-        level = chain.from_iterable(v.values() if isinstance(v, dict) else v for v in nested)
-        depth += 1
-    return depth
+def _object(members: Iterator[tuple[str, str]]) -> str:
+    return "{" + ",".join(f"{json.dumps(key)}:{value}" for key, value in members) + "}"

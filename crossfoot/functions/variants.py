@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.frames import with_computed_once
+from crossfoot.frames import column, with_computed_once
 
 # Spark's JSON parser rejects documents nested deeper than this.
 MAX_JSON_DEPTH = 1000
@@ -41,6 +42,10 @@ def with_parsed_json(frame: DataFrame, name: str, text: Column) -> DataFrame:
 def field(value: Column | str, path: str | Sequence[str], data_type: str = "variant") -> Column:
     """The field at a dotted path or a list of keys; null if absent or not of the given type."""
     keys = path.split(".") if isinstance(path, str) else path
+    if any('"' in key and "'" in key for key in keys):
+        # No path can spell such a key.
+        found = reduce(lambda at, key: F.try_element_at(entries(at), F.lit(key)), keys, column(value))
+        return found.try_cast(data_type)
     steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
     return F.try_variant_get(value, f"${steps}", data_type)
 

@@ -9,10 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crossfoot.frames import spread_few_files
+from crossfoot.frames import literal_rows, spread_few_files, union_all
 from crossfoot.jobs.marketplace import FETCH_POLICY
 from crossfoot.operators import requests, responses
 from crossfoot.plans.pulls import BATCH_REQUESTS, pull
+from crossfoot.plans.record_tables import RecordTable, store_record_tables
 from crossfoot.sources import call_log, paging
 from crossfoot.sources.tables import ParquetTables
 from crossfoot.storage import materialize, output_folder
@@ -91,6 +92,35 @@ def feed_table(
     return responses.as_table(materialize(records), max_columns)
 
 
+def typed_record_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_paths: int = responses.MAX_TABLE_COLUMNS,
+) -> DataFrame:
+    """Store each feed's records as a table of discovered types; return their shops and bids."""
+    records = _records(_calls(spark, data_dir), ["response_id", "feed"])
+    stored = store_record_tables(records, output_folder(spark, output_dir, "records"), max_paths)
+    no_feed = RecordTable(literal_rows(spark, [], records.drop("record").schema), {})
+    return union_all(
+        table.rows.select(
+            "response_id",
+            "record_no",
+            "feed",
+            table.text("sid").alias("sid"),
+            table.typed("sids", "array<bigint>").alias("sids"),
+            table.typed("asins", "array<string>", "sid").alias("asin_sids"),
+            table.typed("category.label", "string").alias("category_label"),
+            table.typed("category.featured", "boolean").alias("category_featured"),
+            table.typed("bidding.top.percentage", "bigint").alias("top_percentage"),
+            table.typed("bidding.adjustments", "array<bigint>", "percentage").alias(
+                "adjustment_percentages"
+            ),
+        )
+        for table in stored.values() or [no_feed]
+    )
+
+
 def record_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover each feed's fields, and flag those that are missing or change type."""
     return responses.schema_profile(_records(_calls(spark, data_dir), ["feed"]), "feed")

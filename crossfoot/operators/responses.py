@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.frames import with_computed_once
-from crossfoot.functions import envelopes, variants
-from crossfoot.functions.large_json import parse_large
+from crossfoot.functions import envelopes, large_json, variants
+from crossfoot.operators.copies import drop_copies
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import materialize
 
@@ -22,22 +22,24 @@ MAX_TABLE_COLUMNS = 2_000
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each response once, however often it was delivered."""
-    return responses.dropDuplicates(["response_id"])
+    """Each response once, however often it was delivered. Unrepeated bodies are not shuffled."""
+    return drop_copies(responses, "response_id")
 
 
 def decode(responses: DataFrame) -> DataFrame:
     """Add ``body``, structured content before text, and ``payload``, its JSON value or null.
 
-    Only long bodies that Spark's parser gave up on leave the JVM for a second try. Valid JSON that
-    cannot be held even then reads as an error body, and so fails its request.
+    Only the long bodies that Spark's parser gives up on branch off to Python, where they are cut
+    into their records; ``cut`` holds those, and ``payload`` then lacks them. Finding such bodies
+    reads the responses a second time, but only skims them.
     """
-    body, payload = F.col("body"), F.col("payload")
+    body = F.col("body")
     with_body = responses.withColumn("body", F.coalesce("structured_body", "text_body"))
     parsed = variants.with_parsed_json(with_body, "payload", body)
-    second_try = parse_large(responses.sparkSession, F.when(payload.isNull(), body))
-    both = with_computed_once(parsed, "_payload", F.coalesce(payload, second_try))
-    return both.drop("payload").withColumnRenamed("_payload", "payload")
+    rejected = F.isnull("payload") & large_json.may_exceed_limits(body)
+    cut = large_json.with_cut_body(parsed.where(rejected))
+    whole = parsed.where(~rejected).withColumn("cut", F.lit(None).cast(large_json.CUT_SCHEMA))
+    return whole.unionByName(cut.withColumn("payload", F.col("cut.payload")))
 
 
 def describe_payloads(decoded: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def describe_payloads(decoded: DataFrame) -> DataFrame:
             .when(payload.isNotNull(), "scalar")
             .when(F.isnotnull("body"), "text"),
             "entry_count": F.coalesce(
-                variants.entry_count(payload), variants.element_count(payload)
+                "cut.entry_count", variants.entry_count(payload), variants.element_count(payload)
             ),
         }
     )
@@ -78,14 +80,21 @@ def classify(decoded: DataFrame) -> DataFrame:
 def open_envelopes(decoded: DataFrame) -> DataFrame:
     """Add ``records``, the record array or null, its ``record_count`` and ``declared_total``.
 
-    ``records_path`` lists the keys that lead to the array.
+    ``records_path`` lists the keys that lead to the array. A body that was cut has ``record_texts``
+    instead, and ``unreadable`` counts its records that are too large for their fields to be read.
     """
-    opened = with_computed_once(decoded, "_contents", envelopes.envelope_contents(F.col("payload")))
-    return (
-        opened.select("*", "_contents.*")
-        .drop("_contents")
-        .withColumn("record_count", variants.element_count(F.col("records")))
-    )
+    contents = envelopes.envelope_contents(F.when(F.isnull("cut"), F.col("payload")))
+    found = F.col("_contents.records")
+    columns = {
+        "records": F.coalesce("cut.records", variants.elements(found)),
+        "records_path": F.col("_contents.records_path"),
+        "record_texts": F.col("cut.record_texts"),
+        "declared_total": F.coalesce("cut.declared_total", "_contents.declared_total"),
+        "record_count": F.coalesce(F.array_size("cut.records"), variants.element_count(found)),
+        "unreadable": F.zeroifnull("cut.unreadable"),
+    }
+    opened = with_computed_once(decoded, "_contents", contents)
+    return opened.withColumns(columns).drop("_contents", "cut")
 
 
 def explode_records(
@@ -116,7 +125,8 @@ def json_record_array(*, bare_objects: bool = False) -> Column:
         return F.try_element_at(F.filter(members, lambda m: m["key"] == key), F.lit(-1))["value"]
 
     def described(value: Column, number: Column, texts: Column) -> Column:
-        text = F.coalesce(F.when(variants.is_object(value), F.get(texts, number)), F.to_json(value))
+        own = F.when(variants.is_object(value), F.get(texts, number))
+        text = F.coalesce(F.get("record_texts", number), own, F.to_json(value))
         return F.struct(
             number.alias("record_no"),
             variants.json_type(value).alias("record_type"),
@@ -167,7 +177,7 @@ def flatten(records: DataFrame) -> DataFrame:
     """
     keep = records.drop("record").columns
     leaf, kind = F.col("_leaf"), F.col("value_type")
-    typed = _leaves(records, keep).withColumn("value_type", variants.json_type(leaf))
+    typed = leaves(records, keep).withColumn("value_type", variants.json_type(leaf))
     return typed.select(
         *keep,
         F.array_join("_keys", ".").alias("field_path"),
@@ -185,7 +195,7 @@ def as_table(records: DataFrame, max_columns: int = MAX_TABLE_COLUMNS) -> DataFr
     Raises if they have more than ``max_columns`` paths; ``read_fields`` and ``flatten`` suit such
     data.
     """
-    found = _leaves(records, []).select("_keys").distinct().take(max_columns + 1)
+    found = leaves(records, []).select("_keys").distinct().take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(
             f"The records have more than {max_columns} distinct field paths; "
@@ -233,14 +243,7 @@ def schema_profile(records: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _records(bare_objects: bool) -> Column:
-    records, payload = variants.elements(F.col("records")), F.col("payload")
-    if not bare_objects:
-        return records
-    return F.coalesce(records, F.when(variants.is_object(payload), F.array(payload)))
-
-
-def _leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+def leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each ``_leaf`` of the object records with the ``_keys`` that lead to it."""
 
     def node(keys: Column, value: Column) -> Column:
@@ -255,5 +258,12 @@ def _leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     fields = F.explode(variants.entries(F.col("record"))).alias("_name", "_value")
     top = node(F.array("_name"), F.col("_value"))
     nested = variants.expand_tree(top, lambda entry: variants.is_object(entry["_leaf"]), children)
-    leaves = F.when(variants.is_object(F.col("_value")), nested).otherwise(F.array(top))
-    return records.select(*keep, fields).select(*keep, F.inline(leaves))
+    found = F.when(variants.is_object(F.col("_value")), nested).otherwise(F.array(top))
+    return records.select(*keep, fields).select(*keep, F.inline(found))
+
+
+def _records(bare_objects: bool) -> Column:
+    records, payload = F.col("records"), F.col("payload")
+    if not bare_objects:
+        return records
+    return F.coalesce(records, F.when(variants.is_object(payload), F.array(payload)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crossfoot.functions import envelopes, variants
 from crossfoot.operators import responses
 from crossfoot.operators.ordering import top_per_group
-from crossfoot.sources.replies import BUSY
+from crossfoot.sources.replies import BUSY, CANCELLED
 
 CALL_SCHEMA = (
     "response_id bigint, request_id bigint, account_id bigint, feed string, arguments string, "
@@ -46,7 +46,7 @@ class FetchPolicy:
     """
 
     attempts: int = 3
-    retryable: Sequence[str] = (*LOST_IN_TRANSPORT, BUSY)
+    retryable: Sequence[str] = (*LOST_IN_TRANSPORT, CANCELLED, BUSY)
     retry_wait_seconds: float = 0.5
     deadline_ms: int | None = 300_000
     feed_deadlines_ms: Mapping[str, int | None] = field(default_factory=dict)
@@ -108,10 +108,11 @@ def audit(pages: DataFrame) -> DataFrame:
     """Per request: how far paging got, its ``stop_reason``, and whether the pull is ``complete``.
 
     A request is incomplete if it failed, ran out of time, hit its page cap, got a page without a
-    record array or ended short of its declared total.
+    record array or with a record too large to read, or ended short of its declared total.
     """
     taken = F.col("reached") & F.col("accepted")
     cut_off = F.col("stop_reason").isin(*UNDELIVERED, "page_cap")
+    unread = F.isnull("record_count") | (F.col("unreadable") > 0)
     all_there = F.zeroifnull("declared_total") <= F.col("records")
     return (
         pages.groupBy("request_id")
@@ -123,7 +124,7 @@ def audit(pages: DataFrame) -> DataFrame:
             F.max_by("declared_total", F.when(taken, F.col("page_no"))).alias("declared_total"),
             F.max("elapsed_ms").alias("elapsed_ms"),
             F.min("stop_reason").alias("stop_reason"),
-            (F.count_if(taken & F.isnull("record_count")) == 0).alias("complete"),
+            (F.count_if(taken & unread) == 0).alias("complete"),
         )
         .withColumn("complete", F.col("complete") & ~cut_off & all_there)
     )
@@ -142,11 +143,10 @@ def without_bodies(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
     counted = F.col("record_count")
     if policy.counted_field:
         having_field = F.filter(
-            variants.elements(F.col("records")),
-            lambda record: variants.text_field(record, policy.counted_field) != "",
+            "records", lambda record: variants.text_field(record, policy.counted_field) != ""
         )
         counted = F.array_size(having_field)
-    wide = ("arguments", "body", "records", "records_path")
+    wide = ("arguments", "body", "records", "records_path", "record_texts")
     return opened.withColumn("counted", counted).drop(*wide)
 
 
@@ -154,13 +154,14 @@ def usable_attempts(calls: DataFrame, policy: FetchPolicy) -> DataFrame:
     """The calls that paging can get to: no copies, and no attempts beyond those allowed."""
     ids = calls.select("request_id", "page_no", "response_id").distinct()
     first = top_per_group(ids, ["request_id", "page_no"], ["response_id"], policy.attempts)
-    return responses.distinct_responses(calls).join(first, "response_id", "left_semi")
+    return calls.dropDuplicates(["response_id"]).join(first, "response_id", "left_semi")
 
 
 def _page_outcomes(opened: DataFrame, policy: FetchPolicy) -> DataFrame:
     """Per page: the calls and time used up to its first final answer, and what that answer held."""
     page = ["request_id", "page_no"]
     answer = ["response_id", "feed", "page_size", "max_pages", "record_count", "declared_total"]
+    answer.append("unreadable")
     attempts = without_bodies(opened, policy).select(
         *page,
         *answer,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crossfoot.frames import union_all
 from crossfoot.operators import responses
-from crossfoot.storage import read_table, write_table
+from crossfoot.storage import materialize, read_table, write_table
 from crossfoot.streaming.live_tables import start
 
 _ORIGIN = ("response_id", "request_id", "feed")
@@ -26,19 +26,17 @@ def ingest_responses(calls: DataFrame, folder: str, every: str | None = None) ->
     both tables, so a batch that is replayed after a crash replaces itself.
     """
     needed = calls.select(*_ORIGIN, "transport_error", "structured_body", "text_body")
-    opened = responses.open_envelopes(responses.decode(responses.distinct_responses(needed)))
-    reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
-    checked = opened.select(*_ORIGIN, reason.alias("reason"), "body", "records", "records_path")
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def store(new: DataFrame, batch_id: int) -> None:
+        batch = _checked(materialize(new)).persist()
         try:
             write_table(_records(batch), f"{folder}/records/batch={batch_id}")
             write_table(_receipts(batch), f"{folder}/responses/batch={batch_id}", ["status"])
         finally:
             batch.unpersist()
 
-    return start(checked.writeStream.foreachBatch(store), folder, "ingest", every)
+    writer = responses.distinct_responses(needed).writeStream.foreachBatch(store)
+    return start(writer, folder, "ingest", every)
 
 
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +54,13 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _checked(calls: DataFrame) -> DataFrame:
+    opened = responses.open_envelopes(responses.decode(calls))
+    reason = F.coalesce("transport_error", F.when(F.isnull("records"), "no_record_array"))
+    contents = ("body", "records", "records_path", "record_texts")
+    return opened.select(*_ORIGIN, reason.alias("reason"), *contents)
+
+
 def _records(checked: DataFrame) -> DataFrame:
     records = responses.json_records(checked.where(F.isnull("reason")), _ORIGIN)
     return records.select(*_ORIGIN, "record_no", "record")

@@ -56,7 +56,7 @@ def test_only_wholly_valid_json_is_a_payload(decoded):
     assert by_id(described, "origin", "payload_type", "entry_count") == list(bodies.values())
 
 
-def test_json_beyond_the_parsers_limits_is_still_read_or_else_reported(spark, small_tables):
+def test_json_beyond_the_parsers_limits_is_still_read(spark, small_tables):
     def deep(levels, key="n"):
         return '{"data":' * levels + f'[{{"{key}":7}}]' + "}" * levels
 
@@ -70,11 +70,11 @@ def test_json_beyond_the_parsers_limits_is_still_read_or_else_reported(spark, sm
     assert by_id(opened, "origin", "status", "record_count") == [
         ("json_text", "ok", 2),
         ("json_text", "ok", 1),
-        ("json_text", "permanent", None),
+        ("json_text", "ok", 1),
         ("plain_text", "ok", None),
     ]
     sizes = by_id(responses.json_records(opened, ["response_id"]), "record_no", "length(record)")
-    assert sizes == [(0, len(long) + 17), (1, 1), (0, 60_006)]
+    assert sizes == [(0, len(json.dumps(bodies[0]["data"][0]))), (1, 1), (0, 60_006), (0, 7)]
 
 
 def test_a_feed_with_too_many_paths_can_be_read_by_field(spark, data_dir):

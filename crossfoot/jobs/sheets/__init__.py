@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from crossfoot.analysis import preflight
 from crossfoot.frames import union_all
 from crossfoot.jobs import marketplace as market
+from crossfoot.jobs.drafts import counterpart_sides, ready_for_trial
 from crossfoot.jobs.teams import MISSPELLINGS, WAREHOUSE_PREFIX, sheets_of, tracker_slots
 from crossfoot.operators import catalogs, run_logs, trackers
 from crossfoot.operators.joins import lookup
 from crossfoot.plans import publishing
 from crossfoot.plans.pulls import land_records, unpack_json
+from crossfoot.plans.trials import run_trials
 from crossfoot.sources.tables import ParquetTables, Tables
 from crossfoot.storage import materialize, output_folder, save_table, stage
 
@@ -85,9 +87,17 @@ def catalog_to_cases(
 def case_preflight(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every drafted case's fields against the feeds and tables, and tell which are ready."""
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, output_dir, "preflight")
-    needed = preflight.needed_fields(_store_drafts(tables, f"{folder}/drafted_cases"))
-    found = preflight.findings(needed, stage(_profiles(tables, needed, folder)))
-    return save_table(found, f"{folder}/findings")
+    return _store_findings(tables, _store_drafts(tables, f"{folder}/drafted_cases"), folder)
+
+
+def catalog_trial_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Try out every drafted case that is ready, so that its team sees results before enabling it."""
+    tables, folder = ParquetTables(spark, data_dir), output_folder(spark, output_dir, "trial_run")
+    definitions = _store_drafts(tables, f"{folder}/drafted_cases")
+    drafts = materialize(ready_for_trial(definitions, _store_findings(tables, definitions, folder)))
+    return run_trials(drafts, counterpart_sides(drafts, tables, folder), folder)
 
 
 def run_log_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -122,6 +132,12 @@ def _store_drafts(tables: Tables, folder: str) -> DataFrame:
     return save_table(drafts, folder)
 
 
+def _store_findings(tables: Tables, definitions: DataFrame, folder: str) -> DataFrame:
+    needed = preflight.needed_fields(definitions)
+    found = preflight.findings(needed, stage(_profiles(tables, needed, folder)))
+    return save_table(found, f"{folder}/findings")
+
+
 def _profiles(tables: Tables, needed: DataFrame, folder: str) -> DataFrame:
     """The profile of every feed and warehouse table, each read once for all cases."""
     ads = tables["api_ad_rows"]

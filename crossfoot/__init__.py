@@ -3,11 +3,18 @@
 from crossfoot.operators.compare import Comparison, MissingColumnsError, reconcile
 from crossfoot.operators.summaries import case_summary, metric_summary
 from crossfoot.plans.cases import Case, CaseContext, CleanerRegistry, run_case
-from crossfoot.plans.live import Api, LiveCase, run_live_case
+from crossfoot.plans.live import Api, LiveCase, run_live_case, run_live_cases
 from crossfoot.plans.periods import Period, UncoveredPeriodError
 from crossfoot.plans.suite import run_suite
 from crossfoot.session import build_session
-from crossfoot.sources.tables import CatalogTables, JdbcSplit, JdbcTables, ParquetTables
+from crossfoot.sources.sessions import PageCall, Reply
+from crossfoot.sources.tables import (
+    CatalogTables,
+    JdbcCatalog,
+    JdbcSplit,
+    JdbcTables,
+    ParquetTables,
+)
 
 __all__ = [
     "Api",
@@ -16,12 +23,15 @@ __all__ = [
     "CatalogTables",
     "CleanerRegistry",
     "Comparison",
+    "JdbcCatalog",
     "JdbcSplit",
     "JdbcTables",
     "LiveCase",
     "MissingColumnsError",
+    "PageCall",
     "ParquetTables",
     "Period",
+    "Reply",
     "UncoveredPeriodError",
     "build_session",
     "case_summary",
@@ -29,5 +39,6 @@ __all__ = [
     "reconcile",
     "run_case",
     "run_live_case",
+    "run_live_cases",
     "run_suite",
 ]

@@ -4,8 +4,6 @@ last_answers AS (
     WHERE feed = 'shop_list'
     QUALIFY response_id = max(response_id) OVER (PARTITION BY account_id)
 ),
-{{answered_shops}}
-SELECT coalesce(sid, profile_id) AS shop_key, account_id, sid, profile_id, shop_name, country
-FROM shops
-WHERE shop_key IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY shop_key ORDER BY account_id, position) = 1
+{{answered_shops}},
+{{owned_answers}}
+SELECT shop_key, account_id, sid, profile_id, shop_name, country FROM owned

@@ -8,6 +8,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crossfoot.frames import quoted
+
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_SPLIT_OPTIONS = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+
 
 class Tables(Protocol):
     """Gives a table by its name."""
@@ -81,3 +86,40 @@ class JdbcTables:
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**self.reader_options(name)).load()
+
+
+@dataclass(frozen=True)
+class JdbcCatalog(JdbcTables):
+    """``JdbcTables`` that also leave sums and counts to the database.
+
+    Only Spark's JDBC catalog pushes an aggregation down. Each split then returns its own sums, which
+    Spark adds up. ``catalog`` is the name under which the database is registered in the session, and
+    ``namespace`` the schema that holds the tables.
+    """
+
+    namespace: str = "mart"
+    catalog: str = "warehouse"
+
+    def settings(self) -> dict[str, str]:
+        """The session settings that register the database."""
+        options = {
+            "fetchsize": "10000",
+            "pushDownPredicate": "true",
+            "pushDownAggregate": "true",
+            **self.options,
+            "url": self.url,
+        }
+        prefix = f"spark.sql.catalog.{self.catalog}"
+        return {prefix: _JDBC_CATALOG} | {f"{prefix}.{key}": options[key] for key in options}
+
+    def scan_options(self, name: str) -> dict[str, str]:
+        """The options of one table's reads, on top of those of the catalog."""
+        options = self.reader_options(name)
+        return {key: options[key] for key in _SPLIT_OPTIONS}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        options = self.scan_options(name)
+        for setting, value in self.settings().items():
+            self.spark.conf.set(setting, value)
+        table = ".".join(map(quoted, (self.catalog, self.namespace, name)))
+        return self.spark.read.options(**options).table(table)

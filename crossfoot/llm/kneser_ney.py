@@ -1,16 +1,15 @@
-"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as a table.
+"""An interpolated modified Kneser-Ney language model (Chen and Goodman, 1998) as sharded counts.
 
-With ``p(w | h) = share(hw) + backoff(h) * p(w | h')``, the logarithm of a text's probability is a
-plain sum of one *weight* for every n-gram in it that the model has, and a constant per token. An
-n-gram's weight is what it adds over backing off, plus the logarithm of its own backoff as a
-context. Scoring is therefore one join of each document's n-gram counts with the model.
+The model is the count of every n-gram of the top order, sharded by pivot (see ``ngrams``), and the
+few facts that span shards (see ``count_shards``). The lower orders follow from those inside a shard
+and are never stored. Scoring is one join: each document's n-gram counts go to the same shards.
 """
 
 from __future__ import annotations
 
-import math
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,47 +21,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.frames import union_all
-from crossfoot.llm import parcels
-from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, run_bounds
+from crossfoot.llm import count_shards, ngrams, parcels
+from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, offsets, run_bounds
+from crossfoot.llm.count_shards import BIGRAM, CONTEXT, FIGURES, FREQUENT, TALLY, UNIGRAM, Smoothing
 from crossfoot.llm.expressions import utf8
-from crossfoot.llm.ngrams import (
-    BEGIN,
-    BLOCK_BYTES,
-    EMPTY_GRAM,
-    UNKNOWN,
-    frequency_floor,
-    gram_key,
-    gram_keys,
-    mask_repeats,
-    preceding,
-    tokenize,
-)
+from crossfoot.llm.ngrams import Lexicon
 from crossfoot.llm.parcels import Post
-from crossfoot.llm.scratch import Stored, store
+from crossfoot.llm.scratch import Stored, share, store
 from crossfoot.operators.joins import lookup
 
-# At most this many n-grams, seen at least HEAD_COUNT times, are broadcast; the others are sharded.
+# At most this many words have a small id, and this many n-grams are scored without the join.
+COMMON_WORDS = 500_000
 HEAD_GRAMS = 500_000
-HEAD_COUNT = 8
-SHARD_GRAMS = 2_000_000
-# An order with more n-grams than this is joined in waves, to have less of its shuffles on disk.
-WAVE_GRAMS = 4_000_000
-TRAINING_WAVES = 3
+# A shard expects the counts of at most this many tokens, and so does a cell.
+SHARD_GRAMS = 500_000
+BLOCK_BYTES = 2 << 20
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-# Weights are whole millionths, so that sums do not depend on their order.
-_UNITS = 1_000_000
-_MODEL, _COUNTS, _SUMS = range(3)
+_FACTS, _MODEL, _COUNTS, _SUMS = range(4)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model: its frequent n-grams in ``head``, and all others in ``tail``."""
+    """A trained model. ``shards`` has its parcels, and ``head`` the scores of frequent n-grams."""
 
     order: int
-    head: Broadcast
-    tail: Stored
-    per_token: float
+    post: Post
+    shards: DataFrame
+    lexicon: Broadcast
+    smoothing: Broadcast
+    head: Broadcast | None = None
 
     def log_perplexity(self, documents: DataFrame, waves: int = 1) -> DataFrame:
         """Per ``doc_id``: ``n_words`` and ``log_perplexity``, over its words and its end.
@@ -71,80 +59,65 @@ class LanguageModel:
         The others meet the model in its shards. With several ``waves`` the documents take turns, so
         that only that part of the shuffle is on disk at a time.
 
-        A word that repeats the two before it counts as unknown, or a frequent word said over and
-        over would seem likely. Rows that share an id are scored together, and those without one are
-        left out.
+        Rows that share an id are scored together, and those without one are left out.
         """
         texts = documents.select(F.col("doc_id").cast("long"), utf8("text")).dropna()
-        post = Post.sized(texts.sparkSession, self.tail.rows, SHARD_GRAMS)
-        weights = store(map_batches(self.tail.frame, _deal_model, parcels.SCHEMA, post=post))
+        known = {name: getattr(self, name) for name in ("order", "post", "lexicon", "head")}
         scored = []
         for wave in range(waves):
-            counts = map_batches(
-                texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave),
-                _deal_counts,
-                parcels.SCHEMA,
-                order=self.order,
-                head=self.head,
-                post=post,
-            )
-            met = post.deliver(counts.unionByName(weights.frame))
-            sums = post.deliver(map_batches(met, _join_shards, parcels.SCHEMA, post=post))
-            scored.append(store(map_batches(sums, _add_up, "doc_id long, score long, tokens long")))
-        weights.discard()
+            own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            scored.append(store(self.joined(map_batches(own, _deal_counts, parcels.SCHEMA, **known))))
         return union_all(wave.frame for wave in scored).select(
-            "doc_id",
+            F.col("owner").alias("doc_id"),
             (F.col("tokens") - 1).alias("n_words"),
-            (-self.per_token - F.col("score") / _UNITS / F.col("tokens")).alias("log_perplexity"),
+            (-F.col("score") / count_shards.UNITS / F.col("tokens")).alias("log_perplexity"),
         )
 
+    def joined(self, counts: DataFrame) -> DataFrame:
+        """Join parcels of n-gram counts with the shards: each ``owner``'s ``score`` and ``tokens``."""
+        met = self.post.deliver(counts.unionByName(self.shards))
+        known = {name: getattr(self, name) for name in ("order", "post", "smoothing")}
+        sums = self.post.deliver(map_batches(met, _join_shards, parcels.SCHEMA, **known))
+        return map_batches(sums, _add_up, "owner long, score long, tokens long")
 
-def train_model(documents: DataFrame, order: int = 3, min_count: int = 1) -> LanguageModel:
-    """Estimate a model from every n-gram of all the documents' ``text``.
 
-    The vocabulary is all their words, and one more for any word that they do not have. Nothing is
-    pruned unless ``min_count`` is raised: n-grams seen fewer times take part in all statistics, and
-    then leave their share to the backoff. A null text is empty.
+def train_model(documents: DataFrame, order: int = 3) -> LanguageModel:
+    """Estimate a model from every n-gram of all the documents' ``text``. Nothing is pruned.
+
+    The vocabulary is all their words, and one more for any word that they do not have. A null text
+    is empty.
     """
-    if order < 1:
-        raise ValueError("order must be at least 1")
-    tables = _adjusted_counts(documents.select(utf8("text")), order)
-    uniform = 1 / (max(tables[0].rows, 1) + 1)
-
-    contexts: list[Stored] = []
-    levels: list[list[Stored]] = []
-    for counts in tables:
-        grams = _discounted(counts, len(levels) + 1, min_count)
-        contexts.append(store(_contexts(grams)))
-        lower = union_all(part.frame for part in levels[-1]) if levels else None
-        waves, parts = TRAINING_WAVES if counts.rows > WAVE_GRAMS else 1, []
-        for wave in range(waves):
-            turn = F.pmod("context", F.lit(waves)) == wave
-            part = _interpolate(grams.where(turn), contexts[-1].side.where(turn), lower, uniform)
-            parts.append(store(part.drop("probability") if counts is tables[-1] else part))
-        levels.append(parts)
-        counts.discard()
-    # An n-gram of the top order is no context, so its weight is complete already.
-    *below, top = levels
-    summands = [*contexts, *(part for level in below for part in level)]
-    keyed = (table.frame.withColumnRenamed("context", "gram") for table in summands)
-    summed = store(
-        union_all(frame.select("gram", "raw", "weight") for frame in keyed)
-        .groupBy("gram")
-        .agg(F.max("raw").alias("raw"), F.sum("weight").alias("weight"))
+    if order < 3:
+        raise ValueError("order must be at least 3")
+    spark, texts = documents.sparkSession, documents.select(utf8("text"))
+    tokens = [*(f"token_{place}" for place in range(order - 2)), "pivot", "word"]
+    lexicon, size = _lexicon(texts)
+    post = Post.sized(spark, size, SHARD_GRAMS)
+    known = {"post": post, "lexicon": share(spark, lexicon)}
+    counts = store(map_batches(texts, _deal_model, parcels.SCHEMA, order=order, **known)).frame
+
+    names = ["role", *tokens, *FIGURES]
+    schema = ", ".join(f"{name} long" for name in names)
+    partial = map_batches(post.deliver(counts), _survey, schema, names=names, lexicon=known["lexicon"])
+    facts = store(partial.groupBy("role", *tokens).agg(*(F.sum(n).alias(n) for n in FIGURES)))
+    unigrams = store(
+        _in_role(facts, UNIGRAM, BIGRAM)
+        .groupBy("word")
+        .agg(F.sum(F.when(F.col("role") == BIGRAM, 1).otherwise(F.col("first"))).alias("count"))
     )
-    for table in summands:
-        table.discard()
-    weights = union_all(table.frame for table in (summed, *top))
-    floor = frequency_floor(weights, HEAD_GRAMS, HEAD_COUNT)
-    in_head = (F.col("raw") >= floor) | (F.col("gram") == EMPTY_GRAM)
-    frequent = weights.where(in_head).select("gram", "weight").toArrow()
-    head = pd.Series(frequent["weight"].to_numpy(), frequent["gram"].to_numpy())
-    tail = store(weights.where(~in_head).select("gram", "weight"))
-    for table in (summed, *top):
+    needed = _needed_in_shards(facts, unigrams).select(*tokens, *FIGURES)
+    told = store(map_batches(needed, _deal_facts, parcels.SCHEMA, **known)).frame
+    smoothing = share(spark, _smoothing(facts, unigrams.frame, lexicon, order))
+    model = LanguageModel(order, shards=counts.unionByName(told), smoothing=smoothing, **known)
+
+    frequent = _in_role(facts, FREQUENT).withColumnRenamed("first", "raw")
+    frequent = frequent.where(F.col("raw") >= ngrams.frequency_floor(frequent, HEAD_GRAMS, 1))
+    asked = map_batches(frequent.select(*tokens), _deal_frequent, parcels.SCHEMA, **known)
+    head = store(model.joined(asked))
+    keys, scores = arrays(head.frame.toArrow(), "owner", "score")
+    for table in (facts, unigrams, head):
         table.discard()
-    per_token = math.log(uniform) + float(head.get(EMPTY_GRAM, 0)) / _UNITS
-    return LanguageModel(order, weights.sparkSession.sparkContext.broadcast(head), tail, per_token)
+    return replace(model, head=share(spark, pd.Series(scores, keys)))
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -157,151 +130,133 @@ def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
     return tuple(found.values()) if min(found.values()) > 0 else FALLBACK_DISCOUNTS
 
 
-def _token_columns(size: int) -> list[str]:
-    """The columns of an n-gram's tokens, numbered from its end so that a suffix keeps its own."""
-    return [f"token_{back}" for back in reversed(range(size))]
-
-
-def _adjusted_counts(texts: DataFrame, order: int) -> list[Stored]:
-    """For n from 1 up: each n-gram's tokens with its ``raw`` and its ``adjusted`` count.
-
-    Below the top order, the adjusted count is the number of different tokens seen before it. Only
-    an n-gram at the beginning, which nothing precedes, keeps its raw count.
-    """
-    figures = {f"seen_{count}": F.count_if(F.col("adjusted") == count) for count in range(1, 5)}
-    tokens = _token_columns(order)
-    schema = ", ".join(f"{name} long" for name in (*tokens, "raw"))
-    counted = map_batches(texts, _count_grams, schema, order=order)
-    top = counted.repartition(*tokens).groupBy(*tokens).agg(F.sum("raw").alias("raw"))
-    tables = [store(top.withColumn("adjusted", F.col("raw")), **figures)]
-    while tokens := tokens[1:]:
-        suffixes = tables[0].frame.groupBy(*tokens)
-        continued = suffixes.agg(F.sum("raw").alias("raw"), F.count("*").alias("adjusted"))
-        adjusted = F.expr(f"if({tokens[0]} = {BEGIN}, raw, adjusted)")
-        tables.insert(0, store(continued.withColumn("adjusted", adjusted), **figures))
-    return tables
-
-
-def _discounted(counts: Stored, size: int, min_count: int) -> DataFrame:
-    """One order's keys and counts. ``held`` is what the discount leaves of a kept n-gram."""
-    amounts = discounts({count: counts.figures[f"seen_{count}"] for count in range(1, 5)})
-    adjusted, tokens = F.col("adjusted"), _token_columns(size)
-    discount = F.element_at(F.lit(list(amounts)), F.least(adjusted, F.lit(3)).cast("int"))
-    return counts.frame.select(
-        gram_key(tokens).alias("gram"),
-        gram_key(tokens[:-1]).alias("context"),
-        gram_key(tokens[1:]).alias("suffix"),
-        "raw",
-        "adjusted",
-        F.when(F.col("raw") >= min_count, adjusted - discount).alias("held"),
-    )
-
-
-def _contexts(grams: DataFrame) -> DataFrame:
-    """Each ``context`` of a kept n-gram, with its ``total``, ``backoff`` and that as a weight."""
-    return (
-        grams.groupBy("context")
-        .agg(
-            F.sum("raw").alias("raw"),
-            F.sum("adjusted").alias("total"),
-            (1 - F.sum("held") / F.sum("adjusted")).alias("backoff"),
-        )
-        .where("backoff IS NOT NULL")
-        .withColumn("weight", _in_units(F.log("backoff")))
-    )
+def _lexicon(texts: DataFrame) -> tuple[Lexicon, int]:
+    """The lexicon of some texts, and their number of tokens."""
+    partial = map_batches(texts, _count_words, "word long, raw long")
+    counted = store(partial.groupBy("word").agg(F.sum("raw").alias("raw")))
+    words, of_texts = counted.frame.where("word < 0"), F.when(F.col("word") > 0, F.col("raw"))
+    size, begins = counted.frame.agg(*(F.zeroifnull(F.sum(n)) for n in ("raw", of_texts))).first()
+    common = words.where(F.col("raw") >= ngrams.frequency_floor(words, COMMON_WORDS, 1)).toArrow()
+    counted.discard()
+    hashes, raw = arrays(common.sort_by([("raw", "descending"), ("word", "ascending")]), "word", "raw")
+    as_pivot = np.concatenate([[0, begins, 0], raw])
+    lanes = np.sqrt(as_pivot / SHARD_GRAMS).astype(np.int64) + 1
+    return Lexicon(pd.Index(hashes), lanes), size
+
+
+def _in_role(facts: Stored, *roles: int) -> DataFrame:
+    return facts.frame.where(F.col("role").isin(*roles))
+
+
+def _tally(count: str) -> list[Column]:
+    return [F.count_if(F.col(count) == seen) for seen in range(1, 5)]
+
+
+def _needed_in_shards(facts: Stored, unigrams: Stored) -> DataFrame:
+    """The contexts and bigrams of the grids, and the bigrams that end in a rare word."""
+    bigrams, count = _in_role(facts, BIGRAM), F.col("first")
+    types = (F.sum(count), *_tally("first")[:2], F.count_if(count > 2))
+    # A pivot with a grid is known by its contexts, and all its bigrams are among the facts.
+    in_grid = _in_role(facts, CONTEXT).select("pivot").distinct()
+    pivots = bigrams.groupBy("pivot").agg(*(own.alias(n) for own, n in zip(types, FIGURES)))
+    of_words = unigrams.side.where("word < 0").withColumnRenamed("count", "second")
+    return union_all(
+        [
+            _in_role(facts, CONTEXT, BIGRAM).where("word >= 0"),
+            lookup(bigrams.where("word < 0").drop("second"), of_words, ["word"]),
+            lookup(pivots, in_grid, ["pivot"], "left_semi"),
+        ]
+    ).fillna(ngrams.ANY)
+
+
+def _smoothing(facts: Stored, unigrams: DataFrame, lexicon: Lexicon, order: int) -> Smoothing:
+    tallies = defaultdict(lambda: np.zeros(4, np.int64))
+    of_bigrams = _in_role(facts, BIGRAM).agg(F.lit(2), *_tally("first"))
+    for size, *tally in _in_role(facts, TALLY).select("word", *FIGURES).union(of_bigrams).collect():
+        tallies[size] += tally
+    figures = (F.count("*"), F.zeroifnull(F.sum("count")), *_tally("count"))
+    words, total, *tallies[1] = unigrams.agg(*figures).first()
+    amounts = {size: discounts(dict(enumerate(tallies[size], 1))) for size in range(1, order + 1)}
+    once, twice = tallies[1][:2]
+    backoff = np.dot(amounts[1], [once, twice, words - once - twice]) / total if total else 1
+
+    tokens, counts = arrays(unigrams.where("word > 0").toArrow(), "word", "count")
+    common_counts = np.zeros_like(lexicon.lanes)
+    common_counts[tokens] = counts
+    return Smoothing(amounts, common_counts, total, backoff / (max(words, 1) + 1))
+
+
+def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, 2 * BLOCK_BYTES):
+        hashes, _ = ngrams.hashed_words(block["text"])
+        pivots = np.append(hashes, np.full(len(block), ngrams.BEGIN))
+        yield pa.record_batch(list(np.unique(pivots, return_counts=True)), ["word", "raw"])
 
 
-def _interpolate(
-    grams: DataFrame, contexts: DataFrame, lower: DataFrame | None, uniform: float
-) -> DataFrame:
-    """The kept n-grams, with their ``probability`` and the ``weight`` they add over backing off."""
-    totals = contexts.select("context", "total", "backoff")
-    shares = lookup(grams.where("held IS NOT NULL"), totals, ["context"], "inner")
-    if lower is None:
-        shares = shares.withColumn("below", F.lit(uniform))
-    else:
-        below = lower.selectExpr("gram AS suffix", "probability AS below")
-        shares = lookup(shares, below, ["suffix"], "inner")
-    share, backed_off = F.col("held") / F.col("total"), F.col("backoff") * F.col("below")
-    return shares.select(
-        "gram",
-        "raw",
-        (share + backed_off).alias("probability"),
-        _in_units(F.log1p(share / backed_off)).alias("weight"),
-    )
+def _deal_model(batches: Batches, order: int, post: Post, lexicon: Broadcast) -> Batches:
+    for block in blocks(batches, BLOCK_BYTES):
+        grams, _ = lexicon.value.grams(block["text"], order)
+        yield post.wrap(_MODEL, *lexicon.value.addressed(*ngrams.merged(grams, None)))
 
 
-def _in_units(logarithm: Column) -> Column:
-    return F.rint(logarithm * _UNITS).cast("long")
+def _survey(batches: Batches, names: list[str], lexicon: Broadcast) -> Batches:
+    for shard in parcels.by_shard(batches):
+        records = np.hstack([table for _, table in shard])
+        grams, (raw,) = ngrams.unaddressed(records, len(records) - 1)
+        for facts in count_shards.partial_facts(grams, raw, lexicon.value):
+            yield pa.record_batch(list(facts), names)
 
 
-def _count_grams(batches: Batches, order: int) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, 2 * BLOCK_BYTES):
-        tokens, bounds = tokenize(block["text"])
-        *_, grams = gram_keys(tokens, bounds, order)
-        places = np.flatnonzero(tokens != BEGIN)
-        places = places[np.argsort(grams[places])]
-        runs = run_bounds(grams[places])
-        firsts, columns = places[runs[:-1]], [np.diff(runs)]
-        for _ in range(order):
-            columns.insert(0, tokens[firsts])
-            tokens = preceding(tokens, bounds)
-        yield pa.record_batch(columns, [*_token_columns(order), "raw"])
+def _deal_facts(batches: Batches, post: Post, lexicon: Broadcast) -> Batches:
+    dealt = (count_shards.dealt_facts(_matrix(batch), lexicon.value) for batch in batches)
+    return (post.wrap(_FACTS, *records) for records in parcels.gathered(dealt))
 
 
-def _deal_model(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
-    tables = (np.array(arrays(batch, "gram", "weight")) for batch in batches)
-    return (post.wrap(_MODEL, *records) for records in parcels.gathered(tables))
+def _deal_frequent(batches: Batches, post: Post, lexicon: Broadcast) -> Batches:
+    """Send each n-gram as if it were a document, with its key as the id."""
+    for grams in parcels.gathered(map(_matrix, batches)):
+        keys = ngrams.keys_of(grams)
+        yield post.wrap(_COUNTS, *lexicon.value.addressed(grams, keys, np.ones_like(keys)))
 
 
 def _deal_counts(
-    batches: Batches, order: int, head: Broadcast, post: Post
-) -> Iterator[pa.RecordBatch]:
-    """Sum the weights of each document's frequent n-grams, and send counts of its others."""
-    known, weights = head.value.index, np.append(head.value.to_numpy(), 0)
+    batches: Batches, order: int, post: Post, lexicon: Broadcast, head: Broadcast
+) -> Batches:
+    """Sum the scores of each document's frequent n-grams, and send the counts of its others."""
+    frequent, scores = head.value.index, np.append(head.value.to_numpy(), 0)
     for block in blocks(batches, BLOCK_BYTES):
         ids = block["doc_id"].to_numpy()
-        tokens, bounds = tokenize(block["text"])
-        mask_repeats(tokens)
-        owners, scores = np.repeat(ids, np.diff(bounds)), np.zeros_like(tokens)
-        for grams in gram_keys(tokens, bounds, order):
-            places = known.get_indexer(grams)
-            scores += weights[places]
-            rest = np.flatnonzero((places < 0) & (tokens != UNKNOWN))
-            yield post.wrap(_COUNTS, *_count_pairs(grams[rest], owners[rest]))
-        sums = np.add.reduceat(scores, bounds[:-1])
-        yield post.wrap(_SUMS, ids, sums, np.diff(bounds) - 1)
-
-
-def _count_pairs(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
-    """N-gram, document and count, sorted by n-gram. A document's n-grams come together."""
-    distinct, codes = np.unique(grams, return_inverse=True)
-    documents = run_bounds(owners)
-    numbers = np.repeat(np.arange(len(documents) - 1), np.diff(documents))
-    pairs, counts = np.unique((codes << 32) | numbers, return_counts=True)
-    return distinct[pairs >> 32], owners[documents[:-1]][pairs & 0xFFFFFFFF], counts
-
-
-def _join_shards(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
+        grams, lengths = lexicon.value.grams(block["text"], order)
+        places = frequent.get_indexer(ngrams.keys_of(grams))
+        yield post.wrap(_SUMS, ids, np.add.reduceat(scores[places], offsets(lengths)[:-1]), lengths)
+        owned = np.vstack([grams, np.repeat(ids, lengths)]).compress(places < 0, axis=1)
+        owned, counts = ngrams.merged(owned, None)
+        yield post.wrap(_COUNTS, *lexicon.value.addressed(owned[:-1], owned[-1], counts))
+
+
+def _join_shards(batches: Batches, order: int, post: Post, smoothing: Broadcast) -> Batches:
     """Load each shard of the model, stream the counts past it and send sums per document."""
-    for shard in parcels.by_shard(batches):
-        for records in parcels.gathered(_scores(shard)):
-            yield post.wrap(_SUMS, *_sum_by_first(records))
+    scored = (_scores(shard, order, smoothing.value) for shard in parcels.by_shard(batches))
+    for records in parcels.gathered(table for tables in scored for table in tables):
+        yield post.wrap(_SUMS, *_sum_by_first(records))
 
 
-def _scores(shard: Iterator[tuple[int, np.ndarray]]) -> Iterator[np.ndarray]:
+def _scores(
+    shard: Iterator[tuple[int, np.ndarray]], order: int, smoothing: Smoothing
+) -> Iterator[np.ndarray]:
     """Tables of document, score and tokens."""
-    grams, weights = pd.Index([], np.int64), np.zeros(0, np.int64)
+    widths = {_FACTS: 1 + order + len(FIGURES), _MODEL: order + 1}
+    held = {kind: np.zeros((width, 0), np.int64) for kind, width in widths.items()}
     for kind, group in groupby(shard, itemgetter(0)):
         tables = (table for _, table in group)
-        if kind == _MODEL:
-            model = np.concatenate(list(tables), axis=1)
-            grams, weights = pd.Index(model[0]), model[1]
+        if kind in held:
+            held[kind] = np.hstack(list(tables))
         elif kind == _COUNTS:
-            for asked, owners, counts in tables:
-                places = grams.get_indexer(asked)
-                hits = np.flatnonzero(places >= 0)
-                yield np.array([owners[hits], counts[hits] * weights[places[hits]], 0 * hits])
+            grams, (raw,) = ngrams.unaddressed(held.pop(_MODEL), order)
+            model = count_shards.Shard(grams, raw, held.pop(_FACTS)[1:], smoothing)
+            for records in parcels.gathered(tables):
+                grams, (owners, counts) = ngrams.unaddressed(records, order)
+                yield np.array([owners, counts * model.scores(grams), 0 * owners])
         else:
             yield from tables
 
@@ -312,10 +267,14 @@ def _add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         for records in parcels.gathered(table for _, table in shard):
             both = np.hstack([sums, _sum_by_first(records)])
             sums = _sum_by_first(both.take(np.argsort(both[0]), axis=1))
-        yield pa.record_batch(list(sums), ["doc_id", "score", "tokens"])
+        yield pa.record_batch(list(sums), ["owner", "score", "tokens"])
 
 
 def _sum_by_first(records: np.ndarray) -> np.ndarray:
     """Add up the records that agree in the first column, by which they are sorted."""
     firsts = run_bounds(records[0])[:-1]
     return np.vstack([records[0, firsts], np.add.reduceat(records[1:], firsts, axis=1)])
+
+
+def _matrix(batch: pa.RecordBatch) -> np.ndarray:
+    return np.array(arrays(batch, *batch.schema.names))

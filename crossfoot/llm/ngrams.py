@@ -1,74 +1,105 @@
-"""Texts as n-grams over an open vocabulary.
+"""Texts as n-grams over an open vocabulary, and the cell in which each n-gram is counted.
 
-A token is the 64-bit hash of a word, so no table of words is needed. An n-gram's key is Spark's
-``xxhash64`` of its tokens, which ``gram_key`` gives for columns and ``gram_keys`` for arrays.
+N-grams are matrices with a row per token and a column per n-gram. The last token is the *word*, and
+the one before it the *pivot*. An n-gram shares its pivot with all its suffixes and with everything
+that follows its contexts, so a cell that holds a pivot's counts can give its probabilities.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crossfoot.llm.batches import WHITE_SPACE, Words, offsets, ranges, word_table
+from crossfoot.llm.batches import WHITE_SPACE, Words, mix, offsets, ranges, word_table
 
-BLOCK_BYTES = 4 << 20
-BEGIN, END, UNKNOWN = 1, 2, 3
-# The key of no tokens is the seed of ``xxhash64``.
-EMPTY_GRAM = 42
+# ``ANY`` fills the places that a shorter n-gram or a context does not have.
+ANY, BEGIN, END, FIRST_WORD = range(4)
 _WORDS = word_table(WHITE_SPACE, lower=False)
-_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
-_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_PRIME_3 = np.uint64(0x165667B19E3779F9)
-_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
-_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
+_ID_BITS = 32
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts, each between ``BEGIN`` and ``END``, and their offsets.
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A negative 64-bit hash of each word, and each text's number of words.
 
     Words are split at ASCII white space and keep their case and punctuation.
     """
     words = Words.of(texts, _WORDS)
-    bounds = offsets(words.counts + 2)
-    tokens = np.full(bounds[-1], END, np.int64)
-    tokens[bounds[:-1]] = BEGIN
-    tokens[ranges(bounds[:-1] + 1, words.counts)] = words.hashes().view(np.int64)
-    return tokens, bounds
+    return words.hashes().view(np.int64) | np.int64(-1 << 63), words.counts
 
 
-def mask_repeats(tokens: np.ndarray) -> None:
-    """Make each word that repeats the two before it ``UNKNOWN``."""
-    again = tokens[1:] == tokens[:-1]
-    tokens[2:][again[1:] & again[:-1]] = UNKNOWN
+@dataclass(frozen=True)
+class Lexicon:
+    """Tokens and cells. It has a bounded size, and no word depends on being in it.
 
+    The ``common`` words, most frequent first, have small ids that compress well. Any other word is
+    *rare* and has its hash as token. A pivot that is too frequent for one cell has a square grid of
+    them, ``lanes`` wide: the token before it picks the row, and the word the column.
+    """
+
+    common: pd.Index
+    lanes: np.ndarray
+
+    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The n-gram at each word and each text's end, and how many each text has."""
+        hashes, counts = hashed_words(texts)
+        ids, bounds = self.common.get_indexer(hashes), offsets(counts + order)
+        tokens = np.full(bounds[-1], BEGIN, np.int64)
+        tokens[ranges(bounds[:-1] + order - 1, counts)] = np.where(ids < 0, hashes, ids + FIRST_WORD)
+        tokens[bounds[1:] - 1] = END
+        starts = ranges(bounds[:-1], counts + 1)
+        return np.array([tokens[place:][starts] for place in range(order)]), counts + 1
+
+    def lanes_of(self, pivots: np.ndarray) -> np.ndarray:
+        """The width of each pivot's grid."""
+        return self.lanes[np.maximum(pivots, ANY)]
+
+    def cells(self, before: np.ndarray, pivots: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Each n-gram's cell. It also tells the pivot, which therefore need not travel."""
+        lanes = self.lanes_of(pivots)
+        hot, cells = np.flatnonzero(lanes > 1), pivots.copy()
+        width = lanes[hot]
+        cells[hot] += (before[hot] % width * width + words[hot] % width) << _ID_BITS
+        return cells
+
+    def addressed(self, grams: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
+        """Records of a cell, the other tokens and some figures, sorted by cell."""
+        cells = self.cells(*grams[-3:])
+        by_cell = np.argsort(cells)
+        return [values[by_cell] for values in (cells, *grams[:-2], grams[-1], *figures)]
 
-def preceding(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The value one token earlier. The first of each text stands in for what is before it."""
-    shifted = np.roll(values, 1)
-    shifted[bounds[:-1]] = values[bounds[:-1]]
-    return shifted
 
+def unaddressed(records: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams and figures of ``Lexicon.addressed`` records."""
+    cells, *others, words = records[:order]
+    pivots = np.where(cells < 0, cells, cells & ((1 << _ID_BITS) - 1))
+    return np.array([*others, pivots, words]), records[order:]
 
-def gram_keys(tokens: np.ndarray, bounds: np.ndarray, order: int) -> Iterator[np.ndarray]:
-    """For n from 1 to ``order``, the n-gram ending at each token. ``BEGIN`` pads the left."""
-    lanes = _rotated(tokens.view(np.uint64) * _PRIME_2, 31) * _PRIME_1
-    keys = np.full(len(tokens), EMPTY_GRAM, np.uint64)
-    for _ in range(order):
-        keys = (preceding(keys, bounds) + _PRIME_5 + 8) ^ lanes
-        keys = _rotated(keys, 27) * _PRIME_1 + _PRIME_4
-        keys = (keys ^ (keys >> 33)) * _PRIME_2
-        keys = (keys ^ (keys >> 29)) * _PRIME_3
-        keys ^= keys >> 32
-        yield keys.view(np.int64)
 
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each n-gram. ``ANY`` in front of it changes nothing."""
+    keys = np.zeros(grams.shape[1], np.int64)
+    for tokens in grams:
+        keys = extended(keys, tokens)
+    return keys
 
-def gram_key(tokens: Sequence[str]) -> Column:
-    """The key of the n-gram whose tokens are in these columns."""
-    return F.xxhash64(*tokens) if tokens else F.lit(EMPTY_GRAM).cast("long")
+
+def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more token each."""
+    return mix(keys + tokens).view(np.int64)
+
+
+def merged(grams: np.ndarray, *figures: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The distinct n-grams, and each figure summed over their copies. ``None`` counts those."""
+    codes, distinct = pd.factorize(keys_of(grams))
+    chosen = np.empty(len(distinct), np.int64)
+    chosen[codes] = np.arange(len(codes))
+    sums = (np.bincount(codes, figure, len(distinct)).astype(np.int64) for figure in figures)
+    return grams.take(chosen, axis=1), *sums
 
 
 def frequency_floor(counted: DataFrame, most_rows: int, at_least: int) -> int:
@@ -82,7 +113,3 @@ def frequency_floor(counted: DataFrame, most_rows: int, at_least: int) -> int:
         if most_rows < 0:
             return raw + 1
     return at_least
-
-
-def _rotated(values: np.ndarray, bits: int) -> np.ndarray:
-    return (values << bits) | (values >> (64 - bits))

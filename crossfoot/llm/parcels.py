@@ -21,7 +21,7 @@ from crossfoot.llm.batches import Batches, map_batches, mix, run_bounds
 SCHEMA = "shard long, kind long, width long, records long, content binary"
 # A block is divided into at most this many parcels, or they would be too small to compress.
 MAX_FAN_OUT = 1_024
-RECORDS_AT_ONCE = 2_000_000
+RECORDS_AT_ONCE = 200_000
 
 
 @dataclass(frozen=True)

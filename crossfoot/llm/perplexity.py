@@ -1,26 +1,34 @@
-"""Tell fluent documents from junk by their perplexity under a model of trusted text."""
+"""Tell fluent documents from junk by their perplexity under a model of trusted text.
+
+A model finds the texts that it was trained on far likelier than equally good others. So a hash deals
+all texts into folds, and each fold is scored by a model of the other folds' trusted texts. No text,
+and no exact copy of it, is ever scored by a model that has seen it.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.frames import union_all
 from crossfoot.llm.kneser_ney import LanguageModel, train_model
 from crossfoot.llm.scratch import Stored, one_row_per_id, store
 from crossfoot.operators.joins import lookup
 
-# One in this many trusted texts is kept from the model, to measure what unseen good text scores.
-HELD_OUT_EVERY = 8
 SCORING_WAVES = 3
+# Logarithms are rounded up to this many places, which bounds the distinct values that an
+# exact quantile has to hold.
+LIMIT_PLACES = 3
 
 
 @dataclass(frozen=True)
 class PerplexityClassifier:
-    """A language model, and the highest perplexity that each ``lang`` is allowed."""
+    """The language model for each fold, and the highest perplexity that each ``lang`` is allowed."""
 
-    model: LanguageModel
+    models: Sequence[LanguageModel]
     limits: Stored
 
     def judge(self, documents: DataFrame, waves: int = SCORING_WAVES) -> DataFrame:
@@ -31,8 +39,7 @@ class PerplexityClassifier:
         limit and is kept. Rows without ``doc_id`` are left out, and rows that share one count once,
         with their greatest text. Other columns are ignored, and no rows give no rows.
         """
-        unique = _unique(documents)
-        scored = unique.drop("text").join(self.model.log_perplexity(unique, waves), "doc_id")
+        scored = _scored(_unique(documents), self.models, waves)
         has_words, perplexity = F.col("n_words") > 0, F.exp("log_perplexity")
         within = F.coalesce(perplexity <= F.col("perplexity_limit"), F.lit(True))
         return lookup(scored, self.limits.side, ["lang"], nulls_match=True).select(
@@ -46,31 +53,26 @@ class PerplexityClassifier:
 
 
 def fit_classifier(
-    trusted: DataFrame, quantile: float = 0.99, slack: float = 1.5, **model_options: int
+    trusted: DataFrame, quantile: float = 0.99, folds: int = 2, order: int = 3
 ) -> PerplexityClassifier:
     """Train on trusted documents (``doc_id``, ``text``, ``lang``) and set each language's limit.
 
-    The limit is ``slack`` times that ``quantile`` of the perplexities of its held-out texts. So the
-    share of good text that is lost does not depend on how much junk a corpus has. Every language
-    has at least one text with words held out, and the fewer it has, the rougher its limit. Copies
-    are held out together and count once. A null language takes the limit of all together, and
-    without any trusted words there are no limits.
+    The limit is that ``quantile`` of the perplexities of its trusted texts with words. So the share
+    of good text that is lost does not depend on how much junk a corpus has.
+    The fewer texts a language has, the rougher its limit. Copies count once. A null language takes
+    the limit of all together, and without any trusted words there are no limits.
     """
-    trusted, held_out = _with_held_out(_unique(trusted)), F.col("held_out")
-    model = train_model(trusted.where(~held_out), **model_options)
-    languages = trusted.select("doc_id", "lang")
-    # Rounding bounds the distinct values that an exact quantile has to hold.
-    scores = store(
-        languages.join(model.log_perplexity(trusted.where(held_out)), "doc_id")
-        .where("n_words > 0")
-        .drop("doc_id")
-        .distinct()
-        .select("lang", F.round("log_perplexity", 3).alias("score"))
-    ).frame
-    limit = (slack * F.exp(F.percentile("score", quantile))).alias("perplexity_limit")
+    if folds < 2:
+        raise ValueError("A text can only be scored apart from its training with two folds or more")
+    trusted = _unique(trusted)
+    models = [train_model(trusted.where(_fold(folds) != fold), order) for fold in range(folds)]
+    rounded = F.ceil(F.col("log_perplexity") * 10**LIMIT_PLACES) / 10**LIMIT_PLACES
+    distinct = _scored(trusted, models, 1).where("n_words > 0").drop("doc_id").distinct()
+    scores = store(distinct.select("lang", rounded.alias("score"))).frame
+    limit = F.exp(_estimated_quantile(quantile)).alias("perplexity_limit")
     own = scores.dropna(subset="lang").groupBy("lang").agg(limit)
     limits = own.unionByName(scores.agg(limit), allowMissingColumns=True)
-    return PerplexityClassifier(model, store(limits))
+    return PerplexityClassifier(models, store(limits))
 
 
 def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,19 +85,30 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return found if good.is_small else store(found).frame
 
 
-def _with_held_out(trusted: DataFrame) -> DataFrame:
-    """Deal the texts into folds by hash. The first fold and each language's first text are out."""
-    digest = F.xxhash64("text")
-    fold = F.pmod(digest, F.lit(HELD_OUT_EVERY))
-    firsts = store(
-        trusted.where(F.col("text").rlike(r"\S"))
-        .groupBy("lang")
-        .agg(F.min_by(digest, F.struct(fold, digest)).alias("digest"))
-        .select("digest", F.lit(True).alias("held_out"))
-        .distinct()
+def _estimated_quantile(quantile: float) -> Column:
+    """A high quantile of ``score``.
+
+    The greatest of n scores only stands for the quantile n / (n + 1). Beyond it the tail is taken
+    to be exponential (after Hutson, 2002), halving as it does from the 80th to the 90th percentile.
+    """
+
+    def observed(share: float) -> Column:
+        return F.expr(f"percentile_disc({float(share)}D) WITHIN GROUP (ORDER BY score)")
+
+    halvings = F.greatest(F.lit(0), -F.log2((F.count("score") + 1) * (1 - quantile)))
+    return observed(quantile) + halvings * (observed(0.9) - observed(0.8))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.coalesce("text", F.lit(""))) % folds
+
+
+def _scored(documents: DataFrame, models: Sequence[LanguageModel], waves: int) -> DataFrame:
+    scores = union_all(
+        model.log_perplexity(documents.where(_fold(len(models)) == fold), waves)
+        for fold, model in enumerate(models)
     )
-    marked = firsts.joined_to(trusted, {"digest": digest})
-    return marked.withColumn("held_out", F.coalesce("held_out", fold == 0))
+    return documents.drop("text").join(scores, "doc_id")
 
 
 def _unique(documents: DataFrame) -> DataFrame:

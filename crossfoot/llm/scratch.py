@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ _USUAL_KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 22
 _KEY_BITS = " | ".join(f"shiftleft(1L, int((_key_hash >> {at}) & 63))" for at in (40, 46, 52, 58))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,27 @@ def store(frame: DataFrame, **figures: Column) -> Stored:
     file_system, location = locate(spark, path)
     file_system.deleteOnExit(location)
     measured = observation.get
-    return Stored(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured, path)
+    stored = Stored(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured, path)
+    _free_later(stored.discard)
+    return stored
+
+
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size to the Python tasks."""
+    shared = spark.sparkContext.broadcast(value)
+    _free_later(shared.destroy)
+    return shared
+
+
+def store_only(build: Callable[[], DataFrame], **figures: Column) -> Stored:
+    """``store`` what a function builds, and free all that it stored or shared on the way."""
+    with ExitStack() as cleanup:
+        outer = _cleanup.set(cleanup)
+        try:
+            frame = build()
+        finally:
+            _cleanup.reset(outer)
+        return store(frame, **figures)
 
 
 def one_row_per_id(frame: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -126,6 +149,11 @@ def one_row_per_id(frame: DataFrame, key: str = "doc_id") -> DataFrame:
     return repeated.joined_to(rows, [key], "left_anti").unionByName(greatest)
 
 
+def _free_later(free: Callable[[], None]) -> None:
+    if cleanup := _cleanup.get():
+        cleanup.callback(free)
+
+
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

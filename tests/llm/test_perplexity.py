@@ -2,24 +2,29 @@
 
 import math
 import random
+import statistics
+import zlib
 from collections import Counter, defaultdict
+from dataclasses import replace
+from functools import cache
 
 import pytest
 
-from crossfoot.llm import kneser_ney, parcels
+from crossfoot.llm import kneser_ney, parcels, queries
 from crossfoot.llm.kneser_ney import discounts, train_model
 from crossfoot.llm.perplexity import fit_classifier, trusted_documents
+from crossfoot.llm.scratch import store
 from crossfoot.sources.tables import ParquetTables
 from tests.llm import plain
-from tests.support import rows
+from tests.support import rows, table_rows
 
 DOCUMENTS = "doc_id long, text string, lang string"
 
 
 class TextbookModel:
-    def __init__(self, texts, order, min_count):
+    def __init__(self, texts, order):
         self.known = {word for text in texts for word in text.split()}
-        self.order, self.min_count = order, min_count
+        self.order, self.context = order, cache(self.total_and_backoff)
         self.raw, before = Counter(), defaultdict(set)
         for gram in (gram for text in texts for gram in self.grams(text.split())):
             for cut in range(order):
@@ -39,25 +44,23 @@ class TextbookModel:
         return plain.windows(["<s>"] * (self.order - 1) + tokens + ["</s>"], self.order)
 
     def discounted(self, gram):
-        if self.raw[gram] < self.min_count:
+        if not self.raw[gram]:
             return 0
         return self.counts[gram] - self.discounts[len(gram)][min(self.counts[gram], 3) - 1]
 
+    def total_and_backoff(self, context):
+        siblings = self.following[context]
+        total = sum(self.counts[sibling] for sibling in siblings) or 1
+        return total, 1 - sum(map(self.discounted, siblings)) / total
+
     def probability(self, gram):
         if not gram:
             return 1 / (len(self.known) + 2)
-        siblings = self.following[gram[:-1]]
-        total = sum(self.counts[sibling] for sibling in siblings) or 1
-        backoff = 1 - sum(map(self.discounted, siblings)) / total
+        total, backoff = self.context(gram[:-1])
         return self.discounted(gram) / total + backoff * self.probability(gram[1:])
 
     def log_perplexity(self, text):
-        words = text.split()
-        tokens = [
-            word if word in self.known and words[max(0, at - 2) : at] != [word] * 2 else "<unk>"
-            for at, word in enumerate(words)
-        ]
-        grams = self.grams(tokens)
+        grams = self.grams(text.split())
         return -sum(math.log(self.probability(gram)) for gram in grams) / len(grams)
 
 
@@ -82,17 +85,18 @@ def test_discounts_follow_chen_and_goodman():
     assert discounts({1: 5, 2: 0, 3: 0, 4: 0}) == kneser_ney.FALLBACK_DISCOUNTS
 
 
-@pytest.mark.parametrize(("order", "min_count", "as_large"), [(3, 2, False), (4, 1, True)])
-def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, min_count, as_large):
-    if as_large:
-        monkeypatch.setattr(kneser_ney, "HEAD_GRAMS", 0)
-        monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 500)
-        monkeypatch.setattr(kneser_ney, "WAVE_GRAMS", 500)
+@pytest.mark.parametrize(("order", "head_grams"), [(3, None), (3, 5), (4, 0)])
+def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, head_grams):
+    if head_grams is not None:
+        # As on a large corpus: most words are rare, pivots have grids, and parcels are relayed.
+        monkeypatch.setattr(kneser_ney, "HEAD_GRAMS", head_grams)
+        monkeypatch.setattr(kneser_ney, "COMMON_WORDS", 20)
+        monkeypatch.setattr(kneser_ney, "SHARD_GRAMS", 200)
         monkeypatch.setattr(parcels, "MAX_FAN_OUT", 2)
     training = zipf_texts(10, 300)
     texts = [*zipf_texts(11, 40), *training[:5], "", "w1 w1 w1 w1", "never seen"]
-    textbook = TextbookModel(training, order, min_count)
-    model = train_model(corpus(training), order, min_count=min_count)
+    textbook = TextbookModel(training, order)
+    model = train_model(corpus(training), order)
     found = sorted(rows(model.log_perplexity(corpus(texts), waves=2)))
 
     for context in (("<s>",) * 3, ("w2", "w1", "w1"), ("w1", "</s>", "w2")):
@@ -106,7 +110,7 @@ def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, m
 
 def test_ngrams_seen_once_are_in_the_default_model(corpus):
     training = ["a b c d", "c a d b"]
-    textbook = TextbookModel(training, order=3, min_count=1)
+    textbook = TextbookModel(training, order=3)
     scored = train_model(corpus(training)).log_perplexity(corpus(training[:1]))
 
     assert rows(scored) == [(0, 4, pytest.approx(textbook.log_perplexity(training[0]), abs=1e-4))]
@@ -131,6 +135,43 @@ def test_good_documents_stay_and_junk_goes_on_held_out_labels(spark, data_dir, c
     assert outcomes[0, False] > 0.75 * (outcomes[0, True] + outcomes[0, False])
 
 
+def test_the_sample_verdicts_follow_from_the_recursion_and_its_quantiles(spark, data_dir):
+    documents, labels = table_rows(data_dir, "documents"), table_rows(data_dir, "labels")
+    good = {row["doc_id"] for row in labels if row["quality"] == 1 and row["toxic"] != 1}
+    fold = {row["text"]: zlib.crc32(row["text"].encode()) % 2 for row in documents}
+    trusted = [row for row in documents if row["doc_id"] in good]
+    others = ([row["text"] for row in trusted if fold[row["text"]] != own] for own in (0, 1))
+    models = [TextbookModel(texts, 3) for texts in others]
+    score = {text: models[own].log_perplexity(text) for text, own in fold.items()}
+    limits = {}
+    for lang in {row["lang"] for row in trusted}:
+        own = sorted({score[row["text"]] for row in trusted if row["lang"] == lang})
+        at = {n: math.ceil(own[(n * len(own) - 1) // 100] * 1000) / 1000 for n in (80, 90, 99)}
+        limits[lang] = at[99] + max(0, math.log2(100 / (len(own) + 1))) * (at[90] - at[80])
+    found = {row.doc_id: row for row in queries.document_perplexity(spark, data_dir).collect()}
+
+    assert len(found) == len(documents)
+    for row in documents:
+        logs = (score[row["text"]], limits[row["lang"]])
+        assert found[row["doc_id"]][3:5] == pytest.approx(tuple(map(math.exp, logs)), rel=1e-4)
+        assert found[row["doc_id"]].kept == (logs[0] <= logs[1])
+    english = [row for row in found.values() if row.lang == "en" and row.kept]
+    seen, unseen = (
+        statistics.median(row.perplexity for row in english if (row.doc_id in good) == side)
+        for side in (True, False)
+    )
+    assert seen == pytest.approx(unseen, rel=0.1)
+
+
+def test_a_text_right_at_the_limit_is_kept(frame, classifier):
+    documents = frame(DOCUMENTS, (1, "the of and", "at"), (2, "the of and", "below"))
+    perplexity = classifier.judge(documents, waves=1).first().perplexity
+    limits = [("at", perplexity), ("below", math.nextafter(perplexity, 0))]
+    strict = replace(classifier, limits=store(frame("lang string, perplexity_limit double", *limits)))
+
+    assert rows(strict.judge(documents, waves=1), "doc_id", "kept") == [(1, True), (2, False)]
+
+
 def test_small_languages_have_limits_of_their_own(frame):
     # Made-up languages: a predictable one, and two that share no word with any other text.
     given = [(number, f"a b c d e f g h w{number}", "aa") for number in range(60)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import union_all
 from crossfoot.llm import count_shards, ngrams, parcels
-from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, offsets, run_bounds
+from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, run_bounds
 from crossfoot.llm.count_shards import BIGRAM, CONTEXT, FIGURES, FREQUENT, TALLY, UNIGRAM, Smoothing
 from crossfoot.llm.expressions import utf8
 from crossfoot.llm.ngrams import Lexicon
 from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import Stored, share, store
 from crossfoot.operators.joins import lookup
+from crossfoot.operators.rollups import totals
 
 # At most this many words have a small id, and this many n-grams are scored without the join.
 COMMON_WORDS = 500_000
 HEAD_GRAMS = 500_000
 # A shard expects the counts of at most this many tokens, and so does a cell.
 SHARD_GRAMS = 500_000
+# A small model still has this many shards for each core, to keep all busy in every wave.
+SHARDS_PER_CORE = 3
 BLOCK_BYTES = 2 << 20
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
@@ -56,18 +59,20 @@ class LanguageModel:
         """Per ``doc_id``: ``n_words`` and ``log_perplexity``, over its words and its end.
 
         The frequent n-grams would be the hot keys of the join, and are looked up where the text is.
-        The others meet the model in its shards. With several ``waves`` the documents take turns, so
+        The others meet the model in its shards. With several ``waves`` the shards take turns, so
         that only that part of the shuffle is on disk at a time.
 
         Rows that share an id are scored together, and those without one are left out.
         """
         texts = documents.select(F.col("doc_id").cast("long"), utf8("text")).dropna()
         known = {name: getattr(self, name) for name in ("order", "post", "lexicon", "head")}
-        scored = []
-        for wave in range(waves):
-            own = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            scored.append(store(self.joined(map_batches(own, _deal_counts, parcels.SCHEMA, **known))))
-        return union_all(wave.frame for wave in scored).select(
+        district, shards, scored = self.post.district, self.post.shards, []
+        starts = {shards * wave // waves // district * district for wave in range(waves)}
+        for first, end in pairwise([*sorted(starts), shards + district]):
+            counts = map_batches(texts, _deal_counts, parcels.SCHEMA, turn=(first, end), **known)
+            part = replace(self, shards=self.shards.where(F.col("shard").between(first, end - 1)))
+            scored.append(store(part.joined(counts)).frame)
+        return totals(union_all(scored), ["owner"], ["score", "tokens"]).select(
             F.col("owner").alias("doc_id"),
             (F.col("tokens") - 1).alias("n_words"),
             (-F.col("score") / count_shards.UNITS / F.col("tokens")).alias("log_perplexity"),
@@ -92,13 +97,15 @@ def train_model(documents: DataFrame, order: int = 3) -> LanguageModel:
     spark, texts = documents.sparkSession, documents.select(utf8("text"))
     tokens = [*(f"token_{place}" for place in range(order - 2)), "pivot", "word"]
     lexicon, size = _lexicon(texts)
-    post = Post.sized(spark, size, SHARD_GRAMS)
+    fewest = SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    post = Post.with_shards(spark, max(size // SHARD_GRAMS + 1, fewest))
     known = {"post": post, "lexicon": share(spark, lexicon)}
-    counts = store(map_batches(texts, _deal_model, parcels.SCHEMA, order=order, **known)).frame
+    dealt = post.deliver(map_batches(texts, _deal_model, parcels.SCHEMA, order=order, **known))
+    counts = store(map_batches(dealt, _merge_model, parcels.SCHEMA, **known)).frame
 
     names = ["role", *tokens, *FIGURES]
     schema = ", ".join(f"{name} long" for name in names)
-    partial = map_batches(post.deliver(counts), _survey, schema, names=names, lexicon=known["lexicon"])
+    partial = map_batches(counts, _survey, schema, names=names, lexicon=known["lexicon"])
     facts = store(partial.groupBy("role", *tokens).agg(*(F.sum(n).alias(n) for n in FIGURES)))
     unigrams = store(
         _in_role(facts, UNIGRAM, BIGRAM)
@@ -199,10 +206,22 @@ def _deal_model(batches: Batches, order: int, post: Post, lexicon: Broadcast) ->
         yield post.wrap(_MODEL, *lexicon.value.addressed(*ngrams.merged(grams, None)))
 
 
-def _survey(batches: Batches, names: list[str], lexicon: Broadcast) -> Batches:
+def _merge_model(batches: Batches, post: Post, lexicon: Broadcast) -> Batches:
+    """Add up each shard's counts in a single parcel. Sorted, they take half the space."""
+    for grams, raw in _whole_shards(batches):
+        records = np.array(lexicon.value.addressed(*ngrams.merged(grams, raw)))
+        yield post.wrap(_MODEL, *records.take(np.lexsort(records[-2::-1]), axis=1))
+
+
+def _whole_shards(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for shard in parcels.by_shard(batches):
         records = np.hstack([table for _, table in shard])
         grams, (raw,) = ngrams.unaddressed(records, len(records) - 1)
+        yield grams, raw
+
+
+def _survey(batches: Batches, names: list[str], lexicon: Broadcast) -> Batches:
+    for grams, raw in _whole_shards(batches):
         for facts in count_shards.partial_facts(grams, raw, lexicon.value):
             yield pa.record_batch(list(facts), names)
 
@@ -220,17 +239,20 @@ def _deal_frequent(batches: Batches, post: Post, lexicon: Broadcast) -> Batches:
 
 
 def _deal_counts(
-    batches: Batches, order: int, post: Post, lexicon: Broadcast, head: Broadcast
+    batches: Batches, turn: tuple, order: int, post: Post, lexicon: Broadcast, head: Broadcast
 ) -> Batches:
-    """Sum the scores of each document's frequent n-grams, and send the counts of its others."""
+    """For a range of shards: sum each document's frequent n-grams, and send counts of its others."""
     frequent, scores = head.value.index, np.append(head.value.to_numpy(), 0)
     for block in blocks(batches, BLOCK_BYTES):
         ids = block["doc_id"].to_numpy()
         grams, lengths = lexicon.value.grams(block["text"], order)
-        places = frequent.get_indexer(ngrams.keys_of(grams))
-        yield post.wrap(_SUMS, ids, np.add.reduceat(scores[places], offsets(lengths)[:-1]), lengths)
-        owned = np.vstack([grams, np.repeat(ids, lengths)]).compress(places < 0, axis=1)
-        owned, counts = ngrams.merged(owned, None)
+        shards = post.shard_of(lexicon.value.cells(*grams[-3:]))
+        is_due = (shards >= turn[0]) & (shards < turn[1])
+        owned = np.vstack([grams.compress(is_due, axis=1), np.repeat(ids, lengths)[is_due]])
+        places = frequent.get_indexer(ngrams.keys_of(owned[:-1]))
+        sums = _sum_by_first(np.array([owned[-1], scores[places], np.ones_like(places)]))
+        yield post.wrap(_SUMS, *sums)
+        owned, counts = ngrams.merged(owned.compress(places < 0, axis=1), None)
         yield post.wrap(_COUNTS, *lexicon.value.addressed(owned[:-1], owned[-1], counts))
 
 

@@ -41,11 +41,21 @@ class Post:
         """With enough shards for none to expect over ``shard_size``, as many in each partition."""
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         shards = partitions * (size // (partitions * shard_size) + 1)
-        return cls(partitions, shards, (shards - 1) // MAX_FAN_OUT + 1)
+        return cls.with_shards(spark, shards)
+
+    @classmethod
+    def with_shards(cls, spark: SparkSession, shards: int) -> Post:
+        """With just this many shards. Needless ones would only make parcels many and small."""
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(min(partitions, shards), shards, (shards - 1) // MAX_FAN_OUT + 1)
+
+    def shard_of(self, keys: np.ndarray) -> np.ndarray:
+        """Where the records with these first columns end up."""
+        return mix(keys) % np.uint64(self.shards)
 
     def wrap(self, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
         """Records as parcels. They compress best when sorted by their first column."""
-        shard = mix(columns[0]) % np.uint64(self.shards)
+        shard = self.shard_of(columns[0])
         if self.district > 1:
             shard += TaskContext.get().partitionId() % self.district - shard % self.district
         order = np.argsort(shard.astype(np.min_scalar_type(2 * self.shards)), kind="stable")

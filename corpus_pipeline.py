@@ -3,11 +3,14 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the
 last return the surviving documents with the columns of ``documents``; further columns are dropped.
 The two filters leave out rows without ``doc_id``, and keep the greatest of rows that share one. The
-other stages take each row as it is. No rows give no rows.
+other stages take each row as it is. Every stage works on whole texts, however long, and reads a null
+text as empty. No rows give no rows.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,20 +19,34 @@ from crossfoot.llm import queries
 from crossfoot.llm.decontamination import remove_leaks
 from crossfoot.llm.minhash import near_duplicate_groups
 from crossfoot.llm.pii import redact
-from crossfoot.llm.scratch import one_row_per_id, store
+from crossfoot.llm.scratch import Stored, one_row_per_id, store, store_only
 from crossfoot.sources.tables import ParquetTables
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without words, and those that a model of trusted text finds unlikely."""
-    return _without_rejected(docs, queries.labelled_classifier(spark, sf_dir).judge(docs))
+    """Drop the documents without words, and those that a model of trusted text finds unlikely.
+
+    Documents in a language without trusted text stay unjudged; their number is logged.
+    """
+
+    def notable() -> DataFrame:
+        verdicts = queries.labelled_classifier(spark, sf_dir).judge(docs)
+        return verdicts.where("NOT kept OR perplexity_limit IS NULL").select("doc_id", "kept")
+
+    found = store_only(notable, unjudged=F.count_if("kept"))
+    if unjudged := found.figures["unjudged"]:
+        logger.warning("%d documents are in languages without trusted text, and all stay", unjudged)
+    return _without(docs, store(found.frame.where("NOT kept").select("doc_id")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words all stay."""
-    return _without_rejected(docs, near_duplicate_groups(docs))
+    copies = store_only(lambda: near_duplicate_groups(docs).where("NOT kept").select("doc_id"))
+    return _without(docs, copies)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,8 +89,7 @@ def _documents(docs: DataFrame) -> DataFrame:
     return docs.select(*(name for name in DOCUMENT_COLUMNS if name in docs.columns))
 
 
-def _without_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    rejected = store(verdicts.where("NOT kept").select("doc_id"))
+def _without(docs: DataFrame, rejected: Stored) -> DataFrame:
     return rejected.joined_to(one_row_per_id(_documents(docs)), ["doc_id"], "left_anti")
 
 

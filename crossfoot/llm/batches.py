@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +29,15 @@ def map_batches(
 ) -> DataFrame:
     """Run ``task(batches, **arguments)`` on every partition."""
     ship_package(frame.sparkSession)
-    return frame.mapInArrow(partial(task, **arguments), schema)
+    return frame.mapInArrow(partial(_then_trim, partial(task, **arguments)), schema)
+
+
+def _then_trim(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers are reused, and their allocators would keep a task's peak for all later stages."""
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def blocks(batches: Batches, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:

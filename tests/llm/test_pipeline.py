@@ -3,7 +3,8 @@
 import pytest
 
 import corpus_pipeline
-from crossfoot.llm.scratch import store
+from crossfoot.llm.scratch import share, store, store_only
+from crossfoot.storage import exists
 from tests.llm import plain
 from tests.support import rows, table_rows
 
@@ -60,6 +61,43 @@ def test_odd_rows_pass_through_all_stages(spark, frame, data_dir):
     assert rows(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == [(3,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "surviving"),
+    [
+        ("quality_classifier", [3, 5, 6]),
+        ("near_dedup", [1, 2, 3, 5]),
+        ("decontamination", [None, 1, 2, 3, 3, 5, 6]),
+        ("pii", [None, 1, 2, 3, 3, 5, 6]),
+        ("packing", [None, 1, 2, 3, 3, 5, 6]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_a_very_long_text_itself(spark, frame, data_dir, name, surviving):
+    short, long = "the of and to the in", " ".join(f"w{n}" for n in range(100_000)) + " a@b.example"
+    given = [(1, None, None, None, None), (2, "", "en", "s", 0), (None, short, "en", "s", 1)]
+    given += [*[(3, short, None, None, None)] * 2, (5, long, "xx", "s", 1), (6, long, "xx", "s", 1)]
+    docs = frame(DOCUMENTS, *given).selectExpr("*", "0 AS kept", "0 AS spans", "0 AS piece")
+    result = store(dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir)).frame
+
+    if name == "packing":
+        assert result.where("doc_id = 5").agg({"length": "sum"}).first()[0] > 100_000
+        result = result.where("piece = 0")
+    else:
+        whole = long.replace("a@b.example", "<EMAIL>") if name == "pii" else long
+        assert rows(result.where("doc_id = 5"), "text") == [(whole,)]
+    assert [doc_id for (doc_id,) in rows(result, "doc_id")] == surviving
+
+
+def test_a_stage_frees_what_it_made_on_the_way(spark):
+    made = []
+
+    def build():
+        made.extend([store(spark.range(3)), share(spark, "value")])
+        return made[0].frame
+
+    assert rows(store_only(build).frame) == [(0,), (1,), (2,)]
+    assert not exists(spark, made[0]._path) and not made[1]._jbroadcast.isValid()
+
+
 def test_no_documents_pass_through_all_stages(spark, frame, folder):
     tables = {
         "documents": DOCUMENTS,

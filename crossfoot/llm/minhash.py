@@ -2,16 +2,20 @@
 
 No bucket is capped, and none is expanded into its pairs:
 
-1. Documents with the same shingle set count as one.
+1. Documents with the same words count as one.
 2. Every member of a bucket is compared with the bucket's most central member, its *pivot*. That
    connects a group of near copies of any size in linear time.
 3. Members that this leaves outside their pivot's component are compared with the rest of their
    bucket, in tiles of bounded size. A tile returns only links that join two components.
+4. Where those are many, as in a family of one template just under the threshold, they only meet
+   members with which they share one of their rarest shingles. Every similar pair does.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.frames import union_all
 from crossfoot.llm.batches import (
     Batches,
     arrays,
@@ -26,14 +31,13 @@ from crossfoot.llm.batches import (
     blocks,
     flat_bytes,
     map_batches,
-    mix,
     run_bounds,
     whole_groups,
 )
 from crossfoot.llm.components import star_components
 from crossfoot.llm.expressions import utf8
 from crossfoot.llm.scratch import Stored, one_row_per_id, store
-from crossfoot.llm.shingles import Similarity, shingle_sets, signatures
+from crossfoot.llm.shingles import Similarity, shingle_sets, signatures, spelt_shingles, words_of
 from crossfoot.operators.joins import lookup
 
 # One side of a tile expects this many documents; a long one counts once more per LONG_SHINGLES.
@@ -50,8 +54,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
     Words are split at ASCII white space, with A-Z lower-cased. A text with fewer words than a
     shingle is one shingle. ``component_id`` is the smallest id that chains of near copies lead to,
-    and that document is the one ``kept``. Every link is confirmed on the full sets of 64-bit
-    shingle hashes.
+    and that document is the one ``kept``. Every link is confirmed on the full sets of shingles,
+    word for word.
 
     A null or empty text has no shingles and stays alone. Long texts are used whole. Rows without
     ``doc_id`` are left out, and rows that share one count once, with their greatest text. Other
@@ -74,7 +78,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     )
     comparer = _Comparer(texts, sketches, candidates, similarity)
     near_pivots = star_components(comparer.links(_around_pivots(members.frame)))
-    between = star_components(comparer.links(_left_apart(members.frame, near_pivots)))
+    apart = comparer.uncrowded(_left_apart(members.frame, near_pivots))
+    between = star_components(comparer.links(apart))
     for table in (members, candidates, comparer.texts, comparer.signatures):
         table.discard()
 
@@ -88,16 +93,19 @@ def _sketch(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch
     for block in blocks(batches, _BLOCK_BYTES):
         shingles, bounds = shingle_sets(block["text"], similarity.shingle_words)
         filled = np.flatnonzero(np.diff(bounds))
-        digest = np.zeros((len(block), 2), np.uint64)
-        digest[filled, 0] = np.add.reduceat(shingles, bounds[filled])
-        digest[filled, 1] = np.add.reduceat(mix(shingles), bounds[filled])
+        sizes, digests = np.diff(bounds), []
+        for row, words in enumerate(map(words_of, block["text"].to_pylist())):
+            digests.append(sha256(b" ".join(words)).digest())
+            if sizes[row] <= len(words) - similarity.shingle_words:
+                # Some of its hashes are equal, which need not mean that their shingles are.
+                sizes[row] = len(spelt_shingles(words, similarity.shingle_words))
         signature = np.zeros((len(block), similarity.hashes), "<u2")
         signature[filled] = signatures(shingles, bounds[filled], similarity.hashes)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
-                "n_shingles": np.diff(bounds),
-                "digest": binary_rows(digest),
+                "n_shingles": sizes,
+                "digest": pa.array(digests, pa.binary()),
                 "signature": binary_rows(signature),
             }
         )
@@ -135,16 +143,16 @@ def _bucket_members(sketches: DataFrame, similarity: Similarity) -> tuple[Stored
 def _around_pivots(members: DataFrame) -> DataFrame:
     """One group per pivot, in which it probes all members of its buckets."""
     pairs = members.select("pivot", F.explode(F.array("pivot", "doc_id")).alias("doc_id"))
-    return pairs.distinct().selectExpr(
-        "pivot AS group", "0 AS band", "doc_id", "doc_id AS label", "doc_id = pivot AS probes"
-    )
+    member = ("doc_id", "doc_id AS label", "doc_id = pivot AS probes")
+    return pairs.distinct().selectExpr("pivot AS group", "0 AS band", "false AS across", *member)
 
 
 def _left_apart(members: DataFrame, components: Stored) -> DataFrame:
     """One group per bucket, in which the members outside the pivot's component probe."""
     labelled = _with_root(members, components, "doc_id", "label")
+    member = ("doc_id", "label", "label != pivot_label AS probes")
     return _with_root(labelled, components, "pivot", "pivot_label").selectExpr(
-        "bucket AS group", "band", "doc_id", "label", "label != pivot_label AS probes"
+        "bucket AS group", "band", "false AS across", *member
     )
 
 
@@ -167,10 +175,25 @@ class _Comparer:
         self.candidates = candidates
         self.similarity = similarity
 
+    def uncrowded(self, groups: DataFrame) -> DataFrame:
+        """Replace the groups with more probes than a tile holds by ``_by_rare_shingle``."""
+        probes = groups.where("probes").groupBy("group").count()
+        crowded = store(probes.where(F.col("count") > TILE_DOCUMENTS).select("group"))
+        if not crowded.rows:
+            return groups
+        inside = lookup(groups, crowded.side, ["group"], "left_semi")
+        labels = store(inside.select("doc_id", "label").distinct())
+        texts = labels.joined_to(self.texts.frame, ["doc_id"], "inner")
+        schema = "doc_id long, label long, shingle long"
+        shingles = map_batches(texts, _list_shingles, schema, similarity=self.similarity)
+        regrouped = _by_rare_shingle(shingles, self.similarity.percent)
+        return lookup(groups, crowded.side, ["group"], "left_anti").unionByName(regrouped)
+
     def links(self, groups: DataFrame) -> DataFrame:
         """Pairs of labels that connect whatever near copies in the groups connect.
 
         A member that ``probes`` is compared with all members of its group that have another label.
+        If the group is compared ``across``, that is only with those that do not probe.
         """
         tiles = _tiles(lookup(groups, self.candidates.side, ["doc_id"]))
         schema = "tile long, doc_id long, label long, partners array<long>"
@@ -185,6 +208,53 @@ class _Comparer:
         return map_batches(together, task, schema, similarity=self.similarity)
 
 
+def _list_shingles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for block in blocks(batches, _BLOCK_BYTES):
+        shingles, bounds = shingle_sets(block["text"], similarity.shingle_words)
+        owners = (np.repeat(own, np.diff(bounds)) for own in arrays(block, "doc_id", "label"))
+        yield pa.record_batch([*owners, shingles.view(np.int64)], ["doc_id", "label", "shingle"])
+
+
+def _by_rare_shingle(shingles: DataFrame, percent: int) -> DataFrame:
+    """Groups in which all similar pairs of some documents meet (the prefix filter of Xiao et al.).
+
+    Put each set's shingles in order of rarity. At a similarity of t, the first that two sets share
+    is within the first 1 - t of the larger, and *early*, within (1 - t) / (1 + t), in the smaller.
+    """
+    counts = shingles.groupBy("shingle").count()
+    size = "bigint(size(ranked))"
+    prefix = f"slice(ranked, 1, int({size} * {100 - percent} div 100) + 1)"
+    prefixes = store(
+        lookup(shingles, counts, ["shingle"])
+        .groupBy("doc_id", "label")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
+        .withColumn("last_early", F.expr(f"{size} * {100 - percent} div {100 + percent}"))
+        .selectExpr("doc_id", "label", "last_early", f"posexplode({prefix}) AS (place, one)")
+        .where("one.count > 1")
+        .selectExpr("doc_id", "label", "one.shingle", "place <= last_early AS early")
+    ).frame
+    # The early members of a group's largest component need not meet one another.
+    largest = (
+        prefixes.where("early")
+        .groupBy("shingle", "label")
+        .count()
+        .groupBy("shingle")
+        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    )
+    members = store(lookup(prefixes, largest, ["shingle"], "inner")).frame
+
+    def groups(rows: DataFrame, probes: str, across: bool) -> DataFrame:
+        group = (f"xxhash64(shingle, {across}) AS group", "0 AS band", f"{across} AS across")
+        return rows.selectExpr(*group, "doc_id", "label", f"{probes} AS probes")
+
+    return union_all(
+        [
+            groups(members, "early AND label != largest", across=False),
+            groups(members.where("early = (label = largest)"), "early", across=True),
+        ]
+    )
+
+
 def _tiles(groups: DataFrame) -> DataFrame:
     """Cut groups into slices, probes first; a probing slice meets itself and each later one."""
     probes, weight = F.col("probes"), (1 + F.col("n_shingles") / LONG_SHINGLES) / TILE_DOCUMENTS
@@ -195,11 +265,12 @@ def _tiles(groups: DataFrame) -> DataFrame:
             F.ceil(F.sum(F.when(probes, 0).otherwise(weight))).alias("resting"),
             (F.min("label") != F.max("label")).alias("mixed"),
         )
-        .where("mixed")
+        .where("mixed AND probing > 0")
     )
     probing, resting, scattered = F.col("probing"), F.col("resting"), F.xxhash64("doc_id")
     own = F.when(probes, F.pmod(scattered, probing)).otherwise(probing + F.pmod(scattered, resting))
-    met = F.sequence(F.lit(0), F.when(probes, probing + resting).otherwise(probing) - 1)
+    first = F.when(probes & F.col("across"), probing).otherwise(0)
+    met = F.sequence(first, F.when(probes, probing + resting).otherwise(probing) - 1)
     return (
         lookup(groups, slices, ["group"], "inner")
         .withColumn("own", own)
@@ -251,16 +322,23 @@ def _compare_sets(batches: Batches, similarity: Similarity) -> Iterator[pa.Recor
         for block in blocks([batch], _BLOCK_BYTES):
             shingles, bounds = shingle_sets(block["text"], similarity.shingle_words)
             sets.update(zip(block["doc_id"].to_pylist(), np.split(shingles, bounds[1:-1])))
+        spelt = _spelling(dict(zip(ids, batch["text"])), similarity.shingle_words)
         labels, parents = dict(zip(ids, batch["label"].to_pylist())), {}
         for one, partners in zip(ids, batch["partners"].to_pylist()):
             for other in partners or ():
                 low, high = sorted(_root(parents, labels[member]) for member in (one, other))
-                if low != high and similarity.holds(sets[one], sets[other]):
+                is_likely = low != high and similarity.holds(sets[one], sets[other])
+                if is_likely and similarity.confirmed(spelt(one), spelt(other)):
                     parents[high] = low
         links = np.array(list(parents.items()), np.int64).reshape(-1, 2)
         yield pa.record_batch({"one": links[:, 0], "other": links[:, 1]})
 
 
+def _spelling(texts: dict[int, pa.Scalar], width: int) -> Callable[[int], set]:
+    """A document's ``spelt_shingles``. They are large, so only the last few are remembered."""
+    return lru_cache(4)(lambda doc_id: spelt_shingles(words_of(texts[doc_id].as_py()), width))
+
+
 def _root(parents: dict[int, int], label: int) -> int:
     while label in parents:
         parents[label] = parents.get(parents[label], parents[label])

@@ -70,6 +70,23 @@ class Similarity:
         shared = np.count_nonzero(other.take(np.searchsorted(other, one), mode="clip") == one)
         return 100 * shared >= self.percent * (len(one) + len(other) - shared)
 
+    def confirmed(self, one: set, other: set) -> bool:
+        """``holds`` for two sets of ``spelt_shingles``."""
+        shared = len(one & other)
+        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+
+
+def spelt_shingles(words: list[bytes], width: int) -> set[tuple[bytes, ...]]:
+    """The shingles of some words as themselves, for the decisions that no hash may take."""
+    if len(words) < width:
+        return {tuple(words)} if words else set()
+    return set(zip(*(words[place:] for place in range(width))))
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words that ``shingle_sets`` hashes."""
+    return text.lower().split()
+
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes, end to end, and their offsets."""

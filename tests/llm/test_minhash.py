@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crossfoot.llm import minhash, queries
 from crossfoot.llm.batches import mix
@@ -43,6 +44,33 @@ def test_no_link_is_lost_in_crowded_buckets(corpus, monkeypatch, no_broadcasts):
     assert rows(near_duplicate_groups(corpus(documents))) == in_order(expected)
 
 
+def test_words_with_equal_hashes_link_nothing(corpus):
+    # These two words were constructed to have the same 64-bit hash.
+    one, other = "0{!0!", "y!{d|td*"
+    found = near_duplicate_groups(corpus([one, other, f"{one} {other}"]), Similarity(shingle_words=1))
+
+    assert rows(found) == [(0, 1, 0, True), (1, 1, 1, True), (2, 2, 2, True)]
+
+
+def test_a_large_family_just_under_the_threshold_is_not_compared_pair_by_pair(corpus, monkeypatch):
+    # Any two share 34 of 46 shingles, a similarity of 0.74. One in a hundred has a near copy.
+    template = " ".join(f"t{place}" for place in range(38))
+    texts = [template + "".join(f" {n}.{place}" for place in range(6)) for n in range(20_000)]
+    texts += [f"{text} more" for text in texts[::100]]
+    tiles, compared = minhash._tiles, []
+
+    def counted(groups):
+        pairs = F.expr("count_if(is_left) * count_if(is_right) AS pairs")
+        compared.append(tiles(groups).groupBy("tile").agg(pairs).agg(F.sum("pairs")).first()[0])
+        return tiles(groups)
+
+    monkeypatch.setattr(minhash, "_tiles", counted)
+    copies = near_duplicate_groups(corpus(texts)).where("NOT kept")
+
+    assert rows(copies, "doc_id", "component_id") == [(20_000 + n, 100 * n) for n in range(200)]
+    assert sum(compared) < 50 * len(texts)
+
+
 def test_odd_rows_have_defined_groups(frame):
     words, long = [f"w{n}" for n in range(30)], " ".join(map(str, range(200_000)))
     documents = frame(

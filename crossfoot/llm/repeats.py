@@ -8,6 +8,8 @@ suffixes can tie:
 2. A run that is alone in its bucket repeats nothing. Only the bytes of the others are shuffled.
 3. Each task sorts its buckets' suffixes by bucket-pointer refinement. All but the earliest of those
    that still tie after ``length`` bytes are repeats.
+4. A crowded bucket is sorted in salted parts, which removes most of its repeats. What is earliest in
+   its part is anchored again by a longer q-gram and meets its equals in a smaller bucket.
 
 Hashes only decide where a suffix is sorted. What is removed is decided on the bytes.
 """
@@ -15,15 +17,14 @@ Hashes only decide where a suffix is sorted. What is removed is decided on the b
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crossfoot.frames import union_all
 from crossfoot.llm import parcels
 from crossfoot.llm.batches import (
     Batches,
@@ -36,17 +37,20 @@ from crossfoot.llm.batches import (
 )
 from crossfoot.llm.expressions import merge_spans, outside_spans, utf8
 from crossfoot.llm.parcels import Post
-from crossfoot.llm.scratch import one_row_per_id, store
+from crossfoot.llm.scratch import Stored, one_row_per_id, store
 from crossfoot.llm.suffixes import anchored_runs, later_copies
+from crossfoot.operators.joins import lookup
 
 # The anchors of this much text are counted together.
 SHARD_BYTES = 32 << 20
-# A bucket with more bytes than this is crowded: its suffixes are dealt out by their whole windows.
+# A bucket with more bytes than this is crowded, and is sorted in parts of about this size.
 CROWDED_BYTES = 1 << 20
 # At most this many buckets are treated so. Any other has under a millionth of all runs.
 MAX_CROWDED = 1_000_000
 _ANCHOR_BLOCK_BYTES = 16 << 20
 _SORT_BLOCK_BYTES = 1 << 20
+# A row without a piece is a span that is known to be a repeat.
+_PIECE_SCHEMA = "bucket long, doc_id long, start long, size long, piece binary"
 _PIECES = pa.schema(
     {name: pa.int64() for name in ("bucket", "doc_id", "start", "size")} | {"piece": pa.binary()}
 )
@@ -73,16 +77,12 @@ def remove_repeats(
     per_document = runs.groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "size", "bucket")).alias("runs")
     )
-    pieces = map_batches(
-        _in_fixed_order(texts.join(per_document, "doc_id")),
-        _cut_pieces,
-        "bucket long, doc_id long, start long, size long, piece binary",
-        length=length,
-        crowded=_crowded_buckets(runs, crowded_bytes),
-    )
-    together = pieces.repartition("bucket").sortWithinPartitions("bucket")
+    with_runs = _in_fixed_order(texts.join(per_document, "doc_id"))
+    pieces = map_batches(with_runs, _cut_pieces, _PIECE_SCHEMA)
+    sizes = runs.select("bucket", "bucket_bytes")
     repeats = (
-        map_batches(together, _find_repeats, "doc_id long, start long, end long", length=length)
+        union_all(_repeated_spans(pieces, sizes, length, crowded_bytes))
+        .withColumn("end", F.col("start") + F.col("size"))
         .groupBy("doc_id")
         .agg(merge_spans(F.sort_array(F.collect_list(F.struct("start", "end")))).alias("spans"))
     )
@@ -144,29 +144,51 @@ def _keep_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield runs.filter((total > size) | (weight == 0))
 
 
-def _crowded_buckets(runs: DataFrame, crowded_bytes: int) -> Broadcast:
-    buckets = runs.where(F.col("bucket_bytes") > crowded_bytes).select("bucket", "bucket_bytes")
-    largest = buckets.distinct().orderBy(F.desc("bucket_bytes"), "bucket").limit(MAX_CROWDED)
-    return runs.sparkSession.sparkContext.broadcast(largest.toArrow()["bucket"].to_numpy())
+def _repeated_spans(
+    pieces: DataFrame, sizes: DataFrame, length: int, crowded_bytes: int
+) -> Iterator[DataFrame]:
+    """Sort the pieces' buckets, the crowded ones by ever longer anchors, the last a whole window."""
+
+    def sorted_in_buckets(rows: DataFrame, gram: int | None) -> DataFrame:
+        together = rows.repartition("bucket").sortWithinPartitions("bucket")
+        return map_batches(together, _find_repeats, _PIECE_SCHEMA, length=length, next_gram=gram)
+
+    for next_gram in (length - length // 6, length):
+        crowded = _crowded_buckets(sizes, crowded_bytes)
+        if not crowded.rows:
+            break
+        part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
+        salted = {"bucket": F.nvl2("parts", F.xxhash64("bucket", part), "bucket")}
+        divided = lookup(pieces, F.broadcast(crowded.frame), ["bucket"]).withColumns(salted)
+        found = store(sorted_in_buckets(divided, next_gram)).frame
+        yield found.where("piece IS NULL")
+        pieces = found.where("piece IS NOT NULL")
+        sizes = pieces.groupBy("bucket").agg(F.sum("size").alias("bucket_bytes"))
+    yield sorted_in_buckets(pieces, None)
+
 
+def _crowded_buckets(sizes: DataFrame, crowded_bytes: int) -> Stored:
+    crowded = sizes.where(F.col("bucket_bytes") > crowded_bytes).distinct()
+    largest = crowded.orderBy(F.desc("bucket_bytes"), "bucket").limit(MAX_CROWDED)
+    return store(largest.selectExpr("bucket", f"bucket_bytes div {crowded_bytes} + 1 AS parts"))
 
-def _cut_pieces(batches: Batches, length: int, crowded: Broadcast) -> Iterator[pa.RecordBatch]:
-    """The bytes of each run. A copy of a run of the same block goes without, to any bucket."""
-    is_crowded = set(crowded.value.tolist()).__contains__
+
+def _cut_pieces(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The bytes of each run. Copies of runs of the same block become spans, for any bucket."""
     for block in blocks(batches, _SORT_BLOCK_BYTES):
         rows, seen = [], set()
         for doc_id, text, runs in _in_corpus_order(block):
+            spans = []
             for start, size, bucket in runs:
                 piece = text[start : start + size]
-                divided = is_crowded(bucket) and piece not in seen
-                parts = _windows(piece, length) if divided else [(0, piece, bucket)]
-                for place, part, key in parts:
-                    if part in seen:
-                        rows.append((hash((doc_id, start)), doc_id, start + place, len(part), None))
-                    else:
-                        rows.append((key, doc_id, start + place, len(part), part))
-                        seen.add(part)
-                seen.add(piece)
+                if piece not in seen:
+                    rows.append((bucket, doc_id, start, size, piece))
+                    seen.add(piece)
+                elif spans and start <= spans[-1][1]:
+                    spans[-1][1] = start + size
+                else:
+                    spans.append([start, start + size])
+            rows += [(hash((doc_id, at)), doc_id, at, end - at, None) for at, end in spans]
         yield pa.record_batch(list(zip(*rows)), _PIECES)
 
 
@@ -176,29 +198,44 @@ def _in_corpus_order(block: pa.RecordBatch) -> Iterator[tuple[int, bytes, Iterab
         yield doc_id.as_py(), text.as_py(), sorted(zip(*fields))
 
 
-def _windows(piece: bytes, length: int) -> Iterator[tuple[int, bytes, int]]:
-    for place in range(len(piece) - length + 1):
-        window = piece[place : place + length]
-        yield place, window, int.from_bytes(blake2b(window, digest_size=8).digest(), signed=True)
-
+def _find_repeats(batches: Batches, length: int, next_gram: int | None) -> Batches:
+    """The repeated spans in whole buckets, and the pieces that a part of a bucket leaves open.
 
-def _find_repeats(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
-    """The repeated spans in whole buckets. Of equal pieces, only the earliest needs sorting."""
+    Of equal pieces, only the earliest needs sorting.
+    """
     for batch in whole_groups(blocks(batches, _SORT_BLOCK_BYTES, "piece"), "bucket"):
         batch = batch.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-        ids, starts, sizes = arrays(batch, "doc_id", "start", "size")
         codes = pc.dictionary_encode(batch["piece"]).indices.fill_null(-1).to_numpy()
         is_first = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-        yield _span_batch(ids[~is_first], starts[~is_first], sizes[~is_first])
+        yield _span_batch(*arrays(batch.filter(~is_first), "doc_id", "start", "size"))
 
-        data, bounds = flat_bytes(batch["piece"].filter(is_first))
+        batch = batch.filter(is_first)
+        (ids, starts), (data, bounds) = arrays(batch, "doc_id", "start"), flat_bytes(batch["piece"])
         windows = later_copies(data, bounds, length)
         piece = np.searchsorted(bounds, windows, side="right") - 1
         streaks = run_bounds(windows - np.arange(len(windows)) + piece)
-        windows, piece = windows[streaks[:-1]], piece[streaks[:-1]]
-        within = starts[is_first][piece] + windows - bounds[piece]
-        yield _span_batch(ids[is_first][piece], within, np.diff(streaks) + length - 1)
+        firsts, piece = windows[streaks[:-1]], piece[streaks[:-1]]
+        within = starts[piece] + firsts - bounds[piece]
+        yield _span_batch(ids[piece], within, np.diff(streaks) + length - 1)
+        if next_gram:
+            yield _open_runs(batch, bounds, windows, length, next_gram)
+
+
+def _open_runs(
+    batch: pa.RecordBatch, bounds: np.ndarray, repeated: np.ndarray, length: int, gram: int
+) -> pa.RecordBatch:
+    """Anchor the pieces of divided buckets anew, and keep the runs that are not wholly repeated."""
+    divided = np.flatnonzero(batch["parts"].is_valid())
+    data, own_bounds = flat_bytes(batch["piece"].take(divided))
+    runs = anchored_runs(data, own_bounds, length, gram)
+    first, windows = bounds[divided[runs.text]] + runs.start, runs.size - length + 1
+    is_open = np.searchsorted(repeated, first + windows) - np.searchsorted(repeated, first) < windows
+    piece, start, size, anchor, _ = (part[is_open] for part in runs)
+    ids, starts = arrays(batch.take(divided[piece]), "doc_id", "start")
+    places = zip((own_bounds[piece] + start).tolist(), size.tolist())
+    content = [data[at : at + count] for at, count in places]
+    return pa.record_batch([anchor, ids, starts + start, size, content], _PIECES)
 
 
 def _span_batch(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": ids, "start": starts, "end": starts + sizes})
+    return pa.record_batch([0 * ids, ids, starts, sizes, pa.nulls(len(ids), pa.binary())], _PIECES)

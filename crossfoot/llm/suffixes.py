@@ -32,18 +32,20 @@ class Runs(NamedTuple):
     twice: np.ndarray
 
 
-def anchored_runs(data: bytes, bounds: np.ndarray, length: int) -> Runs:
+def anchored_runs(data: bytes, bounds: np.ndarray, length: int, gram: int | None = None) -> Runs:
     """Divide all windows into runs. A window's anchor is the hash of its least q-gram.
 
     That depends on the window's bytes alone, so equal windows have equal anchors, while neighbours
-    mostly share theirs.
+    mostly share theirs. A longer ``gram`` tells more windows apart, in shorter runs.
     """
+    gram = gram or min(_ANCHOR_BYTES, (length + 1) // 2)
     # A run is also cut where a text starts, and where its windows would pass its end.
     cuts = np.sort(np.concatenate([bounds, bounds - length + 1]))
     total, parts = int(bounds[-1]) - length + 1, [np.zeros((4, 0), np.int64)]
     for origin in range(0, total, _STRIDE):
         count = min(_STRIDE, total - origin)
-        hashes, places = _least_grams(octets(data)[origin : origin + count + length - 1], length)
+        view = octets(data)[origin : origin + count + length - 1]
+        hashes, places = _least_grams(view, length, gram)
         anchors = hashes[places]
         changes = np.ones(count + 1, bool)
         changes[1:-1] = anchors[1:] != anchors[:-1]
@@ -100,9 +102,8 @@ def _refine(pointers: np.ndarray, suffixes: np.ndarray, keys: np.ndarray) -> np.
     return suffixes[np.repeat(sizes > 1, sizes)]
 
 
-def _least_grams(view: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _least_grams(view: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the q-gram at each position, and the position of each window's least one."""
-    gram = min(_ANCHOR_BYTES, (length + 1) // 2)
     loaded = min(8, gram)
     hashes = (view[: len(view) - loaded + 1] & LOW_BYTES[loaded]) * ODD_MULTIPLIER
     for offset in _doubling(loaded, gram):

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from crossfoot.llm import parcels, queries, suffixes
+from crossfoot.llm import parcels, queries, repeats, suffixes
 from crossfoot.llm.batches import flat_bytes
 from crossfoot.llm.repeats import CROWDED_BYTES, remove_repeats
 from tests.llm import plain
@@ -75,6 +75,24 @@ def test_passages_at_the_limit_and_in_crowds(corpus, settings, monkeypatch, leng
     assert rows(found.drop("kept_text")) == in_order(plain.repeated_passages(documents, length))
 
 
+def test_a_crowd_of_near_copies_makes_few_spans_for_each(corpus, monkeypatch):
+    chance, repeated_spans, made = random.Random(4), repeats._repeated_spans, []
+    words = plain.prose(chance, 200)
+    places = (chance.randrange(len(words)) for _ in range(2_000))
+    texts = {n: " ".join([*words[:at], f"x{n}", *words[at + 1 :]]) for n, at in enumerate(places)}
+
+    def counted(*arguments):
+        for spans in repeated_spans(*arguments):
+            made.append(spans.count())
+            yield spans
+
+    monkeypatch.setattr(repeats, "_repeated_spans", counted)
+    found = remove_repeats(corpus(texts).repartition(8), crowded_bytes=20_000)
+
+    assert rows(found.drop("kept_text")) == in_order(plain.repeated_passages(texts, 100))
+    assert len(made) > 1 and sum(made) < 10 * len(texts)
+
+
 def test_odd_rows_have_defined_results(frame):
     long = " ".join(map(str, range(60_000)))
     texts = {1: None, 2: "", 3: long, 4: long[5:] + "é" + long}

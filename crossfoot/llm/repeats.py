@@ -74,14 +74,8 @@ def remove_repeats(
         raise ValueError("length must be from 1 byte to 1 MiB")
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("long"), utf8("text")))
     runs = store(_runs_in_shared_buckets(texts, length)).frame
-    per_document = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "size", "bucket")).alias("runs")
-    )
-    with_runs = _in_fixed_order(texts.join(per_document, "doc_id"))
-    pieces = map_batches(with_runs, _cut_pieces, _PIECE_SCHEMA)
-    sizes = runs.select("bucket", "bucket_bytes")
     repeats = (
-        union_all(_repeated_spans(pieces, sizes, length, crowded_bytes))
+        union_all(_repeated_spans(texts, runs, length, crowded_bytes))
         .withColumn("end", F.col("start") + F.col("size"))
         .groupBy("doc_id")
         .agg(merge_spans(F.sort_array(F.collect_list(F.struct("start", "end")))).alias("spans"))
@@ -145,18 +139,31 @@ def _keep_shared(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def _repeated_spans(
-    pieces: DataFrame, sizes: DataFrame, length: int, crowded_bytes: int
+    texts: DataFrame, runs: DataFrame, length: int, crowded_bytes: int
 ) -> Iterator[DataFrame]:
-    """Sort the pieces' buckets, the crowded ones by ever longer anchors, the last a whole window."""
+    """Sort the runs' buckets, the crowded ones by ever longer anchors, the last a whole window.
+
+    Those take several steps, for which only the texts that have such runs are moved.
+    """
+
+    def per_document(how: str) -> DataFrame:
+        own = lookup(runs, F.broadcast(crowded.frame), ["bucket"], how)
+        listed = F.collect_list(F.struct("start", "size", "bucket"))
+        return own.groupBy("doc_id").agg(listed.alias("runs"))
+
+    def cut(with_runs: DataFrame) -> DataFrame:
+        return map_batches(_in_fixed_order(with_runs), _cut_pieces, _PIECE_SCHEMA)
 
     def sorted_in_buckets(rows: DataFrame, gram: int | None) -> DataFrame:
         together = rows.repartition("bucket").sortWithinPartitions("bucket")
         return map_batches(together, _find_repeats, _PIECE_SCHEMA, length=length, next_gram=gram)
 
+    crowded = _crowded_buckets(runs.select("bucket", "bucket_bytes"), crowded_bytes)
+    yield sorted_in_buckets(cut(texts.join(per_document("left_anti"), "doc_id")), None)
+    if not crowded.rows:
+        return
+    pieces = cut(store(per_document("left_semi")).joined_to(texts, ["doc_id"], "inner"))
     for next_gram in (length - length // 6, length):
-        crowded = _crowded_buckets(sizes, crowded_bytes)
-        if not crowded.rows:
-            break
         part = F.pmod(F.xxhash64("doc_id", "start"), F.col("parts"))
         salted = {"bucket": F.nvl2("parts", F.xxhash64("bucket", part), "bucket")}
         divided = lookup(pieces, F.broadcast(crowded.frame), ["bucket"]).withColumns(salted)
@@ -164,6 +171,9 @@ def _repeated_spans(
         yield found.where("piece IS NULL")
         pieces = found.where("piece IS NOT NULL")
         sizes = pieces.groupBy("bucket").agg(F.sum("size").alias("bucket_bytes"))
+        crowded = _crowded_buckets(sizes, crowded_bytes)
+        if not crowded.rows:
+            break
     yield sorted_in_buckets(pieces, None)
 
 

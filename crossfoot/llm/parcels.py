@@ -65,7 +65,7 @@ class Post:
             table = np.array([values[order[first:end]] for values in columns], "<i8")
             table[0, 1:] = np.diff(table[0])
             planes = table.view(np.uint8).reshape(len(columns), -1, 8).swapaxes(1, 2)
-            contents.append(codec.compress(planes.tobytes(), asbytes=True))
+            contents.append(codec.compress(planes.copy().ravel(), asbytes=True))
         return pa.record_batch(
             {
                 "shard": shard[order[bounds[:-1]]].astype(np.int64),

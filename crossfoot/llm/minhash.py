@@ -148,12 +148,19 @@ def _around_pivots(members: DataFrame) -> DataFrame:
 
 
 def _left_apart(members: DataFrame, components: Stored) -> DataFrame:
-    """One group per bucket, in which the members outside the pivot's component probe."""
+    """The groups in which the members outside their pivot's component probe.
+
+    They meet one another in their bucket. Near copies share most of their buckets, so those inside
+    a component meet its outsiders in one group, not once for each band.
+    """
     labelled = _with_root(members, components, "doc_id", "label")
-    member = ("doc_id", "label", "label != pivot_label AS probes")
-    return _with_root(labelled, components, "pivot", "pivot_label").selectExpr(
-        "bucket AS group", "band", "false AS across", *member
-    )
+    labelled = _with_root(labelled, components, "pivot", "home")
+    outsiders = store(labelled.where("label != home")).frame
+    visited = lookup(labelled, outsiders.select("bucket").distinct(), ["bucket"], "left_semi")
+    member = ("doc_id", "label", "label != home AS probes")
+    among = outsiders.selectExpr("bucket AS group", "band", "false AS across", *member)
+    across = visited.selectExpr("xxhash64(home) AS group", "0 AS band", "true AS across", *member)
+    return store(among.unionByName(across.distinct())).frame
 
 
 def _with_root(frame: DataFrame, components: Stored, node: str, name: str) -> DataFrame:

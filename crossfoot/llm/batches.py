@@ -32,14 +32,18 @@ def map_batches(
     return frame.mapInArrow(partial(_then_trim, partial(task, **arguments)), schema)
 
 
-def _then_trim(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
-    """Workers are reused, and their allocators would keep a task's peak for all later stages."""
-    yield from task(batches)
+def trim_memory() -> None:
+    """Hand freed memory back. Its allocators would keep a process's peak for all later stages."""
     pa.default_memory_pool().release_unused()
     if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
         trim(0)
 
 
+def _then_trim(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    yield from task(batches)
+    trim_memory()
+
+
 def blocks(batches: Batches, size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that each part has about ``size`` bytes in the column."""
     for batch in batches:

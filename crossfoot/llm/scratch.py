@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crossfoot.frames import column, with_computed_once
+from crossfoot.llm.batches import trim_memory
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import locate, new_folder, size_in_bytes
 
@@ -122,6 +123,7 @@ def share(spark: SparkSession, value: object) -> Broadcast:
 def store_only(build: Callable[[], DataFrame], **figures: Column) -> Stored:
     """``store`` what a function builds, and free all that it stored or shared on the way."""
     with ExitStack() as cleanup:
+        cleanup.callback(trim_memory)
         outer = _cleanup.set(cleanup)
         try:
             frame = build()

@@ -1,6 +1,8 @@
 """Packed token ids as a trainer reads them, by best-fit decreasing (Ding et al., 2024).
 
-Each task tokenizes its documents and packs them shard by shard, so no token is shuffled.
+Each task tokenizes its documents and packs them shard by shard. Only the sequences that this leaves
+underfull are shuffled, to be packed again together, so the result hardly depends on the input's
+layout.
 """
 
 from __future__ import annotations
@@ -15,10 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.batches import Batches, binary_rows, map_batches, offsets
+from crossfoot.llm.scratch import store
 from crossfoot.llm.tokens import Tokenization, cut_pieces, tokenizer_input
 from crossfoot.storage import save_table
 
 SHARD_TOKENS = 8 << 20
+# A sequence is underfull if more than this share of it is padding.
+MOST_PADDING = 0.005
 _TOKENS_PER_BATCH = 1 << 20
 _SCHEMA = """
     sequence_id long, n_tokens int, id_bytes int, input_ids binary, position_ids binary,
@@ -47,15 +52,19 @@ def write_token_matrices(
     give an empty table.
     """
     largest = max(tokenization.largest_id, pad_id, tokenization.sequence_length - 1)
-    sequences = map_batches(
-        tokenizer_input(documents),
-        _pack_partition,
-        _SCHEMA,
-        tokenization=tokenization,
-        padding=np.array(pad_id, "<u2" if largest < 1 << 16 else "<u4"),
-        shard_tokens=shard_tokens,
-    )
-    return save_table(sequences, path)
+    padding = np.array(pad_id, "<u2" if largest < 1 << 16 else "<u4")
+    how = {"tokenization": tokenization, "padding": padding, "shard_tokens": shard_tokens}
+    underfull = F.col("n_tokens") < tokenization.sequence_length * (1 - MOST_PADDING)
+    packed = store(map_batches(tokenizer_input(documents), _pack_texts, _SCHEMA, **how))
+
+    loose, piece = packed.frame.where(underfull), ("doc_id", "start", "sequence_id", "offset")
+    shards = loose.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0] // shard_tokens + 1
+    pieces = segments(loose).repartition(shards, *piece).sortWithinPartitions(*piece)
+    pieces = pieces.withColumn("length", F.expr(f"length(ids) div {padding.itemsize}"))
+    repacked = map_batches(pieces, _pack_again, _SCHEMA, **how)
+    written = save_table(packed.frame.where(~underfull).unionByName(repacked), path)
+    packed.discard()
+    return written
 
 
 def segments(sequences: DataFrame) -> DataFrame:
@@ -118,16 +127,29 @@ class _RoomTree:
             node, value = node // 2, max(value, self.largest[node ^ 1])
 
 
-def _pack_partition(
-    batches: Batches, tokenization: Tokenization, padding: np.ndarray, shard_tokens: int
+def _pack_texts(batches: Batches, tokenization: Tokenization, **how: object) -> Batches:
+    return _pack(cut_pieces(batches, tokenization), np.dtype("<u4"), 0, tokenization, **how)
+
+
+def _pack_again(pieces: Batches, padding: np.ndarray, **how: object) -> Batches:
+    return _pack(pieces, padding.dtype, 1 << 31, padding=padding, **how)
+
+
+def _pack(
+    batches: Batches,
+    id_type: np.dtype,
+    first_id: int,
+    tokenization: Tokenization,
+    padding: np.ndarray,
+    shard_tokens: int,
 ) -> Iterator[pa.RecordBatch]:
-    width, next_id = tokenization.sequence_length, TaskContext.get().partitionId() << 32
+    width, next_id = tokenization.sequence_length, TaskContext.get().partitionId() << 32 | first_id
     rows_per_batch = _TOKENS_PER_BATCH // width + 1
-    for pieces in _shards(cut_pieces(batches, tokenization), shard_tokens):
+    for pieces in _shards(batches, shard_tokens):
         bins = best_fit_decreasing(pieces["length"].to_pylist(), width)
         for first in range(0, len(bins), rows_per_batch):
             some = bins[first : first + rows_per_batch]
-            yield _matrices(pieces, some, next_id + first, width, padding)
+            yield _matrices(pieces, id_type, some, next_id + first, width, padding)
         next_id += len(bins)
 
 
@@ -144,14 +166,19 @@ def _shards(pieces: Batches, shard_tokens: int) -> Iterator[pa.Table]:
 
 
 def _matrices(
-    pieces: pa.Table, bins: list[list[int]], first_id: int, width: int, padding: np.ndarray
+    pieces: pa.Table,
+    id_type: np.dtype,
+    bins: list[list[int]],
+    first_id: int,
+    width: int,
+    padding: np.ndarray,
 ) -> pa.RecordBatch:
     ids = np.full((len(bins), width), padding)
     positions, counting, tokens, bounds = np.zeros_like(ids), np.arange(width), pieces["ids"], []
     for row, members in enumerate(bins):
         ends = [0]
         for member in members:
-            segment = np.frombuffer(tokens[member].as_buffer(), "<u4")
+            segment = np.frombuffer(tokens[member].as_buffer(), id_type)
             ends.append(ends[-1] + len(segment))
             ids[row, ends[-2] : ends[-1]] = segment
             positions[row, ends[-2] : ends[-1]] = counting[: len(segment)]

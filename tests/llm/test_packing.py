@@ -190,3 +190,19 @@ def test_odd_rows_survive_small_shards_and_wide_ids(frame, settings, tokenizatio
 
     assert restored(sequences, "<u4") == expected
     assert sequences.select("sequence_id").distinct().count() == sequences.count()
+
+
+def test_the_number_of_sequences_hardly_depends_on_the_layout(spark, data_dir, folder):
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    tokenization = Tokenization.named(queries.TOKENIZER, queries.END_ID)
+    whole, scattered = (
+        write_token_matrices(documents.repartition(parts), f"{folder}/{parts}", tokenization)
+        for parts in (1, 64)
+    )
+
+    assert scattered.count() == scattered.select("sequence_id").distinct().count()
+    assert scattered.count() <= 1.01 * whole.count()
+
+
+def test_pieces_of_one_length_keep_their_order():
+    assert best_fit_decreasing([2, 3, 2, 3, 2], capacity=5) == [[1, 2], [3, 0], [4]]

@@ -8,11 +8,13 @@
 ``decontamination`` Remove passages of benchmark items
 ``pii``             Find and redact personal data
 ``chat``            Turn reply trees into formatted conversations with a loss mask
+``mixing``          Repeat and leave out documents until each source has its target weight
 ``packing``         Assign pieces of documents to training sequences, over the whole corpus
 ``token_matrices``  Write packed token ids as a trainer reads them
 ``warc``            Write and read web archives
+``merkle``          Commit to a dataset with one root, and prove that a row belongs to it
 =================== ==========================================================================
 
-``queries`` applies each of them to a folder of tables. Nothing else in the library depends on this
-package.
+``conversation_repair`` mends the order of roles before ``chat`` formats them. ``queries`` applies
+each operator to a folder of tables. Nothing else in the library depends on this package.
 """

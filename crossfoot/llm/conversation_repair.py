@@ -84,7 +84,9 @@ class Repairs:
 
         in_order = summed(self.whole).unionByName(_in_sequence(summed(self.divided)))
         counts = ", ".join(f"{name} long" for name in _COUNTS)
-        return _per_conversation(in_order, _total, f"{counts}, audit string, repaired_sha256 string")
+        return _per_conversation(
+            in_order, _total, f"{counts}, audit string, repaired_sha256 string"
+        )
 
 
 def repair_conversations(

@@ -74,7 +74,8 @@ class Shard:
         """What each n-gram adds to the logarithm of its text's probability, in ``UNITS``.
 
         The count of a rare word is not known in every cell. So it first gets the unigram
-        probability of an unseen word, and the rest one n-gram later, in the cell it is the pivot of.
+        probability of an unseen word, and the rest one n-gram later, in the cell it is the pivot
+        of.
         """
         smoothing, words = self._smoothing, grams[-1]
         common = smoothing.common_counts[np.maximum(words, ANY)]
@@ -108,7 +109,9 @@ def partial_facts(grams: np.ndarray, raw: np.ndarray, lexicon: Lexicon) -> Itera
     for own, counts in _levels(grams, raw):
         in_grid = lexicon.lanes_of(own[-2]) > 1
         if len(own) == len(grams):
-            yield facts(FREQUENT, own[:, counts >= FREQUENT_COUNT], counts[counts >= FREQUENT_COUNT])
+            yield facts(
+                FREQUENT, own[:, counts >= FREQUENT_COUNT], counts[counts >= FREQUENT_COUNT]
+            )
         if len(own) > 2:
             yield facts(CONTEXT, *_contexts(own[:, in_grid], counts[in_grid]))
         else:
@@ -121,7 +124,7 @@ def partial_facts(grams: np.ndarray, raw: np.ndarray, lexicon: Lexicon) -> Itera
 
 
 def dealt_facts(facts: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-    """Summed facts of tokens and figures, once for each cell that needs them, with that in front."""
+    """Facts of tokens and figures, once for each cell that needs them, with that in front."""
     before, pivots, words = facts[: -len(FIGURES)][-3:]
     rows, columns = (np.where(own == ANY, lexicon.lanes_of(pivots), 1) for own in (before, words))
     copies = rows * columns

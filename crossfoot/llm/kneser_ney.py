@@ -79,7 +79,7 @@ class LanguageModel:
         )
 
     def joined(self, counts: DataFrame) -> DataFrame:
-        """Join parcels of n-gram counts with the shards: each ``owner``'s ``score`` and ``tokens``."""
+        """Join parcels of counts with the shards: each ``owner``'s ``score`` and ``tokens``."""
         met = self.post.deliver(counts.unionByName(self.shards))
         known = {name: getattr(self, name) for name in ("order", "post", "smoothing")}
         sums = self.post.deliver(map_batches(met, _join_shards, parcels.SCHEMA, **known))
@@ -145,7 +145,9 @@ def _lexicon(texts: DataFrame) -> tuple[Lexicon, int]:
     size, begins = counted.frame.agg(*(F.zeroifnull(F.sum(n)) for n in ("raw", of_texts))).first()
     common = words.where(F.col("raw") >= ngrams.frequency_floor(words, COMMON_WORDS, 1)).toArrow()
     counted.discard()
-    hashes, raw = arrays(common.sort_by([("raw", "descending"), ("word", "ascending")]), "word", "raw")
+    hashes, raw = arrays(
+        common.sort_by([("raw", "descending"), ("word", "ascending")]), "word", "raw"
+    )
     as_pivot = np.concatenate([[0, begins, 0], raw])
     lanes = np.sqrt(as_pivot / SHARD_GRAMS).astype(np.int64) + 1
     return Lexicon(pd.Index(hashes), lanes), size
@@ -241,7 +243,7 @@ def _deal_frequent(batches: Batches, post: Post, lexicon: Broadcast) -> Batches:
 def _deal_counts(
     batches: Batches, turn: tuple, order: int, post: Post, lexicon: Broadcast, head: Broadcast
 ) -> Batches:
-    """For a range of shards: sum each document's frequent n-grams, and send counts of its others."""
+    """For a range of shards: sum each document's frequent n-grams, and send its other counts."""
     frequent, scores = head.value.index, np.append(head.value.to_numpy(), 0)
     for block in blocks(batches, BLOCK_BYTES):
         ids = block["doc_id"].to_numpy()

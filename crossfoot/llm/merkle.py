@@ -56,7 +56,7 @@ class Layout:
 
     @property
     def leaf(self) -> Column:
-        """A row's digest. Each field is ``-`` if null, else its UTF-8 length, ``:`` and its text."""
+        """A row's digest. A field is ``-`` if null, else its UTF-8 length, ``:`` and its text."""
         texts = (column(name).cast("string") for name in self.fields)
         framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
         return _hash(F.concat(*(F.coalesce(part, F.lit("-")) for part in framed)))
@@ -131,7 +131,9 @@ def _hash(text: Column) -> Column:
 def _numbered(nodes: DataFrame) -> DataFrame:
     """Add each node's ``position`` and its tree's ``width``. A large tree is spread over tasks."""
     placed = with_place(nodes, ["tree"], ["key", "digest"])
-    return placed.selectExpr("key", "tree", "place - 1 AS position", "group_size AS width", "digest")
+    return placed.selectExpr(
+        "key", "tree", "place - 1 AS position", "group_size AS width", "digest"
+    )
 
 
 def _prove(nodes: DataFrame, layout: Layout, crown: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -32,7 +32,7 @@ _DRAW_BITS = 53
 
 @dataclass(frozen=True)
 class Mixture:
-    """Per ``source``: ``documents``, ``source_size``, ``weight``, ``target``, ``rate``, ``seed``."""
+    """By source: ``documents``, ``source_size``, ``weight``, ``target``, ``rate``, ``seed``."""
 
     sources: Stored
 
@@ -88,7 +88,7 @@ def plan_mixture(
     max_repeats: float = 4,
     seeds: Sequence[int] = range(16),
 ) -> Mixture:
-    """Derive each source's target and rate from the ``doc_id``, ``source`` and ``size`` of all rows.
+    """Derive each source's target and rate from all rows' ``doc_id``, ``source`` and ``size``.
 
     A null size is 0. A source without tokens, or with a null weight, has a target of 0.
 
@@ -146,7 +146,9 @@ def _with_nearest_seed(documents: DataFrame, rates: Stored, seeds: Sequence[int]
         return rates.frame.withColumn("seed", candidates[0])
     rate, target = F.col("_of_source.rate"), F.max("_of_source.target")
     misses = (F.abs(F.sum(F.col("size") * _copies(rate, seed)) - target) for seed in candidates)
-    tried = (F.struct(miss.alias("by"), seed.alias("seed")) for miss, seed in zip(misses, candidates))
+    tried = (
+        F.struct(miss.alias("by"), seed.alias("seed")) for miss, seed in zip(misses, candidates)
+    )
     nearest = (
         _with_source(documents.select("doc_id", "source", "size"), rates)
         .groupBy("source")

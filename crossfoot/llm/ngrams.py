@@ -49,7 +49,9 @@ class Lexicon:
         hashes, counts = hashed_words(texts)
         ids, bounds = self.common.get_indexer(hashes), offsets(counts + order)
         tokens = np.full(bounds[-1], BEGIN, np.int64)
-        tokens[ranges(bounds[:-1] + order - 1, counts)] = np.where(ids < 0, hashes, ids + FIRST_WORD)
+        tokens[ranges(bounds[:-1] + order - 1, counts)] = np.where(
+            ids < 0, hashes, ids + FIRST_WORD
+        )
         tokens[bounds[1:] - 1] = END
         starts = ranges(bounds[:-1], counts + 1)
         return np.array([tokens[place:][starts] for place in range(order)]), counts + 1

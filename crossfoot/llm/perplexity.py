@@ -1,8 +1,8 @@
 """Tell fluent documents from junk by their perplexity under a model of trusted text.
 
-A model finds the texts that it was trained on far likelier than equally good others. So a hash deals
-all texts into folds, and each fold is scored by a model of the other folds' trusted texts. No text,
-and no exact copy of it, is ever scored by a model that has seen it.
+A model finds the texts that it was trained on far likelier than equally good others. So a hash
+deals all texts into folds, and each fold is scored by a model of the other folds' trusted texts. No
+text, and no exact copy of it, is ever scored by a model that has seen it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ LIMIT_PLACES = 3
 
 @dataclass(frozen=True)
 class PerplexityClassifier:
-    """The language model for each fold, and the highest perplexity that each ``lang`` is allowed."""
+    """The model for each fold, and the highest perplexity that each ``lang`` is allowed."""
 
     models: Sequence[LanguageModel]
     limits: Stored

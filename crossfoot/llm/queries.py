@@ -143,7 +143,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dataset_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the Merkle manifest of all documents, with a tree per language, and return it."""
     manifest = merkle.build_manifest(ParquetTables(spark, data_dir)["documents"])
     return save_table(manifest, output_folder(spark, output_dir, "manifest"))

@@ -8,7 +8,7 @@ suffixes can tie:
 2. A run that is alone in its bucket repeats nothing. Only the bytes of the others are shuffled.
 3. Each task sorts its buckets' suffixes by bucket-pointer refinement. All but the earliest of those
    that still tie after ``length`` bytes are repeats.
-4. A crowded bucket is sorted in salted parts, which removes most of its repeats. What is earliest in
+4. A crowded bucket is sorted in salted parts, which removes most repeats. What is earliest in
    its part is anchored again by a longer q-gram and meets its equals in a smaller bucket.
 
 Hashes only decide where a suffix is sorted. What is removed is decided on the bytes.
@@ -239,7 +239,8 @@ def _open_runs(
     data, own_bounds = flat_bytes(batch["piece"].take(divided))
     runs = anchored_runs(data, own_bounds, length, gram)
     first, windows = bounds[divided[runs.text]] + runs.start, runs.size - length + 1
-    is_open = np.searchsorted(repeated, first + windows) - np.searchsorted(repeated, first) < windows
+    known = np.searchsorted(repeated, first + windows) - np.searchsorted(repeated, first)
+    is_open = known < windows
     piece, start, size, anchor, _ = (part[is_open] for part in runs)
     ids, starts = arrays(batch.take(divided[piece]), "doc_id", "start")
     places = zip((own_bounds[piece] + start).tolist(), size.tolist())

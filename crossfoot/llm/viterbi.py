@@ -29,7 +29,7 @@ Step = Mapping[Hashable, Sequence[Move]]
 
 @dataclass(slots=True, eq=False)
 class _Node:
-    """A backpointer. It is referred to by each of its ``branches``, and by a survivor ending here."""
+    """A backpointer, referred to by each of its ``branches``, and by a survivor ending here."""
 
     move: Move | None
     parent: _Node | None

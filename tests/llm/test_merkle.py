@@ -62,7 +62,9 @@ def test_the_sample_manifest_equals_the_plain_one(spark, data_dir):
 @pytest.mark.parametrize(("arity", "block_levels"), [(2, 2), (3, 1), (4, 3)])
 def test_trees_of_every_width_do_not_depend_on_their_blocks(frame, arity, block_levels):
     widths = [1, 2, 3, 4, 5, 8, 9, 16, 17, 27, 28]
-    documents = [(99 * width - n, "s", f"g{width}", n, "t") for width in widths for n in range(width)]
+    documents = [
+        (99 * width - n, "s", f"g{width}", n, "t") for width in widths for n in range(width)
+    ]
     layout = Layout(arity=arity, block_levels=block_levels)
     manifest = build_manifest(frame(DOCUMENTS, *documents), layout)
 

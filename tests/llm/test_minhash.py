@@ -47,7 +47,9 @@ def test_no_link_is_lost_in_crowded_buckets(corpus, monkeypatch, no_broadcasts):
 def test_words_with_equal_hashes_link_nothing(corpus):
     # These two words were constructed to have the same 64-bit hash.
     one, other = "0{!0!", "y!{d|td*"
-    found = near_duplicate_groups(corpus([one, other, f"{one} {other}"]), Similarity(shingle_words=1))
+    found = near_duplicate_groups(
+        corpus([one, other, f"{one} {other}"]), Similarity(shingle_words=1)
+    )
 
     assert rows(found) == [(0, 1, 0, True), (1, 1, 1, True), (2, 2, 2, True)]
 

@@ -34,7 +34,9 @@ def reshared(sizes, volume, max_repeats, cycle=(3, 1, 2)):
 
 def test_the_sample_corpus_comes_near_its_targets(spark, data_dir):
     documents = {row["doc_id"]: row for row in table_rows(data_dir, "documents")}
-    words = {key: len(re.findall(r"[^ \t-\r]+", row["text"] or "")) for key, row in documents.items()}
+    words = {
+        key: len(re.findall(r"[^ \t-\r]+", row["text"] or "")) for key, row in documents.items()
+    }
     sizes, taken = Counter(), Counter()
     for key, row in documents.items():
         sizes[row["source"]] += words[key]
@@ -62,7 +64,9 @@ def test_the_excess_is_shared_again_until_no_source_is_above_its_limit(frame, vo
 
 
 def test_the_extra_copy_is_drawn_with_the_fraction_as_its_chance(spark):
-    documents = spark.range(40_000).selectExpr("id AS doc_id", "string(id % 2) AS source", "1L size")
+    documents = spark.range(40_000).selectExpr(
+        "id AS doc_id", "string(id % 2) AS source", "1L size"
+    )
     weights = named_weights({"0": 9, "1": 1})
     first, second = (plan_mixture(documents, weights, 1.25, seeds=[seed]) for seed in (0, 1))
     found = first.allot(documents).groupBy("source", "copies").count().collect()

@@ -167,7 +167,9 @@ def test_a_text_right_at_the_limit_is_kept(frame, classifier):
     documents = frame(DOCUMENTS, (1, "the of and", "at"), (2, "the of and", "below"))
     perplexity = classifier.judge(documents, waves=1).first().perplexity
     limits = [("at", perplexity), ("below", math.nextafter(perplexity, 0))]
-    strict = replace(classifier, limits=store(frame("lang string, perplexity_limit double", *limits)))
+    strict = replace(
+        classifier, limits=store(frame("lang string, perplexity_limit double", *limits))
+    )
 
     assert rows(strict.judge(documents, waves=1), "doc_id", "kept") == [(1, True), (2, False)]
 

@@ -71,7 +71,9 @@ def test_odd_rows_pass_through_all_stages(spark, frame, data_dir):
         ("packing", [None, 1, 2, 3, 3, 5, 6]),
     ],
 )
-def test_each_stage_takes_odd_rows_and_a_very_long_text_itself(spark, frame, data_dir, name, surviving):
+def test_each_stage_takes_odd_rows_and_a_very_long_text_itself(
+    spark, frame, data_dir, name, surviving
+):
     short, long = "the of and to the in", " ".join(f"w{n}" for n in range(100_000)) + " a@b.example"
     given = [(1, None, None, None, None), (2, "", "en", "s", 0), (None, short, "en", "s", 1)]
     given += [*[(3, short, None, None, None)] * 2, (5, long, "xx", "s", 1), (6, long, "xx", "s", 1)]

@@ -56,7 +56,12 @@ def run_suite(
         run_log = spark.read.schema(LOG_SCHEMA).parquet(*logs)
     else:
         run_log = literal_rows(spark, [], LOG_SCHEMA)
-    return save_table(run_log, f"{run_folder}/run_log")
+    path = f"{run_folder}/run_log"
+    if not pending and is_committed(spark, path):
+        stored = spark.read.schema(LOG_SCHEMA).parquet(path)
+        if stored.exceptAll(run_log).union(run_log.exceptAll(stored)).isEmpty():
+            return stored
+    return save_table(run_log, path)
 
 
 def folder_of_run(reports_folder: str, run_time: datetime) -> str:

@@ -68,7 +68,7 @@ class KeyedTable:
 
     def has_change(self, change_id: str) -> bool:
         """Whether a change with this id was applied."""
-        return change_id in self._change_ids(committed_children(self.spark, self.folder))
+        return self._has_change(change_id, committed_children(self.spark, self.folder))
 
     @property
     def next_version(self) -> int:
@@ -92,13 +92,19 @@ class KeyedTable:
             file_system.delete(location, True)
             self._written.remove(path)
 
-    def _change_ids(self, versions: list[str]) -> set[str]:
-        recent = _since_snapshot(versions)
-        ids = {version.partition("-")[2] for version in versions}
-        if recent and recent[0].endswith(_SNAPSHOT):
-            earlier = f"{self.folder}/{recent[0][:_NUMBER_DIGITS]}{_IDS}"
-            ids.update(name for (name,) in read_table(self.spark, earlier, _ID_SCHEMA).collect())
-        return ids
+    def _has_change(self, change_id: str, versions: list[str]) -> bool:
+        if change_id in _ids_in_names(versions):
+            return True
+        is_it = F.col("change_id") == change_id
+        return any(not ids.where(is_it).isEmpty() for ids in self._compacted_ids(versions))
+
+    def _compacted_ids(self, versions: list[str]) -> list[DataFrame]:
+        """The table of the change ids before the last snapshot, if there is one."""
+        return [
+            read_table(self.spark, f"{self.folder}/{name[:_NUMBER_DIGITS]}{_IDS}", _ID_SCHEMA)
+            for name in _since_snapshot(versions)[:1]
+            if name.endswith(_SNAPSHOT)
+        ]
 
     def _change_schema(self) -> StructType:
         return self.schema.toNullable().add("_removed", "boolean")
@@ -115,14 +121,15 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, change_id: str) -> None:
         versions = committed_children(self.spark, self.folder)
-        if change_id and change_id in self._change_ids(versions):
+        if change_id and self._has_change(change_id, versions):
             return
         number = _next_number(versions)
         self._write_version(rows, number, f"-{change_id}" if change_id else "")
         if len(_since_snapshot(versions)) >= self.compact_after:
-            ids = zip(sorted({change_id, *self._change_ids(versions)}))
+            recent = zip(sorted({change_id, *_ids_in_names(_since_snapshot(versions))}))
+            ids = [literal_rows(self.spark, recent, _ID_SCHEMA), *self._compacted_ids(versions)]
             current = self.read().withColumn("_removed", F.lit(False))
-            self._write_version(literal_rows(self.spark, ids, _ID_SCHEMA), number + 1, _IDS)
+            self._write_version(union_all(ids), number + 1, _IDS)
             self._write_version(current, number + 1, _SNAPSHOT)
 
     def _write_version(self, rows: DataFrame, number: int, suffix: str) -> None:
@@ -135,6 +142,10 @@ def _next_number(versions: list[str]) -> int:
     return int(versions[-1][:_NUMBER_DIGITS]) + 1 if versions else 0
 
 
+def _ids_in_names(versions: list[str]) -> set[str]:
+    return {version.partition("-")[2] for version in versions}
+
+
 def _since_snapshot(versions: list[str]) -> list[str]:
     snapshots = [index for index, name in enumerate(versions) if name.endswith(_SNAPSHOT)]
     return [name for name in versions[max(snapshots, default=0) :] if not name.endswith(_IDS)]

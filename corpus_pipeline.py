@@ -3,8 +3,8 @@
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables. All but the
 last return the surviving documents with the columns of ``documents``; further columns are dropped.
 The two filters leave out rows without ``doc_id``, and keep the greatest of rows that share one. The
-other stages take each row as it is. Every stage works on whole texts, however long, and reads a null
-text as empty. No rows give no rows.
+other stages take each row as it is. Every stage works on whole texts, however long, and reads a
+null text as empty. No rows give no rows.
 """
 
 from __future__ import annotations

@@ -141,11 +141,14 @@ def account_conflicts(
     records: DataFrame, keys: Sequence[str], metric: str, tolerance: Decimal
 ) -> DataFrame:
     """The keys that several accounts report: whether they agree, and what a sum overcounts."""
-    trimmed = drop_placeholder_keys(records, keys).withColumns({key: scope_key(key) for key in keys})
+    trimmed = drop_placeholder_keys(records, keys).withColumns(
+        {key: scope_key(key) for key in keys}
+    )
     summed = sum_to_grain(trimmed, {name: name for name in (*keys, "account_id")}, [metric])
     per_account = summed.selectExpr("key.*", "zeroifnull(sums[0]) AS amount").withColumn(
         "account_id", F.col("account_id").cast("long")
     )
+    overcount = F.sum("amount").try_cast(AMOUNT) - F.min_by("amount", "account_id")
     return (
         per_account.groupBy(*keys)
         .agg(
@@ -154,7 +157,7 @@ def account_conflicts(
             F.min("amount").alias("min_amount"),
             F.max("amount").alias("max_amount"),
             (F.max("amount") - F.min("amount") > tolerance).alias("conflict"),
-            (F.sum("amount").try_cast(AMOUNT) - F.min_by("amount", "account_id")).alias("overcount"),
+            overcount.alias("overcount"),
         )
         .where("account_count > 1")
     )

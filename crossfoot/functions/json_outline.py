@@ -83,7 +83,7 @@ def outline(document: bytes, open_keys: Collection[str]) -> Node | None:
 
 
 def skeleton(root: Node) -> object:
-    """A value as Python data, in which an array whose members were kept is the list of their nodes."""
+    """A value as Python data. An array whose members were kept is the list of their nodes."""
     holder = {}
     waiting = [(holder, None, root)]
     while waiting:

@@ -44,7 +44,9 @@ def field(value: Column | str, path: str | Sequence[str], data_type: str = "vari
     keys = path.split(".") if isinstance(path, str) else path
     if any('"' in key and "'" in key for key in keys):
         # No path can spell such a key.
-        found = reduce(lambda at, key: F.try_element_at(entries(at), F.lit(key)), keys, column(value))
+        found = reduce(
+            lambda at, key: F.try_element_at(entries(at), F.lit(key)), keys, column(value)
+        )
         return found.try_cast(data_type)
     steps = "".join(f"['{key}']" if '"' in key else f'["{key}"]' for key in keys)
     return F.try_variant_get(value, f"${steps}", data_type)

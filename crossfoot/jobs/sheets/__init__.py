@@ -93,7 +93,7 @@ def case_preflight(spark: SparkSession, data_dir: str, output_dir: str | None =
 def catalog_trial_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Try out every drafted case that is ready, so that its team sees results before enabling it."""
+    """Try out every drafted case that is ready, so its team sees results before enabling it."""
     tables, folder = ParquetTables(spark, data_dir), output_folder(spark, output_dir, "trial_run")
     definitions = _store_drafts(tables, f"{folder}/drafted_cases")
     drafts = materialize(ready_for_trial(definitions, _store_findings(tables, definitions, folder)))

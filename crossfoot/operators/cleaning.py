@@ -137,7 +137,8 @@ def cleaning_profile(
         )
         for name in metrics
     )
-    counted = cleaner.mark(all_kept(raw)).groupBy(*groups).agg(F.array(*per_metric).alias("_counts"))
+    marked = cleaner.mark(all_kept(raw))
+    counted = marked.groupBy(*groups).agg(F.array(*per_metric).alias("_counts"))
     return counted.select(*groups, F.inline("_counts"))
 
 

@@ -157,7 +157,8 @@ def sum_side(
     """One side's summed parts, as ``exact_sums`` describes them, per ``key`` (a struct of texts).
 
     ``key_hash`` is there for joins: a sort can compare it far faster than the struct. With a
-    ``stage`` column, its values are summed apart and ``filled`` counts each metric's non-null cells.
+    ``stage`` column, its values are summed apart and ``filled`` counts each metric's non-null
+    cells.
     """
     texts = [as_text(origin).alias(name) for name, origin in keys.items()]
     keep = [F.hash(F.lit(0), *texts).alias("key_hash"), F.struct(*texts).alias("key")]
@@ -216,8 +217,8 @@ def align(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataF
     """One row per key on either side, at the comparison's default grain.
 
     Columns: the keys, ``source_rows``, ``target_rows``, ``presence``, and the arrays
-    ``source_sums``, ``target_sums`` and ``wide`` in the order of the metrics. Rows are summed before
-    they are shuffled, which also absorbs hot keys.
+    ``source_sums``, ``target_sums`` and ``wide`` in the order of the metrics. Rows are summed
+    before they are shuffled, which also absorbs hot keys.
     """
     source, target = conform_sides(source, target, comparison)
     target, comparison = scope_by_rows(source, target, comparison)

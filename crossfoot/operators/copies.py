@@ -1,4 +1,4 @@
-"""Drop the copies among wide rows, such as raw responses, without moving the rows that have none."""
+"""Drop the copies among wide rows, such as raw responses, without moving the other rows."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
 """Sums that are exact for cells of any size and precision, in one scan and one hash aggregation.
 
-Nearly all cells are *plain* (see ``numbers.plain_value``) and go into a native sum. Any other number
-is split into digit groups, and each group becomes a further row whose *part*, its metric and place,
-joins the grouping key. The usual partial aggregation then sums those too, so a hot key costs no
-more than before. Afterwards ``settle`` gathers the parts of just the keys that have several.
+Nearly all cells are *plain* (see ``numbers.plain_value``) and go into a native sum. Any other
+number is split into digit groups, and each group becomes a further row whose *part*, its metric and
+place, joins the grouping key. The usual partial aggregation then sums those too, so a hot key costs
+no more than before. Afterwards ``settle`` gathers the parts of just the keys that have several.
 """
 
 from __future__ import annotations
@@ -143,6 +143,7 @@ def _judged(gathered: DataFrame, threshold: Decimal) -> DataFrame:
         }
     )
     has_rate = f"{diff} IS NOT NULL AND {target}.value != 0"
+    rate = groups.ratio("m.rated[0]", target)
     any_figure = f"coalesce({source}.value != 0 OR {target}.value != 0, false)"
     return per_metric(
         judged,
@@ -150,6 +151,6 @@ def _judged(gathered: DataFrame, threshold: Decimal) -> DataFrame:
         target_value=groups.as_double(target),
         diff=groups.as_double("m.rated[0]"),
         exact_diff=diff,
-        diff_rate=f"IF({has_rate}, {groups.ratio('m.rated[0]', target)}, IF({any_figure}, 1, NULL))",
+        diff_rate=f"IF({has_rate}, {rate}, IF({any_figure}, 1, NULL))",
         is_exception=f"IF({has_rate}, m.rated[1].value > 0, {any_figure} AND {threshold < 1})",
     )

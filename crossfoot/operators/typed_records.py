@@ -118,7 +118,9 @@ def flatten_structs(table: DataFrame) -> DataFrame:
         for inner in data_type:
             yield from opened(f"{path}.{inner.name}", value[inner.name], inner.dataType)
 
-    found = [pair for top in table.schema for pair in opened(top.name, column(top.name), top.dataType)]
+    found = [
+        pair for top in table.schema for pair in opened(top.name, column(top.name), top.dataType)
+    ]
     names = _distinct_names([path for path, _ in found])
     return table.select(*(value.alias(name) for (_, value), name in zip(found, names)))
 

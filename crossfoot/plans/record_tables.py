@@ -26,7 +26,7 @@ class RecordTable:
     columns: Mapping[str, str]
 
     def typed(self, path: str, data_type: str, element_field: str | None = None) -> Column:
-        """A path's values, or one field of each of its elements; null unless stored as that type."""
+        """A path's values, or a field of each of its elements; null unless stored as that type."""
         value, stored = self._stored(path)
         if element_field and isinstance(stored, ArrayType):
             element, stored = stored.elementType, None

@@ -92,9 +92,9 @@ class JdbcTables:
 class JdbcCatalog(JdbcTables):
     """``JdbcTables`` that also leave sums and counts to the database.
 
-    Only Spark's JDBC catalog pushes an aggregation down. Each split then returns its own sums, which
-    Spark adds up. ``catalog`` is the name under which the database is registered in the session, and
-    ``namespace`` the schema that holds the tables.
+    Only Spark's JDBC catalog pushes an aggregation down. Each split then returns its own sums,
+    which Spark adds up. ``catalog`` is the name under which the database is registered in the
+    session, and ``namespace`` the schema that holds the tables.
     """
 
     namespace: str = "mart"

@@ -73,7 +73,9 @@ def test_random_cells_agree_with_decimal_arithmetic_in_a_comparison_of_many_metr
     def number():
         digits = str(draw.randrange(10 ** draw.randrange(1, 45)))
         point = draw.randrange(len(digits) + 1)
-        exponent = draw.choice(["", "", f"e{draw.randrange(-9, 9)}", f"E{draw.randrange(-99, 99):+}"])
+        exponent = draw.choice(
+            ["", "", f"e{draw.randrange(-9, 9)}", f"E{draw.randrange(-99, 99):+}"]
+        )
         return f"{draw.choice('+- ')}{digits[:point]}.{digits[point:]}{exponent}"
 
     for key in map("{:03}".format, range(400)):
@@ -130,7 +132,9 @@ def test_a_stream_remembers_the_digit_groups_that_a_batch_does_not_touch(spark,
         for side, values in cells.items():
             arrived = frame(SIDE, *(("k", value) for value in values))
             arrived.write.mode("append").parquet(f"{folder}/{side}")
-        sides = (spark.readStream.schema(SIDE).parquet(f"{folder}/{n}") for n in ("source", "target"))
+        sides = (
+            spark.readStream.schema(SIDE).parquet(f"{folder}/{n}") for n in ("source", "target")
+        )
         failing = open_discrepancies(*sides, BY_KEY, f"{folder}/live").wait()
         return rows(amounts_as_doubles(failing), "source_value", "diff")
 

@@ -20,7 +20,9 @@ DEEP_ARRAY = "[" * 1_100 + "]" * 1_100
 DEEP_OBJECT = '{"k":' * 1_100 + "7" + "}" * 1_100
 DEEP_RECORD = f'{{"n": 2, "tree": {DEEP_OBJECT}, "pile": [0, {DEEP_ARRAY}]}}'
 MIXED_BODY = f'{{"data": {{"total": 3, "list": [{{"n": 1}}, {DEEP_RECORD}, {{"n": 3}}]}}}}'
-PIECES = [*'[]{}:,"\\ \n-0.e', '"a"', '"\\u00e9"', '"\t"', "1", "true", "nul", "null", "NaN", '"a":']
+PIECES = [
+    *'[]{}:,"\\ \n-0.e', '"a"', '"\\u00e9"', '"\t"', "1", "true", "nul", "null", "NaN", '"a":'
+]
 
 
 @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=7).map("".join), min_size=40))
@@ -65,7 +67,9 @@ def test_a_deep_record_is_delivered_whole_beside_its_neighbours(spark, small_tab
         ("failed", False),
         ("total_reached", True),
     ]
-    assert rows(jobs.record_flattening(spark, tables), "record_no", "field_path", "number_value") == [
+    assert rows(
+        jobs.record_flattening(spark, tables), "record_no", "field_path", "number_value"
+    ) == [
         (0, "n", 1.0),
         (1, "n", 2.0),
         (1, "pile", 2.0),
@@ -75,7 +79,9 @@ def test_a_deep_record_is_delivered_whole_beside_its_neighbours(spark, small_tab
 
 
 def test_the_pager_counts_the_records_of_a_body_too_deep_for_its_parser():
-    records, total = replies.contents(MIXED_BODY.replace("[0,", f"[{'[' * 200_000}{']' * 200_000},"))
+    records, total = replies.contents(
+        MIXED_BODY.replace("[0,", f"[{'[' * 200_000}{']' * 200_000},")
+    )
 
     assert ([record["n"] for record in records], total) == ([1, 2, 3], 3)
 
@@ -99,7 +105,9 @@ def test_sample_bodies_enter_no_shuffle_and_only_rejected_ones_reach_python(spar
     assert "FileScan" in parsed_in_place and "isnull(payload" in rejected
 
 
-@pytest.mark.parametrize("way", ["by position", "too many to broadcast", "not from files", "joined"])
+@pytest.mark.parametrize(
+    "way", ["by position", "too many to broadcast", "not from files", "joined"]
+)
 def test_copies_are_dropped_in_every_way(spark, folder, way):
     ids = "IF(id % 3 = 0, 0, nullif(id % 250, 1))"
     given = spark.range(0, 300, 1, 4).selectExpr(f"{ids} AS key", f"'body' || {ids} AS body")

@@ -29,7 +29,9 @@ def test_the_catalog_is_registered_with_aggregate_pushdown_and_splits_every_read
 def test_a_cases_shops_and_dates_reach_the_scan_below_its_sums(spark, frame, settings, data_dir):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     shops = frame("sid string", ("7",), ("8",), ("08",), ("p",), (None,))
-    tables = {"wh_settlement": ParquetTables(spark, data_dir)["wh_settlement"], "shop_records": shops}
+    tables = {
+        "wh_settlement": ParquetTables(spark, data_dir)["wh_settlement"], "shop_records": shops
+    }
     plan = plan_text(live_profit_case(JUNE).case.target(CaseContext(tables, JUNE, "")))
 
     assert "partial_sum" in plan

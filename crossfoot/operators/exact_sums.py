@@ -113,7 +113,8 @@ def _judged(gathered: DataFrame, threshold: Decimal) -> DataFrame:
         head = f"IF(size(number) > 0, {groups.leading_digits('number')}, NULL)"
         return f"transform(array({', '.join(numbers)}), number -> {head})"
 
-    both = f"transform(source_sums, (_, index) -> struct({', '.join(map(whole_sum, _SIDES))}))"
+    sums = ", ".join(map(whole_sum, _SIDES))
+    both = f"transform(nvl(source_sums, target_sums), (_, index) -> struct({sums}))"
     judged = gathered.withColumn(WIDE, F.expr(both)).drop("_parts")
     difference = f"concat(m.source, {groups.times('m.target', -1)})"
     difference = f"IF(size(m.source) > 0 AND size(m.target) > 0, {difference}, array())"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import column, with_computed_once
 from crossfoot.llm.batches import trim_memory
+from crossfoot.llm.native_heap import trim_native_heap
 from crossfoot.operators.joins import lookup
 from crossfoot.storage import locate, new_folder, size_in_bytes
 
@@ -26,6 +28,8 @@ _USUAL_KEYS_PER_WORD = 4
 _MOST_KEYS_PER_WORD = 22
 _KEY_BITS = " | ".join(f"shiftleft(1L, int((_key_hash >> {at}) & 63))" for at in (40, 46, 52, 58))
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Trimming takes some milliseconds, which only a step of this length makes up for.
+_TRIM_AFTER_SECONDS = 1
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -103,8 +107,12 @@ def store(frame: DataFrame, **figures: Column) -> Stored:
     spark = frame.sparkSession
     path, observation = new_folder(spark, "scratch"), Observation()
     named = [value.alias(name) for name, value in figures.items()]
+    began = time.monotonic()
     with _releasing_shuffles(spark):
         frame.observe(observation, F.count("*").alias("rows"), *named).write.parquet(path)
+    if time.monotonic() - began > _TRIM_AFTER_SECONDS:
+        trim_native_heap(spark)
+        trim_memory()
     file_system, location = locate(spark, path)
     file_system.deleteOnExit(location)
     measured = observation.get

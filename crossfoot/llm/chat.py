@@ -6,6 +6,9 @@ A conversation is written as::
 
 Inside a text, the first character of a control string is written as an HTML entity, and so is an
 ampersand that would read as one of these entities. All other text stays as it is.
+
+Paths are found on ids alone. The texts are then shuffled once, to the task that writes their
+conversation. Only those of a large tree move twice, so that no task has to take all of it.
 """
 
 from __future__ import annotations
@@ -15,11 +18,14 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crossfoot.llm.expressions import or_empty, substrings
+from crossfoot.frames import union_all
+from crossfoot.llm.expressions import or_empty, running_before, substrings
 from crossfoot.llm.reply_trees import best_paths
-from crossfoot.llm.scratch import store
+from crossfoot.llm.scratch import one_row_per_id, store, store_only
 from crossfoot.operators.joins import lookup
+from crossfoot.operators.ordering import with_previous
 
+LARGE_TREE_ROWS = 4_096
 BEGIN = "<s>"
 LEARNED_ROLE = "assistant"
 # What stands before and after a turn's text. Any other role is spelt out in OTHER_ROLE.
@@ -46,38 +52,34 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     a cycle, are left out. Of rows that share an id, the best scored counts. Other columns are
     ignored, and no rows give no rows.
     """
-    content = F.struct(
+    keyed = messages.where("message_id IS NOT NULL").select(
+        F.struct("conv_id", "message_id").alias("key"),
         F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
         "parent_id",
-        or_empty("role").alias("role"),
-        or_empty("text").alias("text"),
-    )
-    unique = store(
-        messages.where("message_id IS NOT NULL")
-        .groupBy("conv_id", "message_id")
-        .agg(F.max(content).alias("content"))
-        .select("conv_id", "message_id", "content.*")
-    ).frame
-    turns = lookup(
-        best_paths(unique, branches),
-        unique.drop("score", "parent_id"),
-        ["conv_id", "message_id"],
-        "inner",
-        nulls_match=True,
+        *_role_and_text(),
     )
-    return _formatted(turns, ["conv_id", "branch"])
+    unique = one_row_per_id(keyed, "key").select("key.*", *keyed.columns[1:])
+    paths = store_only(lambda: best_paths(unique, branches)).frame
+    return _formatted(unique.drop("score", "parent_id"), paths, "message_id")
 
 
-def as_reply_chains(conversations: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
+def format_conversations(conversations: DataFrame) -> DataFrame:
+    """``format_reply_trees`` for rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Every row is a message. Null turns come last, and rows of one turn go by role and then text.
+    Each turn answers the one before it, so a conversation is a tree with one path. Every row is
+    written, repeated ones too. Null turns come last, and rows of one turn go by role and then text.
     """
-    order = [F.asc_nulls_last("turn"), or_empty("role"), or_empty("text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return conversations.select("conv_id", "role", "text", number.alias("message_id")).selectExpr(
-        "*", "nullif(message_id - 1, 0) AS parent_id", "0D AS score"
-    )
+    rows = conversations.select("conv_id", "turn", *_role_and_text())
+
+    def paths() -> DataFrame:
+        turns = rows.select("conv_id", "turn").distinct()
+        ordered = turns.orderBy("conv_id", F.asc_nulls_last("turn"))
+        numbered = store(ordered.withColumn("message_id", F.monotonically_increasing_id())).frame
+        messages = numbered.selectExpr("*", "message_id AS position", "0D AS score")
+        chains = with_previous(messages, ["conv_id"], "position", {"parent_id": "message_id"})
+        return lookup(best_paths(chains, 1), numbered.drop("conv_id"), ["message_id"], "inner")
+
+    return _formatted(rows, store_only(paths).frame, "turn")
 
 
 def read_turns(formatted: Column) -> Column:
@@ -120,32 +122,67 @@ def unescape(text: Column) -> Column:
     return text
 
 
-def _formatted(turns: DataFrame, path: list[str]) -> DataFrame:
+def _role_and_text() -> list[Column]:
+    return [or_empty(name).alias(name) for name in ("role", "text")]
+
+
+def _formatted(rows: DataFrame, paths: DataFrame, message: str) -> DataFrame:
+    """Write out the paths with the texts of the rows. Both name their message in ``message``."""
+    place = F.struct("branch", "branch_score", "height").alias("place")
+    both = union_all([rows, paths.select("conv_id", message, place)])
+    tree = F.xxhash64("conv_id")
+    sizes = rows.groupBy(tree.alias("tree")).count()
+    large = store(sizes.where(F.col("count") > LARGE_TREE_ROWS).select("tree"))
+    if large.rows:
+        small = large.joined_to(both, {"tree": tree}, "left_anti")
+        parts = [small.repartition("conv_id"), large.joined_to(both, {"tree": tree}, "left_semi")]
+    else:
+        parts = [both.repartition("conv_id")]
+    return _written(union_all(_gathered(part, message) for part in parts))
+
+
+def _gathered(both: DataFrame, message: str) -> DataFrame:
+    """Each path's marked ``turns`` from the root down. Rows dealt out by tree stay in place."""
+    places = F.collect_list("place").over(Window.partitionBy("conv_id", message))
+    from_root = F.sort_array(F.collect_list(F.struct(-F.col("height"), "role", "text")))
+    return (
+        both.withColumn("places", places)
+        .where("place IS NULL")
+        .select("conv_id", "role", "text", F.inline("places"))
+        .groupBy("conv_id", "branch", "branch_score")
+        .agg(F.transform(from_root, _marked).alias("turns"))
+    )
+
+
+def _marked(turn: Column) -> Column:
     def mark(side: int, otherwise: Column) -> Column:
-        own = (F.when(F.col("role") == role, marks[side]) for role, marks in MARKS.items())
+        own = (F.when(turn.role == role, marks[side]) for role, marks in MARKS.items())
         return F.coalesce(*own, otherwise)
 
-    named = F.concat(F.lit(OTHER_ROLE[0]), escape(F.col("role")), F.lit(OTHER_ROLE[1]))
-    closer = mark(1, F.lit(OTHER_ROLE[2]))
-    written = turns.withColumn("text", escape(F.col("text"))).select(
-        *path,
-        "branch_score",
-        "height",
-        F.concat(mark(0, named), "text", closer).alias("turn"),
-        F.when(F.col("role") == LEARNED_ROLE, F.length("text")).alias("learned"),
-        F.length(closer).alias("closing"),
+    named = F.concat(F.lit(OTHER_ROLE[0]), escape(turn.role), F.lit(OTHER_ROLE[1]))
+    return F.struct(
+        mark(0, named).alias("opener"),
+        escape(turn.text).alias("text"),
+        mark(1, F.lit(OTHER_ROLE[2])).alias("closer"),
+        (turn.role == LEARNED_ROLE).alias("learned"),
     )
-    from_root = Window.partitionBy(*path).orderBy(F.desc("height"))
-    end = len(BEGIN) + F.sum(F.length("turn")).over(from_root) - F.col("closing")
-    span = F.struct((F.col("end") - F.col("learned")).alias("start"), "end")
-    in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"]
-    return (
-        written.withColumn("end", end)
-        .groupBy(*path, "branch_score")
-        .agg(
-            F.concat(F.lit(BEGIN), F.array_join(in_order, "")).alias("text"),
-            F.sort_array(F.collect_list(F.when(F.isnotnull("learned"), span))).alias("loss_spans"),
-        )
+
+
+def _written(paths: DataFrame) -> DataFrame:
+    def span(turn: Column, passed: Column) -> Column:
+        start = len(BEGIN) + passed + F.length(turn.opener)
+        end = start + F.length(turn.text)
+        return F.when(turn.learned, F.struct(start.alias("start"), end.alias("end")))
+
+    parts = F.transform("turns", lambda turn: F.concat(turn.opener, turn.text, turn.closer))
+    lengths = F.transform("parts", lambda part: F.length(part))
+    before = running_before(lengths, lambda total, length: total + length)
+    return paths.withColumn("parts", parts).select(
+        "conv_id",
+        "branch",
+        "branch_score",
+        F.concat(F.lit(BEGIN), F.array_join("parts", "")).alias("text"),
+        F.array_compact(F.zip_with("turns", before, span)).alias("loss_spans"),
     )
 
 

@@ -45,8 +45,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation for training, with the spans that the loss is taken on."""
-    conversations = ParquetTables(spark, data_dir)["conversations"]
-    return chat.format_reply_trees(chat.as_reply_chains(conversations))
+    return chat.format_conversations(ParquetTables(spark, data_dir)["conversations"])
 
 
 def web_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -182,7 +181,7 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, then count and digest the turns and the loss mask read from that."""
-    formatted = chat.format_reply_trees(chat.as_reply_chains(conversations))
+    formatted = chat.format_conversations(conversations)
     text, line_end = F.col("text"), F.lit("\n")
     lines = F.transform("turns", lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
     read = {"turns": chat.read_turns(text), "learned": chat.masked_text(text, F.col("loss_spans"))}

@@ -10,6 +10,9 @@ from crossfoot.llm.scratch import Stored, store
 from crossfoot.operators.joins import lookup
 from crossfoot.operators.ordering import top_per_group
 
+# The descent is written down after this many joins, which keeps plans and shuffle files small.
+_JOINS_PER_PLAN = 3
+
 
 def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     """The messages on each conversation's best root-to-leaf paths.
@@ -19,11 +22,8 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
     above the leaf. Paths rank by mean score, then the longer first, then by their leaf's id.
     """
     reaches = _reaches(messages)
-    rooted = union_all(reach.frame.where("ancestor IS NULL") for reach in reaches)
-    answered = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    leaves = _on_message(rooted, answered, "message_id", "left_anti")
     order = [F.desc("branch_score"), F.desc("span"), "message_id"]
-    scored = leaves.withColumn("branch_score", F.col("total") / F.col("span"))
+    scored = _leaves(reaches).withColumn("branch_score", F.col("total") / F.col("span"))
     branch = ["conv_id", "branch", "branch_score"]
     paths = top_per_group(scored, ["conv_id"], order, branches).selectExpr(
         "conv_id", "int(place) AS branch", "branch_score", "message_id", "0L AS height"
@@ -37,9 +37,23 @@ def best_paths(messages: DataFrame, branches: int) -> DataFrame:
             .selectExpr(*branch, f"{both} AS (message_id, height)")
             .where("message_id IS NOT NULL")
         )
+        if level and level % _JOINS_PER_PLAN == 0:
+            paths = store(paths).frame
     return paths
 
 
+def _leaves(reaches: list[Stored]) -> DataFrame:
+    """The unanswered messages that lead up to a root, with their path's ``span`` and ``total``."""
+    rooted = (reach.frame.where("ancestor IS NULL") for reach in reaches)
+    answered = reaches[0].frame.selectExpr("conv_id", "ancestor AS message_id", "true AS answered")
+    return (
+        union_all([*rooted, answered])
+        .groupBy("conv_id", "message_id")
+        .agg(*(F.max(name).alias(name) for name in ("span", "total", "answered")))
+        .where("answered IS NULL")
+    )
+
+
 def _reaches(messages: DataFrame) -> list[Stored]:
     """At level k, each message's ``ancestor`` 2**k steps up, and the messages below that one: their
     number (``span``) and ``total`` score. A message that has passed its root appears no more."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from crossfoot.frames import column, union_all
 from crossfoot.llm.scratch import Stored, store
+from crossfoot.operators.joins import lookup
 
 # The length above which a piece may open a sequence shrinks by this factor in every step. So the
 # number of steps is bounded by the capacity, whatever the corpus.
@@ -70,6 +71,23 @@ def pack_best_fit(pieces: DataFrame, capacity: int, keys: Sequence[str]) -> Data
     return placed.withColumn("offset", offset).select("piece.*", "sequence_id", "offset")
 
 
+def fill_sequences(pieces: DataFrame, capacity: int, keys: Sequence[str]) -> DataFrame:
+    """Pack pieces that carry their ``ids`` as bytes, and join each sequence's into one row.
+
+    The result has ``sequence_id``, its unpadded ``ids``, and its ``pieces`` in order, each with
+    ``offset``, ``length`` and the ``keys``. The ids stay out of the packing steps and are shuffled
+    once. Odd rows are treated as by ``pack_best_fit``; other columns are ignored.
+    """
+    number = F.monotonically_increasing_id().alias("_number")
+    numbered = store(pieces.select(*map(column, keys), "length", "ids", number)).frame
+    places = pack_best_fit(numbered.drop("ids"), capacity, keys)
+    placed = lookup(numbered, places.select("_number", "sequence_id", "offset"), ["_number"])
+    parts = F.sort_array(F.collect_list(F.struct("offset", "length", *map(column, keys), "ids")))
+    joined = F.aggregate(parts["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
+    listed = F.transform(parts, lambda part: part.dropFields("ids"))
+    return placed.groupBy("sequence_id").agg(joined.alias("ids"), listed.alias("pieces"))
+
+
 def _store_state(entries: DataFrame) -> Stored:
     waiting = F.when(F.isnull("sequence_id"), F.col("size"))
     return store(entries, waiting=F.count(waiting), longest=F.max(waiting), shortest=F.min(waiting))

@@ -10,6 +10,7 @@ null text as empty. No rows give no rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags. Every document stays."""
-    return _with_text(redact(_documents(docs), queries.starter_detector(spark)), "redacted_text")
+    return _with_text(redact(_documents(docs), queries.corpus_detector(docs)), "redacted_text")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +77,17 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each one's result is written as Parquet and read again."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Like ``run``, but end with the sequences themselves, as little-endian 32-bit token ids."""
+    return queries.token_sequences(_through(STAGES[:-1], spark, sf_dir))
+
+
+def _through(stages: list[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = ParquetTables(spark, sf_dir)["documents"], None
-    for _, stage in STAGES:
+    for _, stage in stages:
         written = store(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
@@ -102,4 +112,4 @@ def _with_text(edited: DataFrame, new_text: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    main(jobs={"run": run})
+    main(jobs={"run": run, "training_sequences": training_sequences})

@@ -49,10 +49,10 @@ class BoostedTrees:
         rate: float = 0.3,
     ) -> BoostedTrees:
         """Add ``count`` trees, each a Newton step on the logistic loss."""
-        trees, margins = [], np.zeros(len(rows))
+        trees, margins, bins = [], np.zeros(len(rows)), _Bins(rows)
         for _ in range(count):
             chances = _sigmoid(margins)
-            trees.append(_grow(rows, chances - labels, chances * (1 - chances), depth, rate))
+            trees.append(_grow(bins, chances - labels, chances * (1 - chances), depth, rate))
             margins += trees[-1].values(rows)
         return cls(trees)
 
@@ -91,14 +91,43 @@ class BoostedTrees:
         return sum(tree.values(rows) for tree in self.trees)
 
 
-def _grow(
-    rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
-) -> Tree:
-    features, cuts, members = [], [], [np.arange(len(rows))]
+class _Bins:
+    """Rows with a bin for each distinct value of each feature, so that no node has to sort."""
+
+    def __init__(self, rows: np.ndarray) -> None:
+        self.rows = rows
+        self.values, places = zip(*(np.unique(feature, return_inverse=True) for feature in rows.T))
+        self.width = max(1, *map(len, self.values))
+        self.codes = np.column_stack(places) + self.width * np.arange(len(places))
+
+    def best_split(
+        self, own: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray
+    ) -> tuple[int, float]:
+        """The feature and cut that lower some rows' loss most. If none does, all go left."""
+        codes, features = self.codes[own].ravel(), len(self.values)
+
+        def up_to_each_bin(weights: np.ndarray) -> np.ndarray:
+            sums = np.bincount(codes, np.repeat(weights, features), features * self.width)
+            return sums.reshape(features, self.width).cumsum(axis=1)
+
+        weights = (np.ones(len(own)), slopes[own], curvatures[own])
+        count, slope, curvature = map(up_to_each_bin, weights)
+        rest = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + _RIDGE)
+        worth = slope**2 / (curvature + _RIDGE) + rest
+        gains = np.where((count > 0) & (count < len(own)), worth - worth[:, -1:], 0)
+        if gains.max() <= 0:
+            return 0, float(np.finfo(np.float32).max)
+        feature, below = np.unravel_index(gains.argmax(), gains.shape)
+        above = np.searchsorted(count[feature], count[feature, below], side="right")
+        return int(feature), float(self.values[feature][[below, above]].mean())
+
+
+def _grow(bins: _Bins, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Tree:
+    features, cuts, members = [], [], [np.arange(len(slopes))]
     for node in range((1 << depth) - 1):
         own = members[node]
-        feature, cut = _best_split(rows[own], slopes[own], curvatures[own])
-        goes_right = rows[own, feature] > cut
+        feature, cut = bins.best_split(own, slopes, curvatures)
+        goes_right = bins.rows[own, feature] > cut
         features.append(feature)
         cuts.append(cut)
         members += [own[~goes_right], own[goes_right]]
@@ -106,19 +135,5 @@ def _grow(
     return Tree(features, cuts, [round(-rate * float(step), 4) for step in steps])
 
 
-def _best_split(rows: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray) -> tuple[int, float]:
-    """The feature and cut that lower the loss most. If none does, all rows go left."""
-    order = np.argsort(rows, axis=0, kind="stable")
-    values = np.take_along_axis(rows, order, axis=0)
-    slope, curvature = np.cumsum(slopes[order], axis=0), np.cumsum(curvatures[order], axis=0)
-    rest = (slope[-1:] - slope) ** 2 / (curvature[-1:] - curvature + _RIDGE)
-    worth = slope**2 / (curvature + _RIDGE) + rest
-    gains = np.where(values[:-1] < values[1:], worth[:-1] - worth[-1:], 0)
-    if gains.max(initial=0) <= 0:
-        return 0, float(np.finfo(np.float32).max)
-    row, feature = np.unravel_index(gains.argmax(), gains.shape)
-    return int(feature), float(values[row : row + 2, feature].mean())
-
-
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2

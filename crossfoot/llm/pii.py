@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from crossfoot.frames import with_computed_once
 from crossfoot.llm.boosting import BoostedTrees
 from crossfoot.llm.expressions import let, merge_spans, or_empty, outside_spans
-from crossfoot.llm.pii_candidates import GENERATORS, KINDS, propose
+from crossfoot.llm.pii_candidates import GENERATORS, KINDS, is_decisive, propose
 
 MAX_CANDIDATES = 50_000
 # One in this many labelled texts is kept from the trees, to calibrate them.
@@ -34,7 +34,7 @@ class Detector:
 
         def scored(candidate: Column) -> Column:
             judged = self.model.probability(candidate.features)
-            certain = F.when(_is_decisive(candidate.generator), candidate.valid.cast("double"))
+            certain = F.when(is_decisive(candidate.generator), candidate.valid.cast("double"))
             fields = (candidate[name].alias(name) for name in ("start", "generator", "end"))
             return F.struct(*fields, certain.otherwise(judged).alias("probability"))
 
@@ -90,7 +90,7 @@ def fit_detector(
     )
     sample = (
         examples.select(F.xxhash64(text).alias("draw"), "spans", F.inline(propose(text)))
-        .where(~_is_decisive(F.col("generator")))
+        .where(~is_decisive(F.col("generator")))
         .select("draw", "generator", "start", "features", is_right.eqNullSafe(True))
         .orderBy("draw", "generator", "start")
         .take(max_candidates)
@@ -106,13 +106,46 @@ def fit_detector(
     return Detector(model, [_threshold(chances[own], labels[own], precision) for own in groups])
 
 
+def accuracy_by_kind(examples: DataFrame, detector: Detector) -> DataFrame:
+    """Per ``kind``, the spans ``labelled`` and ``found``, with ``recall`` and ``precision``.
+
+    ``examples`` is as for ``fit_detector``; null spans mean none. A labelled span is recalled if
+    all of it is redacted, under whatever tag. A found span is right if it overlaps a labelled one.
+    """
+    found = with_computed_once(
+        examples.select("text", "spans"), "found", detector.spans(or_empty("text"))
+    )
+
+    def outcome(span: Column, is_label: bool, right: Column) -> Column:
+        hit = right.eqNullSafe(True).cast("int").alias("hit")
+        return F.struct(span.kind.alias("kind"), F.lit(is_label).alias("is_label"), hit)
+
+    def recalled(label: Column) -> Column:
+        cuts = merge_spans(F.col("found"))
+        covered = F.exists(cuts, lambda cut: (cut.start <= label.start) & (cut.end >= label.end))
+        return outcome(label, True, covered)
+
+    def confirmed(span: Column) -> Column:
+        met = F.exists("spans", lambda label: (label.start < span.end) & (label.end > span.start))
+        return outcome(span, False, met)
+
+    both = F.array(F.transform("spans", recalled), F.transform("found", confirmed))
+    is_label, hit = F.col("is_label"), F.col("hit")
+    return (
+        found.select(F.inline(F.flatten(F.array_compact(both))))
+        .groupBy("kind")
+        .agg(
+            F.count_if(is_label).alias("labelled"),
+            F.count_if(~is_label).alias("found"),
+            F.avg(F.when(is_label, hit)).alias("recall"),
+            F.avg(F.when(~is_label, hit)).alias("precision"),
+        )
+    )
+
+
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:
     for threshold in np.linspace(0.5, 1, 100, endpoint=False).tolist():
         taken = labels[chances >= threshold]
         if taken.sum() >= precision * len(taken):
             return threshold
     return 1.0
-
-
-def _is_decisive(number: Column) -> Column:
-    return F.lit([generator.decisive for generator in GENERATORS])[number]

@@ -12,17 +12,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crossfoot.llm import pii_words as words
 from crossfoot.llm.expressions import let, running_before
 
-_CONTEXT_CHARS = 28
+_CHARS_BEFORE = 48
+_CHARS_AFTER = 24
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _AT = r"(?: ?[\[(]at[\])] ?| at )"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
-# Words that announce a number or code which is nobody's own.
-_IMPERSONAL = (
-    r"order|invoice|isbn|sku|serial|part|version|build|commit|sha|md5|checksum|hash|uuid|ticket"
-    r"|tracking|total|price|released|published|updated|bestell|rechnung|commande|factur|pedido"
+_CAPITALISED = r"\p{Lu}(?:['’]\p{Lu})?+\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?+"
+_GIVEN_NAME = f"(?:{words.GIVEN_NAMES}){words.WORD_END}"
+_NEXT_NAME = rf" (?:\p{{Lu}}\. |(?:van der|van|von|de la|del|de|da|di) )?{_CAPITALISED}"
+# Several capitalised words or one after a title, without a greeting or other word that leads in.
+_NAME = (
+    r"(?=\p{Lu})(?<![\p{L}\p{N}])"
+    rf"(?:(?={_CAPITALISED}{_NEXT_NAME})|(?<=(?:{words.TITLES})\.? ))"
+    rf"(?!(?:{words.TITLES}|{words.GREETINGS}){words.WORD_END})"
+    rf"(?:(?={_GIVEN_NAME})|(?!{_CAPITALISED} {_GIVEN_NAME}{_NEXT_NAME}))"
+    rf"{_CAPITALISED}(?:{_NEXT_NAME}){{0,3}}+"
 )
+_PLACE = rf"(?:de la |de l'|d'|del |des |du |de )?{_CAPITALISED}(?: {_CAPITALISED}){{0,2}}"
+_HOUSE = r"[0-9]{1,5}[A-Za-z]?(?!\w)"
+_STREET_FORMS = (
+    rf"{_HOUSE} (?:{_CAPITALISED} ){{1,3}}(?:{words.STREETS}|{words.DOUBTFUL_STREETS})(?!\w)",
+    rf"{_HOUSE}(?: bis)?,? (?iu:{words.FRENCH_STREETS}) {_PLACE}",
+    rf"\p{{Lu}}[\p{{L}}-]{{2,40}} ?(?iu:{words.GERMAN_STREETS}|platz) {_HOUSE}",
+    rf"(?i:{words.SPANISH_STREETS}) {_PLACE},? {_HOUSE}",
+)
+_TOWN = rf"[0-9]{{4,5}} {_PLACE}|{_PLACE},? [A-Z]{{1,2}}(?: [0-9]{{5}}|[0-9]\w? [0-9][A-Z]{{2}})"
+_ADDRESS = (
+    rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_STREET_FORMS)})"
+    rf"(?:,? (?:Apt|Apartment|Flat|Suite|Unit)\.? \w{{1,5}})?(?:, (?:{_TOWN}))?"
+)
+_SURE_STREET = (
+    f"(?<!Wall) (?:{words.STREETS}){words.WORD_END}|, "
+    f"|(?iu:{words.GERMAN_STREETS}|{words.FRENCH_STREETS}|{words.SPANISH_STREETS}) "
+)
+_MONTH = rf"(?iu:{words.MONTHS})\p{{L}}{{0,7}}+\.?"
+_DAY = r"[0-9]{1,2}(?:st|nd|rd|th|er|\.)?"
+_DATE_FORMS = (
+    r"[0-9]{1,2}[./-][0-9]{1,2}[./-](?:[0-9]{2}){1,2}",
+    r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    rf"{_DAY} (?:of |de )?{_MONTH},? (?:de )?[0-9]{{4}}",
+    rf"{_MONTH} {_DAY},? [0-9]{{4}}",
+)
+# American, British, French, German and Spanish personal numbers, and those of passports.
+_IDENTITY_FORMS = (
+    r"[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}",
+    r"[A-Z]{2}(?: ?[0-9]{2}){3} ?[A-D]",
+    r"[12](?: ?[0-9]{2}){3}(?: ?[0-9]{3}){2}(?: ?[0-9]{2})?",
+    r"[0-9]{2}(?: ?[0-9]{3}){3}",
+    r"[XYZ]?[0-9]{7,8}-?[A-Z]",
+    r"[A-Z]{1,2}[0-9]{6,9}",
+)
+_ASSIGNED = r"[=:] ?|(?:asswor[dt]|passe|passphrase|ontraseña) (?:is|was|to|ist|est|es) "
 
 
 @dataclass(frozen=True)
@@ -31,7 +74,8 @@ class Generator:
 
     The pattern is only tried on texts that contain one of the ``hints``, or without hints a digit.
     ``cues`` are words that announce such data. A match that is ``valid`` by the kind's own check is
-    personal data for sure if the generator is ``decisive``; otherwise that is one more feature.
+    personal data for sure if the generator is ``decisive``; otherwise that is one more feature,
+    and the generator needs cues.
     """
 
     kind: str
@@ -54,6 +98,13 @@ def _is_card(value: Column) -> Column:
     return F.when(F.length(_digits(value)).between(12, 19), total % 10 == 0).otherwise(False)
 
 
+def _is_grouped_like_a_phone(value: Column) -> Column:
+    """A North American number, or 9 to 12 digits in groups behind a trunk prefix."""
+    american = value.rlike(r"^\(?[0-9]{3}(?:\) ?|[.-])[0-9]{3}[.-][0-9]{4}$")
+    trunk = value.rlike(r"^\(?0[0-9]{1,4}[ )./-]")
+    return american | (trunk & F.length(_digits(value)).between(9, 12))
+
+
 def _is_iban(value: Column) -> Column:
     """The check of ISO 13616: with its first four characters moved to the end, it is 1 mod 97."""
     moved = F.concat(F.substr(value, F.lit(5)), F.left(value, F.lit(4)))
@@ -94,51 +145,65 @@ GENERATORS = (
         "spelled_email",
         rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++",
         hints=("[at]", "(at)", "[dot]", "(dot)", " dot "),
-        cues=r"e?-?mail|contact|write|reach|kontakt|courriel|correo",
+        cues=words.EMAIL_CUES,
         valid=lambda value: value.rlike(r"dot[\])]? ?(?:com|org|net|edu|gov|io|de|fr|es|uk)$"),
     ),
     Generator(
         "local_phone",
         r"[(0-9](?<![\w+)].)(?<![0-9)][ ./-].)(?<![0-9] \(.)(?:[ ()./-]{0,2}[0-9]){6,}+",
-        cues=r"tel|tél|phone|call|mobil|móvil|cell|fax|whatsapp|handy|portable|llam",
-        valid=lambda value: value.rlike(r"^(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}$"),
+        cues=words.PHONE_CUES,
+        valid=_is_grouped_like_a_phone,
     ),
     Generator(
         "ipv6",
         r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){2,}+(?!\w)",
         hints=(":",),
-        cues=r"ip|host|client|addr|from",
+        cues=words.HOST_CUES,
         valid=lambda value: value.contains("::") | (F.regexp_count(value, F.lit(":")) == 7),
     ),
     Generator(
         "national_id",
-        r"[0-9](?<![\w-].)[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])",
-        cues=r"ssn|social security|tax ?id|taxpayer|passport|national id",
+        rf"(?=[0-9A-Z])(?<![\w-])(?:{'|'.join(_IDENTITY_FORMS)})(?![\w-])",
+        cues=words.IDENTITY_CUES,
         valid=lambda value: value.rlike(r"^(?!000|666|9)...-(?!00)..-(?!0000)"),
     ),
     Generator(
         "iban",
         r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?(?!\w)",
-        cues=r"iban|account|transfer|konto|compte|cuenta",
+        cues=words.ACCOUNT_CUES,
         valid=_is_iban,
     ),
     Generator(
         "birth_date",
-        r"[0-9](?<![\w./-].)(?:[0-9]?[./][0-9]{1,2}[./][0-9]{4}|[0-9]{3}-[0-9]{2}-[0-9]{2})(?!\w)",
-        cues=r"born|birth|dob|geboren|geburt|née? le|naissance|nacid|nacimiento",
+        rf"(?<![\w./-])(?:{'|'.join(_DATE_FORMS)})(?![./-]?\w)",
+        cues=words.BIRTH_CUES,
     ),
     Generator(
         "credential",
-        r"""[^\s"'=:,;](?<=[=:] ?["']?.)[^\s"',;]{5,}+""",
-        hints=("=", ":"),
-        cues=r"(?:pass(?:word|wort|wd)?|pwd|secret|token|key|passe|contraseña)\W{1,5}\z",
+        rf"""[^\s"'=:,;](?<=[=: "'].)(?<=(?:{_ASSIGNED})["']?.)(?<!:/)[^\s"',;]{{5,}}+""",
+        hints=("=", ":", "asswor", "passe ", "passphrase", "ontraseña"),
+        cues=rf"(?:{words.SECRET_CUES})(?=(?: (?:is|was|to|ist|est|es))?\W{{1,6}}\z)",
+        valid=lambda value: ~value.rlike(r"^(?:\p{Lu}?[\p{Ll}_]+(?:\W|\(\))?$|//)"),
     ),
     Generator(
         "access_key",
         r"\w(?<![\w-].)[\w-]{19,}+",
-        cues=r"key|token|secret|bearer|auth",
+        cues=words.KEY_CUES,
         valid=lambda value: value.rlike(r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|xox[abp]-|sk[-_])"),
     ),
+    Generator(
+        "person_name",
+        _NAME,
+        hints=(" ",),
+        cues=words.NAME_CUES,
+        valid=lambda value: value.rlike(f"^{_GIVEN_NAME}"),
+    ),
+    Generator(
+        "street_address",
+        _ADDRESS,
+        cues=words.ADDRESS_CUES,
+        valid=lambda value: value.rlike(_SURE_STREET),
+    ),
 )
 KINDS = tuple(generator.kind for generator in GENERATORS)
 
@@ -169,6 +234,11 @@ def propose(text: Column) -> Column:
     return F.flatten(F.transform(F.array_compact(searches), _located))
 
 
+def is_decisive(number: Column) -> Column:
+    """Whether a generator's own check settles its candidates, which then have no features."""
+    return F.lit([generator.decisive for generator in GENERATORS])[number]
+
+
 def _located(search: Column) -> Column:
     """Place a search's matches by the lengths of the matches and gaps before them."""
     found, gaps = search.found, search.gaps
@@ -176,39 +246,65 @@ def _located(search: Column) -> Column:
 
     def candidate(passed: Column, at: Column) -> Column:
         start, value = passed + F.length(gaps[at]), found[at]
-        before, after = F.right(gaps[at], F.lit(_CONTEXT_CHARS)), F.left(gaps[at + 1], F.lit(2))
-        valid = _per_generator(search.generator, lambda generator: generator.valid(value))
-        return let(
-            F.struct(valid.alias("valid"), F.lower(before).alias("before")),
-            lambda known: F.struct(
+        context = F.struct(_before(gaps[at]).alias("before"), _after(gaps[at + 1]).alias("after"))
+
+        def described(valid: Column) -> Column:
+            features = let(context, lambda near: _features(search.generator, value, valid, near))
+            return F.struct(
                 search.generator.alias("generator"),
                 start.alias("start"),
                 (start + F.length(value)).alias("end"),
-                known.valid.alias("valid"),
-                _features(search.generator, value, known, after).alias("features"),
-            ),
-        )
+                valid.alias("valid"),
+                F.when(~is_decisive(search.generator), features).alias("features"),
+            )
+
+        return let(_per_generator(search.generator, lambda one: one.valid(value)), described)
 
     return F.transform(running_before(steps, lambda total, step: total + step), candidate)
 
 
-def _features(number: Column, value: Column, known: Column, after: Column) -> Column:
-    def announced(words: str | None) -> Column:
-        return known.before.rlike(rf"(?<!\p{{L}})(?:{words})") if words else F.lit(False)
+def _before(gap: Column) -> Column:
+    """The last words before a candidate within its sentence, in lower case and with a space."""
+    near = F.right(gap, F.lit(_CHARS_BEFORE))
+    sentence = F.regexp_replace(near, r"(?s)\A.*[.!?]\s+(?=\p{Lu}\p{L}* )", "")
+    return F.concat(F.lower(sentence), F.lit(" "))
+
+
+def _after(gap: Column) -> Column:
+    return F.lower(F.regexp_replace(F.left(gap, F.lit(_CHARS_AFTER)), r"(?s)(?:[.!?,;] |\n).*", ""))
 
+
+def _since_cue(before: Column, cues: str) -> Column:
+    """What stands between the last of the cues and the candidate; empty only without a cue."""
+    return F.regexp_extract(before, rf"(?s)\A.*(?<!\p{{L}})(?:{cues})\p{{L}}*+(.+)", 1)
+
+
+def _features(number: Column, value: Column, valid: Column, context: Column) -> Column:
+    before, after = context.before, context.after
+    own = _per_cues(number, lambda cues: _since_cue(before, cues))
+    gaps = F.array(own, _since_cue(before, words.IMPERSONAL_CUES))
     counted = ("[0-9]", "[0-9]+", "[a-z]", "[A-Z]", "[g-zG-Z]", r"[\[(]", " ", "-", r"\.", ":", "/")
     features = [
         *(number == at for at, generator in enumerate(GENERATORS) if not generator.decisive),
-        known.valid,
+        valid,
         F.length(value),
         *(F.regexp_count(value, F.lit(pattern)) for pattern in counted),
         value.rlike(r"^\(?0"),
-        _per_generator(number, lambda generator: announced(generator.cues)),
-        announced(_IMPERSONAL),
-        known.before.rlike(r"[/#$€]\z"),
+        value.rlike(f"(?:{words.THINGS}){words.WORD_END}"),
+        _per_cues(number, lambda cues: after.rlike(rf"(?<!\p{{L}})(?:{cues})")),
+        before.rlike(r"[/#$€] \z"),
         after.rlike(r"^(?:/|[.,]\w| ?[€%])"),
     ]
-    return F.array(*(feature.cast("int") for feature in features))
+    distances = let(
+        F.transform(gaps, lambda gap: F.when(gap != "", F.length(gap)).otherwise(_CHARS_BEFORE)),
+        lambda both: F.array_append(both, (both[0] < both[1]).cast("int")),
+    )
+    return F.concat(F.array(*(feature.cast("int") for feature in features)), distances)
+
+
+def _per_cues(number: Column, value: Callable[[str], Column]) -> Column:
+    cued = ((at, generator.cues) for at, generator in enumerate(GENERATORS) if generator.cues)
+    return F.coalesce(*(F.when(number == at, value(cues)) for at, cues in cued))
 
 
 def _per_generator(number: Column, value: Callable[[Generator], Column]) -> Column:

@@ -2,20 +2,29 @@
 
 Every value is drawn at random from a shape and belongs to nobody. In a shape, ``#`` stands for a
 digit, ``~`` for a small letter, ``^`` for a capital, ``%`` for a hexadecimal digit, ``&`` for a
-capital or digit and ``*`` for any letter or digit.
+capital or digit and ``*`` for any letter or digit. A word in braces is drawn from a list.
+
+The values are set into passages of the corpus at hand. Those passages also serve as harmless
+examples, so that the trees learn what ordinary text looks like there.
 """
 
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crossfoot.frames import literal_rows
+from crossfoot.frames import literal_rows, with_computed_once
+from crossfoot.llm import pii_words as words
+from crossfoot.llm.expressions import or_empty
 
+MAX_PASSAGES = 1_000
+_SURROUNDING_WORDS = 8
 _ALPHABETS = {
     "#": digits,
     "~": ascii_lowercase,
@@ -24,6 +33,16 @@ _ALPHABETS = {
     "&": ascii_uppercase + digits,
     "*": ascii_letters + digits,
 }
+_WORDS = {
+    "given": words.GIVEN_NAMES,
+    "title": words.TITLES,
+    "greeting": words.GREETINGS,
+    "thing": words.THINGS,
+    "street": words.STREETS,
+    "way": words.DOUBTFUL_STREETS,
+    "month": "January|Feb|April|May|August|Sept.|December|Oktober|février|juin|enero|noviembre",
+    "word": "^~~|^~~~~|^~~~~~|^~~~~~~~|^~~~~~~~~~~",
+}
 _OPENINGS = (
     "",
     "as we said,",
@@ -35,25 +54,44 @@ _OPENINGS = (
     "see below\n",
 )
 _CLOSINGS = ("", ".", ", thanks", " and so on", "\n", " und mehr", "; merci", " or ask me later.")
-_LEDGER = ("order ", "Invoice no. ", "ISBN ", "serial ", "tracking ", "Rechnung ", "pedido ", "#")
-_PHONE_CUES = ("call ", "Tel. ", "phone: ", "mobile ", "Fax ", "téléphone ", "móvil ", "call on ")
+# What may stand between a cue and its value.
+_LINKS = (" ", " ", ": ", " is ", " no. ", " us at ", " (new) ", '": "', " should now read ")
+_LINKS += (" ist ", " au ", " el ", " as given to us is ")
 _CLEAR_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "(0##) ######")
-_LOOSE_NUMBERS = ("#" * 9, "#" * 10, "### ### ###", "0### #######", "###-####", "0##/#######")
-_DATES = ("1#.0#.19##", "0#/2#/19##", "19##-0#-1#", "#.#.20##")
+_CLEAR_PHONES += ("0#### ######", "0## #### ####", "0### #######", "0##/#######", "0#.##.##.##.##")
+_LOOSE_NUMBERS = ("#" * 9, "#" * 10, "0" + "#" * 10, "6## ### ###", "###-####", "5## ### ####")
+_DATES = ("1#.0#.19##", "0#/2#/19##", "19##-0#-1#", "#.#.20##", "1#/0#/##", "{month} 1#, 19##")
+_DATES += ("# {month} 19##", "2#. {month} 20##", "#th of {month} 19##", "1# de {month} de 19##")
+_IDENTITIES = ("^^ ## ## ## A", "########^", "^#######", "^^########", "4# ### ### ###")
+_NAMES = ("{word} {word}", "{word} {word}", "{word} ^. {word}", "{word} {word} {word}")
+_DOUBTFUL_ADDRESSES = ("# {word} {way}", "### {word} {way}", "{word}platz ##")
 _SECRETS = ("%" * 18, "%" * 32, "%" * 40, "*" * 12, "*" * 24, "*" * 40, "^~~~~~##!", "~~~~~~#")
+_SECRETS += ("&" * 40, "{word}-###", "~~~~~~####", "~#~~#^~##", "~~~~#~~~~~#~~~")
 
 
 class Family(NamedTuple):
     """Sentences with one of the ``leads`` before a value of one of the ``shapes``.
 
-    The value is personal data of the ``kinds``, and harmless if there are none.
+    The value is personal data of the ``kinds``, and harmless if there are none. One of the
+    ``trails`` follows it.
     """
 
     kinds: tuple[str, ...]
     leads: tuple[str, ...]
     shapes: tuple[str, ...]
+    trails: tuple[str, ...] = ("",)
+
+
+def _phrases(cues: str, links: Sequence[str] = _LINKS) -> tuple[str, ...]:
+    return tuple(cue + link for cue in cues.split("|") for link in links)
 
 
+_LEDGER = ("#", *_phrases("order|Invoice|ISBN|serial|tracking|Rechnung|pedido|call about item"))
+_PHONE_LEADS = _phrases("call|Tel.|phone|mobile|Fax|dial|my number|Handy|téléphone|móvil")
+_NAME_LEADS = _phrases(
+    "{title}|{title}.|{greeting}|Name:|her name is|I am|signed by|Kind regards,|patient|me llamo",
+    [" "],
+)
 FAMILIES = (
     Family(
         ("spelled_email",),
@@ -67,16 +105,18 @@ FAMILIES = (
         ),
     ),
     Family((), ("",), ("look at the dot above", "~~~~ at ~~~ dot ~~~~~", "~~ at ~~~~ dot ~~~~")),
-    Family(("local_phone",), ("", "", "", *_PHONE_CUES), _CLEAR_PHONES),
-    Family(("local_phone",), _PHONE_CUES, _LOOSE_NUMBERS),
-    Family((), ("", "", "", *_LEDGER), _LOOSE_NUMBERS),
+    Family(("local_phone",), ("",), _CLEAR_PHONES),
+    Family(("local_phone",), _PHONE_LEADS, _CLEAR_PHONES),
+    Family(("local_phone",), _PHONE_LEADS, _LOOSE_NUMBERS),
+    Family((), ("",), (*_LOOSE_NUMBERS, *_IDENTITIES)),
+    Family((), _LEDGER, (*_LOOSE_NUMBERS, *_IDENTITIES)),
     Family((), _LEDGER, ("###-###-####", "###-##-####", "978-#-###-#####-#")),
     Family(
         (),
         ("", "", "total ", "version ", "about "),
         ("# ### ###", "#.###.###", "19##-20##", "#.#######", "## ## ## ##", "1##.1##.##.##"),
     ),
-    Family((), ("", "", *_PHONE_CUES), ("#" * 16, "#### #### #### ####", "#" * 22)),
+    Family((), ("", "", "call ", "Fax: "), ("#" * 16, "#### #### #### ####", "#" * 22)),
     Family(
         ("ipv6",),
         ("", "IP ", "client ", "from "),
@@ -86,8 +126,8 @@ FAMILIES = (
     Family(("national_id",), ("",), ("1##-1#-1###", "4##-5#-2###")),
     Family(
         ("national_id",),
-        ("SSN ", "social security no. ", "tax id ", "passport "),
-        ("###-##-####", "### ## ####", "#########"),
+        _phrases("SSN|social security|tax id|passport|Ausweis|passeport|NIF"),
+        ("1##-##-####", "4## ## ####", "#########", "2 ## ## ## ### ### ##", *_IDENTITIES),
     ),
     Family(
         ("iban",),
@@ -97,15 +137,23 @@ FAMILIES = (
     Family((), ("", *_LEDGER), ("^^00" + "#" * 14, "^^00 &&&& &&&& &&&&", "DE00" + " ####" * 4)),
     Family(
         ("birth_date",),
-        ("born ", "born on ", "date of birth: ", "DOB ", "geboren am ", "né le ", "nacido el "),
+        _phrases("born|born on|birth date|DOB|geboren am|né le|fecha de nacimiento"),
         _DATES,
     ),
+    Family(("birth_date",), ("am ", ""), _DATES, (" geboren", " dort geboren", " is my birthday")),
+    Family((), ("",), _DATES),
     Family((), ("", "on ", "updated ", "published: ", "am ", "le ", "call on "), _DATES),
     Family(
         ("credential", "access_key"),
         ("password=", "password: ", 'token = "', "api_key=", '"secret": "', "pwd='", "Passwort: "),
         _SECRETS,
     ),
+    Family(
+        ("credential", "access_key"),
+        ("my password is ", "set the password to ", "PASSWD=", 'TOKEN = "', "contraseña: "),
+        _SECRETS,
+    ),
+    Family((), ("the password is ", "a password to ", "Passwort ist "), ("~~~~~~", "~~~~~~~~~")),
     Family((), ("commit ", "sha256: ", "checksum=", "id=", 'etag = "', "", "/files/"), _SECRETS),
     Family(
         (),
@@ -123,26 +171,92 @@ FAMILIES = (
         ("", "uuid ", "see "),
         ("%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~-~~~~~-~~~~~~-~~~-20##", "~" * 24 + " #"),
     ),
+    Family(
+        ("person_name",),
+        ("", "", "with ", "Dear "),
+        ("{given} {word}", "{given} {word}", "{given} ^. {word}", "{given} {word}-{word}"),
+    ),
+    Family(("person_name",), _NAME_LEADS, _NAMES),
+    Family(("person_name",), ("{title} ", "{title}. "), ("{word}",)),
+    Family((), ("", "the ", "in ", "a friend told us about ", "I am staying in "), _NAMES),
+    Family((), ("", "{greeting} "), ("{given} {thing}", "{word} {thing}")),
+    Family(
+        ("street_address",),
+        ("", "", "at ", "address: "),
+        (
+            "## {word} {street}",
+            "#### {word} {word} {street}, Flat #",
+            "### {word} {way}, {word}, ^^ #####",
+            "{word}straße ##, ##### {word}",
+            "{word}gasse #",
+            "## avenue de la {word}",
+            "Paseo de {word} ##",
+        ),
+    ),
+    Family(("street_address",), _phrases("lives|address|ship it|wohnhaft"), _DOUBTFUL_ADDRESSES),
+    Family((), ("", "the ", "about "), _DOUBTFUL_ADDRESSES),
 )
 
 
-def made_up_examples(spark: SparkSession, per_family: int = 150, seed: int = 0) -> DataFrame:
-    """Sentences as ``text``, with the ``spans`` of personal data in them."""
+def made_up_examples(
+    spark: SparkSession, per_family: int = 150, seed: int = 0, passages: Sequence[str] = ()
+) -> DataFrame:
+    """Sentences as ``text``, with the ``spans`` of personal data in them.
+
+    Half of the sentences are set into ``passages``, and each of those is a harmless example too.
+    """
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
-    return literal_rows(spark, _sentences(random.Random(seed), per_family), schema)
+    sentences = _sentences(random.Random(seed), per_family, passages)
+    return literal_rows(spark, [*sentences, *((passage, []) for passage in passages)], schema)
+
+
+def plain_passages(documents: DataFrame, count: int = MAX_PASSAGES) -> list[str]:
+    """At most ``count`` short passages of a corpus in which nothing points to personal data.
+
+    The texts are drawn by their hash, so the passages do not depend on the partitioning.
+    """
+    text = or_empty("text")
+    drawn = documents.where(F.pmod(F.xxhash64(text), F.lit(max(1, documents.count()))) < count)
+    stretch = F.regexp_extract(text, r"(?<!\S)[^0-9@=:(\[]{40,240}(?!\S)", 0)
+    telling = rf"(?<!\p{{L}})(?:dot|{words.GIVEN_NAMES}|(?iu:{words.NAME_CUES})){words.WORD_END}"
+    passages = (
+        with_computed_once(drawn.select("text"), "passage", stretch)
+        .where((F.col("passage") != "") & ~F.col("passage").rlike(telling))
+        .select("passage")
+        .distinct()
+        .orderBy(F.xxhash64("passage"))
+    )
+    return [row.passage for row in passages.take(count)]
 
 
-def _sentences(chance: random.Random, per_family: int) -> Iterator[tuple[str, list[dict]]]:
-    for kinds, leads, shapes in FAMILIES * per_family:
-        before = f"{chance.choice(_OPENINGS)} {chance.choice(leads)}".lstrip()
-        drawn = (chance.choice(_ALPHABETS.get(mark, mark)) for mark in chance.choice(shapes))
+def _sentences(
+    chance: random.Random, per_family: int, passages: Sequence[str]
+) -> Iterator[tuple[str, list[dict]]]:
+    for kinds, leads, shapes, trails in FAMILIES * per_family:
+        opening, closing = _surroundings(chance, passages)
+        before = f"{opening} {_with_words(chance.choice(leads), chance)}".lstrip()
+        shape = _with_words(chance.choice(shapes), chance)
+        drawn = (chance.choice(_ALPHABETS.get(mark, mark)) for mark in shape)
         value = _with_check_digits("".join(drawn))
         place = {"start": len(before), "end": len(before) + len(value)}
         quote = before[-1:] if before.endswith(('"', "'")) else ""
-        text = before + value + quote + chance.choice(_CLOSINGS)
+        text = before + value + quote + chance.choice(trails) + closing
         yield text, [{"kind": kind, **place} for kind in kinds]
 
 
+def _surroundings(chance: random.Random, passages: Sequence[str]) -> tuple[str, str]:
+    if not passages or chance.random() < 0.5:
+        return chance.choice(_OPENINGS), chance.choice(_CLOSINGS)
+    parts = chance.choice(passages).split(" ")
+    cut = chance.randrange(len(parts))
+    before, after = parts[:cut][-_SURROUNDING_WORDS:], parts[cut:][:_SURROUNDING_WORDS]
+    return " ".join(before), " " + " ".join(after)
+
+
+def _with_words(shape: str, chance: random.Random) -> str:
+    return re.sub(r"\{(\w+)\}", lambda slot: chance.choice(_WORDS[slot[1]].split("|")), shape)
+
+
 def _with_check_digits(value: str) -> str:
     """Fill in the ``??`` of a bank account number."""
     if "??" not in value:

@@ -14,10 +14,10 @@ from crossfoot.llm import chat, merkle, mixing, pii, quality_rules, warc
 from crossfoot.llm.conversation_repair import repair_conversations
 from crossfoot.llm.decontamination import Limits, remove_leaks
 from crossfoot.llm.minhash import near_duplicate_groups
-from crossfoot.llm.packing import pack_best_fit
+from crossfoot.llm.packing import fill_sequences, pack_best_fit
 from crossfoot.llm.perplexity import PerplexityClassifier, fit_classifier, trusted_documents
 from crossfoot.llm.pii_candidates import GENERATORS
-from crossfoot.llm.pii_examples import made_up_examples
+from crossfoot.llm.pii_examples import made_up_examples, plain_passages
 from crossfoot.llm.repeats import remove_repeats
 from crossfoot.llm.scratch import store
 from crossfoot.llm.shingles import Similarity
@@ -83,7 +83,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         named = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(named, ",")
 
-    return pii.redact(documents, starter_detector(spark)).select(
+    return pii.redact(documents, corpus_detector(documents)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
@@ -179,6 +179,13 @@ def pack_documents(documents: DataFrame) -> DataFrame:
     return pack_best_fit(pieces.drop("ids"), tokenization.sequence_length, ["doc_id", "piece"])
 
 
+def token_sequences(documents: DataFrame) -> DataFrame:
+    """The sequences that ``pack_documents`` lays out, filled with their token ids."""
+    tokenization = Tokenization.named(TOKENIZER, END_ID)
+    pieces = token_pieces(documents, tokenization)
+    return fill_sequences(pieces, tokenization.sequence_length, ["doc_id", "piece"])
+
+
 def chat_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, then count and digest the turns and the loss mask read from that."""
     formatted = chat.format_conversations(conversations)
@@ -201,6 +208,7 @@ def labelled_classifier(spark: SparkSession, data_dir: str) -> PerplexityClassif
     return fit_classifier(trusted_documents(tables["documents"], tables["labels"]))
 
 
-def starter_detector(spark: SparkSession) -> pii.Detector:
-    """A detector of personal data fitted on the library's made-up sentences."""
-    return pii.fit_detector(made_up_examples(spark))
+def corpus_detector(documents: DataFrame) -> pii.Detector:
+    """A detector of personal data, fitted on made-up values set into passages of the documents."""
+    examples = made_up_examples(documents.sparkSession, passages=plain_passages(documents))
+    return pii.fit_detector(examples)

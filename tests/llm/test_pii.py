@@ -24,8 +24,8 @@ SHARDS = [
 
 
 @pytest.fixture(scope="module")
-def detector(spark):
-    return queries.starter_detector(spark)
+def detector(spark, data_dir):
+    return queries.corpus_detector(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
 def listed(spans):

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from crossfoot.llm import queries
 from crossfoot.llm.scratch import share, store, store_only
 from crossfoot.storage import exists
 from tests.llm import plain
@@ -59,6 +60,9 @@ def test_odd_rows_pass_through_all_stages(spark, frame, data_dir):
 
     assert rows(docs) == [(3, "the of and to " * 20 + "<EMAIL>", None, None, 287)]
     assert rows(corpus_pipeline.pack_sequences(spark, docs, data_dir), "doc_id") == [(3,)]
+    (sequence,) = queries.token_sequences(docs).collect()
+    assert sequence.pieces == [(0, len(sequence.ids) // 4, 3, 0)]
+    assert int.from_bytes(sequence.ids[-4:], "little") == queries.END_ID
 
 
 @pytest.mark.parametrize(

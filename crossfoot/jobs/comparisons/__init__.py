@@ -37,19 +37,20 @@ def table_reconciliation(
     spark: SparkSession, data_dir: str, comparison: Comparison = MONTHLY_PROFIT
 ) -> DataFrame:
     """Compare all profit records with all settlements, with a verdict per key and metric."""
-    details = reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), comparison)
+    details = _profit_details(spark, data_dir, comparison)
     return market.shown(details, *comparison.key_names, extra=("is_exception",))
 
 
 def wide_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each profit key on one row, with its four metrics side by side."""
-    aligned = align(*market.profit_sides(ParquetTables(spark, data_dir)), MONTHLY_PROFIT)
+    sides = market.profit_sides(ParquetTables(spark, data_dir))
+    aligned = align(*sides, MONTHLY_PROFIT, eager=True)
     return compare.wide_details(aligned, MONTHLY_PROFIT, market.PROFIT_LABELS)
 
 
 def mixed_grain_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare units and sales per product, and stock per SKU, in one case."""
-    details = reconcile(*market.order_sides(ParquetTables(spark, data_dir)), UNITS_AND_STOCK)
+    details = _order_details(spark, data_dir, UNITS_AND_STOCK)
     return market.shown(details, "sid", "asin", "msku", "fnsku", "report_month")
 
 
@@ -63,13 +64,13 @@ def key_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def grand_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the grand totals of all order metrics, as a quick first check."""
     no_keys = replace(MONTHLY_ORDERS, keys=())
-    details = reconcile(*market.order_sides(ParquetTables(spark, data_dir)), no_keys)
+    details = _order_details(spark, data_dir, no_keys)
     return market.shown(details, extra=("is_exception",)).drop("presence")
 
 
 def metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per order metric, the keys compared, failed, one-sided and far off."""
-    details = reconcile(*market.order_sides(ParquetTables(spark, data_dir)), MONTHLY_ORDERS)
+    details = _order_details(spark, data_dir, MONTHLY_ORDERS)
     return summaries.metric_summary(details, MONTHLY_ORDERS)
 
 
@@ -87,7 +88,7 @@ def case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_discrepancies(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """List each profit metric's worst keys by relative difference."""
-    details = reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), MONTHLY_PROFIT)
+    details = _profit_details(spark, data_dir, MONTHLY_PROFIT)
     worst = summaries.worst_keys(amounts_as_doubles(details), MONTHLY_PROFIT.keys, count)
     return worst.select("metric", "place", *MONTHLY_PROFIT.keys, *_SUMS, "diff_rate", "passed")
 
@@ -102,6 +103,7 @@ def metric_report_export(
         market.keep_product_ads(records).withColumn("period", period),
         daily.withColumn("period", period),
         Comparison(["report", "period", "campaign_id"], market.AD_METRICS, TOLERANCE),
+        eager=True,
     )
     each = ["report", "metric", "period"]
     shown = ["campaign_id", *_SUMS, "diff", "diff_rate"]
@@ -116,7 +118,7 @@ def result_bundle_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the profit comparison's summary, context and details together, failures first."""
-    details = reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), MONTHLY_PROFIT)
+    details = _profit_details(spark, data_dir, MONTHLY_PROFIT)
     context = {"case_name": "profit", "source": "api_profit_rows", "target": "wh_settlement"}
     folder = output_folder(spark, output_dir, "bundle")
     stored = reports.write_bundle(details, MONTHLY_PROFIT, context, folder)
@@ -151,3 +153,11 @@ def late_load_recheck(
             "outcome",
         )
     )
+
+
+def _profit_details(spark: SparkSession, data_dir: str, comparison: Comparison) -> DataFrame:
+    return reconcile(*market.profit_sides(ParquetTables(spark, data_dir)), comparison, eager=True)
+
+
+def _order_details(spark: SparkSession, data_dir: str, comparison: Comparison) -> DataFrame:
+    return reconcile(*market.order_sides(ParquetTables(spark, data_dir)), comparison, eager=True)

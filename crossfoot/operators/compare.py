@@ -8,7 +8,7 @@ from decimal import Decimal
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crossfoot.frames import column, quoted, union_all
@@ -16,7 +16,7 @@ from crossfoot.functions import verdicts
 from crossfoot.functions.numbers import WIDE
 from crossfoot.functions.text import as_text
 from crossfoot.operators import exact_sums
-from crossfoot.operators.exact_sums import PART
+from crossfoot.operators.exact_sums import IS_WIDE, PART
 from crossfoot.operators.scoping import restrict_to
 from crossfoot.storage import materialize
 
@@ -100,15 +100,19 @@ class Comparison:
         return parts or [self]
 
 
-def reconcile(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+def reconcile(
+    source: DataFrame, target: DataFrame, comparison: Comparison, *, eager: bool = False
+) -> DataFrame:
     """Compare two tables and return one row per key and metric, as ``metric_details`` describes.
 
     With several grains, key columns outside a metric's grain are null. The result is lazy, except
-    that a comparison with a scope sums its source right away.
+    that a comparison with a scope sums its source right away, and an ``eager`` one both sides, as
+    ``align_stored`` describes.
     """
     source, target = conform_sides(source, target, comparison)
     return union_all(
-        metric_details(align(source, target, part), part) for part in comparison.by_grain()
+        metric_details(align(source, target, part, eager=eager), part)
+        for part in comparison.by_grain()
     )
 
 
@@ -213,12 +217,14 @@ def scope_by_rows(
     return restrict_to(target, source, pairs), replace(comparison, scope=())
 
 
-def align(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataFrame:
+def align(
+    source: DataFrame, target: DataFrame, comparison: Comparison, *, eager: bool = False
+) -> DataFrame:
     """One row per key on either side, at the comparison's default grain.
 
     Columns: the keys, ``source_rows``, ``target_rows``, ``presence``, and the arrays
     ``source_sums``, ``target_sums`` and ``wide`` in the order of the metrics. Rows are summed
-    before they are shuffled, which also absorbs hot keys.
+    before they are shuffled, which also absorbs hot keys. ``eager`` is as for ``reconcile``.
     """
     source, target = conform_sides(source, target, comparison)
     target, comparison = scope_by_rows(source, target, comparison)
@@ -228,9 +234,23 @@ def align(source: DataFrame, target: DataFrame, comparison: Comparison) -> DataF
         parts = join_sides(materialize(summed) if comparison.scope else summed, target, comparison)
     else:
         parts = sum_both_sides(source, target, comparison)
+    if eager:
+        return align_stored(parts, comparison)
     return align_parts(parts, comparison, all_plain=not metrics)
 
 
+def align_stored(parts: DataFrame, comparison: Comparison) -> DataFrame:
+    """``align_parts`` over a checkpoint of the parts, which is written right away.
+
+    The result can be read many times for one scan of the sides. Writing it also tells whether any
+    key is wide, so ordinary figures pay neither for that arithmetic nor for a second pass.
+    """
+    # A retried task may be observed twice, which cannot change whether there is a wide key.
+    seen = Observation()
+    stored = materialize(parts.observe(seen, F.bool_or(F.expr(IS_WIDE)).alias("any_wide")))
+    return align_parts(stored, comparison, all_plain=seen.get.get("any_wide") is False)
+
+
 def align_parts(parts: DataFrame, comparison: Comparison, *, all_plain: bool = False) -> DataFrame:
     """The aligned frame of both sides' summed parts. ``all_plain`` promises that none is wide."""
     keys, threshold = list(comparison.keys), comparison.exception_threshold

@@ -8,7 +8,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from crossfoot.concurrency import side_by_side
@@ -17,7 +17,7 @@ from crossfoot.functions.dates import UNKNOWN_PERIOD
 from crossfoot.functions.numbers import amounts_as_doubles
 from crossfoot.operators import compare
 from crossfoot.operators.compare import Comparison, conform_sides, metric_details
-from crossfoot.operators.exact_sums import IS_MAIN_PART, IS_WIDE
+from crossfoot.operators.exact_sums import IS_MAIN_PART
 from crossfoot.operators.scoping import with_constant_keys
 from crossfoot.operators.screens import KEPT, Screen, all_kept, only_kept
 from crossfoot.operators.summaries import metric_summary
@@ -249,10 +249,7 @@ def _sum_source(sides: CaseSides, grain: Comparison) -> DataFrame:
 def _align(summed: DataFrame, sides: CaseSides, grain: Comparison) -> DataFrame:
     target, grain = compare.scope_by_rows(sides.source, sides.target, grain)
     parts = compare.join_sides(summed.where(F.col(_STAGE) == _IN_SCOPE).drop(_STAGE), target, grain)
-    # A retried task may be observed twice, which cannot change whether there is a wide key.
-    seen = Observation()
-    parts = materialize(parts.observe(seen, F.bool_or(F.expr(IS_WIDE)).alias("any_wide")))
-    return compare.align_parts(parts, grain, all_plain=seen.get.get("any_wide") is False)
+    return compare.align_stored(parts, grain)
 
 
 def _row_counts(

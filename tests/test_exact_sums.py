@@ -117,6 +117,39 @@ def test_each_side_is_scanned_once_and_only_wide_keys_are_shuffled_again(spark,
     assert len(re.findall(r"- Exchange ", plan)) == 2 and "ReusedExchange" in plan
 
 
+def test_an_eager_comparison_judges_extreme_cells_alike(frame):
+    details = reconcile(*example_sides(frame), BY_KEY, eager=True)
+
+    assert_figures(details, [wanted for *_, wanted in EXAMPLES])
+
+
+def test_an_eager_comparison_notices_a_wide_key_that_only_the_target_has(frame):
+    source, target = frame(SIDE, ("a", "1")), frame(SIDE, ("a", "1"), ("b", "1e30"))
+
+    assert_figures(
+        reconcile(source, target, BY_KEY, eager=True),
+        [(1, 1, 0, True, 0, False), (None, 1e30, None, False, 1, True)],
+    )
+
+
+def test_ordinary_figures_are_judged_in_one_pass_over_their_stored_sums(frame):
+    source = frame(SIDE, ("a", "1.5"), ("a", "junk"), (None, "2"))
+    details = reconcile(source, frame(SIDE, ("a", "1.51"), ("b", "3")), BY_KEY, eager=True)
+    plan = final_plan(details)
+
+    assert rows(details, "key", "passed") == [(None, False), ("a", True), ("b", False)]
+    assert plan.count("Scan") == 1 and "Exchange" not in plan and "Aggregate" not in plan
+
+
+def test_an_eager_comparison_of_no_rows_has_only_grand_totals(frame):
+    nothing, totals = frame(SIDE), Comparison(metrics=["value"])
+
+    assert rows(reconcile(nothing, nothing, BY_KEY, eager=True)) == []
+    assert rows(reconcile(nothing, nothing, totals, eager=True), "source_value", "passed") == [
+        (None, True)
+    ]
+
+
 def test_a_case_reports_wide_sums_and_counts_their_rows_once(frame, folder):
     source, target = example_sides(frame)
     case = Case("wide", "feed", "table", lambda _: source, lambda _: target, BY_KEY)

@@ -98,7 +98,8 @@ def verify_rows(rows: DataFrame, manifest: DataFrame, layout: Layout = Layout())
 
     A row's own digest is folded with the proof of its key's entry, and it is verified if that gives
     the root. Of several entries with its key it takes the first with its digest, else the first.
-    Null keys match. A row whose key has no entry is not verified.
+    Null keys match. A row whose key has no entry is not verified. A proof cannot show that a row
+    was lost or repeated; ``miscounted_keys`` does.
     """
     place = F.min("place").alias("place")
     entries = manifest.withColumn("place", F.struct("group", "position"))
@@ -114,6 +115,23 @@ def verify_rows(rows: DataFrame, manifest: DataFrame, layout: Layout = Layout())
     return folded.select(*manifest.columns, "folded_root", verified.alias("verified"))
 
 
+def miscounted_keys(rows: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """Each ``key`` whose rows ``received`` are fewer or more than those ``listed`` in a manifest.
+
+    Only the keys are read, and they are counted before they are shuffled. Null is a key like any
+    other, other columns are ignored, and against an empty side every key of the other is reported.
+    """
+    listed = manifest.select("key", F.lit(True).alias("is_entry"))
+    received = rows.select(column(layout.key).alias("key"), F.lit(False).alias("is_entry"))
+    is_entry = F.col("is_entry")
+    return (
+        listed.unionByName(received)
+        .groupBy("key")
+        .agg(F.count_if(is_entry).alias("listed"), F.count_if(~is_entry).alias("received"))
+        .where("listed != received")
+    )
+
+
 def fold_proof(leaf: Column, proof: Column) -> Column:
     """The root that a leaf and its proof lead to."""
     return F.aggregate(proof, leaf, lambda node, step: _hash(F.concat(step.left, node, step.right)))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crossfoot.llm import queries
-from crossfoot.llm.merkle import Layout, build_manifest, verify_rows
+from crossfoot.llm.merkle import Layout, build_manifest, miscounted_keys, verify_rows
 from crossfoot.llm.scratch import store
 from tests.support import in_order, plan_text, rows, table_rows
 
@@ -107,6 +107,24 @@ def test_any_change_to_a_row_is_noticed(frame):
     assert rows(checked, "key", "verified") == [(row[0], row[0] == 0) for row in altered]
 
 
+def test_lost_repeated_and_unlisted_rows_are_counted(frame):
+    def documents(*keys):
+        return frame(DOCUMENTS, *((key, "s", "en", 1, "t") for key in keys))
+
+    manifest = store(build_manifest(documents(None, 1, 2, 3, 4, 4))).frame
+    received = documents(1, 3, 3, 4, 9).withColumn("key", F.lit(0))
+
+    assert rows(miscounted_keys(received, manifest)) == [
+        (None, 1, 0),
+        (2, 1, 0),
+        (3, 1, 2),
+        (4, 2, 1),
+        (9, 0, 1),
+    ]
+    assert rows(miscounted_keys(documents(4, 3, 2, 1, None, 4), manifest)) == []
+    assert miscounted_keys(documents(), manifest).count() == 5
+
+
 def test_a_lone_row_is_its_own_root_and_no_rows_give_no_rows(frame):
     row = (7, "s", "en", 1, "a")
     leaf = digest("1:7", "1:s", "2:en", "1:1", "1:a")

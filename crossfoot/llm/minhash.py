@@ -31,6 +31,7 @@ from crossfoot.llm.batches import (
     blocks,
     flat_bytes,
     map_batches,
+    ranges,
     run_bounds,
     whole_groups,
 )
@@ -189,11 +190,7 @@ class _Comparer:
         if not crowded.rows:
             return groups
         inside = lookup(groups, crowded.side, ["group"], "left_semi")
-        labels = store(inside.select("doc_id", "label").distinct())
-        texts = labels.joined_to(self.texts.frame, ["doc_id"], "inner")
-        schema = "doc_id long, label long, shingle long"
-        shingles = map_batches(texts, _list_shingles, schema, similarity=self.similarity)
-        regrouped = _by_rare_shingle(shingles, self.similarity.percent)
+        regrouped = _by_rare_shingle(self._prefixes(inside))
         return lookup(groups, crowded.side, ["group"], "left_anti").unionByName(regrouped)
 
     def links(self, groups: DataFrame) -> DataFrame:
@@ -207,6 +204,26 @@ class _Comparer:
         likely = self._per_tile(tiles, self.signatures, _compare_signatures, schema)
         return self._per_tile(likely, self.texts, _compare_sets, "one long, other long")
 
+    def _prefixes(self, members: DataFrame) -> DataFrame:
+        """The members' ``_rarest_shingles``, by exact counts over all of them.
+
+        Members of one group are read side by side, so a shingle that they share is one row for a
+        whole block of them. A large group spans many blocks and tasks.
+        """
+        families = store(members.groupBy("doc_id", "label").agg(F.min("group").alias("family")))
+        texts = families.joined_to(self.texts.frame, ["doc_id"], "inner")
+        in_order = texts.orderBy("family", "doc_id")
+        schema = "block long, shingle long, holders array<long>"
+        listed = store(map_batches(in_order, _list_shingles, schema, similarity=self.similarity))
+        counts = listed.frame.groupBy("shingle").agg(F.sum(F.size("holders")).alias("count"))
+        counted = lookup(listed.frame, counts, ["shingle"])
+        together = counted.repartition("block").sortWithinPartitions("block")
+        schema = "doc_id long, shingle long, early boolean"
+        rarest = map_batches(together, _rarest_shingles, schema, percent=self.similarity.percent)
+        prefixes = store(lookup(rarest, families.side.drop("family"), ["doc_id"]))
+        listed.discard()
+        return prefixes.frame
+
     def _per_tile(
         self, tiles: DataFrame, details: Stored, task: Callable[..., Batches], schema: str
     ) -> DataFrame:
@@ -216,30 +233,41 @@ class _Comparer:
 
 
 def _list_shingles(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct shingles, with the documents that hold them."""
     for block in blocks(batches, _BLOCK_BYTES):
         shingles, bounds = shingle_sets(block["text"], similarity.shingle_words)
-        owners = (np.repeat(own, np.diff(bounds)) for own in arrays(block, "doc_id", "label"))
-        yield pa.record_batch([*owners, shingles.view(np.int64)], ["doc_id", "label", "shingle"])
+        ids, order = block["doc_id"].to_numpy(), np.argsort(shingles)
+        shingles, holders = shingles[order], np.repeat(ids, np.diff(bounds))[order]
+        runs = run_bounds(shingles)
+        yield pa.record_batch(
+            {
+                "block": np.full(len(runs) - 1, ids[0]),
+                "shingle": shingles[runs[:-1]].view(np.int64),
+                "holders": pa.ListArray.from_arrays(pa.array(runs, pa.int32()), holders),
+            }
+        )
 
 
-def _by_rare_shingle(shingles: DataFrame, percent: int) -> DataFrame:
-    """Groups in which all similar pairs of some documents meet (the prefix filter of Xiao et al.).
+def _rarest_shingles(batches: Batches, percent: int) -> Iterator[pa.RecordBatch]:
+    """The shingles by which a document's near copies are found (the prefix filter of Xiao et al.).
 
     Put each set's shingles in order of rarity. At a similarity of t, the first that two sets share
     is within the first 1 - t of the larger, and *early*, within (1 - t) / (1 + t), in the smaller.
     """
-    counts = shingles.groupBy("shingle").count()
-    size = "bigint(size(ranked))"
-    prefix = f"slice(ranked, 1, int({size} * {100 - percent} div 100) + 1)"
-    prefixes = store(
-        lookup(shingles, counts, ["shingle"])
-        .groupBy("doc_id", "label")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("ranked"))
-        .withColumn("last_early", F.expr(f"{size} * {100 - percent} div {100 + percent}"))
-        .selectExpr("doc_id", "label", "last_early", f"posexplode({prefix}) AS (place, one)")
-        .where("one.count > 1")
-        .selectExpr("doc_id", "label", "one.shingle", "place <= last_early AS early")
-    ).frame
+    for batch in whole_groups(batches, "block"):
+        ids, held = batch["holders"].flatten().to_numpy(), batch["holders"].value_lengths()
+        counts, shingles = (np.repeat(own, held) for own in arrays(batch, "count", "shingle"))
+        order = np.lexsort((shingles, counts, ids))
+        sizes = np.diff(run_bounds(ids[order]))
+        places = ranges(np.zeros_like(sizes), sizes)
+        slack = np.repeat(sizes, sizes) * (100 - percent)
+        early = places <= slack // (100 + percent)
+        ranked = pa.record_batch({"doc_id": ids[order], "shingle": shingles[order], "early": early})
+        yield ranked.filter((places <= slack // 100) & (counts[order] > 1))
+
+
+def _by_rare_shingle(prefixes: DataFrame) -> DataFrame:
+    """Groups in which all similar pairs of some documents meet, given ``_rarest_shingles``."""
     # The early members of a group's largest component need not meet one another.
     largest = (
         prefixes.where("early")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +74,24 @@ def test_a_large_family_just_under_the_threshold_is_not_compared_pair_by_pair(co
     assert sum(compared) < 50 * len(texts)
 
 
+def test_a_family_lists_its_template_once_and_is_found_by_its_rarest_shared_shingles():
+    template = " ".join(f"t{place}" for place in range(18))
+    texts = [f"{template} own{n} pair{n // 2}".encode() for n in range(100)]
+    family = pa.record_batch({"doc_id": range(100), "text": texts})
+    (listed,) = minhash._list_shingles([family], Similarity(shingle_words=1))
+    counted = listed.append_column("count", listed["holders"].value_lengths())
+    holders = dict(zip(listed["shingle"].to_pylist(), listed["holders"].to_pylist()))
+    prefixes = pa.concat_batches(list(minhash._rarest_shingles([counted], 80))).to_pylist()
+
+    assert len(listed) == 18 + 100 + 50
+    # Of 20 shingles, five form the prefix and three are early. The rarest is shared with nobody.
+    assert [(row["doc_id"], len(holders[row["shingle"]]), row["early"]) for row in prefixes] == [
+        (n, *shingle)
+        for n in range(100)
+        for shingle in [(2, True), (100, True), (100, False), (100, False)]
+    ]
+
+
 def test_odd_rows_have_defined_groups(frame):
     words, long = [f"w{n}" for n in range(30)], " ".join(map(str, range(200_000)))
     documents = frame(

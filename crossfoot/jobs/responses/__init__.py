@@ -31,7 +31,7 @@ def paged_fetch(
     A live pull differs only in passing ``paging.fetch_calls`` with its own page call.
     """
     policy = replace(FETCH_POLICY, retry_wait_seconds=0)
-    tasks = concurrency or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = concurrency or spark.sparkContext.defaultParallelism
     recorded_api = partial(paging.replay_calls, policy=policy, concurrency=tasks)
     folder = output_folder(spark, output_dir, "pull")
     calls = _report_calls(spark, data_dir)

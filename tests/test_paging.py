@@ -239,6 +239,24 @@ def test_a_crash_costs_only_the_unfinished_batch(frame, folder):
     assert sorted(int(text) for (text,) in rows(landed.records, "record")) == list(range(20))
 
 
+def test_a_batch_reads_only_its_own_requests(spark, frame):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(number):
+        made.add(1)
+        return number // 2
+
+    batches = pulls._batches(spark.range(60).select(counted("id").alias("request_id")), 10)
+    made_before = made.value
+    asked = [sorted(row.request_id for row in batch.collect()) for batch in batches]
+
+    spans = ((0, 8), (8, 18), (18, 28), (28, 30))
+    assert asked == [sorted([*range(*ends)] * 2) for ends in spans]
+    assert made.value == made_before
+    assert "PartitionFilters: [isnotnull(" in plan_text(batches[1])
+
+
 def test_no_body_is_kept_or_shuffled_to_land_some_fields(spark, frame, folder, monkeypatch):
     kept = []
 

@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from crossfoot.frames import union_all, with_computed_once
 from crossfoot.llm.automaton import SuffixAutomaton
-from crossfoot.llm.batches import Words, blocks, word_table
+from crossfoot.llm.batches import Words, blocks, bound_batches, trim_memory, word_table
 from crossfoot.llm.expressions import or_empty, outside_spans, utf8
 from crossfoot.llm.scratch import store
 from crossfoot.operators.joins import lookup
@@ -120,13 +120,16 @@ def _match(items: DataFrame, limits: Limits, known: Column) -> Column:
     """What ``bytes`` has of the items, joined with the matches that are ``known`` already."""
     spark = items.sparkSession
     ship_package(spark)
+    bound_batches(spark)
     collected = items.select("item_id", "text").toArrow()
     finder = spark.sparkContext.broadcast(_Finder(collected, limits))
 
     @F.arrow_udf(from_arrow_type(_MATCH))
     def match(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         parts = blocks([pa.record_batch({"text": texts, "known": earlier})], _BLOCK_BYTES)
-        return pa.concat_arrays([finder.value.match(part) for part in parts])
+        matches = pa.concat_arrays([finder.value.match(part) for part in parts])
+        trim_memory()
+        return matches
 
     return match("bytes", known)
 

@@ -30,6 +30,7 @@ from crossfoot.llm.batches import (
     Batches,
     arrays,
     blocks,
+    coalesced,
     flat_bytes,
     map_batches,
     run_bounds,
@@ -111,7 +112,7 @@ def _anchor(batches: Batches, length: int, post: Post) -> Iterator[pa.RecordBatc
     The others are known to share their bucket already. They weigh nothing, and a salt sends them
     to any shard.
     """
-    for block in blocks(batches, _ANCHOR_BLOCK_BYTES):
+    for block in blocks(coalesced(batches, _ANCHOR_BLOCK_BYTES), _ANCHOR_BLOCK_BYTES):
         runs = anchored_runs(*flat_bytes(block["text"]), length)
         order = np.argsort(runs.anchor)
         text, start, size, anchor, twice = (part[order] for part in runs)

@@ -7,7 +7,6 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -26,6 +25,7 @@ from crossfoot.llm.batches import (
     map_batches,
     offsets,
     ranges,
+    step_cache,
     word_table,
 )
 from crossfoot.llm.expressions import utf8
@@ -206,7 +206,7 @@ def _decoded(values: pa.Array) -> list[str]:
     return [value.decode(errors="replace") for value in values.to_numpy(zero_copy_only=False)]
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def _encoder(path: str) -> _TextEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()

@@ -257,6 +257,17 @@ def test_a_batch_reads_only_its_own_requests(spark, frame):
     assert "PartitionFilters: [isnotnull(" in plan_text(batches[1])
 
 
+def test_an_accounts_requests_stay_in_one_batch_whatever_their_ids(frame, folder):
+    requests, asked = frame(REQUESTS, *((n, n % 3, "keyword", "{}") for n in range(12))), []
+
+    def api(batch):
+        asked.append(sorted((row.account_id, row.request_id) for row in batch.collect()))
+        return frame(CALL_SCHEMA)
+
+    pull(requests, api, NO_WAIT, folder, batch_requests=4)
+    assert asked == [[(account, n) for n in range(account, 12, 3)] for account in range(3)]
+
+
 def test_no_body_is_kept_or_shuffled_to_land_some_fields(spark, frame, folder, monkeypatch):
     kept = []
 

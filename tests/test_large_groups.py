@@ -173,3 +173,17 @@ def test_places_have_one_type_however_many_are_asked_for(spark):
     short, long = (ordering.top_per_group(numbers, ["group"], ["id"], n) for n in (1_000, 1_001))
 
     assert short.dtypes == long.dtypes
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_sorts_by_keys_that_are_already_worked_out(frame, settings, how):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = frame("n int, shop string", (1, " 7 "), (2, "7"), (3, "8"), (4, None))
+    shops = frame("sid string", ("7",), (None,))
+    found = lookup(records, shops, {"sid": F.trim("shop")}, how)
+    sorts = [line for line in final_plan(found).splitlines() if "Sort [" in line]
+
+    assert len(sorts) == 2 and not any("trim" in line for line in sorts)
+    assert found.columns == records.columns
+    kept = {"left": [1, 2, 3, 4], "left_anti": [3, 4]}.get(how, [1, 2])
+    assert sorted(values(found, "n")) == kept

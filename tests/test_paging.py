@@ -292,3 +292,16 @@ def test_concurrency_is_the_number_of_calling_tasks(frame):
     calls = paging.fetch_calls(requests, lambda _: Reply("[]"), {}, NO_WAIT, concurrency=3)
 
     assert len(set(rows(calls, "spark_partition_id()"))) == 3
+
+
+def test_the_pager_parses_each_body_once(monkeypatch):
+    answers, texts, plain = [{"msg": "ok", "data": [1, 2]}, {"data": [3]}], [], json.loads
+
+    def watched(text):
+        texts.append(text)
+        return plain(text)
+
+    monkeypatch.setattr(json, "loads", watched)
+    walk(answers)
+
+    assert texts == [REQUEST["arguments"], *map(json.dumps, answers)]

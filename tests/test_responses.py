@@ -1,7 +1,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from crossfoot.functions.envelopes import envelope_contents
 from crossfoot.jobs import responses as jobs
 from crossfoot.operators import responses
 from crossfoot.sources.call_log import CALL_SCHEMA
@@ -232,3 +234,26 @@ def test_paged_fetch_lands_the_pages_that_the_audit_accepts(spark, duck, data_di
         records = record_array(json.loads(answer["structured_body"] or answer["text_body"]))
         assert (answer["request_id"], answer["page_no"], answer["feed"]) == (*row[:2], row.feed)
         assert json.loads(row.record) == records[row.record_no]
+
+
+def test_the_search_of_an_envelope_carries_no_copy_of_its_records(decoded):
+    bodies = ({"total": 9, "data": {"rows": {}, "list": [{"n": 1}]}}, [[1], 2], {"data": 1}, "7")
+    found = decoded(*bodies).withColumn("found", envelope_contents(F.col("payload")))
+
+    assert "variant" not in found.schema["found"].simpleString()
+    assert by_id(found, "found.*") == [(["data", "list"], 9), ([], None), *[(None, None)] * 2]
+
+
+@pytest.mark.parametrize(
+    "fields",
+    [["n", "a b", "c`d"], {"lower": "n", "upper": "N"}, {"one": "n", "two": "n"}, ["n", "in.n"]],
+)
+def test_fields_read_in_one_pass_equal_those_read_record_by_record(decoded, fields):
+    records = [{"n": 7.0, "N": "x", "a b": [1]}, 5, None, [{"n": 1}], {}, {"n": None, "c`d": True}]
+    records.append({"n": {"b": 1e30, "a": ""}, "in": {"n": " 1.50 "}})
+    opened = responses.open_envelopes(decoded(records, nested(records, 3), {"data": {}}, "text"))
+    at_once = opened.select("response_id", F.inline(responses.field_array(fields)))
+    one_by_one = responses.read_fields(responses.explode_records(opened, ["response_id"]), fields)
+
+    assert at_once.columns == one_by_one.drop("record_no").columns
+    assert len(rows(at_once)) == 8 and rows(at_once) == rows(one_by_one.drop("record_no"))

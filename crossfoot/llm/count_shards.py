@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
-import pandas as pd
 
 from crossfoot.llm.batches import ranges
+from crossfoot.llm.key_index import KeyIndex
 from crossfoot.llm.ngrams import ANY, BEGIN, Lexicon, extended, keys_of, merged
 
 # CONTEXT  one that is spread over a grid: its total, and its n-grams seen once, twice and oftener
@@ -42,15 +43,20 @@ class Smoothing:
 
     def discounted(self, counts: np.ndarray, size: int) -> np.ndarray:
         """What the discounts leave of the counts of n-grams of one size."""
-        return counts - np.array([0, *self.discounts[size]])[np.minimum(counts, 3)]
+        return counts - np.array([0, *self.discounts[size]]).take(np.minimum(counts, 3))
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         """The probabilities of words with these counts."""
         return self.discounted(counts, 1) / max(self.total, 1) + self.unseen
 
+    @cached_property
+    def common_unigrams(self) -> np.ndarray:
+        """The probability of each common token."""
+        return self.unigram(self.common_counts)
+
 
 class Shard:
-    """The model for the n-grams of some cells, from their raw counts and their facts."""
+    """The model for the n-grams of some cells, from their merged raw counts and their facts."""
 
     def __init__(
         self, grams: np.ndarray, raw: np.ndarray, facts: np.ndarray, smoothing: Smoothing
@@ -61,14 +67,19 @@ class Shard:
         for own, counts in _levels(grams, raw):
             contexts, *totals = _contexts(own, counts)
             of_grams, of_contexts = (told & (sizes == len(own)) for told in (is_bigram, ~is_bigram))
+            kept = smoothing.discounted(np.append(figures[0, of_grams], counts), len(own))
+            total, *types = map(np.append, figures[:, of_contexts], totals)
+            given_up = sum(map(np.multiply, smoothing.discounts[len(own)], types))
+            # An unknown context gives up everything to the order below.
             self._levels[len(own)] = (
-                _Table((tokens[:, of_grams], figures[:1, of_grams]), (own, [counts])),
-                _Table((tokens[:-1, of_contexts], figures[:, of_contexts]), (contexts, totals)),
+                _Table([tokens[:, of_grams], own], kept, unknown=0),
+                _Table([tokens[:-1, of_contexts], contexts], total, given_up, unknown=1),
             )
             if len(own) == 3:
                 pivots, preceding = merged(contexts[1:, contexts[1] < 0], None)
         of_rare = tokens[-1] < 0
-        self._rare = _Table((tokens[-1:, of_rare], figures[1:2, of_rare]), (pivots, [preceding]))
+        alone = smoothing.unigram(np.append(figures[1, of_rare], preceding))
+        self._rare = _Table([tokens[-1:, of_rare], pivots], alone, unknown=smoothing.unseen)
 
     def scores(self, grams: np.ndarray) -> np.ndarray:
         """What each n-gram adds to the logarithm of its text's probability, in ``UNITS``.
@@ -77,23 +88,22 @@ class Shard:
         probability of an unseen word, and the rest one n-gram later, in the cell it is the pivot
         of.
         """
-        smoothing, words = self._smoothing, grams[-1]
-        common = smoothing.common_counts[np.maximum(words, ANY)]
-        probability = alone = smoothing.unigram(common + self._rare_counts(words))
+        words, unseen = grams[-1], self._smoothing.unseen
+        common = self._smoothing.common_unigrams.take(np.maximum(words, ANY))
+        probability = alone = self._with_rare(words, common.copy())
         for size, (counts, contexts) in sorted(self._levels.items()):
             keys = keys_of(grams[-size:-1])
-            (count,), (total, *types) = counts[extended(keys, words)], contexts[keys]
-            given_up = sum(map(np.multiply, smoothing.discounts[size], types))
-            mixed = smoothing.discounted(count, size) + given_up * probability
-            probability = np.where(total > 0, mixed / np.maximum(total, 1), probability)
-        of_pivot = smoothing.unigram(self._rare_counts(grams[-2])) / smoothing.unseen
-        factor = probability / alone * smoothing.unigram(common) * of_pivot
+            (kept,), (total, given_up) = counts[extended(keys, words)], contexts[keys]
+            probability = (kept + given_up * probability) / total
+        of_pivot = self._with_rare(grams[-2], np.full(len(words), unseen)) / unseen
+        factor = probability / alone * common * of_pivot
         return np.rint(np.log(factor) * UNITS).astype(np.int64)
 
-    def _rare_counts(self, tokens: np.ndarray) -> np.ndarray:
-        counts, rare = np.zeros_like(tokens), np.flatnonzero(tokens < 0)
-        (counts[rare],) = self._rare[keys_of(tokens[None, rare])]
-        return counts
+    def _with_rare(self, tokens: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """Fill in the unigram probabilities of the rare tokens."""
+        rare = np.flatnonzero(tokens < 0)
+        (unigrams[rare],) = self._rare[keys_of(tokens[None, rare])]
+        return unigrams
 
 
 def partial_facts(grams: np.ndarray, raw: np.ndarray, lexicon: Lexicon) -> Iterator[np.ndarray]:
@@ -135,26 +145,24 @@ def dealt_facts(facts: np.ndarray, lexicon: Lexicon) -> np.ndarray:
 
 
 class _Table:
-    """Figures by n-gram key; zeros for an unknown one. Of several parts, the first that has it."""
+    """Figures by n-gram key. Of several parts, the first that has the n-gram counts."""
 
-    def __init__(self, *parts: tuple[np.ndarray, object]) -> None:
-        keys = pd.Index(np.concatenate([keys_of(grams) for grams, _ in parts]))
-        figures = np.hstack([np.array(own) for _, own in parts])
-        is_first = ~keys.duplicated()
-        self._keys, self._figures = keys[is_first], np.pad(figures[:, is_first].T, [(0, 1), (0, 0)])
-        self._figures = np.ascontiguousarray(self._figures)
+    def __init__(self, parts: list[np.ndarray], *figures: np.ndarray, unknown: float) -> None:
+        self._index = KeyIndex(np.concatenate([keys_of(grams) for grams in parts]))
+        self._figures = np.full((len(figures[0]) + 1, len(figures)), unknown, np.float64)
+        for column, figure in enumerate(figures):
+            self._figures[:-1, column] = figure
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
-        return self._figures.take(self._keys.get_indexer(keys), axis=0).T
+        return self._figures.take(self._index.find(keys), axis=0).T
 
 
 def _levels(grams: np.ndarray, raw: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct n-grams of each order down to two, with their Kneser-Ney counts.
 
     Below the top order that is the number of different tokens seen before an n-gram. Only one at
-    the beginning, which nothing precedes, keeps its raw count.
+    the beginning, which nothing precedes, keeps its raw count. The given ones are distinct.
     """
-    grams, raw = merged(grams, raw)
     yield grams, raw
     while len(grams) > 2:
         grams, raw, preceding = merged(grams[1:], raw, None)

@@ -14,7 +14,6 @@ from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -25,6 +24,7 @@ from crossfoot.llm import count_shards, ngrams, parcels
 from crossfoot.llm.batches import Batches, arrays, blocks, map_batches, run_bounds
 from crossfoot.llm.count_shards import BIGRAM, CONTEXT, FIGURES, FREQUENT, TALLY, UNIGRAM, Smoothing
 from crossfoot.llm.expressions import utf8
+from crossfoot.llm.key_index import KeyIndex
 from crossfoot.llm.ngrams import Lexicon
 from crossfoot.llm.parcels import Post
 from crossfoot.llm.scratch import Stored, share, store
@@ -39,6 +39,8 @@ SHARD_GRAMS = 500_000
 # A small model still has this many shards for each core, to keep all busy in every wave.
 SHARDS_PER_CORE = 3
 BLOCK_BYTES = 2 << 20
+# A block's words are read in slices whose arrays stay in the processor's cache.
+SLICE_BYTES = 256 << 10
 # The discounts for counts of 1, 2 and more, where there are too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _FACTS, _MODEL, _COUNTS, _SUMS = range(4)
@@ -124,7 +126,7 @@ def train_model(documents: DataFrame, order: int = 3) -> LanguageModel:
     keys, scores = arrays(head.frame.toArrow(), "owner", "score")
     for table in (facts, unigrams, head):
         table.discard()
-    return replace(model, head=share(spark, pd.Series(scores, keys)))
+    return replace(model, head=share(spark, (KeyIndex(keys), np.append(scores, 0))))
 
 
 def discounts(counts_of_counts: Mapping[int, int]) -> tuple[float, ...]:
@@ -150,7 +152,7 @@ def _lexicon(texts: DataFrame) -> tuple[Lexicon, int]:
     )
     as_pivot = np.concatenate([[0, begins, 0], raw])
     lanes = np.sqrt(as_pivot / SHARD_GRAMS).astype(np.int64) + 1
-    return Lexicon(pd.Index(hashes), lanes), size
+    return Lexicon(KeyIndex(hashes), lanes), size
 
 
 def _in_role(facts: Stored, *roles: int) -> DataFrame:
@@ -197,14 +199,20 @@ def _smoothing(facts: Stored, unigrams: DataFrame, lexicon: Lexicon, order: int)
 
 def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, 2 * BLOCK_BYTES):
-        hashes, _ = ngrams.hashed_words(block["text"])
-        pivots = np.append(hashes, np.full(len(block), ngrams.BEGIN))
+        hashes = (ngrams.hashed_words(part["text"])[0] for part in blocks([block], SLICE_BYTES))
+        pivots = np.concatenate([*hashes, np.full(len(block), ngrams.BEGIN)])
         yield pa.record_batch(list(np.unique(pivots, return_counts=True)), ["word", "raw"])
 
 
+def _tokens(block: pa.RecordBatch, order: int, lexicon: Lexicon) -> np.ndarray:
+    parts = blocks([block], SLICE_BYTES)
+    return np.concatenate([lexicon.tokens(part["text"], order) for part in parts])
+
+
 def _deal_model(batches: Batches, order: int, post: Post, lexicon: Broadcast) -> Batches:
     for block in blocks(batches, BLOCK_BYTES):
-        grams, _ = lexicon.value.grams(block["text"], order)
+        grams = ngrams.windows(_tokens(block, order, lexicon.value), order)
+        grams = grams.compress(grams[-1] != ngrams.BEGIN, axis=1)
         yield post.wrap(_MODEL, *lexicon.value.addressed(*ngrams.merged(grams, None)))
 
 
@@ -244,18 +252,28 @@ def _deal_counts(
     batches: Batches, turn: tuple, order: int, post: Post, lexicon: Broadcast, head: Broadcast
 ) -> Batches:
     """For a range of shards: sum each document's frequent n-grams, and send its other counts."""
-    frequent, scores = head.value.index, np.append(head.value.to_numpy(), 0)
-    for block in blocks(batches, BLOCK_BYTES):
-        ids = block["doc_id"].to_numpy()
-        grams, lengths = lexicon.value.grams(block["text"], order)
+    frequent, scores = head.value
+
+    def sums_and_counts(grams: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         shards = post.shard_of(lexicon.value.cells(*grams[-3:]))
-        is_due = (shards >= turn[0]) & (shards < turn[1])
-        owned = np.vstack([grams.compress(is_due, axis=1), np.repeat(ids, lengths)[is_due]])
-        places = frequent.get_indexer(ngrams.keys_of(owned[:-1]))
-        sums = _sum_by_first(np.array([owned[-1], scores[places], np.ones_like(places)]))
+        due = np.flatnonzero((shards >= turn[0]) & (shards < turn[1]) & (grams[-1] != ngrams.BEGIN))
+        owned = np.array([values.take(due) for values in (*grams, owners)])
+        keys = ngrams.keys_of(owned[:-1])
+        places = frequent.find(keys)
+        sums = _sum_by_first(np.array([owned[-1], scores.take(places), np.ones_like(places)]))
+        others = np.flatnonzero(places < 0)
+        chosen, counts = ngrams.summed(ngrams.extended(keys, owned[-1]).take(others), None)
+        return sums, np.vstack([owned.take(others[chosen], axis=1), counts])
+
+    for block in blocks(batches, BLOCK_BYTES):
+        tokens = _tokens(block, order, lexicon.value)
+        lengths = np.diff(np.flatnonzero(tokens == ngrams.END), prepend=-1)
+        owners = np.repeat(block["doc_id"].to_numpy(), lengths)[order - 1 :]
+        grams = ngrams.windows(tokens, order)
+        parts = (sums_and_counts(grams[:, at], owners[at]) for at in ngrams.slices(len(owners)))
+        sums, counts = map(np.hstack, zip(*parts))
         yield post.wrap(_SUMS, *sums)
-        owned, counts = ngrams.merged(owned.compress(places < 0, axis=1), None)
-        yield post.wrap(_COUNTS, *lexicon.value.addressed(owned[:-1], owned[-1], counts))
+        yield post.wrap(_COUNTS, *lexicon.value.addressed(counts[:order], *counts[order:]))
 
 
 def _join_shards(batches: Batches, order: int, post: Post, smoothing: Broadcast) -> Batches:
@@ -278,9 +296,10 @@ def _scores(
         elif kind == _COUNTS:
             grams, (raw,) = ngrams.unaddressed(held.pop(_MODEL), order)
             model = count_shards.Shard(grams, raw, held.pop(_FACTS)[1:], smoothing)
-            for records in parcels.gathered(tables):
+            for records in parcels.combined(tables, ngrams.CACHED_GRAMS):
                 grams, (owners, counts) = ngrams.unaddressed(records, order)
-                yield np.array([owners, counts * model.scores(grams), 0 * owners])
+                chosen, scores = ngrams.summed(owners, counts * model.scores(grams))
+                yield np.array([owners[chosen], scores, np.zeros_like(scores)])
         else:
             yield from tables
 

@@ -8,17 +8,20 @@ that follows its contexts, so a cell that holds a pivot's counts can give its pr
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crossfoot.llm.batches import WHITE_SPACE, Words, mix, offsets, ranges, word_table
+from crossfoot.llm.key_index import KeyIndex, first_places
 
 # ``ANY`` fills the places that a shorter n-gram or a context does not have.
 ANY, BEGIN, END, FIRST_WORD = range(4)
+# Arrays of this many numbers stay in the processor's cache from one step to the next.
+CACHED_GRAMS = 32_000
 _WORDS = word_table(WHITE_SPACE, lower=False)
 _ID_BITS = 32
 
@@ -41,31 +44,31 @@ class Lexicon:
     them, ``lanes`` wide: the token before it picks the row, and the word the column.
     """
 
-    common: pd.Index
+    common: KeyIndex
     lanes: np.ndarray
 
-    def grams(self, texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The n-gram at each word and each text's end, and how many each text has."""
+    def tokens(self, texts: pa.Array, order: int) -> np.ndarray:
+        """The texts' tokens in one row: for each, ``BEGIN`` as context, its words and ``END``."""
         hashes, counts = hashed_words(texts)
-        ids, bounds = self.common.get_indexer(hashes), offsets(counts + order)
+        ids, bounds = self.common.find(hashes), offsets(counts + order)
         tokens = np.full(bounds[-1], BEGIN, np.int64)
         tokens[ranges(bounds[:-1] + order - 1, counts)] = np.where(
             ids < 0, hashes, ids + FIRST_WORD
         )
         tokens[bounds[1:] - 1] = END
-        starts = ranges(bounds[:-1], counts + 1)
-        return np.array([tokens[place:][starts] for place in range(order)]), counts + 1
+        return tokens
 
     def lanes_of(self, pivots: np.ndarray) -> np.ndarray:
         """The width of each pivot's grid."""
-        return self.lanes[np.maximum(pivots, ANY)]
+        return self.lanes.take(np.maximum(pivots, ANY))
 
     def cells(self, before: np.ndarray, pivots: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Each n-gram's cell. It also tells the pivot, which therefore need not travel."""
         lanes = self.lanes_of(pivots)
         hot, cells = np.flatnonzero(lanes > 1), pivots.copy()
-        width = lanes[hot]
-        cells[hot] += (before[hot] % width * width + words[hot] % width) << _ID_BITS
+        width = lanes[hot].astype(np.uint32)
+        row, column = (tokens[hot].astype(np.uint32) % width for tokens in (before, words))
+        cells[hot] += (row * width + column).astype(np.int64) << _ID_BITS
         return cells
 
     def addressed(self, grams: np.ndarray, *figures: np.ndarray) -> list[np.ndarray]:
@@ -75,6 +78,11 @@ class Lexicon:
         return [values[by_cell] for values in (cells, *grams[:-2], grams[-1], *figures)]
 
 
+def windows(tokens: np.ndarray, order: int) -> np.ndarray:
+    """A view of all runs of so many tokens. Those whose word is not ``BEGIN`` are the n-grams."""
+    return np.lib.stride_tricks.sliding_window_view(tokens, order).T
+
+
 def unaddressed(records: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams and figures of ``Lexicon.addressed`` records."""
     cells, *others, words = records[:order]
@@ -82,11 +90,16 @@ def unaddressed(records: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray
     return np.array([*others, pivots, words]), records[order:]
 
 
+def slices(count: int) -> list[slice]:
+    """Cut so many n-grams into parts of ``CACHED_GRAMS``."""
+    return [slice(first, first + CACHED_GRAMS) for first in range(0, count, CACHED_GRAMS)]
+
+
 def keys_of(grams: np.ndarray) -> np.ndarray:
     """A 64-bit key for each n-gram. ``ANY`` in front of it changes nothing."""
     keys = np.zeros(grams.shape[1], np.int64)
-    for tokens in grams:
-        keys = extended(keys, tokens)
+    for part in slices(len(keys)):
+        keys[part] = reduce(extended, grams[:, part], keys[part])
     return keys
 
 
@@ -97,13 +110,21 @@ def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 def merged(grams: np.ndarray, *figures: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """The distinct n-grams, and each figure summed over their copies. ``None`` counts those."""
-    codes, distinct = pd.factorize(keys_of(grams))
-    chosen = np.empty(len(distinct), np.int64)
-    chosen[codes] = np.arange(len(codes))
-    sums = (np.bincount(codes, figure, len(distinct)).astype(np.int64) for figure in figures)
+    chosen, *sums = summed(keys_of(grams), *figures)
     return grams.take(chosen, axis=1), *sums
 
 
+def summed(keys: np.ndarray, *figures: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """The first place of each distinct key, and the figures as ``merged`` sums them."""
+    firsts, codes = first_places(keys), np.arange(len(keys))
+    chosen = np.flatnonzero(firsts == codes)
+    codes[chosen] = np.arange(len(chosen))
+    codes, sums = codes.take(firsts), np.zeros((len(figures), len(chosen)), np.int64)
+    for total, figure in zip(sums, figures):
+        np.add.at(total, codes, 1 if figure is None else figure.astype(np.int64, copy=False))
+    return chosen, *sums
+
+
 def frequency_floor(counted: DataFrame, most_rows: int, at_least: int) -> int:
     """The lowest count from ``at_least`` up that no more than ``most_rows`` rows reach in ``raw``.
 

@@ -51,7 +51,9 @@ class Post:
 
     def shard_of(self, keys: np.ndarray) -> np.ndarray:
         """Where the records with these first columns end up."""
-        return mix(keys) % np.uint64(self.shards)
+        mixed, shards = mix(keys), np.uint64(self.shards)
+        # numpy divides by a scalar several times faster than it takes the remainder.
+        return mixed - mixed // shards * shards
 
     def wrap(self, kind: int, *columns: np.ndarray) -> pa.RecordBatch:
         """Records as parcels. They compress best when sorted by their first column."""
@@ -95,23 +97,32 @@ def by_shard(batches: Batches) -> Iterator[Iterator[tuple[int, np.ndarray]]]:
 
 def gathered(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Small tables joined into ones of about ``RECORDS_AT_ONCE``, sorted by their first column."""
+    return map(_by_first, combined(tables, RECORDS_AT_ONCE))
+
+
+def combined(tables: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Small tables joined into ones of about ``size`` records, in their order."""
 
     def joined(parts: list[np.ndarray]) -> np.ndarray:
         records = np.concatenate(parts, axis=1)
         parts.clear()
-        return records.take(np.argsort(records[0]), axis=1)
+        return records
 
     waiting, count = [], 0
     for table in tables:
         waiting.append(table)
         count += table.shape[1]
-        if count >= RECORDS_AT_ONCE:
+        if count >= size:
             count = 0
             yield joined(waiting)
     if waiting:
         yield joined(waiting)
 
 
+def _by_first(records: np.ndarray) -> np.ndarray:
+    return records.take(np.argsort(records[0]), axis=1)
+
+
 def _relay(batches: Batches, post: Post) -> Iterator[pa.RecordBatch]:
     for shard in by_shard(batches):
         for kind, parcels in groupby(shard, itemgetter(0)):
@@ -123,6 +134,9 @@ def _unwrap(parcel: dict) -> np.ndarray:
     width, records = parcel["width"], parcel["records"]
     planes = pa.decompress(parcel["content"], 8 * width * records, "zstd")
     planes = np.frombuffer(planes, np.uint8).reshape(width, 8, records)
-    table = planes.swapaxes(1, 2).copy().view("<i8").reshape(width, records)
+    table = np.zeros((width, records), "<i8")
+    # Plane by plane, since numpy would transpose in loops of only eight bytes.
+    for column, rank in np.argwhere(planes.max(axis=2)).tolist():
+        table[column].view(np.uint8)[rank::8] = planes[column, rank]
     np.cumsum(table[0], out=table[0])
     return table

@@ -10,7 +10,7 @@ from functools import cache
 
 import pytest
 
-from crossfoot.llm import kneser_ney, parcels, queries
+from crossfoot.llm import kneser_ney, ngrams, parcels, queries
 from crossfoot.llm.kneser_ney import discounts, train_model
 from crossfoot.llm.perplexity import fit_classifier, trusted_documents
 from crossfoot.llm.scratch import store
@@ -108,6 +108,19 @@ def test_perplexities_equal_those_of_the_recursion(corpus, monkeypatch, order, h
     ]
 
 
+def test_a_text_of_several_slices_is_scored_whole(corpus):
+    training = zipf_texts(10, 100)
+    texts = ["w1 w2", " ".join(zipf_texts(12, 4_000)), "", "w2 w1"]
+    textbook = TextbookModel(training, order=3)
+    found = rows(train_model(corpus(training)).log_perplexity(corpus(texts), waves=2))
+
+    assert len(texts[1].split()) > 2 * ngrams.CACHED_GRAMS
+    assert found == [
+        (doc_id, len(text.split()), pytest.approx(textbook.log_perplexity(text), abs=1e-4))
+        for doc_id, text in enumerate(texts)
+    ]
+
+
 def test_ngrams_seen_once_are_in_the_default_model(corpus):
     training = ["a b c d", "c a d b"]
     textbook = TextbookModel(training, order=3)

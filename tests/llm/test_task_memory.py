@@ -1,5 +1,6 @@
 """What a Python task is handed at once, and what its worker keeps afterwards."""
 
+import gc
 import weakref
 
 import pyarrow as pa
@@ -43,6 +44,17 @@ def test_a_worker_keeps_its_tokenizer_only_until_it_gets_other_work():
     assert encoder() is None
 
 
+def test_a_worker_does_not_search_its_modules_for_garbage(spark):
+    def probe(received):
+        list(received)
+        searched = any(found is vars(pa) for found in gc.get_objects())
+        return [pa.record_batch({"searched": [searched]})]
+
+    found = batches.map_batches(spark.range(0, 2, 1, 2), probe, "searched boolean").collect()
+
+    assert [task.searched for task in found] == [False, False]
+
+
 def test_small_batches_are_joined_for_a_task_that_needs_large_ones():
     small = [pa.record_batch({"n": [n]}) for n in range(5)]
     joined = batches.coalesced(small, 2 * small[0].nbytes)
